@@ -34,5 +34,9 @@ class Scope:
         """Whether a panel row counts towards a row of the locale table; never null."""
         return self.contains() & F.col("locale").isNotNull() & ~F.col("locale").isin(*self.excluded)
 
+    def listed_locale(self) -> Column:
+        """The row of the locale table that a panel row counts towards, or null."""
+        return F.when(self.lists(), F.col("locale"))
+
 
 DEFAULT_SCOPE = Scope()

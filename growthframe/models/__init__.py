@@ -1,5 +1,6 @@
 """Fitted curves, segmentations and forecasts.
 
+Each model takes a panel and the ``keys`` that name its entities; rows with a null key belong to none.
 Spark does the grouping and shuffling. Where a step is sequential by nature, a short NumPy function handles one
 entity's days, or one block of fixed size, inside the tasks.
 """

@@ -4,11 +4,13 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.models.per_series import per_series
-from growthframe.operators.series import WEEK, as_arrays, is_trailing
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.rollup import history_arrays, named_totals
+from growthframe.operators.series import WEEK, is_trailing
 from growthframe.operators.trends import without_noise
 
 # The logistic search starts from every combination of these rates and midpoints, and stays within their range.
@@ -17,11 +19,12 @@ MIDPOINTS = np.arange(0.0, 366.0, 5.0)
 REFINEMENTS = 16
 
 
-def exponential_fit(totals: DataFrame, keys: Sequence[str], latest: Column, days: int = 14, min_days: int = 5) -> DataFrame:
-    """A straight line through the logarithm of each entity's positive totals in the ``days`` up to ``latest``."""
-    slope, intercept = F.col("slope"), F.col("intercept")
+def exponential_fit(panel: DataFrame, keys: Sequence[str], days: int = 14, min_days: int = 5) -> DataFrame:
+    """A straight line through the logarithm of each entity's positive totals in the panel's last ``days``."""
+    latest, slope, intercept = Calendar.of(panel).latest, F.col("slope"), F.col("intercept")
     return (
-        totals.where(is_trailing(F.col("day"), latest, days) & (F.col("confirmed") > 0))
+        named_totals(panel, keys)
+        .where(is_trailing(F.col("day"), latest, days) & (F.col("confirmed") > 0))
         .select(*keys, F.log("confirmed").alias("y"), F.datediff("day", latest).alias("t"))
         .groupBy(*keys)
         .agg(
@@ -65,11 +68,12 @@ def best_logistic(t: np.ndarray, totals: np.ndarray) -> tuple[float, ...]:
     return fit
 
 
-def logistic_fit(totals: DataFrame, keys: Sequence[str], min_days: int = 15) -> DataFrame:
+def logistic_fit(panel: DataFrame, keys: Sequence[str], min_days: int = 15) -> DataFrame:
     """Fit ``capacity / (1 + exp(-rate * (t - midpoint)))`` to each entity's positive totals, t days after the first."""
-    histories = as_arrays(totals.where(F.col("confirmed") > 0), keys).where(F.size("day") >= min_days)
+    positive = named_totals(panel, keys).where(F.col("confirmed") > 0)
+    entities = history_arrays(positive, keys).where(F.size("day") >= min_days)
     first_day = F.col("day")[0]
     t = F.transform("day", lambda day: F.datediff(day, first_day))
     fit = per_series(best_logistic, "capacity double, rate double, midpoint double, rmse double", t, "confirmed")
-    fitted = histories.select(*keys, first_day.alias("first_day"), F.size("day").alias("n_days"), fit.alias("fit"))
+    fitted = entities.select(*keys, first_day.alias("first_day"), F.size("day").alias("n_days"), fit.alias("fit"))
     return fitted.select(*keys, "first_day", "n_days", "fit.*")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.models.per_series import per_series
-from growthframe.operators.series import as_arrays
+from growthframe.operators.rollup import drop_null_keys, history_arrays
 
 
 def last_at_half(values: np.ndarray) -> list[int]:
@@ -27,11 +27,11 @@ def last_at_half(values: np.ndarray) -> list[int]:
     return answers
 
 
-def doubling_times(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each day with a positive total, the last day on which it was half as large or less, and how long ago that is."""
+def doubling_times(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each day with a positive total, the last day on which it was at most half, and how long ago that is."""
     half_days = F.transform(per_series(last_at_half, "array<int>", "confirmed"), lambda index: F.get("day", index))
     return (
-        as_arrays(totals, keys)
+        history_arrays(drop_null_keys(panel, keys), keys)
         .select(*keys, F.inline(F.arrays_zip("day", "confirmed", half_days.alias("half_day"))))
         .where(F.col("confirmed") > 0)
         .withColumn("doubling_days", F.datediff("day", "half_day"))

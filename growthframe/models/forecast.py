@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from growthframe.functions.ratios import ratio
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.ordering import with_sum_before
+from growthframe.operators.rollup import drop_null_keys, history_arrays
 from growthframe.operators.series import WEEK
 from growthframe.runtime import materialize
 
@@ -71,29 +72,28 @@ def _features(recent: Column) -> dict[str, Column]:
     return {name: feature.cast("double") for name, feature in features.items()}
 
 
-def _examples(totals: DataFrame, keys: Sequence[str], calendar: Calendar, training_weeks: int) -> DataFrame:
+def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> DataFrame:
     """One row per entity and origin that has rows then and a week either side, with the struct ``features``."""
-    history, origin, filled = F.col("history"), F.col("origin"), F.col("filled")
+    calendar, positions, origin, filled = Calendar.of(panel), F.col("positions"), F.col("origin"), F.col("filled")
     cut_off = len(calendar.days) - 1 - WEEK
 
-    def until_next_row(row: Column, index: Column) -> Column:
-        end = F.coalesce(F.get(history, index + 1)["position"], F.lit(len(calendar.days)))
-        return F.array_repeat(row["confirmed"], end - row["position"])
+    def until_next_row(value: Column, index: Column) -> Column:
+        end = F.coalesce(F.get(positions, index + 1), F.lit(len(calendar.days)))
+        return F.array_repeat(value, end - positions[index])
 
     def total_at(offset: int) -> Column:
         return filled[origin + LOOK_BACK + offset]
 
     # One total per calendar position: 0 before the entity's first row, and the last known total in a gap.
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), history[0]["position"] + LOOK_BACK)
+    zeros = F.array_repeat(F.lit(0).cast("bigint"), positions[0] + LOOK_BACK)
     origins = F.filter(
         F.lit([cut_off - WEEK * week for week in range(training_weeks + 1)]),
-        lambda at: F.size(F.array_except(F.array(at - WEEK, at, at + WEEK), history["position"])) == 0,
+        lambda at: F.forall(F.array(at - WEEK, at, at + WEEK), lambda needed: F.array_contains(positions, needed)),
     )
     examples = (
-        calendar.with_position(totals)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("position", "confirmed"))).alias("history"))
-        .withColumn("filled", F.concat(zeros, F.flatten(F.transform(history, until_next_row))))
+        history_arrays(drop_null_keys(panel, keys), keys)
+        .withColumn("positions", F.transform("day", calendar.position))
+        .withColumn("filled", F.concat(zeros, F.flatten(F.transform("confirmed", until_next_row))))
         .select(*keys, "filled", F.explode(origins).alias("origin"))
         .select(
             *keys,
@@ -121,12 +121,12 @@ def _train(examples: DataFrame, outcome: Column, family: str) -> Column | None:
     return sum((F.col(f"features.{name}") * weight for name, weight in zip(inputs, weights)), F.lit(intercept))
 
 
-def forecast_weekly_cases(totals: DataFrame, keys: Sequence[str], calendar: Calendar, training_weeks: int = 8) -> Backtest:
+def forecast_weekly_cases(panel: DataFrame, keys: Sequence[str], training_weeks: int = 8) -> Backtest:
     """Forecast next week's new cases by regression on logarithms; without training data, last week is repeated.
 
     The scores are the root mean squared logarithmic errors of the model and of repeating last week.
     """
-    examples = _examples(totals, keys, calendar, training_weeks)
+    examples = _examples(panel, keys, training_weeks)
     last_week, next_week = (F.greatest(name, F.lit(0)) for name in ("last_week", "next_week"))
     predictor = _train(examples, F.log1p(next_week), "gaussian")
     forecast = last_week.cast("double") if predictor is None else F.expm1(F.greatest(predictor, F.lit(0.0)))
@@ -140,9 +140,9 @@ def forecast_weekly_cases(totals: DataFrame, keys: Sequence[str], calendar: Cale
     return _report("Weekly forecast", predictions, predictions.select(*errors).first().asDict())
 
 
-def predict_acceleration(totals: DataFrame, keys: Sequence[str], calendar: Calendar, training_weeks: int = 8) -> Backtest:
+def predict_acceleration(panel: DataFrame, keys: Sequence[str], training_weeks: int = 8) -> Backtest:
     """The probability, by logistic regression, that next week brings more new cases than the last one did."""
-    examples = _examples(totals, keys, calendar, training_weeks)
+    examples = _examples(panel, keys, training_weeks)
     accelerated = F.col("next_week") > F.col("last_week")
     predictor = _train(examples, accelerated, "binomial")
     probability = F.lit(0.5) if predictor is None else 1 / (1 + F.exp(-predictor))

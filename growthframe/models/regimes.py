@@ -1,7 +1,6 @@
 """Cutting a history into regimes, each with its own level of new cases."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.models.per_series import per_series
-from growthframe.operators.series import as_arrays, increment
+from growthframe.operators.rollup import drop_null_keys, history_arrays
 
 
 def best_segments(values: np.ndarray, n_segments: int, min_length: int) -> list[tuple[int, int, float, float]]:
@@ -31,19 +30,21 @@ def best_segments(values: np.ndarray, n_segments: int, min_length: int) -> list[
     return [(start, len(piece), piece.mean(), piece.var() * len(piece)) for start, piece in pieces]
 
 
-def regime_segments(totals: DataFrame, keys: Sequence[str], n_segments: int = 4, min_days: int = 7) -> DataFrame:
+def regime_segments(panel: DataFrame, keys: Sequence[str], n_segments: int = 4, min_days: int = 7) -> DataFrame:
     """Cut each entity's ``y = ln(1 + new cases)`` into segments. Entities with too short a history give no rows."""
 
+    def cut(totals: np.ndarray) -> list[tuple[int, int, float, float]]:
+        return best_segments(np.log1p(np.diff(totals).clip(min=0)), n_segments, min_days)
+
     def describe(piece: Column, index: Column) -> Column:
+        """The first day has no increase, so the values start on the second."""
         return F.struct(
             (index + 1).alias("segment"),
-            F.col("day")[piece["start"]].alias("first_day"),
-            F.col("day")[piece["start"] + piece["n_days"] - 1].alias("last_day"),
+            F.col("day")[piece["start"] + 1].alias("first_day"),
+            F.col("day")[piece["start"] + piece["n_days"]].alias("last_day"),
             *(piece[name].alias(name) for name in ("n_days", "mean_y", "sse")),
         )
 
-    increases = totals.withColumn("new", increment(keys)).where(F.col("new").isNotNull())
-    histories = as_arrays(increases.withColumn("y", F.log1p(F.greatest("new", F.lit(0)))), keys, "y")
-    cut = partial(best_segments, n_segments=n_segments, min_length=min_days)
-    pieces = per_series(cut, "array<struct<start: int, n_days: int, mean_y: double, sse: double>>", "y")
-    return histories.where(F.size("y") >= n_segments * min_days).select(*keys, F.inline(F.transform(pieces, describe)))
+    entities = history_arrays(drop_null_keys(panel, keys), keys).where(F.size("day") > n_segments * min_days)
+    pieces = per_series(cut, "array<struct<start: int, n_days: int, mean_y: double, sse: double>>", "confirmed")
+    return entities.select(*keys, F.inline(F.transform(pieces, describe)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.models.per_series import per_series
-from growthframe.operators.series import as_arrays
+from growthframe.operators.rollup import drop_null_keys, history_arrays
 
 
 def closest_non_decreasing(values: np.ndarray) -> np.ndarray:
@@ -24,7 +24,8 @@ def closest_non_decreasing(values: np.ndarray) -> np.ndarray:
     return np.repeat([pooled / size for pooled, size in zip(sums, sizes)], sizes)
 
 
-def monotone_repair(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``repaired``: for each entity, the series that never falls and has the least squared distance to its totals."""
+def monotone_repair(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each entity's totals, and as ``repaired`` the series that never falls and is closest to them in squares."""
     repaired = per_series(closest_non_decreasing, "array<double>", "confirmed").alias("repaired")
-    return as_arrays(totals, keys).select(*keys, F.inline(F.arrays_zip("day", "confirmed", repaired)))
+    entities = history_arrays(drop_null_keys(panel, keys), keys)
+    return entities.select(*keys, F.inline(F.arrays_zip("day", "confirmed", repaired)))

@@ -21,9 +21,9 @@ def weekly_shapes(panel: DataFrame, keys: Sequence[str], n_weeks: int = 12) -> D
 
     An entity needs rows on every week's border and some increase. Only the border days are read.
     """
-    calendar, day = Calendar.of(panel), F.col("day")
+    calendar, day, count = Calendar.of(panel), F.col("day"), F.zeroifnull("confirmed")
     borders = {f"border_{week}": calendar.back(week * WEEK) for week in range(n_weeks, -1, -1)}
-    on_borders = [F.sum(F.when(day == border, F.zeroifnull("confirmed"))).alias(name) for name, border in borders.items()]
+    on_borders = [F.sum(F.when(day == border, count)).alias(name) for name, border in borders.items()]
     increases = {f"until_{end}": F.greatest(F.col(end) - F.col(start), F.lit(0)) for start, end in pairwise(borders)}
     return (
         drop_null_keys(panel.where(day.isin(*borders.values())), keys)
@@ -44,7 +44,10 @@ def _distance(centre: Sequence[float]) -> Column:
 
 def _assign(shapes: DataFrame, centres: Centres) -> DataFrame:
     """Add the nearest ``cluster`` and the ``distance`` to its centre."""
-    options = [F.struct(_distance(at).alias("distance"), F.lit(cluster).alias("cluster")) for cluster, at in centres.items()]
+    options = (
+        F.struct(_distance(centre).alias("distance"), F.lit(cluster).alias("cluster"))
+        for cluster, centre in centres.items()
+    )
     return shapes.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from growthframe.functions.ratios import ieee_ratio, null_if_nan
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import summarize
-from growthframe.operators.rollup import level_totals, named_totals
+from growthframe.operators.rollup import by_level, drop_null_keys
 from growthframe.schemas import ENTITY
 
 # For each period, the suffix of its columns and the four anchors that bound its last three spans.
@@ -35,10 +35,10 @@ def _ratios(suffix: str) -> dict[str, Column]:
     }
 
 
-def acceleration_table(totals: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+def acceleration_table(panel: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """One row per entity: its peak, seven anchor totals, six increases and six exact ratios."""
     anchors = {name: steps for period in PERIODS.values() for name, steps in period.items()}
-    table = summarize(totals, keys, calendar, anchors).drop("active")
+    table = summarize(panel, keys, calendar, anchors).drop("active")
     for derive in (_increases, _ratios):
         table = table.withColumns({name: value for suffix in PERIODS for name, value in derive(suffix).items()})
     return table
@@ -46,9 +46,9 @@ def acceleration_table(totals: DataFrame, keys: Sequence[str], calendar: Calenda
 
 def country_acceleration(panel: DataFrame) -> DataFrame:
     """The countries and the world, keyed by ``level`` and ``entity``."""
-    return acceleration_table(level_totals(panel), ENTITY, Calendar.of(panel))
+    return acceleration_table(by_level(panel), ENTITY, Calendar.of(panel))
 
 
 def locale_acceleration(panel: DataFrame) -> DataFrame:
     """Every locale name, summed over all countries in which it occurs."""
-    return acceleration_table(named_totals(panel, ["locale"]), ["locale"], Calendar.of(panel))
+    return acceleration_table(drop_null_keys(panel, ["locale"]), ["locale"], Calendar.of(panel))

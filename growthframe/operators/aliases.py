@@ -39,27 +39,23 @@ def follow_chains(renames: DataFrame, within: Sequence[str]) -> DataFrame:
     of the name on which it stands, so a chain of n steps takes about log2(n) passes. A pass that finishes no walk
     proves that the rest never end; those are ``in_cycle`` and have no final name.
     """
-    stays = F.col("old_name") == F.col("new_name")
+    stays, done = F.col("old_name") == F.col("new_name"), F.col("done")
     first_step = [F.col("new_name").alias("at"), (~stays).cast("bigint").alias("hops"), stays.alias("done")]
+    progress = [F.col("old_name").alias("at"), F.struct("at", "hops", "done").alias("ahead")]
+    taken_over = [
+        F.coalesce("ahead.at", "at").alias("at"),
+        (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
+        F.coalesce("ahead.done", F.lit(True)).alias("done"),
+    ]
+    some_done_but_not_all = F.bool_or(done) & ~F.bool_and(done)
     walks = materialize(renames.select(*within, "old_name", *first_step))
     finished: list[DataFrame] = []
     while True:
-        ahead = reduce(DataFrame.union, finished, walks).select(
-            *within, F.col("old_name").alias("at"), F.struct("at", "hops", "done").alias("ahead")
-        )
-        finished.append(walks.where("done"))
-        walks = materialize(
-            lookup(walks.where(~F.col("done")), ahead, [*within, "at"]).select(
-                *within,
-                "old_name",
-                F.coalesce("ahead.at", "at").alias("at"),
-                (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
-                F.coalesce("ahead.done", F.lit(True)).alias("done"),
-            )
-        )
-        if not walks.select(F.bool_or("done") & ~F.bool_and("done")).first()[0]:
+        ahead = reduce(DataFrame.union, finished, walks).select(*within, *progress)
+        finished.append(walks.where(done))
+        walks = materialize(lookup(walks.where(~done), ahead, [*within, "at"]).select(*within, "old_name", *taken_over))
+        if not walks.select(some_done_but_not_all).first()[0]:
             break
-    done = F.col("done")
     return reduce(DataFrame.union, finished, walks).select(
         *within,
         "old_name",

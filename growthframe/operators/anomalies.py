@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, Scope
-from growthframe.operators.calendar import latest_snapshot
-from growthframe.operators.joins import keep_listed
-from growthframe.operators.rollup import daily_totals, drop_null_keys, named_totals, total, total_if
-from growthframe.operators.series import WEEK, as_arrays, by_day, increment
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.joins import keep_listed, key_hash, prefilter
+from growthframe.operators.rollup import daily_totals, drop_null_keys, history_arrays, named_histories, total, total_if
+from growthframe.operators.series import WEEK, by_day, increment
 from growthframe.schemas import LOCALE, PLACE
 
 
@@ -28,8 +28,8 @@ def downward_revisions(panel: DataFrame) -> DataFrame:
 
     # Falls are rare, so only they pay for a search through the place's later days.
     falls = F.filter(F.sequence(F.lit(0), F.size(totals) - 1), lambda at: totals[at] < F.get(totals, at - 1))
-    histories = as_arrays(daily_totals(panel.where(F.col("confirmed").isNotNull()), PLACE), PLACE)
-    return histories.select(*PLACE, F.inline(F.transform(falls, describe)))
+    places = history_arrays(drop_null_keys(panel, ["confirmed"]), PLACE)
+    return places.select(*PLACE, F.inline(F.transform(falls, describe)))
 
 
 def backlog_spikes(panel: DataFrame, min_new: int = 50, factor: float = 5) -> DataFrame:
@@ -41,7 +41,7 @@ def backlog_spikes(panel: DataFrame, min_new: int = 50, factor: float = 5) -> Da
     week_before = F.array(*(F.lag(new, back).over(history) for back in range(1, WEEK + 1)))
     last_move = F.max(F.when(~new.eqNullSafe(0), F.col("row"))).over(history.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        named_totals(panel, LOCALE)
+        named_histories(panel, LOCALE)
         .withColumns({"new": increment(LOCALE), "row": F.row_number().over(history)})
         .withColumns({"baseline": F.sort_array(week_before)[WEEK // 2], "flat_days": F.col("row") - last_move - 1})
         .where((F.col("row") > WEEK + 1) & (new >= min_new) & (new > factor * F.col("baseline")))
@@ -52,9 +52,10 @@ def backlog_spikes(panel: DataFrame, min_new: int = 50, factor: float = 5) -> Da
 def chart_table_mismatch(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The days on which a published locale's chart takes in rows of a namesake abroad that its table row leaves out."""
     at_home = scope.contains()
-    charted = latest_snapshot(panel).where(at_home).select("locale").distinct()
+    charted = panel.where(at_home & (F.col("day") == Calendar.of(panel).latest)).select("locale").distinct()
+    rows = prefilter(drop_null_keys(panel, ["locale"]), ["locale"], charted.select(key_hash(["locale"])))
     return (
-        keep_listed(daily_totals(drop_null_keys(panel, ["locale"]), LOCALE), charted, ["locale"])
+        keep_listed(daily_totals(rows, LOCALE), charted, ["locale"])
         .groupBy("locale", "day")
         .agg(
             total().alias("chart_total"),

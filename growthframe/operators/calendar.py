@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date
+from bisect import bisect_left
+from collections.abc import Mapping
+from datetime import date, timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthframe.runtime import small_frame
+from growthframe.defaults import FIRST_DAY
+from growthframe.runtime import shuffle_tasks, small_frame
 
 
 class ShortHistoryError(ValueError):
     """The history has fewer days than a table looks back."""
 
 
-@dataclass(frozen=True)
 class Calendar:
-    """Distinct days in ascending order.
+    """Distinct ``days`` in ascending order, with the number of rows, ``n_rows``, on each.
 
     A calendar gains one entry a day however many rows arrive (36,525 in a century), so it is safe to collect, to
     broadcast and to write into plans as literals, which file sources can prune by.
     """
 
-    days: tuple[date, ...]
+    def __init__(self, n_rows: Mapping[date, int]):
+        self.n_rows = dict(sorted(n_rows.items()))
+        self.days = tuple(self.n_rows)
 
     @classmethod
     def of(cls, rows: DataFrame) -> Calendar:
         """The distinct values of ``day``; only that column is read."""
-        return cls(tuple(sorted(row.day for row in rows.select("day").dropna().distinct().collect())))
+        return cls(dict(rows.groupBy("day").count().dropna().collect()))
+
+    def without_empty_days(self) -> Calendar:
+        return Calendar({day: size for day, size in self.n_rows.items() if size})
 
     def require(self, n_days: int) -> None:
         if len(self.days) < n_days:
@@ -42,17 +49,42 @@ class Calendar:
     def latest(self) -> Column:
         return self.back(0)
 
+    def position(self, day: Column) -> Column:
+        """How many of the calendar's days lie before ``day``, which has to be one of them."""
+        first, last = min(self.days, default=FIRST_DAY), max(self.days, default=FIRST_DAY)
+        by_offset = (bisect_left(self.days, first + timedelta(offset)) for offset in range((last - first).days + 1))
+        return F.get(F.expr(f"array({', '.join(map(str, by_offset))})"), F.datediff(day, F.lit(first)))
+
     def frame(self, spark: SparkSession) -> DataFrame:
-        """The columns ``position`` (from 0) and ``day``, marked for broadcast."""
-        return F.broadcast(small_frame(spark, enumerate(self.days), "position INT, day DATE"))
+        """The columns ``position`` (from 0) and ``day``."""
+        return small_frame(spark, enumerate(self.days), "position INT, day DATE")
 
     def with_position(self, rows: DataFrame) -> DataFrame:
         """Add the ``position`` of each row's ``day``; rows of other days are dropped."""
-        return rows.join(self.frame(rows.sparkSession), "day")
+        return rows.join(F.broadcast(self.frame(rows.sparkSession)), "day")
 
     def with_day(self, rows: DataFrame) -> DataFrame:
         """Add the ``day`` at each row's ``position``; rows beyond the calendar are dropped."""
-        return rows.join(self.frame(rows.sparkSession), "position")
+        return rows.join(F.broadcast(self.frame(rows.sparkSession)), "position")
+
+    def in_day_order(self, rows: DataFrame) -> DataFrame:
+        """Sort the calendar's rows by day into partitions of even size; a large day is spread over several.
+
+        The days' sizes give the borders, which spares the pass over the input in which ``orderBy`` would sample them.
+        """
+        spark, sizes = rows.sparkSession, self.n_rows.values()
+        n_tasks = shuffle_tasks(spark)
+        spans = zip(self.days, accumulate(sizes, initial=0), sizes)
+        spans = small_frame(spark, spans, "day DATE, _before BIGINT, _size BIGINT")
+        # The partition number parts even the copies of one row.
+        row_no = F.col("_before") + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.nullifzero("_size"))
+        return (
+            rows.join(F.broadcast(spans), "day", "left")
+            .select(*rows.columns, (row_no / (sum(sizes) + 1) * n_tasks).cast("int").alias("_task"))
+            .repartitionById(n_tasks, "_task")
+            .drop("_task")
+            .sortWithinPartitions("day")
+        )
 
 
 def date_spine(spark: SparkSession, start: date | Column, end: date | Column) -> DataFrame:

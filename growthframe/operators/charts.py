@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, Scope
 from growthframe.functions.display import page_key, page_title
-from growthframe.operators.calendar import latest_day
-from growthframe.operators.rollup import level_totals, named_totals
-from growthframe.operators.series import active_entities, is_trailing, with_metrics
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.rollup import by_level, histories, named_histories
+from growthframe.operators.series import is_trailing, with_metrics
 from growthframe.schemas import ENTITY, LOCALE, METRICS
 
 # The heading of each metric's chart.
@@ -24,29 +24,20 @@ RATES = ("growth_rate", "growth_rate_weekly")
 RATE_DAYS = 14
 
 
-def chart_totals(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Totals of the world, the countries and all locale *names*, and whether the day had a row ``in_scope``."""
-    return level_totals(panel, LOCALE, in_scope=F.max(scope.contains()))
-
-
-def series_from_totals(totals: DataFrame, latest: Column) -> DataFrame:
-    """The metrics of the entities in ``chart_totals`` that are published as of the day ``latest``."""
-    is_current = (F.col("day") == latest) & ((F.col("level") != "locale") | F.col("in_scope"))
-    return with_metrics(active_entities(totals, ENTITY, is_current), ENTITY)
-
-
 def entity_series(panel: DataFrame, scope: Scope = DEFAULT_SCOPE, latest: Column | None = None) -> DataFrame:
     """The metrics of the world, the active countries and the scope's active locales.
 
     Unlike its table row, a locale's chart sums every row of that name, also under other countries, and no name is
     excluded. ``scoped_locale_series`` keeps namesakes apart. Pass ``latest`` if it is known, to save a scan.
     """
-    return series_from_totals(chart_totals(panel, scope), latest_day(panel) if latest is None else latest)
+    is_latest = F.col("day") == (Calendar.of(panel).latest if latest is None else latest)
+    is_published = is_latest & ((F.col("level") != "locale") | scope.contains())
+    return with_metrics(histories(by_level(panel, F.col("locale")), ENTITY, having=is_published), ENTITY)
 
 
 def scoped_locale_series(panel: DataFrame) -> DataFrame:
     """The metrics of every active (country, locale) pair, with growth from zero shown as infinite."""
-    active = active_entities(named_totals(panel, LOCALE), LOCALE, F.col("day") == latest_day(panel))
+    active = named_histories(panel, LOCALE, having=F.col("day") == Calendar.of(panel).latest)
     return with_metrics(active, LOCALE, keep_infinite=True)
 
 

@@ -3,35 +3,39 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthframe.operators.calendar import Calendar, latest_day
-from growthframe.operators.rollup import daily_totals, drop_null_keys, total, total_if
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.joins import lookup
+from growthframe.operators.rollup import drop_null_keys, histories, history_arrays, total, total_if
 from growthframe.operators.series import by_day, earlier_total, increment
 from growthframe.schemas import LOCALE, PLACE
 
 
+def with_span(entities: DataFrame) -> DataFrame:
+    """Add to ``history_arrays`` each entity's first and last day, its totals on them, and ``n_days``."""
+    ends = {
+        f"{end}_{name}": F.element_at(values, at)
+        for name, values in (("day", "day"), ("total", "confirmed"))
+        for end, at in (("first", 1), ("last", -1))
+    }
+    return entities.withColumns({**ends, "n_days": F.size("day")})
+
+
 def entity_spans(panel: DataFrame) -> DataFrame:
-    """For each country and each locale (``level``): its first and last day, its totals on them, and ``n_days``."""
-    level = F.when(F.grouping("locale") == 0, "locale").otherwise("country")
-    return (
-        drop_null_keys(panel, ["country"])
-        .groupingSets([["country", "day"], [*LOCALE, "day"]], *LOCALE, "day")
-        .agg(level.alias("level"), total().alias("confirmed"))
-        .where((F.col("level") == "country") | F.col("locale").isNotNull())
-        .groupBy("level", *LOCALE)
-        .agg(
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("*").cast("int").alias("n_days"),
-            F.min_by("confirmed", "day").alias("first_total"),
-            F.max_by("confirmed", "day").alias("last_total"),
-        )
-    )
+    """The span of each country and each of its locales, told apart by ``level``."""
+    names = [F.lit(None).cast("string").alias("country"), F.col("locale")]
+    both = drop_null_keys(panel, ["country"]).unpivot(["country", "day", "confirmed"], names, "level", "locale")
+    named = both.where((F.col("level") == "country") | F.col("locale").isNotNull())
+    return with_span(history_arrays(named, ["level", *LOCALE])).drop("day", "confirmed")
 
 
 def inactive_entities(panel: DataFrame) -> DataFrame:
     """The countries and locales that no growth table lists, because they have no row on the latest day."""
-    spans = entity_spans(panel).drop("first_total")
-    return spans.withColumn("days_silent", F.datediff(latest_day(panel), "last_day")).where(F.col("days_silent") > 0)
+    return (
+        entity_spans(panel)
+        .withColumn("days_silent", F.datediff(Calendar.of(panel).latest, "last_day"))
+        .where(F.col("days_silent") > 0)
+        .select("level", *LOCALE, "first_day", "last_day", "n_days", "last_total", "days_silent")
+    )
 
 
 def reporting_gaps(panel: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def reporting_gaps(panel: DataFrame) -> DataFrame:
     history = by_day(PLACE)
     return (
         Calendar.of(panel)
-        .with_position(daily_totals(panel, PLACE))
+        .with_position(histories(panel, PLACE))
         .select(
             *PLACE,
             F.lag("day").over(history).alias("last_seen"),
@@ -53,23 +57,18 @@ def reporting_gaps(panel: DataFrame) -> DataFrame:
 
 def stale_places(panel: DataFrame, min_flat_days: int = 14) -> DataFrame:
     """The places in the latest file whose total has not moved for at least ``min_flat_days`` calendar days."""
-    totals = panel.groupBy(*PLACE, "day").agg(
-        total().alias("confirmed"), F.max("last_update").cast("date").alias("updated_day")
-    )
+    latest = Calendar.of(panel).latest
     moved = ~earlier_total(PLACE).eqNullSafe(F.col("confirmed"))
-    return (
-        totals.withColumn("moved_on", F.when(moved, F.col("day")))
+    stale = (
+        histories(panel, PLACE, having=F.col("day") == latest)
+        .withColumn("moved_on", F.when(moved, F.col("day")))
         .groupBy(*PLACE)
-        .agg(
-            F.max("day").alias("last_day"),
-            F.max_by("confirmed", "day").alias("confirmed"),
-            F.max("moved_on").alias("flat_since"),
-            F.datediff(F.max("day"), F.max("moved_on")).alias("flat_days"),
-            F.max_by("updated_day", "day").alias("updated_day"),
-        )
-        .where((F.col("last_day") == latest_day(panel)) & (F.col("flat_days") >= min_flat_days))
-        .drop("last_day")
+        .agg(F.max_by("confirmed", "day").alias("confirmed"), F.max("moved_on").alias("flat_since"))
+        .withColumn("flat_days", F.datediff(latest, "flat_since"))
+        .where(F.col("flat_days") >= min_flat_days)
     )
+    updated_day = F.max("last_update").cast("date").alias("updated_day")
+    return lookup(stale, panel.where(F.col("day") == latest).groupBy(*PLACE).agg(updated_day), PLACE)
 
 
 def carry_forward_totals(panel: DataFrame) -> DataFrame:
@@ -78,15 +77,15 @@ def carry_forward_totals(panel: DataFrame) -> DataFrame:
     Places that stand for the same span of days are summed first, and only those sums are spread over their days.
     """
     stands_until = F.coalesce(F.date_sub(F.lead("day").over(by_day(PLACE)), 1), "day")
-    spans = (
-        daily_totals(drop_null_keys(panel, ["country"]), PLACE)
+    stands = (
+        histories(drop_null_keys(panel, ["country"]), PLACE)
         .withColumn("until", stands_until)
         .groupBy("country", F.col("day").alias("since"), "until")
         .agg(total().alias("confirmed"), F.count("*").alias("n_places"))
     )
     is_carried = F.col("day") > F.col("since")
     return (
-        spans.withColumn("day", F.explode(F.sequence("since", "until")))
+        stands.withColumn("day", F.explode(F.sequence("since", "until")))
         .groupBy("country", "day")
         .agg(
             total_if(~is_carried).alias("reported"),
@@ -101,7 +100,7 @@ def increment_breakdown(panel: DataFrame) -> DataFrame:
     """Each country's daily change, split into change at continuing places and places entering or leaving the files."""
     calendar, history, position = Calendar.of(panel), by_day(PLACE), F.col("position")
     enters, leaves = F.col("enters"), F.col("leaves")
-    places = calendar.with_position(daily_totals(drop_null_keys(panel, ["country"]), PLACE)).withColumns(
+    places = calendar.with_position(histories(drop_null_keys(panel, ["country"]), PLACE)).withColumns(
         {
             "new": increment(PLACE),
             "enters": ~F.lag(position).over(history).eqNullSafe(position - 1),
@@ -110,7 +109,8 @@ def increment_breakdown(panel: DataFrame) -> DataFrame:
     )
     same_day = {"continuing": total_if(~enters, "new"), "entered": total_if(enters), "n_entered": F.count_if(enters)}
     next_day = {"departed": total_if(leaves), "n_departed": F.count_if(leaves)}
-    sums = places.groupBy("country", "position").agg(*(part.alias(name) for name, part in (same_day | next_day).items()))
+    parts = same_day | next_day
+    sums = places.groupBy("country", "position").agg(*(part.alias(name) for name, part in parts.items()))
 
     def booked(name: str) -> Column:
         """A departure shows on the day after the place's last row."""
@@ -119,7 +119,7 @@ def increment_breakdown(panel: DataFrame) -> DataFrame:
     days = (
         sums.withColumn("shift", F.explode(F.lit([0, 1])))
         .groupBy("country", (position + F.col("shift")).alias("position"))
-        .agg(*map(booked, same_day | next_day))
+        .agg(*map(booked, parts))
         .where(position > 0)
     )
     new_cases = F.col("continuing") + F.col("entered") - F.col("departed")

@@ -9,16 +9,8 @@ from growthframe.defaults import DEFAULT_SCOPE, Scope
 from growthframe.functions.ratios import growth_factor, growth_rate, null_if_negative, round_ratio
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.joins import exclude_entities
-from growthframe.operators.rollup import (
-    daily_totals,
-    drop_null_keys,
-    level_totals,
-    named_totals,
-    table_totals,
-    total,
-    total_if,
-)
-from growthframe.operators.series import peak_candidate, peaks
+from growthframe.operators.rollup import by_level, daily_totals, drop_null_keys, histories, history_arrays, total
+from growthframe.operators.series import total_on, with_peak
 from growthframe.schemas import ENTITY, GROWTH_COLUMNS, LOCALE, PLACE
 
 # The columns that hold a total, with how many calendar positions before the latest day each is taken.
@@ -28,16 +20,19 @@ MIN_DAYS = max(ANCHORS.values()) + 1
 MEASURES = ("confirmed", "deaths", "recovered")
 
 
-def summarize(totals: DataFrame, keys: Sequence[str], calendar: Calendar, anchors: Mapping[str, int]) -> DataFrame:
+def summarize(panel: DataFrame, keys: Sequence[str], calendar: Calendar, anchors: Mapping[str, int]) -> DataFrame:
     """One row per entity: its peak, its total on each anchor day (0 without a row) and whether it is ``active``.
 
     Raises ``ShortHistoryError`` if an anchor lies before the calendar, rather than passing it off as 0.
     """
     calendar.require(max(anchors.values()) + 1)
-    on_anchors = {name: total_if(F.col("day") == calendar.back(steps)) for name, steps in anchors.items()}
-    summary = peaks(totals, keys, active=F.max("day") == calendar.latest, **on_anchors)
-    since_peak = F.datediff(calendar.latest, "peak_day")
-    return summary.select(*keys, "peak_new", since_peak.alias("since_peak_new"), *anchors, "active")
+    return with_peak(history_arrays(panel, keys)).select(
+        *keys,
+        "peak_new",
+        F.datediff(calendar.latest, "peak_day").alias("since_peak_new"),
+        *(F.zeroifnull(total_on(calendar.back(steps))).alias(name) for name, steps in anchors.items()),
+        (F.element_at("day", -1) == calendar.latest).alias("active"),
+    )
 
 
 def _with_growth(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,39 +53,39 @@ def _with_growth(summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summary.withColumns(derived).select(*keys, *GROWTH_COLUMNS)
 
 
-def growth_table(totals: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
-    """The growth table of any totals: one row per entity that has a row on the calendar's latest day."""
-    return _with_growth(summarize(totals, keys, calendar, ANCHORS).where("active"), keys)
+def growth_table(panel: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+    """The growth table by any ``keys``: one row per entity that has a row on the calendar's latest day."""
+    return _with_growth(summarize(panel, keys, calendar, ANCHORS).where("active"), keys)
 
 
 def country_growth(panel: DataFrame) -> DataFrame:
     """The countries and the world, keyed by ``level`` and ``entity``."""
-    return growth_table(level_totals(panel), ENTITY, Calendar.of(panel))
+    return growth_table(by_level(panel), ENTITY, Calendar.of(panel))
 
 
 def locale_growth(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The scope's locales. Anchors are counted among the days of the whole panel, as in every table."""
-    return growth_table(daily_totals(panel.where(scope.lists()), ["locale"]), ["locale"], Calendar.of(panel))
+    return growth_table(panel.where(scope.lists()), ["locale"], Calendar.of(panel))
 
 
 def published_growth(panel: DataFrame, scope: Scope = DEFAULT_SCOPE, calendar: Calendar | None = None) -> DataFrame:
     """The country and the locale table from one pass over the panel, keyed by ``level`` and ``entity``."""
-    return growth_table(table_totals(panel, scope), ENTITY, calendar or Calendar.of(panel))
+    return growth_table(by_level(panel, scope.listed_locale()), ENTITY, calendar or Calendar.of(panel))
 
 
 def all_locale_growth(panel: DataFrame, excluded: DataFrame) -> DataFrame:
     """The locales of every country, except the (country, locale) pairs in ``excluded``."""
-    return exclude_entities(growth_table(named_totals(panel, LOCALE), LOCALE, Calendar.of(panel)), excluded, LOCALE)
+    return exclude_entities(growth_table(drop_null_keys(panel, LOCALE), LOCALE, Calendar.of(panel)), excluded, LOCALE)
 
 
 def district_growth(panel: DataFrame) -> DataFrame:
     """Every place that has an ``admin2`` name."""
-    return growth_table(daily_totals(drop_null_keys(panel, ["admin2"]), PLACE), PLACE, Calendar.of(panel))
+    return growth_table(drop_null_keys(panel, ["admin2"]), PLACE, Calendar.of(panel))
 
 
 def multi_measure_growth(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The country table of several cumulative columns. They are summed side by side and only then made long."""
-    wide = level_totals(panel, **{name: total(name) for name in measures if name != "confirmed"})
+    wide = daily_totals(by_level(panel), ENTITY, **{name: total(name) for name in measures})
     long = wide.unpivot([*ENTITY, "day"], list(measures), "measure", "value").withColumnRenamed("value", "confirmed")
     return growth_table(long, ["measure", *ENTITY], Calendar.of(panel))
 
@@ -105,11 +100,13 @@ def growth_history(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
         name: F.coalesce(F.max("confirmed").over(history.rangeBetween(-steps, -steps)), F.lit(0))
         for name, steps in ANCHORS.items()
     }
+    new = F.col("new")
+    earliest_peak = F.max(F.when(new.isNotNull(), F.struct(new, -F.col("position"), "day"))).over(history)
     summary = (
         Calendar.of(panel)
-        .with_position(table_totals(panel, scope))
+        .with_position(histories(by_level(panel, scope.listed_locale()), ENTITY))
         .withColumn("new", F.col("confirmed") - F.lag("confirmed").over(history))
-        .withColumns({"peak": F.max(peak_candidate(F.col("new"))).over(history), **anchors})
+        .withColumns({"peak": earliest_peak, **anchors})
         .where(F.col("position") >= MIN_DAYS - 1)
         .withColumns({"peak_new": F.col("peak.new"), "since_peak_new": F.datediff("day", "peak.day")})
         .withColumnRenamed("day", "as_of")

@@ -2,9 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthframe.runtime import materialize
+
+# Eight bytes each, so a broadcast of this many stays in the tens of megabytes.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, with null matching null, and keep one copy of the keys.
@@ -26,3 +31,18 @@ def keep_listed(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Data
 def exclude_entities(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in ``listed``."""
     return lookup(rows, listed.select(*keys), keys, "left_anti")
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("key_hash")
+
+
+def prefilter(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """Drop, before any shuffle, the rows whose ``key_hash`` is not among ``hashes``, if these are few enough.
+
+    This only saves work. Beyond ``limit`` hashes all rows stay, so the caller has to apply the exact condition later.
+    """
+    hashes = materialize(hashes.select("key_hash"))
+    if hashes.count() > limit:
+        return rows
+    return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("key_hash"), "left_semi")

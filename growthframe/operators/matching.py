@@ -51,8 +51,10 @@ def near_spellings(names: DataFrame, within: Sequence[str]) -> DataFrame:
         exploded = folded.select(*within, F.col("name_id").alias(name_id), F.explode(hashes).alias("pattern"))
         return exploded.select(name_id, F.xxhash64(*within, "pattern").alias("pattern"))
 
+    # Spark's size estimates ignore the explosion into patterns, and would have it broadcast them.
     pairs = (
         patterns(_blanked(text, 1), "name_id")
+        .hint("merge")
         .join(patterns(F.concat(_blanked(text, 1), _blanked(text, 0)), "other_id"), "pattern")
         .where(F.col("name_id") != F.col("other_id"))
         .select(F.least("name_id", "other_id").alias("name_id"), F.greatest("name_id", "other_id").alias("other_id"))
@@ -78,9 +80,9 @@ def similar_name_pairs(panel: DataFrame) -> DataFrame:
     return near_spellings(drop_null_keys(names, ["name"]).distinct(), SIBLINGS)
 
 
-def _band(count: Column) -> Column:
-    """Counts on a logarithmic scale with steps of about 3%."""
-    return F.floor(F.log1p(count) * 32)
+def count_band(count: Column, fineness: int = 32) -> Column:
+    """Counts on a logarithmic scale, on which a band is about one part in ``fineness`` wide."""
+    return F.floor(F.log1p(count) * fineness)
 
 
 def successions(spans: DataFrame, within: Sequence[str], calendar: Calendar, min_total: int, rise: float) -> DataFrame:
@@ -97,8 +99,8 @@ def successions(spans: DataFrame, within: Sequence[str], calendar: Calendar, min
         return calendar.with_position(rows)
 
     endings = events("last", "old").drop("day").withColumn("position", F.col("position") + 1)
-    endings = endings.withColumn("band", F.explode(F.sequence(_band(old), _band(old * rise))))
-    beginnings = events("first", "new").withColumn("band", _band(new))
+    endings = endings.withColumn("band", F.explode(F.sequence(count_band(old), count_band(old * rise))))
+    beginnings = events("first", "new").withColumn("band", count_band(new))
     return (
         lookup(endings, beginnings, [*within, "position", "band"], "inner")
         .where(new.between(old, old * rise))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from growthframe.functions.ratios import growth_rate, ratio
 from growthframe.operators.calendar import Calendar
-from growthframe.operators.joins import lookup
+from growthframe.operators.joins import key_hash, lookup, prefilter
 from growthframe.operators.ordering import exact_median, with_rank
-from growthframe.operators.rollup import daily_totals, drop_null_keys, named_totals, total_if
-from growthframe.operators.series import WEEK, by_day, peak_candidate, peaks
+from growthframe.operators.rollup import daily_totals, drop_null_keys, history_arrays, named_totals, total_if
+from growthframe.operators.series import WEEK, by_day, with_peak
 from growthframe.runtime import materialize
 from growthframe.schemas import LOCALE
 
@@ -38,7 +38,7 @@ def fastest_growing_locales(panel: DataFrame, top: int = 5, min_total: int = 100
 
 
 def leaderboard_movement(panel: DataFrame) -> DataFrame:
-    """Every day's ranking of the countries, with the places ``climbed`` in a week and the share of the world's total."""
+    """Every day's ranking of the countries, with the places ``climbed`` in a week and the share of the world."""
     totals = materialize(daily_totals(panel, ["country"]))
     world = daily_totals(totals, []).withColumnRenamed("confirmed", "world")
     ranked = with_rank(drop_null_keys(totals, ["country"]), ["day"], "confirmed", "rank")
@@ -62,13 +62,13 @@ def leaderboard_movement(panel: DataFrame) -> DataFrame:
 
 def peak_day_contributors(panel: DataFrame) -> DataFrame:
     """What each locale added between the day before its country's peak and the peak; together they make the peak."""
-    locales = daily_totals(drop_null_keys(panel, ["country"]), LOCALE)
-    countries = daily_totals(locales, ["country"]).withColumn("day_before", F.lag("day").over(by_day(["country"])))
-    country_peaks = peaks(countries, ["country"], day_before=F.max_by("day_before", peak_candidate(F.col("new"))))
-    both_days = country_peaks.withColumn("day", F.explode(F.array_compact(F.array("day_before", "peak_day"))))
+    countries = with_peak(history_arrays(drop_null_keys(panel, ["country"]), ["country"]))
+    both_days = F.explode(F.array_compact(F.array("day_before_peak", "peak_day"))).alias("day")
+    wanted, keys = materialize(countries.select("country", "peak_day", "peak_new", both_days)), ["country", "day"]
+    locales = daily_totals(prefilter(panel, keys, wanted.select(key_hash(keys))), LOCALE)
     on_peak = F.col("day") == F.col("peak_day")
     return (
-        lookup(locales, both_days, ["country", "day"], "inner")
+        lookup(locales, wanted, keys, "inner")
         .groupBy(*LOCALE, "peak_day", "peak_new")
         .agg((total_if(on_peak) - total_if(~on_peak)).alias("contribution"))
         .withColumn("share", ratio(F.col("contribution"), F.col("peak_new")))
@@ -91,6 +91,5 @@ def threshold_aligned_series(panel: DataFrame, threshold: int = 100) -> DataFram
         )
     )
     # There are no more ages than days.
-    return aligned.join(F.broadcast(exact_median(aligned, ["age_days"], "confirmed", "peer_median")), "age_days").select(
-        *aligned.columns, "peer_median"
-    )
+    medians = F.broadcast(exact_median(aligned, ["age_days"], "confirmed", "peer_median"))
+    return aligned.join(medians, "age_days").select(*aligned.columns, "peer_median")

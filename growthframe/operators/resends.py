@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.functions.ratios import ratio
+from growthframe.operators.joins import key_hash, prefilter
 from growthframe.operators.rollup import drop_null_keys, total, total_if
 from growthframe.schemas import PLACE
 
@@ -19,18 +20,22 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 def latest_per_place(panel: DataFrame) -> DataFrame:
     """Each place's newest row with a count: by day, then by arrival, then by the figures themselves."""
     newest = F.max(F.struct("day", "received_at", "confirmed", "deaths", "recovered")).alias("newest")
-    winners = panel.where(F.col("confirmed").isNotNull()).groupBy(*PLACE).agg(newest)
+    # A maximum of structs is found by sorting. With a hash in front, the sort rarely has to compare the names.
+    winners = panel.where(F.col("confirmed").isNotNull()).groupBy(key_hash(PLACE), *PLACE).agg(newest)
     figures = ("day", "confirmed", "deaths", "recovered", "received_at")
     return winners.select(*PLACE, *(f"newest.{name}" for name in figures))
 
 
 def repeated_reports(panel: DataFrame) -> DataFrame:
     """The places with several rows on a day, and the ``excess`` of their sum over the count that arrived last."""
-    count = F.col("confirmed")
-    by_value = panel.groupBy(*PLACE, "day", "confirmed").agg(
-        F.count("*").alias("copies"), F.max("received_at").alias("received_at")
+    keys, count = [*PLACE, "day"], F.col("confirmed")
+    suspects = panel.groupBy(key_hash(keys)).count().where(F.col("count") > 1)
+    by_value = (
+        prefilter(panel, keys, suspects)
+        .groupBy(*keys, "confirmed")
+        .agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
     )
-    by_day = by_value.groupBy(*PLACE, "day").agg(
+    by_day = by_value.groupBy(*keys).agg(
         F.sum("copies").alias("n_rows"),
         F.count(count).alias("n_values"),
         total(count * F.col("copies")).alias("summed"),

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from growthframe.operators.cleaning import clean_names, project_base
 from growthframe.operators.joins import lookup
-from growthframe.operators.rollup import drop_null_keys, named_totals, total
-from growthframe.operators.series import peaks
+from growthframe.operators.rollup import drop_null_keys, history_arrays, total
+from growthframe.operators.series import with_peak
 from growthframe.schemas import ENTITY, LOCALE, METRICS, PLACE
 
 
@@ -25,9 +25,11 @@ def reissued_panel(winners: DataFrame, restated: DataFrame) -> DataFrame:
     return project_base(clean_names(restated.join(F.broadcast(winners), "restatement_id")))
 
 
-def overlay_days(stored: DataFrame, reissued: DataFrame, winners: DataFrame) -> DataFrame:
-    """Put ``reissued`` in the place of the winners' days. Days add up separately, so this works on totals too."""
-    return stored.join(F.broadcast(winners), "day", "left_anti").select(*stored.columns).unionByName(reissued)
+def overlay_reissues(stored: DataFrame, restatements: DataFrame, restated: DataFrame) -> DataFrame:
+    """The panel as the winning reissues leave it. Days add up separately, so this works on totals too."""
+    winners = winning_reissues(restatements)
+    untouched = stored.join(F.broadcast(winners), "day", "left_anti")
+    return reissued_panel(winners, restated).select(*stored.columns).unionByName(untouched)
 
 
 def _change(old: Column, new: Column, added: str, removed: str, changed: str) -> Column:
@@ -52,20 +54,18 @@ def restatement_diff(panel: DataFrame, restatements: DataFrame, restated: DataFr
 def restatement_impact(panel: DataFrame, restatements: DataFrame, restated: DataFrame) -> DataFrame:
     """The locales whose peak, or its day, differs once the reissues are applied. The panel is read once for both."""
     winners = winning_reissues(restatements)
-    histories = F.when(F.col("restatement_id").isNull(), F.lit(["old", "new"])).otherwise(F.lit(["old"]))
-    stored = (
-        named_totals(panel, LOCALE)
-        .join(F.broadcast(winners), "day", "left")
-        .select(*LOCALE, "day", "confirmed", F.explode(histories).alias("history"))
-    )
-    reissued = named_totals(reissued_panel(winners, restated), LOCALE).withColumn("history", F.lit("new"))
+    stands_in = [F.col("day").alias("old"), F.when(F.col("restatement_id").isNull(), F.col("day")).alias("new")]
+    marked = panel.join(F.broadcast(winners), "day", "left")
+    stored = drop_null_keys(marked.unpivot([*PLACE, "confirmed"], stands_in, "history", "day"), ["day"])
+    reissued = reissued_panel(winners, restated).withColumn("history", F.lit("new"))
+    peaks = with_peak(history_arrays(drop_null_keys(stored.unionByName(reissued), LOCALE), [*LOCALE, "history"]))
     sides = [
         F.max(F.when(F.col("history") == history, F.col(value))).alias(f"{history}_{name}")
         for history in ("old", "new")
         for name, value in (("peak", "peak_new"), ("peak_day", "peak_day"))
     ]
     same = F.col("old_peak").eqNullSafe(F.col("new_peak")) & F.col("old_peak_day").eqNullSafe(F.col("new_peak_day"))
-    return peaks(stored.unionByName(reissued), [*LOCALE, "history"]).groupBy(*LOCALE).agg(*sides).where(~same)
+    return peaks.groupBy(*LOCALE).agg(*sides).where(~same)
 
 
 def version_history(panel: DataFrame, restatements: DataFrame, restated: DataFrame) -> DataFrame:

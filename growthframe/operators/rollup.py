@@ -1,17 +1,21 @@
 """From a panel to daily totals.
 
 Every job starts here. Sums are combined on the map side, so a place that holds a third of all rows leaves each task
-as one row per day, and all later windows see at most one row per entity and day.
+as at most one row per day, and all later windows see one row per entity and day.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, WORLD, Scope
 from growthframe.operators.calendar import Calendar
-from growthframe.schemas import LOCALE
+from growthframe.runtime import shuffle_tasks
+from growthframe.schemas import ENTITY, LOCALE
+
+# How many consecutive days of an entity travel through a shuffle as one row.
+BLOCK_DAYS = 16
 
 
 def total(measure: Column | str = "confirmed") -> Column:
@@ -23,44 +27,83 @@ def total_if(condition: Column, measure: str = "confirmed") -> Column:
     return total(F.when(condition, F.col(measure)))
 
 
-def daily_totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals per ``keys`` and day. A null name is a group like any other; without keys this is the world."""
-    return panel.groupBy(*keys, "day").agg(total().alias("confirmed"))
+def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``dropna``, but in the form that reaches the file scan as a pushed filter."""
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
+
+
+def daily_totals(panel: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
+    """Totals, and any ``extra`` aggregates, per ``keys`` and day, of a batch or a stream.
+
+    A null name is a group like any other; without keys this is the world.
+    """
+    aggregates = {"confirmed": total(), **extra}
+    return panel.groupBy(*keys, "day").agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
 def named_totals(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals per ``keys`` and day for the entities that have all their names."""
+    """The ``daily_totals`` of the entities that have all their names."""
     return daily_totals(drop_null_keys(panel, keys), keys)
 
 
-def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``dropna``, but in the form that reaches the file scan as a pushed filter."""
-    for key in keys:
-        rows = rows.where(F.col(key).isNotNull())
-    return rows
+def _blocks(panel: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
+    """Each entity's totals as arrays ``_sums`` that begin on the day ``_start``, partitioned by ``keys``.
+
+    A day without rows is null. Summing days side by side means that names are shuffled and sorted once per block and
+    not once per day, while the aggregate's state keeps a fixed size.
+    """
+    slot = F.pmod(F.unix_date("day"), F.lit(BLOCK_DAYS))
+    sums = ", ".join(f"sum(coalesce(confirmed, 0)) FILTER (WHERE _slot = {at})" for at in range(BLOCK_DAYS))
+    return (
+        panel.withColumns({"_slot": slot, "_start": F.date_sub("day", slot)})
+        .groupBy(*keys, "_start")
+        .agg(F.expr(f"array({sums})").alias("_sums"), *extra)
+        .repartition(shuffle_tasks(panel.sparkSession), *keys)
+    )
 
 
-def _level(names: Sequence[str]) -> Column:
-    """The last of ``names`` that a grouping set keeps, or 'world'."""
-    return F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(names)), F.lit("world"))
+def histories(panel: DataFrame, keys: Sequence[str], having: Column | None = None) -> DataFrame:
+    """The ``daily_totals``, laid out so that windows and aggregates by ``keys`` need no further shuffle.
+
+    With ``having``, only the entities are kept that have a panel row for which it holds.
+    """
+    if having is None:
+        blocks = _blocks(panel, keys)
+    else:
+        flagged = _blocks(panel, keys, F.max(having).alias("_kept"))
+        blocks = flagged.withColumn("_kept", F.max("_kept").over(Window.partitionBy(*keys))).where("_kept")
+    days = blocks.sortWithinPartitions(*keys, "_start").select("*", F.posexplode("_sums").alias("_slot", "confirmed"))
+    return drop_null_keys(days, ["confirmed"]).select(*keys, F.date_add("_start", "_slot").alias("day"), "confirmed")
+
 
+def named_histories(panel: DataFrame, keys: Sequence[str], having: Column | None = None) -> DataFrame:
+    """The ``histories`` of the entities that have all their names."""
+    return histories(drop_null_keys(panel, keys), keys, having)
 
-def level_totals(panel: DataFrame, names: Sequence[str] = ("country",), **extra: Column) -> DataFrame:
-    """Totals per ``level``, ``entity`` and day for the world and for each of the ``names`` columns, in one pass.
 
-    A row with a null name counts towards the world only. ``level`` keeps the total apart from a country that is itself
-    called World. ``extra`` names further aggregates. This works on streams too.
+def history_arrays(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per entity, whose ``day`` and ``confirmed`` list its totals in day order, at most one a day."""
+    days = F.transform("_sums", lambda value, slot: F.when(value.isNotNull(), F.date_add("_start", slot)))
+    block = F.struct("_start", F.array_compact(days).alias("day"), F.array_compact("_sums").alias("confirmed"))
+    entities = _blocks(panel, keys).groupBy(*keys).agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+    return entities.select(*keys, *(F.flatten(f"blocks.{name}").alias(name) for name in ("day", "confirmed")))
+
+
+def by_level(panel: DataFrame, locale: Column | None = None) -> DataFrame:
+    """Each row once for every ``level`` and ``entity`` that it counts towards: the world, its country and ``locale``.
+
+    A null name gives no entity. ``level`` keeps the total apart from a country that is itself called World.
     """
-    sets = [["day"], *([name, "day"] for name in names)]
-    aggregates = {"level": _level(names), "confirmed": total(), **extra}
-    grouped = panel.groupingSets(sets, *names, "day").agg(*(value.alias(name) for name, value in aggregates.items()))
-    entity = F.when(F.col("level") == "world", WORLD).otherwise(F.coalesce(*names))
-    return drop_null_keys(grouped.select("level", entity.alias("entity"), "day", "confirmed", *extra), ["entity"])
+    names = {"world": F.lit(WORLD), "country": F.col("country"), **({} if locale is None else {"locale": locale})}
+    long = panel.unpivot(panel.columns, [name.alias(level) for level, name in names.items()], *ENTITY)
+    return drop_null_keys(long, ["entity"])
 
 
 def table_totals(panel: DataFrame, scope: Scope = DEFAULT_SCOPE, **extra: Column) -> DataFrame:
     """Totals of everything that the two growth tables list: the world, the countries and the scope's locales."""
-    return level_totals(panel.withColumn("locale", F.when(scope.lists(), F.col("locale"))), LOCALE, **extra)
+    return daily_totals(by_level(panel, scope.listed_locale()), ENTITY, **extra)
 
 
 def with_empty_days(panel: DataFrame, calendar: Calendar) -> DataFrame:
@@ -70,22 +113,20 @@ def with_empty_days(panel: DataFrame, calendar: Calendar) -> DataFrame:
 
 def hierarchy_rollup(panel: DataFrame) -> DataFrame:
     """Daily totals of the world, each country and each locale, with the part that has no name one level down."""
-    leaves = panel.groupBy(*LOCALE, "day").agg(
-        total().alias("confirmed"),
-        F.count("*").alias("n_rows"),
-        total_if(F.col("admin2").isNull()).alias("no_admin2"),
-    )
-    leaves = leaves.withColumns({f"no_{key}": F.when(F.col(key).isNull(), F.col("confirmed")) for key in LOCALE})
-    unattributed = (
-        F.when(F.grouping("country") == 1, total("no_country"))
-        .when(F.grouping("locale") == 1, total("no_locale"))
-        .otherwise(total("no_admin2"))
-    )
-    rolled = leaves.groupingSets([["day"], ["country", "day"], [*LOCALE, "day"]], *LOCALE, "day").agg(
-        _level(LOCALE).alias("level"),
-        total().alias("confirmed"),
-        total("n_rows").alias("n_rows"),
-        unattributed.alias("unattributed"),
+
+    def per_level(world: Column | str, country: Column | str, locale: Column | str) -> Column:
+        return F.when(F.grouping("country") == 1, world).when(F.grouping("locale") == 1, country).otherwise(locale)
+
+    unnamed = {f"no_{key}": F.when(F.col(key).isNull(), F.col("confirmed")) for key in (*LOCALE, "admin2")}
+    rolled = (
+        panel.withColumns(unnamed)
+        .groupingSets([["day"], ["country", "day"], [*LOCALE, "day"]], *LOCALE, "day")
+        .agg(
+            per_level("world", "country", "locale").alias("level"),
+            total().alias("confirmed"),
+            F.count("*").alias("n_rows"),
+            per_level(*map(total, unnamed)).alias("unattributed"),
+        )
     )
     level = F.col("level")
     named = (level == "world") | (F.col("country").isNotNull() & ((level == "country") | F.col("locale").isNotNull()))

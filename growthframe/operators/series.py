@@ -1,4 +1,4 @@
-"""Windows over an entity's own days. They take totals, count rows rather than dates, and fill no gaps."""
+"""Steps along an entity's own days. They take totals, count rows rather than dates, and fill no gaps."""
 
 from collections.abc import Sequence
 
@@ -38,38 +38,26 @@ def with_metrics(totals: DataFrame, keys: Sequence[str], keep_infinite: bool = F
     )
 
 
-def active_entities(totals: DataFrame, keys: Sequence[str], is_current: Column) -> DataFrame:
-    """The whole history of the entities that have a row for which ``is_current`` holds.
-
-    This is a window and not a semi join, so that it shares its shuffle and sort with the lags that follow.
-    """
-    history = by_day(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    flagged = totals.withColumn("_active", is_current).withColumn("_active", F.max("_active").over(history))
-    return flagged.where("_active").drop("_active")
-
-
 def is_trailing(day: Column, last_day: Column, days: int) -> Column:
     """Whether ``day`` is among the ``days`` calendar days that end with ``last_day``."""
     return day > F.date_sub(last_day, days)
 
 
-def peak_candidate(new: Column) -> Column:
-    """A value whose maximum over an entity's rows is its greatest increase, on the earliest ``day`` that had it."""
-    candidate = F.struct(new.alias("new"), (-F.unix_date("day")).alias("earliness"), F.col("day"))
-    return F.when(new.isNotNull(), candidate)
+def total_on(day: Column) -> Column:
+    """On ``history_arrays``: the entity's total on ``day``, null if it has no row then."""
+    return F.get("confirmed", F.array_position("day", day).cast("int") - 1)
 
 
-def peaks(totals: DataFrame, keys: Sequence[str], **extra: Column) -> DataFrame:
-    """Each entity's ``peak_new`` and ``peak_day``, both null if it has one day, and any ``extra`` aggregates."""
+def with_peak(entities: DataFrame) -> DataFrame:
+    """Add to ``history_arrays`` the greatest increase, ``peak_new``, and the earliest step that had it.
+
+    The step leads from ``day_before_peak`` to ``peak_day``. All three are null for an entity with a single day.
+    """
+    later = F.slice("confirmed", 2, F.size("confirmed"))
+    step = F.array_position("increases", F.col("peak_new")).cast("int")
     return (
-        totals.withColumn("new", increment(keys))
-        .groupBy(*keys)
-        .agg(F.max(peak_candidate(F.col("new"))).alias("peak"), *(value.alias(name) for name, value in extra.items()))
-        .select(*keys, F.col("peak.new").alias("peak_new"), F.col("peak.day").alias("peak_day"), *extra)
+        entities.withColumn("increases", F.zip_with(later, "confirmed", lambda now, before: now - before))
+        .withColumn("peak_new", F.array_max("increases"))
+        .withColumns({"peak_day": F.get("day", step), "day_before_peak": F.get("day", step - 1)})
+        .drop("increases")
     )
-
-
-def as_arrays(totals: DataFrame, keys: Sequence[str], value: str = "confirmed") -> DataFrame:
-    """One row per entity, whose ``day`` and ``value`` are arrays in day order, no longer than the calendar."""
-    history = totals.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("day", value))).alias("history"))
-    return history.select(*keys, "history.day", f"history.{value}")

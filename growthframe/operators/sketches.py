@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from growthframe.functions.dates import week_start
 from growthframe.functions.ratios import growth_rate
-from growthframe.operators.rollup import daily_totals, level_totals, total
+from growthframe.operators.joins import key_hash
+from growthframe.operators.rollup import by_level, histories, total
 from growthframe.operators.series import WEEK, earlier_total
 from growthframe.schemas import ENTITY, PLACE
 
@@ -20,14 +21,14 @@ def approx_reporting_places(panel: DataFrame, precision: int = 14) -> DataFrame:
     Each estimate is a HyperLogLog sketch of ``2 ** precision`` registers (a standard error of 0.8% at 14). The world's
     is the union of the countries', so every row is hashed once.
     """
+    keys = ["country", "week_start"]
     # The hash skips nulls, so it is also told which names are missing.
     place = F.xxhash64(*PLACE, *(F.isnull(name) for name in PLACE))
-    countries = panel.groupBy("country", week_start("day").alias("day")).agg(
-        total().alias("confirmed"), F.count("*").alias("n_rows"), F.hll_sketch_agg(place, precision).alias("places")
-    )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("places"))
-    weeks = level_totals(countries, n_rows=total("n_rows"), approx_places=estimate)
-    return weeks.select(*ENTITY, F.col("day").alias("week_start"), "n_rows", "approx_places")
+    # Sketches are aggregated by sorting. With a hash in front, the sort rarely has to compare the names.
+    weeks = panel.withColumns({"week_start": week_start("day"), "place": place}).groupBy(key_hash(keys), *keys)
+    countries = weeks.agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("place", precision).alias("places"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("places")).alias("approx_places")
+    return by_level(countries).groupBy(*ENTITY, "week_start").agg(total("n_rows").alias("n_rows"), estimate)
 
 
 def approx_growth_quantiles(
@@ -37,7 +38,7 @@ def approx_growth_quantiles(
     before = F.col("week_before")
     band = F.percentile_approx(growth_rate(F.col("confirmed"), before), list(quantiles.values()), accuracy)
     return (
-        daily_totals(panel, PLACE)
+        histories(panel, PLACE)
         .withColumn("week_before", earlier_total(PLACE, WEEK))
         .where(before > 0)
         .groupBy("day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthframe.functions.dates import week_start
 from growthframe.functions.ratios import growth_factor, growth_rate, null_if_negative, ratio
 from growthframe.operators.joins import lookup
-from growthframe.operators.rollup import named_totals
+from growthframe.operators.rollup import named_histories
 from growthframe.operators.series import WEEK, by_day, earlier_total, increment
 from growthframe.schemas import LOCALE
 
@@ -28,8 +28,7 @@ def _days_away(value: str, keys: Sequence[str], offset: int) -> Column:
 def calendar_week_growth(panel: DataFrame) -> DataFrame:
     """Each locale's closing total of every Monday-to-Sunday week, and its growth over the directly preceding week."""
     weeks = (
-        named_totals(panel, LOCALE)
-        .repartition(*LOCALE)
+        named_histories(panel, LOCALE)
         .groupBy(*LOCALE, week_start("day").alias("week_start"))
         .agg(F.count("*").cast("int").alias("n_days"), F.max_by("confirmed", "day").alias("confirmed"))
         .withColumn("day_no", F.unix_date("week_start"))
@@ -52,7 +51,7 @@ def growth_phases(panel: DataFrame) -> DataFrame:
     week_before = earlier_total(LOCALE, WEEK) - earlier_total(LOCALE, 2 * WEEK)
     starts = ~F.lag("phase").over(history).eqNullSafe(F.col("phase"))
     return (
-        named_totals(panel, LOCALE)
+        named_histories(panel, LOCALE)
         .withColumns({"new_week": increment(LOCALE, WEEK), "new_week_prev": week_before})
         .withColumn("phase", phase)
         .where(before.isNotNull())
@@ -78,7 +77,7 @@ def record_days(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _weekly_increases(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = named_totals(panel, keys).withColumn("day_no", F.unix_date("day"))
+    totals = named_histories(panel, keys).withColumn("day_no", F.unix_date("day"))
     return totals.select(*keys, "day_no", (F.col("confirmed") - _days_away("confirmed", keys, -WEEK)).alias("weekly"))
 
 

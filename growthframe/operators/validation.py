@@ -66,7 +66,8 @@ def _with_fault(lines: DataFrame, layouts: DataFrame, key: str) -> DataFrame:
     reason = F.when((F.size(fields) != F.col("n_fields")) | ~is_record(text), "bad_row").when(
         ~is_count_or_null(count), "bad_count"
     )
-    return lines.where(text != "").join(layouts, key).withColumn("fields", raw_fields(text)).withColumn("reason", reason)
+    filled = lines.where(text != "").join(layouts, key)
+    return filled.withColumn("fields", raw_fields(text)).withColumn("reason", reason)
 
 
 def newest_per_day(files: DataFrame) -> DataFrame:
@@ -98,7 +99,12 @@ def judge_files(newest: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     )
     # A header repeated among the data has the right width, and a word where the count belongs.
     has_bad_count = F.col("has_bad_count") | (F.col("n_header_copies") > F.col("n_headers"))
-    verdict = F.when(F.col("has_bad_row"), "bad_row").when(has_bad_count, "bad_count").otherwise("loaded")
+    verdict = (
+        F.when(F.col("n_header_copies") < F.col("n_headers"), "bad_header")
+        .when(F.col("has_bad_row"), "bad_row")
+        .when(has_bad_count, "bad_count")
+        .otherwise("loaded")
+    )
     return (
         layouts.join(tallies, key, "left")
         .withColumn("status", F.coalesce("header_fault", verdict))
@@ -133,8 +139,9 @@ def bad_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     The text is read once and not shuffled. Only the ids of the files that have a bad line are sorted for numbering.
     """
     checked = _with_fault(lines, _usable(with_layout(files), "file_id", "file_name"), "file_id")
-    bad = checked.where(F.col("reason").isNotNull()).select("line_id", "file_id", "file_name", "reason", "line_text")
-    bad = materialize(bad)
+    # A plain filter would be pushed into the join, where each use of a line's fields splits it anew.
+    if_bad = F.explode(F.when(F.col("reason").isNotNull(), F.array("reason"))).alias("reason")
+    bad = materialize(checked.select("line_id", "file_id", "file_name", if_bad, "line_text"))
     ids = keep_listed(lines.select("file_id", "line_id"), bad.select("file_id").distinct(), ["file_id"])
     numbered = with_row_number(ids, ["file_id"], ["line_id"], "below_header")
     return bad.join(numbered, ["file_id", "line_id"]).select(

@@ -44,20 +44,16 @@ def ingest(site: Site, source: str, first_day: date, end_day: date, min_days: in
 
     def write_base() -> None:
         checked.calendar.require(min_days)
-        site.write_base(checked.rows())
+        site.write_base(checked.rows(), checked.calendar)
 
     run_together(site.spark, lambda: site.write_status(checked.status(first_day, end_day)), write_base)
     return checked
 
 
-def latest_with_rows(checked: CheckedFiles) -> Column:
-    """The latest day of the base table. It is the calendar's, unless the last files have only a header."""
-    return F.lit(max(checked.days_with_rows, default=None)).cast("date")
-
-
-def publish_growth_tables(site: Site, calendar: Calendar, as_of: Column, scope: Scope = DEFAULT_SCOPE) -> None:
+def publish_growth_tables(site: Site, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
     """From the written base table to both growth tables. ``calendar`` may hold days without rows."""
-    site.write_tables(published_growth(with_empty_days(site.read_base(), calendar), scope, calendar), as_of)
+    tables = published_growth(with_empty_days(site.read_base(), calendar), scope, calendar)
+    site.write_tables(tables, as_of=calendar.without_empty_days().latest)
 
 
 def publish_charts(site: Site, scope: Scope = DEFAULT_SCOPE, latest: Column | None = None) -> None:
@@ -84,13 +80,13 @@ def refresh(
     """
     site = Site(spark, target)
     checked = ingest(site, source, first_day, end_day, MIN_DAYS)
-    calendar, latest = checked.calendar, latest_with_rows(checked)
+    calendar = checked.calendar
 
     def publish_tables() -> None:
-        publish_growth_tables(site, calendar, latest, scope)
+        publish_growth_tables(site, calendar, scope)
         publish_table(site)
 
-    run_together(spark, publish_tables, lambda: publish_charts(site, scope, latest))
+    run_together(spark, publish_tables, lambda: publish_charts(site, scope, calendar.without_empty_days().latest))
     n_missing = (end_day - first_day).days + 1 - len(calendar.days) - len(checked.rejected)
     report = RefreshReport(target, calendar.days[-1], len(calendar.days), n_missing, checked.rejected)
     log.info("Refresh succeeded: %s", report)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, Scope
-from growthframe.operators.calendar import Calendar, latest_day
-from growthframe.operators.charts import chart_totals, series_from_totals
-from growthframe.operators.restatements import overlay_days, reissued_panel, series_changes, winning_reissues
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.charts import entity_series
+from growthframe.operators.restatements import overlay_reissues, reissued_panel, series_changes, winning_reissues
+from growthframe.operators.rollup import histories
 from growthframe.runtime import materialize, small_frame
-from growthframe.schemas import ENTITY, SERIES
+from growthframe.schemas import ENTITY, LOCALE, SERIES
 from growthframe.sinks.day_store import DayStore, Edition
 from growthframe.sinks.keyed_table import KeyedTable, by_period
 from growthframe.sinks.parquet import write_table
@@ -23,17 +24,17 @@ def apply_reissues(store: DayStore, restatements: DataFrame, restated: DataFrame
     if newer := store.newer(announced):
         ids = [(edition.day, edition.edition_id) for edition in newer]
         rows = reissued_panel(small_frame(store.spark, ids, "day DATE, restatement_id BIGINT"), restated)
-        store.replace(newer, rows, Calendar.of(rows).days)
+        store.replace(newer, rows, Calendar.of(rows))
     return sorted(edition.day for edition in announced)
 
 
 class StoredSeries:
-    """The chart series as a stored table, beside the daily totals of the history from which it was made.
+    """The chart series as a stored table, beside the locale totals of the history from which it was made.
 
     The totals cover inactive entities too, so an entity that a reissue brings back regains its whole series.
     """
 
-    _TOTALS = "level STRING, entity STRING, day DATE, confirmed BIGINT, in_scope BOOLEAN"
+    _TOTALS = "country STRING, locale STRING, day DATE, confirmed BIGINT"
 
     def __init__(self, spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE):
         self._spark, self._scope = spark, scope
@@ -44,8 +45,8 @@ class StoredSeries:
     def seed(self, panel: DataFrame) -> None:
         """Store the series of the uncorrected history, unless that has been done."""
         if not self._files.exists(self._seeded):
-            totals = write_table(chart_totals(panel, self._scope), self._totals)
-            self._series.merge(series_from_totals(totals, latest_day(totals)))
+            totals = write_table(histories(panel, LOCALE), self._totals)
+            self._series.merge(entity_series(totals, self._scope))
             self._files.write_text(self._seeded, "")
 
     def read(self) -> DataFrame:
@@ -53,12 +54,9 @@ class StoredSeries:
 
     def changes(self, restatements: DataFrame, restated: DataFrame) -> DataFrame:
         """What the stored series lacks, given all reissues since it was seeded."""
-        winners = winning_reissues(restatements)
         history = self._spark.read.schema(self._TOTALS).parquet(self._totals)
-        reissued = reissued_panel(winners, restated)
-        totals = overlay_days(history, chart_totals(reissued, self._scope), winners)
-        latest = latest_day(overlay_days(history.select("day"), reissued.select("day"), winners))
-        return materialize(series_changes(self.read(), series_from_totals(totals, latest)))
+        target = entity_series(overlay_reissues(history, restatements, restated), self._scope)
+        return materialize(series_changes(self.read(), target))
 
     def apply(self, changes: DataFrame) -> None:
         is_delete = F.col("change") == "delete"

@@ -45,7 +45,8 @@ def ingest_base_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stack_snapshot_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The loaded files as one typed table, stored by day, that also has deaths, recoveries and update times."""
     source, end_day = restored_landing(spark, sf_dir)
-    rows = LandingFolder(spark, source).check_days(FIRST_DAY, end_day).rows()
+    checked = LandingFolder(spark, source).check_days(FIRST_DAY, end_day)
+    rows = checked.calendar.in_day_order(checked.rows())
     return write_table(rows, work_folder(spark, "measures"), partition_by="day")
 
 

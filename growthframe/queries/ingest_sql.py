@@ -46,7 +46,9 @@ LOADING = f"""
             SELECT *, list_transform({_fields("header")}, lambda n: CASE n
                 WHEN 'Country_Region' THEN 'Country/Region' WHEN 'Province_State' THEN 'Province/State'
                 WHEN 'Last_Update' THEN 'Last Update' ELSE n END) AS names
-            FROM (SELECT *, regexp_replace(coalesce(header_line, ''), '^' || chr(65279), '') AS header FROM snapshot_files)
+            FROM (
+                SELECT *, regexp_replace(coalesce(header_line, ''), '^' || chr(65279), '') AS header FROM snapshot_files
+            )
         )
     ),
     checked AS MATERIALIZED (

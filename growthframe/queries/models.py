@@ -5,8 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.models import curves, forecast, neighbours, regimes, repair, trajectories
-from growthframe.operators.calendar import Calendar
-from growthframe.operators.rollup import named_totals
 from growthframe.runtime import small_frame, work_folder
 from growthframe.schemas import LOCALE
 from growthframe.sinks.csv_files import write_csv
@@ -15,23 +13,22 @@ from growthframe.sources.tables import read_panel
 
 def monotone_series_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each locale's totals beside the closest series that never falls."""
-    return repair.monotone_repair(named_totals(read_panel(spark, sf_dir), LOCALE), LOCALE)
+    return repair.monotone_repair(read_panel(spark, sf_dir), LOCALE)
 
 
 def growth_regime_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each country's history cut into the four regimes that best explain its level of new cases."""
-    return regimes.regime_segments(named_totals(read_panel(spark, sf_dir), ["country"]), ["country"])
+    return regimes.regime_segments(read_panel(spark, sf_dir), ["country"])
 
 
 def logistic_curve_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An S-curve through each country's totals: its final size, its growth rate and its inflection day."""
-    return curves.logistic_fit(named_totals(read_panel(spark, sf_dir), ["country"]), ["country"])
+    return curves.logistic_fit(read_panel(spark, sf_dir), ["country"])
 
 
 def exponential_growth_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exponential trend through each locale's last two weeks: its daily rate, doubling time and projection."""
-    panel = read_panel(spark, sf_dir)
-    return curves.exponential_fit(named_totals(panel, LOCALE), LOCALE, Calendar.of(panel).latest)
+    return curves.exponential_fit(read_panel(spark, sf_dir), LOCALE)
 
 
 def similar_trajectories(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,8 +43,7 @@ def cluster_trajectories(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _backtest(spark: SparkSession, sf_dir: str, model: Callable[..., forecast.Backtest]) -> DataFrame:
     """Run a model on the locales and store its held-out scores."""
-    panel = read_panel(spark, sf_dir)
-    result = model(named_totals(panel, LOCALE), LOCALE, Calendar.of(panel))
+    result = model(read_panel(spark, sf_dir), LOCALE)
     scores = small_frame(spark, result.scores.items(), "score STRING, value DOUBLE")
     write_csv(scores, work_folder(spark, f"{model.__name__}-scores"))
     return result.predictions

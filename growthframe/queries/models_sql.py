@@ -17,8 +17,10 @@ EXPONENTIAL_GROWTH_FIT = f"""
 # A day's repaired value is the greatest, over all starts up to it, of the least mean up to any end from it on.
 MONOTONE_SERIES_REPAIR = f"""
     WITH means AS (
-        SELECT e.*, s.day AS start, avg(e.confirmed) OVER (PARTITION BY s.country, s.locale, s.day ORDER BY e.day) AS mean
-        FROM {LOCALE_TOTALS} s JOIN {LOCALE_TOTALS} e ON s.country = e.country AND s.locale = e.locale AND s.day <= e.day
+        SELECT e.*, s.day AS start,
+            avg(e.confirmed) OVER (PARTITION BY s.country, s.locale, s.day ORDER BY e.day) AS mean
+        FROM {LOCALE_TOTALS} s
+        JOIN {LOCALE_TOTALS} e ON s.country = e.country AND s.locale = e.locale AND s.day <= e.day
     )
     SELECT country, locale, day, confirmed, max(least_mean) AS repaired
     FROM (SELECT *, min(mean) OVER (PARTITION BY country, locale, start ORDER BY day DESC) AS least_mean FROM means)

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthframe.operators import aliases, matching
+from growthframe.operators import aliases, linking, matching
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.growth import growth_table
+from growthframe.runtime import work_folder
+from growthframe.schemas import PLACE
+from growthframe.sinks.parquet import write_table
 from growthframe.sources.tables import read_panel, read_table
 
 
@@ -28,3 +33,20 @@ def rename_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sibling names that differ only in case, outer spaces or a single character."""
     return matching.similar_name_pairs(read_panel(spark, sf_dir))
+
+
+def _identities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    identities = linking.link_places(read_panel(spark, sf_dir), _aliases(spark, sf_dir))
+    return write_table(identities, work_folder(spark, "place-identities"))
+
+
+def link_place_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every reported spelling of a place with the place's lasting id, its current names and its all-time peak."""
+    return linking.with_whole_history(read_panel(spark, sf_dir), _identities(spark, sf_dir))
+
+
+def linked_growth_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The growth table of every active place, from its whole history under all the names that it has had."""
+    panel = read_panel(spark, sf_dir)
+    whole = linking.under_current_names(panel, _identities(spark, sf_dir))
+    return growth_table(whole, ["place_id", *PLACE], Calendar.of(panel))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.defaults import FIRST_DAY
-from growthframe.operators.calendar import Calendar, latest_day
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import MIN_DAYS, published_growth
 from growthframe.plans import refresh
 from growthframe.queries.ingest import restored_landing
@@ -24,22 +24,23 @@ def growth_tables_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     source, end_day = restored_landing(spark, sf_dir)
     site = Site(spark, work_folder(spark, "site"))
     checked = refresh.ingest(site, source, FIRST_DAY, end_day, MIN_DAYS)
-    refresh.publish_growth_tables(site, checked.calendar, refresh.latest_with_rows(checked))
+    refresh.publish_growth_tables(site, checked.calendar)
     return site.read_tables()
 
 
 def stage_base_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored reports, cleaned and staged as the CSV base table from which the later stages work."""
-    site = Site(spark, work_folder(spark, "site"))
-    site.write_base(read_panel(spark, sf_dir))
+    panel, site = read_panel(spark, sf_dir), Site(spark, work_folder(spark, "site"))
+    site.write_base(panel, Calendar.of(panel))
     return site.read_base()
 
 
 def publish_chart_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One document with five charts for the world, each active country and each active US locale."""
     panel, site = read_panel(spark, sf_dir), Site(spark, work_folder(spark, "site"))
-    site.write_base(panel)
-    refresh.publish_charts(site, latest=latest_day(panel))
+    calendar = Calendar.of(panel)
+    site.write_base(panel, calendar)
+    refresh.publish_charts(site, latest=calendar.latest)
     return site.read_chart_pages()
 
 

@@ -36,7 +36,8 @@ STALE_PLACES = f"""
     ),
     flat AS (
         SELECT t.*, h.day AS flat_day FROM today t JOIN {PLACE_TOTALS} h ON {same("t", "h")}
-        QUALIFY bool_and(h.confirmed = t.confirmed) OVER (PARTITION BY t.country, t.locale, t.admin2 ORDER BY h.day DESC)
+        QUALIFY bool_and(h.confirmed = t.confirmed)
+            OVER (PARTITION BY t.country, t.locale, t.admin2 ORDER BY h.day DESC)
     )
     SELECT country, locale, admin2, confirmed, min(flat_day) AS flat_since, (day - min(flat_day))::INT AS flat_days,
         updated_day

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.models import doubling
 from growthframe.operators import rankings, sketches, trends
-from growthframe.operators.rollup import named_totals
 from growthframe.schemas import LOCALE
 from growthframe.sources.tables import read_panel
 
@@ -41,7 +40,7 @@ def growth_phases(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def doubling_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each locale and day, how many days its count took to double."""
-    return doubling.doubling_times(named_totals(read_panel(spark, sf_dir), LOCALE), LOCALE)
+    return doubling.doubling_times(read_panel(spark, sf_dir), LOCALE)
 
 
 def locale_lead_lag(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. Only a session on one machine may go without naming one."""
     root = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="growthframe-"))
     return spark.sparkContext.getCheckpointDir()
@@ -39,6 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's full number of shuffle partitions, for stages that do far more work than their bytes suggest."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows. Going through Arrow tells Spark its size and starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -1,12 +1,13 @@
 """The stored base table, in which a newer edition of a day replaces that day whole."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import project_base
 from growthframe.runtime import small_frame
 from growthframe.schemas import BASE
@@ -41,8 +42,8 @@ class DayStore:
         """Store the history from which the table starts. A table that is already seeded stays as it is."""
         if self._files.exists(self._seeded):
             return
-        reissued = F.col("day").isin(list(self.in_force()))
-        replace_partitions(project_base(panel).where(~reissued), self._rows, "day")
+        rows = project_base(panel).where(~F.col("day").isin(list(self.in_force())))
+        replace_partitions(Calendar.of(rows).in_day_order(rows), self._rows, "day")
         self._files.write_text(self._seeded, "")
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
@@ -67,8 +68,8 @@ class DayStore:
         newest = {edition.day: edition for edition in sorted(editions)}
         return [edition for day, edition in newest.items() if day not in stored or edition > stored[day]]
 
-    def replace(self, editions: Sequence[Edition], rows: DataFrame, days_with_rows: Collection[date]) -> None:
-        """Put ``rows`` in the place of the editions' days. A day that is not among ``days_with_rows`` is removed."""
-        emptied = {edition.day for edition in editions} - set(days_with_rows)
-        replace_partitions(project_base(rows), self._rows, "day", emptied)
+    def replace(self, editions: Sequence[Edition], rows: DataFrame, calendar: Calendar) -> None:
+        """Put ``rows``, whose ``calendar`` is given, in the place of the editions' days; a day without any goes."""
+        emptied = {edition.day for edition in editions} - set(calendar.without_empty_days().days)
+        replace_partitions(calendar.in_day_order(project_base(rows)), self._rows, "day", emptied)
         small_frame(self.spark, editions, _LEDGER).coalesce(1).write.mode("append").parquet(self._ledger)

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthframe.operators.joins import exclude_entities, keep_listed
-from growthframe.runtime import small_frame
-from growthframe.sinks.parquet import replace_partitions, stored_partitions, write_table
+from growthframe.sinks.parquet import read_if_stored, rebalanced, replace_partitions, stored_partitions, write_table
 from growthframe.sources.filesystem import FileSystem
 
 BUCKET = "bucket"
@@ -54,10 +53,10 @@ class KeyedTable:
             keys = keys.unionByName(deleted.select(*self._keys))
         added = rows.select("*", self._bucket)
         if not stored_partitions(self.spark, self._rows):
-            replace_partitions(added, self._rows, BUCKET)
+            replace_partitions(rebalanced(added, BUCKET), self._rows, BUCKET)
         elif touched := self._buckets_of(keys):
             kept = exclude_entities(self._read(self._rows).where(F.col(BUCKET).isin(touched)), keys, self._keys)
-            write_table(kept.unionByName(added), self._pending, BUCKET)
+            write_table(rebalanced(kept.unionByName(added), BUCKET), self._pending, BUCKET)
             self._files.write_text(self._journal, json.dumps(touched))
             self._finish_pending()
 
@@ -73,6 +72,4 @@ class KeyedTable:
         return sorted(row[BUCKET] for row in keys.select(self._bucket).distinct().collect())
 
     def _read(self, path: str) -> DataFrame:
-        if not self._files.exists(path):
-            return small_frame(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(path)
+        return read_if_stored(self.spark, path, self._schema)

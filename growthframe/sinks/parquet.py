@@ -1,38 +1,46 @@
-"""Plain Parquet tables, whole or by partition."""
+"""Plain Parquet tables, whole or by partition.
+
+Each task writes one file per partition that it has rows for, so callers first bring a partition's rows together, with
+``Calendar.in_day_order`` or with ``rebalanced``.
+"""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthframe.runtime import small_frame
 from growthframe.sources.filesystem import FileSystem, base_name
 
 
+def rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give a small partition to one task, and spread a large one over many."""
+    return rows.hint("rebalance", *columns)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Overwrite ``path`` and return the stored table."""
-    if partition_by is None:
-        rows.write.mode("overwrite").parquet(path)
-    else:
-        _write_partitions(rows, path, partition_by, "static")
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str, emptied: Iterable = ()) -> None:
     """Overwrite the partitions that occur in ``rows`` and leave those in ``emptied`` without rows; keep all others."""
-    _write_partitions(rows, path, column, "dynamic")
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
     # A dynamic overwrite never touches a partition for which it has no rows.
     if emptied := {str(value) for value in emptied}:
         for value in emptied & stored_partitions(rows.sparkSession, path):
             rows.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, which is empty until it is first written."""
+    if FileSystem(spark, path).exists(path):
+        return spark.read.schema(schema).parquet(path)
+    return small_frame(spark, [], schema)
+
+
 def stored_partitions(spark: SparkSession, path: str) -> set[str]:
     """The values, as text, for which the table has a partition folder."""
     files = FileSystem(spark, path)
     children = files.children(path) if files.exists(path) else []
     return {base_name(child).partition("=")[2] for child, is_folder in children if is_folder}
-
-
-def _write_partitions(rows: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
-    """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-    writer = rows.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(column).parquet(path)

@@ -9,6 +9,9 @@ import math
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from growthframe.runtime import shuffle_tasks
+from growthframe.sinks.parquet import rebalanced
+
 SHARD = "shard"
 SHARD_FIELD = f"{SHARD} STRING"
 
@@ -24,14 +27,14 @@ def sharded_writer(rows: DataFrame, name: str, *outer: str, digits: int | None =
     By default there are about as many shards as shuffle partitions; ``digits=32`` gives each name its own folder.
     """
     if digits is None:
-        digits = max(1, int(math.log(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)))
+        digits = max(1, int(math.log(shuffle_tasks(rows.sparkSession), 16)))
     address = _address(F.col(name))
     shard = F.when(F.col(name).isNull(), address).otherwise(F.left(address, F.lit(digits + 1)))
-    balanced = rows.withColumn(SHARD, shard).hint("rebalance", *outer, SHARD)
+    balanced = rebalanced(rows.withColumn(SHARD, shard), *outer, SHARD)
     return balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*outer, SHARD)
 
 
 def fetch(stored: DataFrame, name: str, value: str | None) -> DataFrame:
-    """The rows of a sharded output whose column ``name`` is ``value``, whatever number of digits it was written with."""
+    """The rows of a sharded output whose column ``name`` is ``value``, however many digits its shards have."""
     wanted = F.lit(value).cast("string")
     return stored.where(_address(wanted).startswith(F.col(SHARD)) & F.col(name).eqNullSafe(wanted)).drop(SHARD)

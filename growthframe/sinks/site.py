@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import project_base
 from growthframe.operators.growth import as_country_table, leaderboard_order
 from growthframe.operators.views import DISPLAYED
@@ -35,10 +36,9 @@ class Site:
     def read_status(self) -> DataFrame:
         return read_csv(self.spark, self.path("load_status"), LOAD_STATUS)
 
-    def write_base(self, panel: DataFrame) -> None:
-        """In day order. Ties go by input partition, which lets one day be spread over any number of tasks."""
-        ordered = project_base(panel).withColumn("origin", F.spark_partition_id()).orderBy("day", "origin")
-        write_csv(ordered.drop("origin"), self.path("base"))
+    def write_base(self, panel: DataFrame, calendar: Calendar) -> None:
+        """The five base columns in day order. ``calendar`` is that of ``panel``."""
+        write_csv(calendar.in_day_order(project_base(panel)), self.path("base"))
 
     def read_base(self) -> DataFrame:
         return read_csv(self.spark, self.path("base"), BASE)
@@ -92,7 +92,8 @@ class Site:
 
     def write_chart_pages(self, documents: DataFrame, digits: int | None = None) -> None:
         """JSON Lines with one document per entity; ``digits=32`` gives each document a file of its own."""
-        sharded_writer(documents, "entity", "level", digits=digits).json(self.path("chart_pages"), ignoreNullFields=False)
+        writer = sharded_writer(documents, "entity", "level", digits=digits)
+        writer.json(self.path("chart_pages"), ignoreNullFields=False)
 
     def read_chart_pages(self) -> DataFrame:
         return _keys_first(self._chart_pages(), ENTITY)

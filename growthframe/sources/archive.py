@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.operators.joins import lookup
+from growthframe.runtime import shuffle_tasks
 
 LINES_PER_PART = 1_000_000
 
@@ -20,12 +21,14 @@ def restore_landing(files: DataFrame, lines: DataFrame, root: str, lines_per_par
 
     A large delivery is spread over several tasks, each of which writes a part file with its own header line.
     """
-    n_tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_tasks(files.sparkSession)
     n_parts = F.least(F.ceil(F.count("*") / lines_per_part), F.lit(n_tasks)).alias("n_parts")
     stamp = F.translate(F.col("landed_at").cast("string"), " -:", "T")
     folders = ["landed_at", "file_id", "file_name"]
     sized = lookup(files, lines.groupBy("file_id").agg(n_parts), ["file_id"]).fillna({"n_parts": 1})
-    sized = sized.withColumn("landed_at", stamp)
+    # A stray name can be anything. This leaves the name of a day as it is, and turns no other into one.
+    safe_name = F.regexp_replace(F.left("file_name", F.lit(100)), r"[^\w.-]", "_")
+    sized = sized.withColumns({"landed_at": stamp, "file_name": safe_name})
     headers = sized.select(
         *folders,
         F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),

@@ -14,7 +14,8 @@ Only the listing and one header line per day leave the cluster; all other lines
 import csv
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from growthframe.functions.dates import parse_update_time, snapshot_day
+from growthframe.functions.dates import parse_update_time
 from growthframe.functions.records import null_if_token, parse_count
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_names
@@ -35,6 +36,15 @@ from growthframe.sources.filesystem import FileSystem, base_name, escape_glob
 
 DATED_NAME = r"[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv"
 
+# Where a row finds its delivery's name, by whether the delivery is a folder of parts.
+_NAME_OF_DELIVERY = {
+    False: "_metadata.file_name",
+    True: "substring_index(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), '=', -1)",
+}
+
+# How many header lines are fetched at a time.
+_OPEN_FILES = 8
+
 
 @dataclass(frozen=True, order=True)
 class Delivery:
@@ -46,6 +56,10 @@ class Delivery:
     path: str
     is_folder: bool
 
+    @property
+    def file_name(self) -> str:
+        return base_name(self.path).removeprefix("file_name=")
+
 
 def _day_named(name: str) -> date | None:
     try:
@@ -59,28 +73,28 @@ def newest_deliveries(deliveries: Iterable[Delivery], first_day: date, last_day:
     return list({item.day: item for item in sorted(deliveries) if first_day <= item.day <= last_day}.values())
 
 
-def _with_day(files: DataFrame) -> DataFrame:
-    """Stamp each row with the day in its file's path."""
-    name = F.regexp_extract(files.metadataColumn("_metadata")["file_path"], rf"({DATED_NAME})(?:/[^/]*)?\z", 1)
-    return files.select("*", snapshot_day(name).alias("day"))
+def _scan(read: Callable[..., DataFrame], deliveries: Sequence[Delivery]) -> DataFrame:
+    """Read deliveries of different days, and put the ``file_name`` of its delivery in front of each row."""
+    scans = []
+    for in_parts, name in _NAME_OF_DELIVERY.items():
+        if paths := [escape_glob(item.path) for item in deliveries if item.is_folder == in_parts]:
+            scans.append(read(paths, recursiveFileLookup=True).selectExpr(f"{name} AS file_name", "*"))
+    return reduce(DataFrame.union, scans)
 
 
 class CheckedFiles:
     """The verdicts on one delivery per day, and the way to the rows of those that passed."""
 
-    def __init__(self, spark: SparkSession, verdicts: Sequence[Row]):
+    def __init__(self, spark: SparkSession, deliveries: Sequence[Delivery], verdicts: Sequence[Row]):
         self._spark = spark
+        self._deliveries = {delivery.day: delivery for delivery in deliveries}
         self._verdicts = verdicts
         self._loaded = [verdict for verdict in verdicts if verdict.status == "loaded"]
 
     @property
     def calendar(self) -> Calendar:
         """The days that loaded, including those whose file has only a header."""
-        return Calendar(tuple(sorted(verdict.day for verdict in self._loaded)))
-
-    @property
-    def days_with_rows(self) -> list[date]:
-        return sorted(verdict.day for verdict in self._loaded if verdict.n_rows)
+        return Calendar({verdict.day: verdict.n_rows for verdict in self._loaded})
 
     @property
     def rejected(self) -> dict[date, str]:
@@ -93,14 +107,15 @@ class CheckedFiles:
         return status_by_day(judged, first_day, last_day)
 
     def rows(self) -> DataFrame:
-        """The loaded files as one cleaned panel, with ``deaths``, ``recovered`` and ``last_update`` where they exist."""
+        """The loaded files as one cleaned panel, with ``deaths``, ``recovered`` and ``last_update`` if they exist."""
         by_header = defaultdict(list)
         for verdict in self._loaded:
             by_header[verdict.header].append(verdict)
-        nothing = small_frame(self._spark, [], ", ".join(["day DATE", *(f"{name} STRING" for name in HEADER_NAMES)]))
-        layouts = map(self._read_layout, by_header.values())
-        stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), layouts, nothing)
-        typed = stacked.select(
+        nothing = small_frame(self._spark, [], ", ".join(f"{name} STRING" for name in ("file_name", *HEADER_NAMES)))
+        stacked = reduce(DataFrame.unionByName, map(self._read_layout, by_header.values()), nothing)
+        days = [(verdict.file_name, verdict.day) for verdict in self._loaded]
+        dated = stacked.join(F.broadcast(small_frame(self._spark, days, "file_name STRING, day DATE")), "file_name")
+        typed = dated.select(
             *(null_if_token(F.col(name)).alias(name) for name in PLACE),
             "day",
             *(parse_count(F.col(name)).alias(name) for name in ("confirmed", "deaths", "recovered")),
@@ -112,14 +127,14 @@ class CheckedFiles:
         """One scan for all files with the same header. The CSV reader binds by position, so layouts must not mix."""
         layout = verdicts[0]
         names = next(csv.reader([layout.header]))
-        uses = Counter(name.lower() for name in names)
+        uses = Counter(name.lower() for name in (*names, "_metadata"))
         declared = [name if uses[name.lower()] == 1 else f"{name}#{at}" for at, name in enumerate(names)]
         schema = StructType([StructField(name, StringType()) for name in declared])
         reader = self._spark.read.schema(schema).options(header=True, escape='"', mode="FAILFAST")
-        files = reader.csv([escape_glob(verdict.path) for verdict in verdicts], recursiveFileLookup=True)
-        fields = _with_day(files).toDF(*(f"field_{at + 1}" for at in range(len(names))), "day")
-        present = {name: at for name in HEADER_NAMES if (at := layout[f"{name}_at"])}
-        return fields.select("day", *(F.col(f"field_{at}").alias(name) for name, at in present.items()))
+        files = _scan(reader.csv, [self._deliveries[verdict.day] for verdict in verdicts])
+        fields = files.toDF("file_name", *(f"field_{at + 1}" for at in range(len(names))))
+        sources = {name: f"field_{at}" if (at := layout[f"{name}_at"]) else "string(NULL)" for name in HEADER_NAMES}
+        return fields.selectExpr("file_name", *(f"{source} AS {name}" for name, source in sources.items()))
 
 
 class LandingFolder:
@@ -163,15 +178,16 @@ class LandingFolder:
     def check(self, newest: Sequence[Delivery]) -> CheckedFiles:
         """Validate every line of one delivery per day. Bad content gives a verdict; a storage error fails the job."""
         if not newest:
-            return CheckedFiles(self.spark, [])
+            return CheckedFiles(self.spark, [], [])
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            headers = list(pool.map(self._header, newest))
         files = small_frame(
             self.spark,
-            [(delivery.day, delivery.file_id, delivery.path, *self._header(delivery)) for delivery in newest],
-            "day DATE, file_id BIGINT, path STRING, header_line STRING, n_headers INT",
+            [(item.day, item.file_name, item.file_id, *header) for item, header in zip(newest, headers)],
+            "day DATE, file_name STRING, file_id BIGINT, header_line STRING, n_headers INT",
         )
-        text = self.spark.read.text([escape_glob(delivery.path) for delivery in newest], recursiveFileLookup=True)
-        lines = _with_day(text).withColumnRenamed("value", "line_text")
-        return CheckedFiles(self.spark, judge_files(files, lines, "day").collect())
+        lines = _scan(self.spark.read.text, newest).withColumnRenamed("value", "line_text")
+        return CheckedFiles(self.spark, newest, judge_files(files, lines, "file_name").collect())
 
     def check_days(self, first_day: date, last_day: date) -> CheckedFiles:
         return self.check(newest_deliveries(self.deliveries(), first_day, last_day))

@@ -60,7 +60,7 @@ class LandedDays:
             checked = landing.check([editions[edition] for edition in newer])
             for day, reason in checked.rejected.items():
                 log.info("Rejected the file for %s: %s", day, reason)
-            self._store.replace(newer, checked.rows(), checked.days_with_rows)
+            self._store.replace(newer, checked.rows(), checked.calendar)
 
     def read(self) -> DataFrame:
         return self._store.read()

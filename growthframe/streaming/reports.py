@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from growthframe.defaults import DEFAULT_SCOPE, Scope
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_reports
+from growthframe.operators.joins import exclude_entities
 from growthframe.operators.resends import distinct_reports, latest_per_place
 from growthframe.operators.rollup import named_totals, table_totals
 from growthframe.operators.trends import record_days
 from growthframe.schemas import BASE, ENTITY, PLACE, REPORT
 from growthframe.sinks.keyed_table import KeyedTable, by_hash, by_period
+from growthframe.sinks.parquet import read_if_stored, stored_partitions
 from growthframe.streaming.runner import start, start_upserts
 
 
@@ -77,14 +80,30 @@ class RecordAlerts:
 
 
 class UniqueReports:
-    """Every report once, however far apart its copies arrive. The file sink's log makes the appends exactly-once."""
+    """Every report once, however far apart its copies arrive.
+
+    State that remembers every report would be a second copy of the table, so the table itself is the memory: a batch
+    is compared with the stored rows of its own days, and only what is missing there is appended. For the same reason a
+    replay adds just what a stop left out.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark, self._root, self._rows = spark, root, f"{root}/reports"
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = distinct_reports(reports).writeStream.format("parquet").option("path", self._rows)
-        return start(self._spark, writer, self._root, every)
+        return start(self._spark, reports.writeStream.foreachBatch(self._append_new), self._root, every)
+
+    def _append_new(self, batch: DataFrame, _: int) -> None:
+        new = distinct_reports(batch)
+        if stored_partitions(self._spark, self._rows):
+            days = Calendar.of(clean_reports(batch)).days
+            in_reach = F.col("month").isin({day.replace(day=1) for day in days}) & F.col("report_day").isin(*days)
+            new = exclude_entities(new, self._stored().where(in_reach), new.columns)
+        by_month = new.withColumn("month", F.trunc("report_day", "month")).sortWithinPartitions("month", "report_day")
+        by_month.write.parquet(self._rows, "append", "month")
+
+    def _stored(self) -> DataFrame:
+        return read_if_stored(self._spark, self._rows, f"{REPORT}, month DATE")
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(REPORT).parquet(self._rows)
+        return self._stored().drop("month")
