@@ -93,11 +93,6 @@ def date_spine(spark: SparkSession, start: date | Column, end: date | Column) ->
     return bounds.select(F.explode(F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))).alias("day"))
 
 
-def latest_day(rows: DataFrame) -> Column:
-    """The greatest ``day``, as a scalar subquery."""
-    return rows.select(F.max("day")).scalar()
-
-
 def latest_snapshot(rows: DataFrame) -> DataFrame:
-    """The rows of the latest day."""
-    return rows.where(F.col("day") == latest_day(rows))
+    """The rows of the latest day. The day is looked up first, so that the scan can skip all others."""
+    return rows.where(F.col("day") == Calendar.of(rows).latest)

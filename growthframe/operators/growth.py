@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from growthframe.defaults import DEFAULT_SCOPE, Scope
+from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.functions.ratios import growth_factor, growth_rate, null_if_negative, round_ratio
-from growthframe.operators.calendar import Calendar
+from growthframe.operators.calendar import Calendar, date_spine
 from growthframe.operators.joins import exclude_entities
 from growthframe.operators.rollup import by_level, daily_totals, drop_null_keys, histories, history_arrays, total
 from growthframe.operators.series import total_on, with_peak
+from growthframe.runtime import small_frame
 from growthframe.schemas import ENTITY, GROWTH_COLUMNS, LOCALE, PLACE
 
 # The columns that hold a total, with how many calendar positions before the latest day each is taken.
@@ -20,6 +21,20 @@ MIN_DAYS = max(ANCHORS.values()) + 1
 MEASURES = ("confirmed", "deaths", "recovered")
 
 
+def anchor_days(spark: SparkSession, calendar: Calendar) -> DataFrame:
+    """Each ``day`` from the calendar's first to its last, with its ``n_rows`` and the ``anchor`` that falls on it."""
+    names = {steps: name for name, steps in ANCHORS.items()}
+    known = [(day, calendar.n_rows[day], names.get(steps)) for steps, day in enumerate(reversed(calendar.days))]
+    spine = date_spine(spark, min(calendar.days, default=FIRST_DAY), calendar.latest)
+    return spine.join(small_frame(spark, known, "day DATE, n_rows BIGINT, anchor STRING"), "day", "left").fillna(0)
+
+
+def entity_peaks(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The peak of the world, the countries and the scope's locales, active or not."""
+    peaks = with_peak(history_arrays(by_level(panel, scope.listed_locale()), ENTITY))
+    return peaks.select(*ENTITY, "peak_new", "day_before_peak", "peak_day")
+
+
 def summarize(panel: DataFrame, keys: Sequence[str], calendar: Calendar, anchors: Mapping[str, int]) -> DataFrame:
     """One row per entity: its peak, its total on each anchor day (0 without a row) and whether it is ``active``.
 

@@ -30,6 +30,11 @@ def connect(folder: str):
     return connection
 
 
+def fetch(sql: str, folder: str) -> list[tuple]:
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
@@ -40,8 +45,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(map(_plain, column.to_pylist()) for column in frame.toArrow().columns)))
 
 
-def _exact_part(row: tuple) -> str:
-    return repr([None if isinstance(value, (float, tuple)) else value for value in row])
+def _exact_first(row: tuple) -> tuple[str, str]:
+    return repr([None if isinstance(value, (float, tuple)) else value for value in row]), repr(row)
 
 
 def _close(left, right) -> bool:
@@ -55,15 +60,15 @@ def _close(left, right) -> bool:
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows in any order; doubles may differ in their last digits."""
     wanted = rows_of(expected) if isinstance(expected, DataFrame) else map(_plain, expected)
-    found, wanted = sorted(rows_of(actual), key=_exact_part), sorted(wanted, key=_exact_part)
+    found, wanted = sorted(rows_of(actual), key=_exact_first), sorted(wanted, key=_exact_first)
     different = [pair for pair in zip(found, wanted) if pair[0] != pair[1] and not _close(*pair)]
     assert len(found) == len(wanted) and not different, f"{len(found)} rows for {len(wanted)}; {different[:2]}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """The same column names, types and rows as ``sql`` gives on the tables of ``folder``."""
-    with connect(folder) as connection:
-        columns = [(name, SQL_TYPES[kind]) for name, kind, *_ in connection.sql(f"DESCRIBE {sql}").fetchall()]
-        expected = connection.sql(sql).fetchall()
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> int:
+    """The same column names, types and rows as ``sql`` gives on the tables of ``folder``. Returns how many rows."""
+    columns = [(name, SQL_TYPES[kind]) for name, kind, *_ in fetch(f"DESCRIBE {sql}", folder)]
     assert actual.dtypes == columns, f"{actual.dtypes} for {columns}"
+    expected = fetch(sql, folder)
     assert_rows(actual, expected)
+    return len(expected)
