@@ -4,9 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sanitize_name(name: Column | str) -> Column:
+def sanitize_name(name: Column) -> Column:
     """Write "Korea, South" as "Korea - South". Nothing else is touched, not even outer spaces."""
-    return F.replace(name, F.lit(", "), F.lit(" - "))
+    # Few names have a comma, and looking for one is much cheaper than replacing.
+    return F.when(name.contains(","), F.replace(name, F.lit(", "), F.lit(" - "))).otherwise(name)
 
 
 def fold_case(name: Column | str) -> Column:

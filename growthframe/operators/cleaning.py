@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from growthframe.defaults import COUNTRY_ALIASES
 from growthframe.functions.names import sanitize_name
@@ -16,7 +17,7 @@ def alias_entities(rows: DataFrame, key: str, aliases: Mapping[str, str]) -> Dat
 
 def clean_names(rows: DataFrame, country_aliases: Mapping[str, str] = COUNTRY_ALIASES) -> DataFrame:
     """Apply the spelling rules to ``country`` and ``locale``. From here on names compare exactly."""
-    sanitized = rows.withColumns({key: sanitize_name(key) for key in LOCALE})
+    sanitized = rows.withColumns({key: sanitize_name(F.col(key)) for key in LOCALE})
     return alias_entities(sanitized, "country", country_aliases)
 
 

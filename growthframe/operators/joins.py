@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from growthframe.runtime import materialize
 
-# Eight bytes each, so a broadcast of this many stays in the tens of megabytes.
+# Either keeps a broadcast in the tens of megabytes.
+MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_HASHES = 1_000_000
 
 
@@ -33,8 +34,15 @@ def exclude_entities(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) ->
     return lookup(rows, listed.select(*keys), keys, "left_anti")
 
 
+def broadcast_if_few(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of short rows, and mark it for a broadcast join or, beyond ``limit`` rows, for a shuffled one."""
+    table = materialize(table)
+    return table.hint("broadcast" if table.count() <= limit else "merge")
+
+
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("key_hash")
+    """A 64-bit hash of ``keys``. Spark's own skips nulls, so it is also told which keys are missing."""
+    return F.xxhash64(*keys, *map(F.isnull, keys)).alias("key_hash")
 
 
 def prefilter(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:

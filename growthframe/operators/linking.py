@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from growthframe.operators.aliases import aliases_in_force, follow_chains, resolve_alias_chains
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.coverage import with_span
-from growthframe.operators.joins import keep_listed, lookup
+from growthframe.operators.joins import keep_listed, key_hash, lookup
 from growthframe.operators.matching import count_band, near_spellings
 from growthframe.operators.rollup import drop_null_keys, history_arrays
 from growthframe.operators.series import with_peak
@@ -37,29 +37,31 @@ SLIP_DAYS = 2
 # Smaller totals are too common to identify a place on their own.
 MIN_TELLING_TOTAL = 10
 
-CURRENT = tuple(f"current_{key}" for key in PLACE)
-
 # The spellings that differ only in the name ``part`` share a ``context``: the other two names.
 _RIVALS = ("part", "context")
 
 
-def _identify(*names: Column | str) -> Column:
-    return F.md5(F.to_json(F.array(*names)))
+def _spellings(panel: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per spelling, with its history as arrays and whether it has ``stopped``."""
+    described = {"id": F.monotonically_increasing_id(), "stopped": F.col("last_day") < calendar.latest}
+    return materialize(with_span(history_arrays(panel, PLACE)).withColumns(described))
 
 
-def _by_part(spellings: DataFrame) -> DataFrame:
-    """Each spelling three times, with each of its names as the one that may have changed."""
+def _rivals(spellings: DataFrame) -> DataFrame:
+    """Each spelling once for every ``name`` of it in which it differs from others, if any of them has stopped."""
 
     def variant(at: int, part: str) -> Column:
         lower_name = F.coalesce(*PLACE[at + 1 :], F.lit(None))
         return F.struct(
             F.lit(part).alias("part"),
-            _identify(*(key for key in PLACE if key != part)).alias("context"),
+            key_hash([key for key in PLACE if key != part]).alias("context"),
             F.col(part).alias("name"),
             lower_name.isNotNull().alias("has_lower_names"),
         )
 
-    return spellings.select("*", F.inline(F.array(*(variant(at, part) for at, part in enumerate(PLACE))))).drop(*PLACE)
+    names = spellings.select("*", F.inline(F.array(*(variant(at, part) for at, part in enumerate(PLACE))))).drop(*PLACE)
+    contexts = names.groupBy(*_RIVALS).agg(((F.count("*") > 1) & F.bool_or("stopped")).alias("contested"))
+    return materialize(keep_listed(names, contexts.where("contested"), _RIVALS))
 
 
 def _listed_changes(aliases: DataFrame) -> DataFrame:
@@ -71,9 +73,8 @@ def _listed_changes(aliases: DataFrame) -> DataFrame:
 
 
 def _misspellings(names: DataFrame) -> DataFrame:
-    """Each ``name`` with every ``other_name`` of its context that is one edit away, where a spelling has stopped."""
-    in_question = keep_listed(names, names.where("stopped").select(*_RIVALS).distinct(), _RIVALS)
-    pairs = near_spellings(drop_null_keys(in_question, ["name"]), _RIVALS)
+    """Each ``name`` with every ``other_name`` of its context that is one edit away."""
+    pairs = near_spellings(drop_null_keys(names, ["name"]), _RIVALS)
     both_ways = pairs.withColumn("name", F.explode(F.array("name_a", "name_b")))
     return both_ways.select(*_RIVALS, "name", F.coalesce(F.nullif("name_a", "name"), "name_b").alias("other_name"))
 
@@ -87,20 +88,20 @@ def _by_name(names: DataFrame, changes: DataFrame, evidence: str) -> DataFrame:
     return found.select("id", "successor", F.lit(evidence).alias("linked_by"))
 
 
-def _by_handover(names: DataFrame) -> DataFrame:
+def _by_handover(names: DataFrame, calendar: Calendar) -> DataFrame:
     """Candidate links from each stopped spelling to the one that next appears at its total.
 
     Appearances are reduced to one row per day and band of totals, so the work is linear however many rivals there are.
     If the closest band holds several appearances, the totals single out nobody and give no link.
     """
-    days, totals, last = F.col("day"), F.col("confirmed"), F.col("last_total")
+    days, totals, at, last = map(F.col, ("day", "confirmed", "at", "last_total"))
     cell = [*_RIVALS, "day", "returns", "band"]
-    follows_gap = F.filter(
-        F.sequence(F.lit(0), F.size(days) - 1), lambda at: ~F.datediff(days[at], F.get(days, at - 1)).eqNullSafe(1)
-    )
-    at = F.col("at")
+
+    def follows_gap(index: Column) -> Column:
+        return ~(calendar.position(days[index]) - calendar.position(F.get(days, index - 1))).eqNullSafe(1)
+
     appearances = (
-        names.withColumn("at", F.explode(follows_gap))
+        names.withColumn("at", F.explode(F.filter(F.sequence(F.lit(0), F.size(days) - 1), follows_gap)))
         .withColumns({"day": days[at], "total": totals[at], "returns": at > 0, "band": count_band(totals[at], 8)})
         .groupBy(*cell)
         .agg(F.when(F.count("*") == 1, F.min("id")).alias("successor"), F.avg("total").alias("total"))
@@ -143,51 +144,60 @@ def _best_links(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
     return chosen.select("link.id", "link.successor", "link.linked_by")
 
 
-def _spellings(panel: DataFrame) -> DataFrame:
-    """One row per spelling, with its history as arrays and whether it has ``stopped``."""
-    described = {"id": _identify(*PLACE), "stopped": F.col("last_day") < Calendar.of(panel).latest}
-    return materialize(with_span(history_arrays(panel, PLACE)).withColumns(described))
+def _links(spellings: DataFrame, aliases: DataFrame, calendar: Calendar) -> DataFrame:
+    """The ``successor`` of each spelling that has one. The three searches run side by side."""
+    names = _rivals(spellings)
+    found = run_together(
+        spellings.sparkSession,
+        lambda: _by_name(names, _listed_changes(aliases), "alias"),
+        lambda: materialize(_by_name(names, _misspellings(names), "spelling")),
+        lambda: materialize(_by_handover(names, calendar)),
+    )
+    return materialize(_best_links(reduce(DataFrame.union, found), spellings))
 
 
 def link_places(panel: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One row per spelling, with the ``place_id`` and the current names of the place that it stands for.
+    """Each spelling's ``history_arrays``, with the ``place_id`` and the current names of the place that it stands for.
 
     The id is derived from the place's first spelling, so later renames do not change it. The current names are those
     of its latest spelling that is more than a slip. ``linked_by`` is null for a spelling without a successor.
     """
-    spellings = _spellings(panel)
-    names = _by_part(spellings)
-    found = run_together(
-        panel.sparkSession,
-        lambda: _by_name(names, _listed_changes(aliases), "alias"),
-        lambda: materialize(_by_name(names, _misspellings(names), "spelling")),
-        lambda: materialize(_by_handover(names)),
-    )
-    links = materialize(_best_links(reduce(DataFrame.union, found), spellings))
+    calendar = Calendar.of(panel)
+    spellings = _spellings(panel, calendar)
+    links = _links(spellings, aliases, calendar)
     chains = follow_chains(links.select(F.col("id").alias("old_name"), F.col("successor").alias("new_name")), [])
     roots = chains.select(F.col("old_name").alias("id"), F.col("final_name").alias("root"))
 
-    # The spellings of a place take turns, so it has no more of them than the calendar has days, give or take slips.
+    # The spellings of a place take turns, so their number is bound by the calendar and not by the data.
     place = Window.partitionBy(F.coalesce("root", "id"))
-    first = F.min(F.struct("first_day", "id")).over(place)
+    first = F.min(F.struct("first_day", F.md5(F.to_json(F.array(*PLACE))).alias("digest"))).over(place)
     current = F.max(F.struct(F.col("n_days") > SLIP_DAYS, "last_day", *PLACE)).over(place)
     return (
         spellings.join(links, "id", "left")
         .join(roots, "id", "left")
-        .withColumns({"place_id": first["id"], **{name: current[key] for name, key in zip(CURRENT, PLACE)}})
-        .select(*PLACE, "first_day", "last_day", "n_days", "linked_by", "place_id", *CURRENT)
+        .withColumns({"first": first, "current": current})
+        .select(
+            *PLACE,
+            "first_day",
+            "last_day",
+            "n_days",
+            "linked_by",
+            F.col("first.digest").alias("place_id"),
+            *(F.col(f"current.{key}").alias(f"current_{key}") for key in PLACE),
+            "day",
+            "confirmed",
+        )
     )
 
 
-def under_current_names(panel: DataFrame, identities: DataFrame) -> DataFrame:
-    """The panel's daily totals with each spelling replaced by its place's current names, and with its ``place_id``."""
-    labelled = lookup(history_arrays(panel, PLACE), identities.select(*PLACE, "place_id", *CURRENT), PLACE, "inner")
-    names = (F.col(name).alias(key) for name, key in zip(CURRENT, PLACE))
-    return labelled.select("place_id", *names, F.inline(F.arrays_zip("day", "confirmed")))
+def under_current_names(linked: DataFrame) -> DataFrame:
+    """A panel from ``link_places`` in which every day of a place stands under its ``place_id`` and current names."""
+    names = (F.col(f"current_{key}").alias(key) for key in PLACE)
+    return linked.select("place_id", *names, F.inline(F.arrays_zip("day", "confirmed")))
 
 
-def with_whole_history(panel: DataFrame, identities: DataFrame) -> DataFrame:
-    """Add to each spelling the number of days (``place_days``) and the peak of its place's whole history."""
-    whole = with_peak(history_arrays(under_current_names(panel, identities), ["place_id"]))
+def with_whole_history(linked: DataFrame) -> DataFrame:
+    """Each spelling with the number of days (``place_days``) and the peak of its place, instead of its own totals."""
+    whole = with_peak(history_arrays(under_current_names(linked), ["place_id"]))
     summary = whole.select("place_id", F.size("day").alias("place_days"), "peak_new", "peak_day")
-    return lookup(identities, summary, ["place_id"])
+    return linked.drop("day", "confirmed").join(summary, "place_id")

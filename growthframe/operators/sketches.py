@@ -22,11 +22,11 @@ def approx_reporting_places(panel: DataFrame, precision: int = 14) -> DataFrame:
     is the union of the countries', so every row is hashed once.
     """
     keys = ["country", "week_start"]
-    # The hash skips nulls, so it is also told which names are missing.
-    place = F.xxhash64(*PLACE, *(F.isnull(name) for name in PLACE))
+    rows = panel.withColumns({"week_start": week_start("day"), "place": key_hash(PLACE)})
     # Sketches are aggregated by sorting. With a hash in front, the sort rarely has to compare the names.
-    weeks = panel.withColumns({"week_start": week_start("day"), "place": place}).groupBy(key_hash(keys), *keys)
-    countries = weeks.agg(F.count("*").alias("n_rows"), F.hll_sketch_agg("place", precision).alias("places"))
+    countries = rows.groupBy(key_hash(keys), *keys).agg(
+        F.count("*").alias("n_rows"), F.hll_sketch_agg("place", precision).alias("places")
+    )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("places")).alias("approx_places")
     return by_level(countries).groupBy(*ENTITY, "week_start").agg(total("n_rows").alias("n_rows"), estimate)
 

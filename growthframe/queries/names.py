@@ -35,18 +35,17 @@ def similar_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matching.similar_name_pairs(read_panel(spark, sf_dir))
 
 
-def _identities(spark: SparkSession, sf_dir: str) -> DataFrame:
-    identities = linking.link_places(read_panel(spark, sf_dir), _aliases(spark, sf_dir))
-    return write_table(identities, work_folder(spark, "place-identities"))
+def _linked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    linked = linking.link_places(read_panel(spark, sf_dir), _aliases(spark, sf_dir))
+    return write_table(linked, work_folder(spark, "linked-places"))
 
 
 def link_place_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reported spelling of a place with the place's lasting id, its current names and its all-time peak."""
-    return linking.with_whole_history(read_panel(spark, sf_dir), _identities(spark, sf_dir))
+    return linking.with_whole_history(_linked(spark, sf_dir))
 
 
 def linked_growth_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The growth table of every active place, from its whole history under all the names that it has had."""
-    panel = read_panel(spark, sf_dir)
-    whole = linking.under_current_names(panel, _identities(spark, sf_dir))
-    return growth_table(whole, ["place_id", *PLACE], Calendar.of(panel))
+    panel = linking.under_current_names(_linked(spark, sf_dir))
+    return growth_table(panel, ["place_id", *PLACE], Calendar.of(panel))

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,8 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The session's full number of shuffle partitions, for stages that do far more work than their bytes suggest."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks for a stage that Spark cannot size by its bytes: as configured, or else one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

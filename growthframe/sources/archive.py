@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthframe.operators.joins import lookup
+from growthframe.operators.joins import broadcast_if_few
 from growthframe.runtime import shuffle_tasks
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def last_landing_day(files: DataFrame) -> date | None:
@@ -16,36 +16,38 @@ def last_landing_day(files: DataFrame) -> date | None:
     return files.select(F.max("landed_at").cast("date")).first()[0]
 
 
+def _stamped_name() -> Column:
+    """A file's name behind its time of arrival and its id, which is how a landing folder tells deliveries apart."""
+    stamp = F.translate(F.col("landed_at").cast("string"), " -:", "T")
+    # A stray name can be anything. This leaves the name of a day as it is, and turns no other into one.
+    safe_name = F.regexp_replace(F.left("file_name", F.lit(100)), r"[^\w.-]", "_")
+    return F.concat_ws("_", stamp, "file_id", safe_name)
+
+
 def restore_landing(files: DataFrame, lines: DataFrame, root: str, lines_per_part: int = LINES_PER_PART) -> None:
     """Write every archived delivery, good or bad, into a new landing folder at ``root``.
 
     A large delivery is spread over several tasks, each of which writes a part file with its own header line.
     """
     n_tasks = shuffle_tasks(files.sparkSession)
-    n_parts = F.least(F.ceil(F.count("*") / lines_per_part), F.lit(n_tasks)).alias("n_parts")
-    stamp = F.translate(F.col("landed_at").cast("string"), " -:", "T")
-    folders = ["landed_at", "file_id", "file_name"]
-    sized = lookup(files, lines.groupBy("file_id").agg(n_parts), ["file_id"]).fillna({"n_parts": 1})
-    # A stray name can be anything. This leaves the name of a day as it is, and turns no other into one.
-    safe_name = F.regexp_replace(F.left("file_name", F.lit(100)), r"[^\w.-]", "_")
-    sized = sized.withColumns({"landed_at": stamp, "file_name": safe_name})
-    headers = sized.select(
-        *folders,
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-        F.lit(None).cast("bigint").alias("line_id"),
-        F.coalesce("header_line", F.lit("")).alias("line_text"),
-    )
-    bodies = lookup(lines, sized.drop("header_line"), ["file_id"], "inner").select(
-        *folders, F.pmod(F.xxhash64("line_id"), "n_parts").alias("part"), "line_id", "line_text"
+    n_parts = F.least(F.ceil(F.coalesce("count", F.lit(1)) / lines_per_part), F.lit(n_tasks))
+    sized = files.join(lines.groupBy("file_id").count(), "file_id", "left")
+    deliveries = broadcast_if_few(sized.select("file_id", _stamped_name().alias("delivery"), n_parts.alias("n_parts")))
+    headers = files.join(deliveries, "file_id").withColumns(
+        {
+            "part": F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)),
+            "line_text": F.coalesce("header_line", F.lit("")),
+        }
     )
+    bodies = lines.join(deliveries, "file_id").withColumn("part", F.pmod(F.xxhash64("line_id"), "n_parts"))
     # A delivery's parts go to consecutive tasks, so no two of them can end up in one file.
     task = F.pmod(F.hash("file_id") + F.col("part"), F.lit(n_tasks)).cast("int")
     (
-        headers.unionByName(bodies)
+        headers.unionByName(bodies, allowMissingColumns=True)
         .repartitionById(n_tasks, task)
-        .sortWithinPartitions(*folders, F.asc_nulls_first("line_id"))
-        .select(*folders, "line_text")
-        .write.partitionBy(*folders)
+        .sortWithinPartitions("delivery", F.asc_nulls_first("line_id"))
+        .select("delivery", "line_text")
+        .write.partitionBy("delivery")
         .option("maxRecordsPerFile", 0)
         .text(root)
     )

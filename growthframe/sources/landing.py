@@ -1,12 +1,12 @@
 """A landing folder of daily CSV files whose headers drift.
 
 A delivery is a file named ``MM-DD-YYYY.csv``, at any depth, or a folder of that name whose part files all start with
-the same header. A corrected file comes again under the same name in another subfolder. The day's newest delivery is
-the one that counts: by modification time, unless folders on its path say otherwise::
+the same header. A corrected file comes again in another subfolder. The day's newest delivery is the one that counts:
+by modification time, unless the name is stamped with the time of arrival and a number that breaks ties::
 
     03-01-2020.csv
     corrections/03-01-2020.csv
-    landed_at=20200327T135200/file_id=533/file_name=03-01-2020.csv/part-00000.txt
+    delivery=20200327T135200_533_03-01-2020.csv/part-00000.txt
 
 Only the listing and one header line per day leave the cluster; all other lines are checked and parsed in tasks.
 """
@@ -19,7 +19,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +34,12 @@ from growthframe.schemas import PLACE
 from growthframe.sources.filesystem import FileSystem, base_name, escape_glob
 
 DATED_NAME = r"[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv"
+_DELIVERY_NAME = re.compile(rf"(?:delivery=(?P<stamp>[0-9T.]+)_(?P<file_id>-?[0-9]+)_)?(?P<name>{DATED_NAME})")
 
-# Where a row finds its delivery's name, by whether the delivery is a folder of parts.
-_NAME_OF_DELIVERY = {
+# Where a row finds the name of its delivery, by whether that is a folder of parts.
+_NAME_IN_PATH = {
     False: "_metadata.file_name",
-    True: "substring_index(substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1), '=', -1)",
+    True: "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)",
 }
 
 # How many header lines are fetched at a time.
@@ -58,14 +58,7 @@ class Delivery:
 
     @property
     def file_name(self) -> str:
-        return base_name(self.path).removeprefix("file_name=")
-
-
-def _day_named(name: str) -> date | None:
-    try:
-        return datetime.strptime(name, "%m-%d-%Y.csv").date() if re.fullmatch(DATED_NAME, name) else None
-    except ValueError:
-        return None
+        return base_name(self.path)
 
 
 def newest_deliveries(deliveries: Iterable[Delivery], first_day: date, last_day: date) -> list[Delivery]:
@@ -76,7 +69,7 @@ def newest_deliveries(deliveries: Iterable[Delivery], first_day: date, last_day:
 def _scan(read: Callable[..., DataFrame], deliveries: Sequence[Delivery]) -> DataFrame:
     """Read deliveries of different days, and put the ``file_name`` of its delivery in front of each row."""
     scans = []
-    for in_parts, name in _NAME_OF_DELIVERY.items():
+    for in_parts, name in _NAME_IN_PATH.items():
         if paths := [escape_glob(item.path) for item in deliveries if item.is_folder == in_parts]:
             scans.append(read(paths, recursiveFileLookup=True).selectExpr(f"{name} AS file_name", "*"))
     return reduce(DataFrame.union, scans)
@@ -147,18 +140,24 @@ class LandingFolder:
 
     def deliveries(self) -> list[Delivery]:
         """Everything that is named after a real day; other files are ignored."""
-        return list(self._walk(self.root, {}))
+        return list(self._walk(self.root))
 
-    def _walk(self, folder: str, labels: dict[str, str]) -> Iterator[Delivery]:
+    def _walk(self, folder: str) -> Iterator[Delivery]:
         for path, is_folder in self._files.children(folder):
-            name = base_name(path)
-            if day := _day_named(name.removeprefix("file_name=")):
-                stamp = labels.get("landed_at")
-                landed_at = datetime.fromisoformat(stamp) if stamp else self._files.modified(path)
-                yield Delivery(day, landed_at, int(labels.get("file_id", 0)), path, is_folder)
+            if delivery := self._as_delivery(path, is_folder):
+                yield delivery
             elif is_folder:
-                label, _, value = name.partition("=")
-                yield from self._walk(path, {**labels, label: unquote(value)})
+                yield from self._walk(path)
+
+    def _as_delivery(self, path: str, is_folder: bool) -> Delivery | None:
+        if not (parts := _DELIVERY_NAME.fullmatch(base_name(path))):
+            return None
+        try:
+            day = datetime.strptime(parts["name"], "%m-%d-%Y.csv").date()
+            landed_at = datetime.fromisoformat(parts["stamp"]) if parts["stamp"] else self._files.modified(path)
+        except ValueError:
+            return None
+        return Delivery(day, landed_at, int(parts["file_id"] or 0), path, is_folder)
 
     def is_blank(self, delivery: Delivery) -> bool:
         """Whether a delivery is a file of zero bytes."""

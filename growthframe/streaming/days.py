@@ -46,7 +46,7 @@ class LandedDays:
             .select(F.regexp_extract("path", rf"\A(.*{DATED_NAME})(?:/|\z)", 1).alias("delivery"))
         )
         writer = arrivals.writeStream.foreachBatch(lambda batch, _: self._load(landing, batch))
-        return start(self._spark, writer, self._root, every)
+        return start(writer, self._root, every)
 
     def _load(self, landing: LandingFolder, batch: DataFrame) -> None:
         arrived = {row.delivery for row in batch.distinct().collect()}
@@ -98,7 +98,7 @@ class LiveGrowthTables:
             if days := apply_reissues(self.base, batch, read_restated()):
                 self._publish(self.base.read(days), days)
 
-        return start(self._spark, restatements.writeStream.foreachBatch(on_batch), self._root, every)
+        return start(restatements.writeStream.foreachBatch(on_batch), self._root, every)
 
     def _publish(self, panel: DataFrame, replaced: list[date]) -> None:
         """Put the totals of ``panel`` in the place of the ``replaced`` days, and write both tables."""

@@ -91,7 +91,7 @@ class UniqueReports:
         self._spark, self._root, self._rows = spark, root, f"{root}/reports"
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start(self._spark, reports.writeStream.foreachBatch(self._append_new), self._root, every)
+        return start(reports.writeStream.foreachBatch(self._append_new), self._root, every)
 
     def _append_new(self, batch: DataFrame, _: int) -> None:
         new = distinct_reports(batch)

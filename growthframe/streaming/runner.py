@@ -1,29 +1,42 @@
 """How the streams are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from growthframe.runtime import SHUFFLE_PARTITIONS, shuffle_tasks
 
+# State is never evicted, so it is kept off the heap, and each batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def start(spark: SparkSession, writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for a moment, the settings that the session has not chosen. A stream keeps those it starts with."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in missing:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
+def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
     """Start a stream whose checkpoint lies under ``root``.
 
-    It polls at the interval ``every`` ("1 hour"), or without one works off what has arrived and stops. State is never
-    evicted, so it is kept off the heap in RocksDB unless the session has chosen a state store.
+    It polls at the interval ``every`` ("1 hour"), or without one works off what has arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
 
 
 def start_upserts(
@@ -38,4 +51,5 @@ def start_upserts(
         batch.write.mode("overwrite").parquet(changes)
         upsert(spark.read.schema(batch.schema).parquet(changes))
 
-    return start(spark, aggregate.writeStream.outputMode("update").foreachBatch(on_batch), root, every)
+    with _unless_set(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}):
+        return start(aggregate.writeStream.outputMode("update").foreachBatch(on_batch), root, every)

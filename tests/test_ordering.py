@@ -47,6 +47,13 @@ def test_null_keys_match_each_other(spark):
     assert_rows(joins.exclude_entities(names, listed, ["name"]), [("b",)])
 
 
+@pytest.mark.parametrize("limit, strategy", [(5, "BroadcastHashJoin"), (4, "SortMergeJoin")])
+def test_a_table_is_broadcast_only_up_to_its_limit(spark, rows, capsys, limit, strategy):
+    joined = rows.join(joins.broadcast_if_few(spark.range(5), limit), "id")
+    joined.explain()
+    assert strategy in capsys.readouterr().out and joined.count() == 5
+
+
 @pytest.mark.parametrize("limit, n_rows", [(5, 5), (4, 2001)])
 def test_a_prefilter_is_broadcast_only_up_to_its_limit(spark, rows, limit, n_rows):
     wanted = spark.range(5).select(joins.key_hash(["id"]))
