@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from growthframe import queries
 from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.operators.calendar import ShortHistoryError
+from growthframe.operators.views import TABLE_KINDS, table_view
 from growthframe.plans.refresh import refresh
 from growthframe.session import start_session
+from growthframe.sinks.site import Site
 from growthframe.streaming.days import LandedDays
 
 
@@ -44,6 +46,11 @@ def _follow(args: argparse.Namespace) -> None:
     LandedDays(start_session(), args.target, args.first_day).follow(args.source, args.every).awaitTermination()
 
 
+def _show(args: argparse.Namespace) -> None:
+    page = Site(start_session(), args.site).read_table_page()
+    table_view(page, args.table, args.search).show(args.rows, truncate=40)
+
+
 def _query(args: argparse.Namespace) -> None:
     result = ready_made_queries()[args.name](start_session(), args.tables)
     if args.output:
@@ -65,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("source", help="folder in which the MM-DD-YYYY.csv files land")
     landing.add_argument("target", help="folder for the outputs")
     landing.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY, help="default: %(default)s")
+    printing = argparse.ArgumentParser(add_help=False)
+    printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command = commands.add_parser("refresh", parents=[landing], help="rebuild and publish every output")
     command.add_argument("--end-day", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
@@ -76,11 +85,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='polling interval such as "1 hour"; without it, catch up and stop')
     command.set_defaults(run=_follow)
 
-    command = commands.add_parser("query", help="run a ready-made query")
+    command = commands.add_parser("show", parents=[printing], help="print a published table as its page shows it")
+    command.add_argument("site", help="target folder of a refresh")
+    command.add_argument("table", choices=TABLE_KINDS)
+    command.add_argument("--search", help="a whole name, in any case")
+    command.set_defaults(run=_show)
+
+    command = commands.add_parser("query", parents=[printing], help="run a ready-made query")
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the command 'list'")
     command.add_argument("tables", help="folder with one NAME.parquet per input table")
     command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are printed")
-    command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     command.set_defaults(run=_query)
 
     commands.add_parser("list", help="describe the ready-made queries").set_defaults(run=_list)

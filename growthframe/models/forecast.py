@@ -38,38 +38,71 @@ def _log_count(count: Column) -> Column:
     return F.log1p(F.greatest(count, F.lit(0)))
 
 
-def _median(values: Sequence[Column]) -> Column:
-    return F.sort_array(F.array(*values))[len(values) // 2]
+def _trend(now: Column, before: Column, scale: float = 0.3) -> Column:
+    """A log ratio squeezed to between -1 and 1, so that one absurd count cannot outweigh the rest."""
+    return F.tanh((_log_count(now) - _log_count(before)) / scale)
 
 
-def _features(recent: Column) -> dict[str, Column]:
-    """What the models know. ``recent`` lists the totals from the origin backwards.
+def _median(values: Column, start: int, length: int) -> Column:
+    return F.sort_array(F.slice(values, start + 1, length))[length // 2]
 
-    Medians show the trend beneath a typo or a dumped backlog; the rest tells how far the last week is such an artefact.
+
+def _mean(values: Column, start: int, length: int) -> Column:
+    return F.aggregate(F.slice(values, start + 1, length), F.lit(0.0), lambda so_far, value: so_far + value) / length
+
+
+def _with_features(examples: DataFrame) -> DataFrame:
+    """Replace ``recent``, the totals from the origin backwards, by the struct of ``features`` that the models know.
+
+    Medians and changes over the same weekday show the trend beneath a typo or a dumped backlog; the rest tells how far
+    the last week is such an artefact.
     """
-    totals = [recent[back] for back in range(LOOK_BACK + 1)]
-    days = [totals[back] - totals[back + 1] for back in range(2 * WEEK)]
-    weeks = [totals[back] - totals[back + WEEK] for back in range(0, LOOK_BACK, WEEK)]
-    typical_week, usual_total = WEEK * _median(days[:WEEK]), _median(totals[1:4])
-    dip = F.greatest(usual_total - totals[0], F.lit(0))
-    flat_days = F.array_position(F.array(*(day != 0 for day in days), F.lit(True)), True) - 1
+    totals, days = F.col("recent"), F.col("increases")
+    measures = {
+        **{f"week_{back}": totals[back * WEEK] - totals[(back + 1) * WEEK] for back in range(3)},
+        "typical": WEEK * _median(days, 0, WEEK),
+        "typical_before": WEEK * _median(days, WEEK, WEEK),
+        "usual_total": _median(totals, 1, 3),
+        "flat_days": F.array_position(F.transform(days, lambda day: ~day.eqNullSafe(0)), True) - 1,
+        "by_weekday": F.zip_with(days, F.slice(days, WEEK + 1, 2 * WEEK), lambda now, before: _trend(now, before, 0.5)),
+    }
+    week, week_before, earliest_week, typical, typical_before, usual_total, flat_days, by_weekday = map(F.col, measures)
+    level, last_days = totals[0], F.slice(days, 1, WEEK)
+    dip = F.greatest(usual_total - level, F.lit(0))
+    counts = {
+        "level": level,
+        "week": week,
+        "week_before": week_before,
+        "earliest_week": earliest_week,
+        "last_three_days": (level - totals[3]) * (WEEK / 3),
+        "typical_week": typical,
+        "typical_week_before": typical_before,
+        "largest_day": F.array_max(last_days),
+        "dip": dip,
+        "rebound": typical + dip,
+    }
     features = {
-        "level": _log_count(totals[0]),
-        **{f"week_{back}": _log_count(week) for back, week in enumerate(weeks)},
-        "last_three_days": _log_count((totals[0] - totals[3]) * WEEK / 3),
-        "typical_week": _log_count(typical_week),
-        "typical_week_before": _log_count(WEEK * _median(days[WEEK:])),
-        "largest_day": _log_count(F.greatest(*days[:WEEK])),
-        "dip": _log_count(dip),
-        "rebound": _log_count(typical_week + dip),
-        "spike": F.when(totals[0] > 5 * (usual_total + 1), _log_count(weeks[0])).otherwise(0),
-        "fell": weeks[0] < 0,
-        "unchanged": weeks[0] == 0,
-        "quiet_share": 1 - F.size(F.array_remove(F.array(*days[:WEEK]), 0)) / WEEK,
-        "backlog": F.least(flat_days, F.lit(WEEK)) / WEEK * _log_count(weeks[1]),
+        **{name: _log_count(count) for name, count in counts.items()},
+        "trend": _trend(week, week_before),
+        "trend_before": _trend(week_before, earliest_week),
+        "typical_trend": _trend(typical, typical_before),
+        "above_typical": _trend(week, typical),
+        "latest_weekdays": _mean(by_weekday, 0, 3),
+        "earlier_weekdays": _mean(by_weekday, 3, 4),
+        "weekdays_before": _mean(by_weekday, WEEK, WEEK),
+        "spike": F.when(level > 5 * (usual_total + 1), _log_count(week)).otherwise(0),
+        "fell": week < 0,
+        "unchanged": week == 0,
+        "moving_days": F.size(F.array_remove(last_days, 0)),
+        "backlog": F.least(flat_days, F.lit(WEEK)) * _log_count(week_before),
         "dormant": flat_days >= 2 * WEEK,
     }
-    return {name: feature.cast("double") for name, feature in features.items()}
+    packed = F.struct(*(feature.cast("double").alias(name) for name, feature in features.items()))
+    return (
+        examples.withColumn("increases", F.zip_with(totals, F.slice(totals, 2, LOOK_BACK), lambda a, b: a - b))
+        .withColumns(measures)
+        .select(*examples.drop("recent").columns, packed.alias("features"))
+    )
 
 
 def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> DataFrame:
@@ -103,8 +136,7 @@ def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> Dat
             F.reverse(F.slice(filled, origin + 1, LOOK_BACK + 1)).alias("recent"),
         )
     )
-    features = F.struct(*(feature.alias(name) for name, feature in _features(F.col("recent")).items()))
-    return materialize(examples.withColumn("features", features).drop("recent"))
+    return materialize(_with_features(examples))
 
 
 def _train(examples: DataFrame, outcome: Column, family: str) -> Column | None:
@@ -118,7 +150,7 @@ def _train(examples: DataFrame, outcome: Column, family: str) -> Column | None:
     model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3).fit(vectors)
     # Partial sums merge in any order. Cutting off the last digits gives the same predictions on every run.
     intercept, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
-    return sum((F.col(f"features.{name}") * weight for name, weight in zip(inputs, weights)), F.lit(intercept))
+    return intercept + F.expr(" + ".join(f"features.{name} * {weight}D" for name, weight in zip(inputs, weights)))
 
 
 def forecast_weekly_cases(panel: DataFrame, keys: Sequence[str], training_weeks: int = 8) -> Backtest:

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Mapping
-from datetime import date, timedelta
+from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthframe.defaults import FIRST_DAY
 from growthframe.runtime import shuffle_tasks, small_frame
 
 
@@ -51,9 +49,10 @@ class Calendar:
 
     def position(self, day: Column) -> Column:
         """How many of the calendar's days lie before ``day``, which has to be one of them."""
-        first, last = min(self.days, default=FIRST_DAY), max(self.days, default=FIRST_DAY)
-        by_offset = (bisect_left(self.days, first + timedelta(offset)) for offset in range((last - first).days + 1))
-        return F.get(F.expr(f"array({', '.join(map(str, by_offset))})"), F.datediff(day, F.lit(first)))
+        # Within a run of consecutive days, position and date advance together.
+        runs = [(at, first) for at, first in enumerate(self.days) if (first - self.days[at - 1]).days != 1]
+        within = (F.when(day >= first, F.datediff(day, F.lit(first)) + at) for at, first in reversed(runs))
+        return F.coalesce(*within, F.lit(None).cast("int"))
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """The columns ``position`` (from 0) and ``day``."""
@@ -67,23 +66,23 @@ class Calendar:
         """Add the ``day`` at each row's ``position``; rows beyond the calendar are dropped."""
         return rows.join(F.broadcast(self.frame(rows.sparkSession)), "position")
 
-    def in_day_order(self, rows: DataFrame) -> DataFrame:
-        """Sort the calendar's rows by day into partitions of even size; a large day is spread over several.
+    def in_day_order(self, rows: DataFrame, day: str = "day") -> DataFrame:
+        """Sort the calendar's rows, or rows in proportion to them, into even partitions; a large day gets several.
 
         The days' sizes give the borders, which spares the pass over the input in which ``orderBy`` would sample them.
         """
         spark, sizes = rows.sparkSession, self.n_rows.values()
         n_tasks = shuffle_tasks(spark)
         spans = zip(self.days, accumulate(sizes, initial=0), sizes)
-        spans = small_frame(spark, spans, "day DATE, _before BIGINT, _size BIGINT")
+        spans = small_frame(spark, spans, f"{day} DATE, _before BIGINT, _size BIGINT")
         # The partition number parts even the copies of one row.
         row_no = F.col("_before") + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.nullifzero("_size"))
         return (
-            rows.join(F.broadcast(spans), "day", "left")
+            rows.join(F.broadcast(spans), day, "left")
             .select(*rows.columns, (row_no / (sum(sizes) + 1) * n_tasks).cast("int").alias("_task"))
             .repartitionById(n_tasks, "_task")
             .drop("_task")
-            .sortWithinPartitions("day")
+            .sortWithinPartitions(day)
         )
 
 

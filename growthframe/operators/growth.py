@@ -105,7 +105,7 @@ def multi_measure_growth(panel: DataFrame, measures: Sequence[str] = MEASURES) -
     return growth_table(long, ["measure", *ENTITY], Calendar.of(panel))
 
 
-def growth_history(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def growth_history(panel: DataFrame, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Both tables as they stood on every day (``as_of``) that has enough history behind it.
 
     One sorted pass gives all days: anchors are range frames over calendar positions and the peak is a running maximum.
@@ -118,8 +118,7 @@ def growth_history(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     new = F.col("new")
     earliest_peak = F.max(F.when(new.isNotNull(), F.struct(new, -F.col("position"), "day"))).over(history)
     summary = (
-        Calendar.of(panel)
-        .with_position(histories(by_level(panel, scope.listed_locale()), ENTITY))
+        calendar.with_position(histories(by_level(panel, scope.listed_locale()), ENTITY))
         .withColumn("new", F.col("confirmed") - F.lag("confirmed").over(history))
         .withColumns({"peak": earliest_peak, **anchors})
         .where(F.col("position") >= MIN_DAYS - 1)

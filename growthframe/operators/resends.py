@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.functions.ratios import ratio
+from growthframe.operators.cleaning import project_base
 from growthframe.operators.joins import key_hash, prefilter
 from growthframe.operators.rollup import drop_null_keys, total, total_if
+from growthframe.runtime import materialize
 from growthframe.schemas import PLACE
 
 # A day's rows normally arrive the next morning.
@@ -44,6 +46,12 @@ def repeated_reports(panel: DataFrame) -> DataFrame:
     return by_day.where(F.col("n_rows") > 1).withColumn("excess", F.zeroifnull(F.col("summed") - F.col("newest")))
 
 
+def without_resends(panel: DataFrame) -> DataFrame:
+    """A panel in whose totals each place counts once a day. Repeats are rare, so they are offset and not picked out."""
+    offsets = repeated_reports(panel).withColumn("confirmed", -F.col("excess"))
+    return project_base(panel).union(materialize(project_base(offsets)))
+
+
 def first_published_totals(panel: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Each country's daily total with and without its late rows, and how long it took to settle."""
     delay = F.datediff(F.col("received_at").cast("date"), "day")

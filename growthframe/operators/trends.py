@@ -66,6 +66,31 @@ def growth_phases(panel: DataFrame) -> DataFrame:
     )
 
 
+def weekday_pattern(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each entity's increases by ``weekday`` (1 is Monday), as a multiple of what the surrounding weeks would suggest.
+
+    A day counts only if it is the middle of seven known daily increases, so that trends and gaps do not show up here.
+    """
+    history, reach = by_day(keys), WEEK // 2
+
+    def across_week(column: str) -> tuple[Column, Column]:
+        return F.lead(column, reach).over(history), F.lag(column, reach + 1).over(history)
+
+    week_end, week_begin = across_week("confirmed")
+    return (
+        totals.withColumns(
+            {"new": increment(keys), "new_week": week_end - week_begin, "span": F.datediff(*across_week("day"))}
+        )
+        .where(F.col("span") == WEEK)
+        .groupBy(*keys, (F.weekday("day") + 1).alias("weekday"))
+        .agg(
+            F.count("*").cast("int").alias("n_days"),
+            F.sum("new").alias("new"),
+            ratio(WEEK * F.sum("new"), F.sum("new_week")).alias("weekday_factor"),
+        )
+    )
+
+
 def record_days(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The days whose increase is positive and greater than every earlier one."""
     earlier = by_day(keys).rowsBetween(Window.unboundedPreceding, -1)

@@ -28,7 +28,20 @@ DISPLAYED = {
     "growth_factor_week": 2,
 }
 
-TABLE_KINDS = ("country", "locale")
+# The page's column headings. The name's depends on the table, and that of ``current_day`` is the caption.
+NAME_HEADINGS = {"country": "Country/Region", "locale": "Province/State"}
+HEADINGS = {
+    "new_cases": "New Cases Current Day",
+    "peak_new": "Peak New Cases",
+    "since_peak_new": "Days Since Peak",
+    "growth_rate": "Daily Growth Rate",
+    "growth_factor": "Daily Growth Factor",
+    "growth_rate_week": "Weekly Growth Rate",
+    "growth_factor_week": "Weekly Growth Factor",
+    "charts_page": "Link to Charts",
+}
+
+TABLE_KINDS = tuple(NAME_HEADINGS)
 
 # A view is a table and the folded term that filters it; a null term stands for the whole table.
 VIEW = ("table_kind", "view_term")
@@ -53,6 +66,14 @@ def search_entity(table: DataFrame, term: str | None, key: str = "entity") -> Da
     return table if term is None else table.where(fold_case(key) == fold_case(F.lit(term)))
 
 
+def table_view(page: DataFrame, kind: str, term: str | None = None) -> DataFrame:
+    """One table of the ``table_page`` as a visitor sees it: searched, in order and under its headings."""
+    caption = page.select("caption").first().caption
+    headings = {"entity": NAME_HEADINGS[kind], "current_day": caption, **HEADINGS}
+    rows = search_entity(page.where(table_kind(F.col("level")) == kind), term)
+    return rows.orderBy("row_no").select(*headings).withColumnsRenamed(headings)
+
+
 def _searchable(tables: DataFrame) -> DataFrame:
     """Add the view that a search for the row's name gives."""
     return tables.withColumns({"table_kind": table_kind(F.col("level")), "view_term": fold_case("entity")})

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthframe.operators import anomalies, coverage, resends
+from growthframe.operators import anomalies, coverage, resends, trends
+from growthframe.operators.rollup import named_totals
 from growthframe.sources.tables import read_panel
 
 
@@ -41,6 +42,11 @@ def backlog_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return anomalies.backlog_spikes(read_panel(spark, sf_dir))
 
 
+def weekday_reporting_pattern(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each country's new cases depend on the weekday, which can pass for growth in the daily factor."""
+    return trends.weekday_pattern(named_totals(read_panel(spark, sf_dir), ["country"]), ["country"])
+
+
 def chart_table_mismatch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The days on which a US locale's chart and its table row differ in what they sum, because of a namesake abroad."""
     return anomalies.chart_table_mismatch(read_panel(spark, sf_dir))

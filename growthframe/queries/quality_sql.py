@@ -97,6 +97,18 @@ BACKLOG_SPIKES = f"""
     SELECT country, locale, day, new, baseline, (count(*) FILTER (flat))::INT AS flat_days FROM preceding GROUP BY ALL
 """
 
+WEEKDAY_REPORTING_PATTERN = f"""
+    WITH increases AS (FROM {steps(COUNTRY_TOTALS, "country")} WHERE day_before = day - 1),
+    centred AS (
+        SELECT d.country, d.day, d.new AS own, sum(w.new) AS around
+        FROM increases d JOIN increases w ON w.country = d.country AND w.day BETWEEN d.day - 3 AND d.day + 3
+        GROUP BY ALL HAVING count(*) = 7
+    )
+    SELECT country, isodow(day)::INT AS weekday, count(*)::INT AS n_days, sum(own)::BIGINT AS new,
+        7 * sum(own) / nullif(sum(around), 0) AS weekday_factor
+    FROM centred GROUP BY ALL
+"""
+
 CHART_TABLE_MISMATCH = f"""
     SELECT locale, day, {TOTAL} AS chart_total,
         coalesce(sum(confirmed) FILTER (country = 'US'), 0)::BIGINT AS table_total,

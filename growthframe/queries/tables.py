@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthframe.operators import acceleration, facts, growth
+from growthframe.operators import acceleration, facts, growth, resends
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_names
 from growthframe.runtime import materialize, work_folder
-from growthframe.sinks.parquet import rebalanced, write_table
+from growthframe.sinks.parquet import write_table
 from growthframe.sinks.site import Site
 from growthframe.sources.tables import read_panel, read_table, read_tables
 
@@ -41,10 +42,17 @@ def multi_measure_growth_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth.as_country_table(growth.multi_measure_growth(read_panel(spark, sf_dir)))
 
 
+def growth_table_without_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The country table as it would be if each place counted once a day, with the count that arrived last."""
+    return growth.as_country_table(growth.country_growth(resends.without_resends(read_panel(spark, sf_dir))))
+
+
 def growth_table_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both growth tables as they would have stood on each past day, stored by that day."""
-    history = growth.growth_history(read_panel(spark, sf_dir))
-    return write_table(rebalanced(history, "as_of"), work_folder(spark, "growth-history"), partition_by="as_of")
+    panel = read_panel(spark, sf_dir)
+    calendar = Calendar.of(panel)
+    history = calendar.in_day_order(growth.growth_history(panel, calendar), "as_of")
+    return write_table(history, work_folder(spark, "growth-history"), partition_by="as_of")
 
 
 def country_acceleration_table(spark: SparkSession, sf_dir: str) -> DataFrame:

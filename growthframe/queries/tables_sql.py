@@ -27,6 +27,15 @@ def _country_table(panel: str) -> str:
 
 COUNTRY_GROWTH_TABLE = _country_table(PANEL)
 
+GROWTH_TABLE_WITHOUT_RESENDS = f"""
+    WITH newest AS (
+        FROM {PANEL} QUALIFY 1 = row_number() OVER (
+            PARTITION BY country, locale, admin2, day ORDER BY confirmed IS NULL, received_at DESC, confirmed DESC
+        )
+    )
+    {_country_table("newest")}
+"""
+
 LOCALE_GROWTH_TABLE = f"SELECT entity AS locale, {NUMBERS} FROM {both_tables()} WHERE level = 'locale'"
 
 LOCALE_TABLES_WITH_EXCLUSIONS = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from growthframe.defaults import Scope
 from growthframe.operators import acceleration, charts, growth
-from growthframe.operators.calendar import ShortHistoryError
+from growthframe.operators.calendar import Calendar, ShortHistoryError
 from growthframe.operators.cleaning import clean_names
 from growthframe.operators.views import search_entity
 from tests.builders import GAP, day, panel_of
@@ -103,7 +103,7 @@ def test_a_short_history_is_an_error_and_not_a_row_of_zeros(spark, table, n_days
 
 
 def test_the_backfill_holds_the_tables_of_each_past_day(panel):
-    history = rows_of(growth.growth_history(panel))
+    history = rows_of(growth.growth_history(panel, Calendar.of(panel)))
     assert {row[0] for row in history} == {day(16), day(17)}
     for as_of in (day(16), day(17)):
         then = growth.published_growth(panel.where(F.col("day") <= as_of))

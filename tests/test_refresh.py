@@ -47,6 +47,12 @@ def test_the_refresh_command_publishes_ordered_tables_and_reports(spark, source,
     assert {row["caption"] for row in published(target / "table_page")} == {"Confirmed Cases To 2020-03-16"}
     assert Site(spark, str(target)).read_chart_page("country", "World").first().confirmed[-1].value == 160
 
+    cli.main(["show", str(target), "locale", "--search", "BAY"])
+
+    heading, row = (line.split("|")[1:3] for line in capsys.readouterr().out.splitlines() if "|" in line)
+    assert heading == ["Province/State", "Confirmed Cases To 2020-03-16"]
+    assert [cell.strip() for cell in row] == ["Bay", "16"]
+
 
 def test_a_rerun_after_a_stop_leaves_nothing_stale_or_doubled(spark, source, target, monkeypatch):
     def stop(*_):

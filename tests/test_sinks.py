@@ -29,7 +29,8 @@ def files_under(folder: Path) -> set[Path]:
 
 
 def test_csv_round_trip(spark, tmp_path):
-    texts = [*AWKWARD_NAMES, None, "", " ", '"', '""', "null", "NA", "#x", "a\nb", "a\r\nb", "a\rb", "\tx", "\ufeffx"]
+    invisible = ["a\nb", "a\r\nb", "a\rb", "\tx", "\ufeffx", "\0x"]
+    texts = [*AWKWARD_NAMES, *invisible, None, "", " ", '"', '""', "null", "NA", "#x"]
     numbers = [math.inf, -math.inf, 1e-300, 0.1 + 0.2, None]
     rows = [(text, number, text) for text in texts for number in numbers]
     schema = "first STRING, number DOUBLE, last STRING"
