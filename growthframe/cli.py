@@ -17,7 +17,9 @@ from growthframe.operators.views import TABLE_KINDS, table_view
 from growthframe.plans.refresh import refresh
 from growthframe.session import start_session
 from growthframe.sinks.site import Site
-from growthframe.streaming.days import LandedDays
+from growthframe.sources.archive import restore_landing
+from growthframe.sources.tables import read_tables
+from growthframe.streaming.days import LandedDays, PublishedTables
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -33,6 +35,10 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def publishes(query: Callable[..., DataFrame]) -> bool:
+    return "target" in inspect.signature(query).parameters
+
+
 def _refresh(args: argparse.Namespace) -> None:
     scope = Scope(args.country, tuple(args.exclude))
     report = refresh(start_session(), args.source, args.target, args.end_day, args.first_day, scope)
@@ -43,7 +49,13 @@ def _refresh(args: argparse.Namespace) -> None:
 
 
 def _follow(args: argparse.Namespace) -> None:
-    LandedDays(start_session(), args.target, args.first_day).follow(args.source, args.every).awaitTermination()
+    spark = start_session()
+    tables = PublishedTables(spark, args.target, Scope(args.country, tuple(args.exclude)))
+    LandedDays(spark, args.target, args.first_day, tables=tables).follow(args.source, args.every).awaitTermination()
+
+
+def _restore(args: argparse.Namespace) -> None:
+    restore_landing(*read_tables(start_session(), args.tables, "snapshot_files", "snapshot_lines"), args.landing)
 
 
 def _show(args: argparse.Namespace) -> None:
@@ -52,7 +64,10 @@ def _show(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = ready_made_queries()[args.name](start_session(), args.tables)
+    query, options = ready_made_queries()[args.name], {"target": args.target} if args.target else {}
+    if options and not publishes(query):
+        raise SystemExit(f"growthframe: {args.name} publishes nothing; use --output to keep its result.")
+    result = query(start_session(), args.tables, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -72,19 +87,24 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("source", help="folder in which the MM-DD-YYYY.csv files land")
     landing.add_argument("target", help="folder for the outputs")
     landing.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY, help="default: %(default)s")
+    landing.add_argument("--country", default=DEFAULT_SCOPE.country, help="country whose locales are published")
+    landing.add_argument("--exclude", nargs="*", default=DEFAULT_SCOPE.excluded, help="locales left out of its table")
     printing = argparse.ArgumentParser(add_help=False)
     printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     command = commands.add_parser("refresh", parents=[landing], help="rebuild and publish every output")
     command.add_argument("--end-day", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    command.add_argument("--country", default=DEFAULT_SCOPE.country, help="country whose locales are published")
-    command.add_argument("--exclude", nargs="*", default=DEFAULT_SCOPE.excluded, help="locales left out of its table")
     command.set_defaults(run=_refresh)
 
-    command = commands.add_parser("follow", parents=[landing], help="keep the base table current as files land")
+    command = commands.add_parser("follow", parents=[landing], help="keep the tables current as files land")
     command.add_argument("--every", help='polling interval such as "1 hour"; without it, catch up and stop')
     command.set_defaults(run=_follow)
 
+    command = commands.add_parser("restore", help="rebuild a landing folder from the archive tables")
+    command.add_argument("tables", help="folder with snapshot_files.parquet and snapshot_lines.parquet")
+    command.add_argument("landing", help="new folder for the deliveries")
+    command.set_defaults(run=_restore)
+
     command = commands.add_parser("show", parents=[printing], help="print a published table as its page shows it")
     command.add_argument("site", help="target folder of a refresh")
     command.add_argument("table", choices=TABLE_KINDS)
@@ -94,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", parents=[printing], help="run a ready-made query")
     command.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="see the command 'list'")
     command.add_argument("tables", help="folder with one NAME.parquet per input table")
+    command.add_argument("--target", help="folder in which the query publishes; a rerun replaces or resumes there")
     command.add_argument("--output", help="new folder for the result as Parquet; without it, rows are printed")
     command.set_defaults(run=_query)
 

@@ -54,6 +54,7 @@ class StoredSeries:
 
     def changes(self, restatements: DataFrame, restated: DataFrame) -> DataFrame:
         """What the stored series lacks, given all reissues since it was seeded."""
+        self._series.finish_pending()
         history = self._spark.read.schema(self._TOTALS).parquet(self._totals)
         target = entity_series(overlay_reissues(history, restatements, restated), self._scope)
         return materialize(series_changes(self.read(), target))

@@ -1,8 +1,8 @@
 """Ready-made queries over a folder of input tables.
 
 Each takes ``(spark, sf_dir)``, where ``sf_dir`` holds one ``NAME.parquet`` per table, and returns a DataFrame. A query
-that publishes something does so in a new folder under ``spark.checkpoint.dir``; to choose the place yourself, call the
-plan, sink or stream that it is made of.
+that publishes something also takes a ``target`` folder. Run on the same target again, it replaces its output or resumes
+where it stopped. Without one it uses a new folder under ``spark.checkpoint.dir``.
 
 The module ``NAME_sql`` beside each module states the same results in plain DuckDB SQL, with no regard for speed. It is
 the specification against which the tests check the queries.

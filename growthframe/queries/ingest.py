@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthframe.defaults import FIRST_DAY
 from growthframe.operators import validation
 from growthframe.plans.refresh import ingest
-from growthframe.runtime import run_together, work_folder
+from growthframe.runtime import output_folder, run_together, work_folder
 from growthframe.sinks.parquet import write_table
 from growthframe.sinks.site import Site
 from growthframe.sources.archive import last_landing_day, restore_landing
@@ -27,32 +27,32 @@ def restored_landing(spark: SparkSession, sf_dir: str) -> tuple[str, date]:
     return source, end_day or FIRST_DAY - timedelta(days=1)
 
 
-def snapshot_load_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+def snapshot_load_status(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """For every day of the feed: did its newest file load, is it missing, or why was it rejected?"""
-    site = Site(spark, work_folder(spark, "site"))
+    site = Site(spark, output_folder(spark, target))
     site.write_status(validation.load_status(*_archive(spark, sf_dir)))
     return site.read_status()
 
 
-def ingest_base_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_base_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The base table that the landed CSV files give, with layouts reconciled, bad days dropped and names cleaned."""
     source, end_day = restored_landing(spark, sf_dir)
-    site = Site(spark, work_folder(spark, "site"))
+    site = Site(spark, output_folder(spark, target))
     ingest(site, source, FIRST_DAY, end_day)
     return site.read_base()
 
 
-def stack_snapshot_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stack_snapshot_measures(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The loaded files as one typed table, stored by day, that also has deaths, recoveries and update times."""
     source, end_day = restored_landing(spark, sf_dir)
     checked = LandingFolder(spark, source).check_days(FIRST_DAY, end_day)
     rows = checked.calendar.in_day_order(checked.rows())
-    return write_table(rows, work_folder(spark, "measures"), partition_by="day")
+    return write_table(rows, f"{output_folder(spark, target)}/measures", partition_by="day")
 
 
-def quarantine_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Every line that gets a delivery rejected, with its position and the reason, for the sender to mend."""
-    return write_table(validation.bad_lines(*_archive(spark, sf_dir)), work_folder(spark, "quarantine"))
+    return write_table(validation.bad_lines(*_archive(spark, sf_dir)), f"{output_folder(spark, target)}/quarantine")
 
 
 def snapshot_header_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

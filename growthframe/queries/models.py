@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.models import curves, forecast, neighbours, regimes, repair, trajectories
-from growthframe.runtime import small_frame, work_folder
+from growthframe.runtime import output_folder, small_frame
 from growthframe.schemas import LOCALE
 from growthframe.sinks.csv_files import write_csv
 from growthframe.sources.tables import read_panel
@@ -41,19 +41,21 @@ def cluster_trajectories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trajectories.cluster_shapes(trajectories.weekly_shapes(read_panel(spark, sf_dir), LOCALE))
 
 
-def _backtest(spark: SparkSession, sf_dir: str, model: Callable[..., forecast.Backtest]) -> DataFrame:
+def _backtest(
+    spark: SparkSession, sf_dir: str, target: str | None, model: Callable[..., forecast.Backtest]
+) -> DataFrame:
     """Run a model on the locales and store its held-out scores."""
     result = model(read_panel(spark, sf_dir), LOCALE)
     scores = small_frame(spark, result.scores.items(), "score STRING, value DOUBLE")
-    write_csv(scores, work_folder(spark, f"{model.__name__}-scores"))
+    write_csv(scores, f"{output_folder(spark, target)}/{model.__name__}_scores")
     return result.predictions
 
 
-def forecast_weekly_cases(spark: SparkSession, sf_dir: str) -> DataFrame:
+def forecast_weekly_cases(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Each locale's new cases in the held-out last week, as forecast a week earlier and as they turned out."""
-    return _backtest(spark, sf_dir, forecast.forecast_weekly_cases)
+    return _backtest(spark, sf_dir, target, forecast.forecast_weekly_cases)
 
 
-def predict_acceleration(spark: SparkSession, sf_dir: str) -> DataFrame:
+def predict_acceleration(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Each locale's predicted chance of more new cases in the held-out last week, and whether it had them."""
-    return _backtest(spark, sf_dir, forecast.predict_acceleration)
+    return _backtest(spark, sf_dir, target, forecast.predict_acceleration)

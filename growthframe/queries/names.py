@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthframe.operators import aliases, linking, matching
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import growth_table
-from growthframe.runtime import work_folder
+from growthframe.runtime import output_folder
 from growthframe.schemas import PLACE
 from growthframe.sinks.parquet import write_table
 from growthframe.sources.tables import read_panel, read_table
@@ -35,17 +35,17 @@ def similar_name_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return matching.similar_name_pairs(read_panel(spark, sf_dir))
 
 
-def _linked(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _linked(spark: SparkSession, sf_dir: str, target: str | None) -> DataFrame:
     linked = linking.link_places(read_panel(spark, sf_dir), _aliases(spark, sf_dir))
-    return write_table(linked, work_folder(spark, "linked-places"))
+    return write_table(linked, f"{output_folder(spark, target)}/linked_places")
 
 
-def link_place_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
+def link_place_histories(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Every reported spelling of a place with the place's lasting id, its current names and its all-time peak."""
-    return linking.with_whole_history(_linked(spark, sf_dir))
+    return linking.with_whole_history(_linked(spark, sf_dir, target))
 
 
-def linked_growth_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def linked_growth_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The growth table of every active place, from its whole history under all the names that it has had."""
-    panel = linking.under_current_names(_linked(spark, sf_dir))
+    panel = linking.under_current_names(_linked(spark, sf_dir, target))
     return growth_table(panel, ["place_id", *PLACE], Calendar.of(panel))

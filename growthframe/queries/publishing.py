@@ -7,46 +7,46 @@ from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import MIN_DAYS, published_growth
 from growthframe.plans import refresh
 from growthframe.queries.ingest import restored_landing
-from growthframe.runtime import work_folder
+from growthframe.runtime import output_folder
 from growthframe.sinks.site import Site
 from growthframe.sources.tables import read_panel
 
 
-def full_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Rebuild everything from the landed files; one row per published output gives its size and its total."""
     source, end_day = restored_landing(spark, sf_dir)
-    report = refresh.refresh(spark, source, work_folder(spark, "site"), end_day)
+    report = refresh.refresh(spark, source, output_folder(spark, target), end_day)
     return refresh.measure_outputs(Site(spark, report.target))
 
 
-def growth_tables_from_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def growth_tables_from_files(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Both growth tables from the landed files, with anchors counted among the days that loaded."""
     source, end_day = restored_landing(spark, sf_dir)
-    site = Site(spark, work_folder(spark, "site"))
+    site = Site(spark, output_folder(spark, target))
     checked = refresh.ingest(site, source, FIRST_DAY, end_day, MIN_DAYS)
     refresh.publish_growth_tables(site, checked.calendar)
     return site.read_tables()
 
 
-def stage_base_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stage_base_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The stored reports, cleaned and staged as the CSV base table from which the later stages work."""
-    panel, site = read_panel(spark, sf_dir), Site(spark, work_folder(spark, "site"))
+    panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
     site.write_base(panel, Calendar.of(panel))
     return site.read_base()
 
 
-def publish_chart_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_chart_pages(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """One document with five charts for the world, each active country and each active US locale."""
-    panel, site = read_panel(spark, sf_dir), Site(spark, work_folder(spark, "site"))
+    panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
     calendar = Calendar.of(panel)
     site.write_base(panel, calendar)
     refresh.publish_charts(site, latest=calendar.latest)
     return site.read_chart_pages()
 
 
-def publish_table_page(spark: SparkSession, sf_dir: str) -> DataFrame:
+def publish_table_page(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Both growth tables as the page shows them: numbered, formatted, linked to the charts and captioned."""
-    panel, site = read_panel(spark, sf_dir), Site(spark, work_folder(spark, "site"))
+    panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
     calendar = Calendar.of(panel)
     site.write_tables(published_growth(panel, calendar=calendar), calendar.latest)
     refresh.publish_table(site)

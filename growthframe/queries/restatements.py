@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.operators import restatements
 from growthframe.plans.restate import StoredSeries, apply_reissues
-from growthframe.runtime import work_folder
+from growthframe.runtime import output_folder
 from growthframe.sinks.day_store import DayStore
 from growthframe.sinks.parquet import write_table
 from growthframe.sources.tables import read_panel, read_tables
@@ -14,17 +14,17 @@ def _reissues(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return read_tables(spark, sf_dir, "restatements", "restated_reports")
 
 
-def restate_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def restate_days(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The stored base table after each day's last reissue has replaced, added or withdrawn that day."""
-    store = DayStore(spark, work_folder(spark, "base"))
+    store = DayStore(spark, output_folder(spark, target))
     store.seed(read_panel(spark, sf_dir))
     apply_reissues(store, *_reissues(spark, sf_dir))
     return store.read()
 
 
-def incremental_series_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def incremental_series_merge(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Merge the reissues into the stored chart series, and return the rows inserted, updated and deleted."""
-    series = StoredSeries(spark, work_folder(spark, "series"))
+    series = StoredSeries(spark, output_folder(spark, target))
     series.seed(read_panel(spark, sf_dir))
     changes = series.changes(*_reissues(spark, sf_dir))
     series.apply(changes)
@@ -41,7 +41,7 @@ def restatement_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restatements.restatement_impact(read_panel(spark, sf_dir), *_reissues(spark, sf_dir))
 
 
-def count_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def count_version_history(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Every published version of a country's total for the reissued days, with the time in which it was valid."""
     versions = restatements.version_history(read_panel(spark, sf_dir), *_reissues(spark, sf_dir))
-    return write_table(versions, work_folder(spark, "versions"))
+    return write_table(versions, f"{output_folder(spark, target)}/count_versions")

@@ -3,49 +3,58 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.queries.ingest import restored_landing
-from growthframe.runtime import work_folder
+from growthframe.runtime import output_folder
 from growthframe.sources.tables import read_panel, read_table, stream_table
-from growthframe.streaming.days import LandedDays, LiveGrowthTables
+from growthframe.streaming.days import LandedDays, LiveGrowthTables, PublishedTables
 from growthframe.streaming.reports import DailyTotals, LatestFigures, RecordAlerts, UniqueReports
 
 
-def _follow_reports(spark: SparkSession, sf_dir: str, job_type: type) -> DataFrame:
-    job = job_type(spark, work_folder(spark, "stream"))
+def _follow_reports(spark: SparkSession, sf_dir: str, target: str | None, job_type: type) -> DataFrame:
+    job = job_type(spark, output_folder(spark, target))
     job.follow(stream_table(spark, sf_dir, "daily_reports")).awaitTermination()
     return job.read()
 
 
-def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_daily_totals(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Running daily totals of the world, each country and each US locale, late rows included."""
-    return _follow_reports(spark, sf_dir, DailyTotals)
+    return _follow_reports(spark, sf_dir, target, DailyTotals)
 
 
-def stream_latest_per_place(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_latest_per_place(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Each place's current figures; a late row for an old day never overwrites a newer one."""
-    return _follow_reports(spark, sf_dir, LatestFigures)
+    return _follow_reports(spark, sf_dir, target, LatestFigures)
 
 
-def stream_record_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_record_days(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The standing alerts for a country's new peaks, after late rows have amended or withdrawn earlier ones."""
-    return _follow_reports(spark, sf_dir, RecordAlerts)
+    return _follow_reports(spark, sf_dir, target, RecordAlerts)
 
 
-def stream_drop_resent_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_drop_resent_rows(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Each report passed on once, however often polling delivered it."""
-    return _follow_reports(spark, sf_dir, UniqueReports)
+    return _follow_reports(spark, sf_dir, target, UniqueReports)
 
 
-def stream_snapshot_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_snapshot_ingest(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The base table, kept current from a landing folder in which new, late and corrected files arrive."""
     source, end_day = restored_landing(spark, sf_dir)
-    job = LandedDays(spark, work_folder(spark, "stream"), end_day=end_day)
+    job = LandedDays(spark, output_folder(spark, target), end_day=end_day)
     job.follow(source).awaitTermination()
     return job.read()
 
 
-def stream_growth_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_tables_from_files(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+    """Both growth tables, kept current from a landing folder without reading the earlier files again."""
+    source, end_day = restored_landing(spark, sf_dir)
+    root = output_folder(spark, target)
+    tables = PublishedTables(spark, root)
+    LandedDays(spark, root, end_day=end_day, tables=tables).follow(source).awaitTermination()
+    return tables.read()
+
+
+def stream_growth_tables(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Both published growth tables, kept current while reissued and new days arrive."""
-    job = LiveGrowthTables(spark, work_folder(spark, "stream"))
+    job = LiveGrowthTables(spark, output_folder(spark, target))
     job.seed(read_panel(spark, sf_dir))
     announcements = stream_table(spark, sf_dir, "restatements")
     job.follow(announcements, lambda: read_table(spark, sf_dir, "restated_reports")).awaitTermination()

@@ -1,11 +1,14 @@
 """The tables that the streams hold once all input has arrived, as DuckDB SQL."""
 
 from growthframe.queries.ingest_sql import INGEST_BASE_TABLE
+from growthframe.queries.publishing_sql import GROWTH_TABLES_FROM_FILES
 from growthframe.queries.restatements_sql import RESTATE_DAYS
 from growthframe.queries.shared_sql import COUNTRY_TOTALS, PANEL, TOTAL, both_tables, steps
 
 STREAM_SNAPSHOT_INGEST = INGEST_BASE_TABLE
 
+STREAM_TABLES_FROM_FILES = GROWTH_TABLES_FROM_FILES
+
 STREAM_GROWTH_TABLES = f"WITH corrected AS ({RESTATE_DAYS}) SELECT * FROM {both_tables('corrected')}"
 
 STREAM_DAILY_TOTALS = f"""

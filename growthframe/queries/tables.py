@@ -5,29 +5,29 @@ from pyspark.sql import DataFrame, SparkSession
 from growthframe.operators import acceleration, facts, growth, resends
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_names
-from growthframe.runtime import materialize, work_folder
+from growthframe.runtime import materialize, output_folder
 from growthframe.sinks.parquet import write_table
 from growthframe.sinks.site import Site
 from growthframe.sources.tables import read_panel, read_table, read_tables
 
 
-def country_growth_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def country_growth_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """For each active country and the world: its count, its new cases, how fast both grow, and its peak."""
     table = materialize(growth.country_growth(read_panel(spark, sf_dir)))
-    Site(spark, work_folder(spark, "site")).write_countries(table)
+    Site(spark, output_folder(spark, target)).write_countries(table)
     return growth.as_country_table(table)
 
 
-def locale_growth_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def locale_growth_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The growth table of the US locales, with their districts folded in and the foreign names left out."""
-    site = Site(spark, work_folder(spark, "site"))
+    site = Site(spark, output_folder(spark, target))
     site.write_locales(growth.locale_growth(read_panel(spark, sf_dir)))
     return site.read_locale_table()
 
 
-def locale_tables_with_exclusions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def locale_tables_with_exclusions(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The locale tables of all countries, without the locales on the hand-kept exclusion list."""
-    excluded, site = read_table(spark, sf_dir, "excluded_locales"), Site(spark, work_folder(spark, "site"))
+    excluded, site = read_table(spark, sf_dir, "excluded_locales"), Site(spark, output_folder(spark, target))
     site.write_locale_tables(growth.all_locale_growth(read_panel(spark, sf_dir), excluded))
     return site.read_locale_tables()
 
@@ -47,25 +47,25 @@ def growth_table_without_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth.as_country_table(growth.country_growth(resends.without_resends(read_panel(spark, sf_dir))))
 
 
-def growth_table_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def growth_table_backfill(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Both growth tables as they would have stood on each past day, stored by that day."""
     panel = read_panel(spark, sf_dir)
     calendar = Calendar.of(panel)
     history = calendar.in_day_order(growth.growth_history(panel, calendar), "as_of")
-    return write_table(history, work_folder(spark, "growth-history"), partition_by="as_of")
+    return write_table(history, f"{output_folder(spark, target)}/growth_history", partition_by="as_of")
 
 
-def country_acceleration_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def country_acceleration_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """How fast new cases themselves grow, for the world and every country that ever reported."""
     table = materialize(acceleration.country_acceleration(read_panel(spark, sf_dir)))
-    Site(spark, work_folder(spark, "site")).write_countries(table, "country_acceleration", by="new")
+    Site(spark, output_folder(spark, target)).write_countries(table, "country_acceleration", by="new")
     return growth.as_country_table(table)
 
 
-def locale_acceleration_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def locale_acceleration_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """How fast new cases themselves grow, for every locale name that ever occurred."""
     table = materialize(acceleration.locale_acceleration(read_panel(spark, sf_dir)))
-    Site(spark, work_folder(spark, "site")).write_locales(table, "locale_acceleration", by="new")
+    Site(spark, output_folder(spark, target)).write_locales(table, "locale_acceleration", by="new")
     return table
 
 

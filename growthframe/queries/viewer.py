@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthframe.operators import views
 from growthframe.operators.growth import published_growth
-from growthframe.runtime import run_together, work_folder
+from growthframe.runtime import output_folder, run_together
 from growthframe.sinks.site import Site
 from growthframe.sources.tables import read_panel, read_table
 
@@ -25,12 +25,12 @@ def download_filters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return views.download_sizes(views.downloads(_actions(spark, sf_dir)), entities)
 
 
-def export_filtered_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_filtered_views(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Every view that was downloaded, exported once as CSV and read back."""
     downloaded, tables = run_together(
         spark, lambda: views.downloads(_actions(spark, sf_dir)), lambda: published_growth(read_panel(spark, sf_dir))
     )
-    site = Site(spark, work_folder(spark, "site"))
+    site = Site(spark, output_folder(spark, target))
     site.write_views(views.downloaded_views(downloaded, tables))
     return site.read_views().select(F.col("view_term").isNotNull().alias("filtered"), "*").drop(*views.VIEW)
 

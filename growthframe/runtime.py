@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared work folder, reliable checkpoints and concurrent actions."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -31,6 +34,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/growthframe/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, target: str | None) -> str:
+    """Where a query publishes: at ``target``, or without one in a new work folder."""
+    folder = target or work_folder(spark, "output")
+    log.info("Publishing to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext

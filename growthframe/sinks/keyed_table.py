@@ -47,7 +47,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Drop the stored rows whose key is in ``rows`` or ``deleted``, then add ``rows``. Repeating it is harmless."""
-        self._finish_pending()
+        self.finish_pending()
         keys = rows.select(*self._keys)
         if deleted is not None:
             keys = keys.unionByName(deleted.select(*self._keys))
@@ -58,9 +58,10 @@ class KeyedTable:
             kept = exclude_entities(self._read(self._rows).where(F.col(BUCKET).isin(touched)), keys, self._keys)
             write_table(rebalanced(kept.unionByName(added), BUCKET), self._pending, BUCKET)
             self._files.write_text(self._journal, json.dumps(touched))
-            self._finish_pending()
+            self.finish_pending()
 
-    def _finish_pending(self) -> None:
+    def finish_pending(self) -> None:
+        """Complete a merge that was stopped halfway, if there is one."""
         entry = self._files.first_line(self._journal) if self._files.exists(self._journal) else None
         if not entry or not entry.endswith("]"):
             return

@@ -4,7 +4,7 @@ Their state is the stored base table with its ledger of editions, so it does not
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import MIN_DAYS, growth_table
-from growthframe.operators.rollup import table_totals
+from growthframe.operators.rollup import table_totals, with_empty_days
 from growthframe.plans.restate import apply_reissues
 from growthframe.runtime import run_together, small_frame
 from growthframe.schemas import ENTITY
@@ -28,11 +28,49 @@ from growthframe.streaming.runner import start
 log = logging.getLogger(__name__)
 
 
-class LandedDays:
-    """The base table, kept current from a landing folder. A corrected file must come under a new path."""
+class PublishedTables:
+    """Both growth tables, rebuilt from stored daily totals whenever days change.
+
+    A change therefore reads the rows of its own days only, and a correction can still lower an all-time peak.
+    """
+
+    _TOTALS = "level STRING, entity STRING, day DATE, confirmed BIGINT"
+
+    def __init__(self, spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE):
+        self._spark, self._scope = spark, scope
+        self._site = Site(spark, f"{root}/site")
+        self._totals = KeyedTable(spark, f"{root}/totals", self._TOTALS, ["day"], by_period(28))
+
+    def replace_days(self, days: Iterable[date], panel: DataFrame) -> None:
+        """Put the totals of ``panel`` in the place of ``days``, and write both tables."""
+        deleted = small_frame(self._spark, [(day,) for day in days], "day DATE")
+        self._totals.merge(table_totals(panel, self._scope), deleted)
+        totals = self._totals.read()
+        calendar = Calendar.of(totals)
+        if len(calendar.days) >= MIN_DAYS:
+            self._site.write_tables(growth_table(totals, ENTITY, calendar), calendar.latest)
+        else:
+            # Failing would block the very batches that bring the missing days.
+            log.warning("Not publishing: there are %d days of history and %d are needed.", len(calendar.days), MIN_DAYS)
+
+    def read(self) -> DataFrame:
+        """The published tables. Raises ``ShortHistoryError`` while the history is too short to have any."""
+        Calendar.of(self._totals.read()).require(MIN_DAYS)
+        return self._site.read_tables()
+
 
-    def __init__(self, spark: SparkSession, root: str, first_day: date = FIRST_DAY, end_day: date = date.max):
-        self._spark, self._root, self._days = spark, root, (first_day, end_day)
+class LandedDays:
+    """The base table, and any ``tables``, kept current from a landing folder. A correction needs a new path."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        first_day: date = FIRST_DAY,
+        end_day: date = date.max,
+        tables: PublishedTables | None = None,
+    ):
+        self._spark, self._root, self._days, self._tables = spark, root, (first_day, end_day), tables
         self._store = DayStore(spark, f"{root}/base")
 
     def follow(self, source: str, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
@@ -60,32 +98,29 @@ class LandedDays:
             checked = landing.check([editions[edition] for edition in newer])
             for day, reason in checked.rejected.items():
                 log.info("Rejected the file for %s: %s", day, reason)
-            self._store.replace(newer, checked.rows(), checked.calendar)
+            rows = checked.rows()
+            # The tables go first. Once the store has noted an edition, a replayed batch passes over it.
+            if self._tables:
+                self._tables.replace_days((edition.day for edition in newer), with_empty_days(rows, checked.calendar))
+            self._store.replace(newer, rows, checked.calendar)
 
     def read(self) -> DataFrame:
         return self._store.read()
 
 
 class LiveGrowthTables:
-    """Both published growth tables, kept current while days are added and reissued.
-
-    The tables are rebuilt from stored daily totals. A batch therefore reads the base rows of its own days only, and a
-    correction can still lower an all-time peak.
-    """
-
-    _TOTALS = "level STRING, entity STRING, day DATE, confirmed BIGINT"
+    """The base table and both growth tables, kept current while days are added and reissued."""
 
     def __init__(self, spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE):
-        self._spark, self._root, self._scope = spark, root, scope
-        self.base = DayStore(spark, f"{root}/base")
-        self.site = Site(spark, f"{root}/site")
-        self._totals = KeyedTable(spark, f"{root}/totals", self._TOTALS, ["day"], by_period(28))
+        self._spark, self._root = spark, root
+        self._store = DayStore(spark, f"{root}/base")
+        self._tables = PublishedTables(spark, root, scope)
 
     def seed(self, panel: DataFrame) -> None:
         """Store the history from which the stream starts and publish its tables, unless that has been done."""
         files, seeded = FileSystem(self._spark, self._root), f"{self._root}/_SEEDED"
         if not files.exists(seeded):
-            run_together(self._spark, lambda: self.base.seed(panel), lambda: self._publish(panel, []))
+            run_together(self._spark, lambda: self._store.seed(panel), lambda: self._tables.replace_days([], panel))
             files.write_text(seeded, "")
 
     def follow(
@@ -95,24 +130,10 @@ class LiveGrowthTables:
 
         def on_batch(batch: DataFrame, _: int) -> None:
             # The days are summed again even if the store already had them: the batch may be a replay after a stop.
-            if days := apply_reissues(self.base, batch, read_restated()):
-                self._publish(self.base.read(days), days)
+            if days := apply_reissues(self._store, batch, read_restated()):
+                self._tables.replace_days(days, self._store.read(days))
 
         return start(restatements.writeStream.foreachBatch(on_batch), self._root, every)
 
-    def _publish(self, panel: DataFrame, replaced: list[date]) -> None:
-        """Put the totals of ``panel`` in the place of the ``replaced`` days, and write both tables."""
-        deleted = small_frame(self._spark, [(day,) for day in replaced], "day DATE")
-        self._totals.merge(table_totals(panel, self._scope), deleted)
-        totals = self._totals.read()
-        calendar = Calendar.of(totals)
-        if len(calendar.days) >= MIN_DAYS:
-            self.site.write_tables(growth_table(totals, ENTITY, calendar), calendar.latest)
-        else:
-            # Failing would block the very batches that bring the missing days.
-            log.warning("Not publishing: there are %d days of history and %d are needed.", len(calendar.days), MIN_DAYS)
-
     def read(self) -> DataFrame:
-        """The published tables. Raises ``ShortHistoryError`` while the history is too short to have any."""
-        Calendar.of(self._totals.read()).require(MIN_DAYS)
-        return self.site.read_tables()
+        return self._tables.read()

@@ -10,7 +10,7 @@ from growthframe.plans.refresh import measure_outputs, refresh
 from growthframe.schemas import GROWTH_COLUMNS
 from growthframe.sinks.site import Site
 from tests.builders import HEADER, day, land
-from tests.compare import assert_rows
+from tests.compare import assert_rows, fetch
 
 
 @pytest.fixture
@@ -98,6 +98,11 @@ def test_the_query_command_prints_or_stores_its_result(spark, sample_tables, tar
     assert spark.read.parquet(str(target)).columns == ["table_kind", "term"]
 
 
+def test_the_restore_command_writes_one_folder_per_delivery(spark, sample_tables, target):
+    cli.main(["restore", sample_tables, str(target)])
+    assert [(len(list(target.glob("delivery=*"))),)] == fetch("SELECT count(*) FROM snapshot_files", sample_tables)
+
+
 def test_the_list_command_describes_every_query(capsys):
     cli.main(["list"])
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(cli.ready_made_queries())

@@ -4,7 +4,8 @@ from importlib import import_module
 
 import pytest
 
-from growthframe.cli import ready_made_queries
+from growthframe.cli import publishes, ready_made_queries
+from growthframe.queries.restatements import incremental_series_merge
 from tests.compare import assert_matches_sql
 
 SPECIFIED = [
@@ -12,8 +13,26 @@ SPECIFIED = [
     for name, query in ready_made_queries().items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 ]
+READING = [case for case in SPECIFIED if not publishes(case.values[0])]
+PUBLISHING = [case for case in SPECIFIED if publishes(case.values[0])]
 
 
-@pytest.mark.parametrize("query, sql", SPECIFIED)
-def test_query_matches_its_sql_on_untidy_tables(spark, messy_tables, query, sql):
+@pytest.mark.parametrize("query, sql", READING)
+def test_a_query_matches_its_sql(spark, messy_tables, query, sql):
     assert assert_matches_sql(query(spark, messy_tables), sql, messy_tables) > 0
+
+
+@pytest.mark.parametrize("query, sql", PUBLISHING)
+def test_a_publishing_query_matches_its_sql_also_when_it_is_run_again(spark, messy_tables, tmp_path, query, sql):
+    neighbour = tmp_path / "notes.txt"
+    neighbour.touch()
+    assert assert_matches_sql(query(spark, messy_tables, target=str(tmp_path)), sql, messy_tables) > 0
+    assert list(tmp_path.rglob("part-*"))
+
+    again = query(spark, messy_tables, target=str(tmp_path))
+
+    if query is incremental_series_merge:
+        assert again.isEmpty(), "there is nothing left to change"
+    else:
+        assert_matches_sql(again, sql, messy_tables)
+    assert neighbour.exists()

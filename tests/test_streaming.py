@@ -11,7 +11,7 @@ from growthframe import cli
 from growthframe.queries import streams_sql
 from growthframe.schemas import FEED_TABLES
 from growthframe.sources.tables import read_panel, read_table, stream_table
-from growthframe.streaming.days import LandedDays, LiveGrowthTables
+from growthframe.streaming.days import LandedDays, LiveGrowthTables, PublishedTables
 from growthframe.streaming.reports import DailyTotals, LatestFigures, RecordAlerts, UniqueReports
 from tests.builders import HEADER, day, land, moment, write_parquet
 from tests.compare import assert_matches_sql, assert_rows
@@ -101,7 +101,7 @@ def test_landed_files_add_replace_and_withdraw_their_days(spark, tmp_path, stop_
     job = LandedDays(spark, root)
     for number in range(2, 7):
         land(source, number, HEADER, f",A,{number}", at=10)
-    cli.main(["follow", str(source), root])
+    job.follow(str(source)).awaitTermination()
     assert_rows(job.read().select("confirmed"), [(count,) for count in range(2, 7)])
 
     land(source / "later", 1, HEADER, ",Late,1", at=20)
@@ -114,3 +114,18 @@ def test_landed_files_add_replace_and_withdraw_their_days(spark, tmp_path, stop_
 
     expected = [("Late", day(1), 1), ("Corrected", day(2), 20), ("A", day(3), 3)]
     assert_rows(job.read().select("country", "day", "confirmed"), expected)
+
+
+def test_a_corrected_file_lowers_a_published_peak(spark, tmp_path):
+    source, root = tmp_path / "landing", str(tmp_path / "job")
+
+    def follow():
+        cli.main(["follow", str(source), root])
+        return PublishedTables(spark, root).read().where("level = 'world'").select("peak_new", "current_day")
+
+    for number in range(1, 16):
+        land(source, number, HEADER, f",A,{500 if number == 5 else number}")
+    assert_rows(follow(), [(496, 15)])
+    land(source / "later", 5, HEADER, ",A,5", at=1)
+    land(source, 16, HEADER, ",A,17", at=1)
+    assert_rows(follow(), [(2, 17)])
