@@ -109,6 +109,8 @@ def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> Dat
     """One row per entity and origin that has rows then and a week either side, with the struct ``features``."""
     calendar, positions, origin, filled = Calendar.of(panel), F.col("positions"), F.col("origin"), F.col("filled")
     cut_off = len(calendar.days) - 1 - WEEK
+    # Older days are not read. The extra week bridges a gap at the start of the earliest example.
+    oldest = calendar.back(min(WEEK * (training_weeks + 1) + LOOK_BACK + WEEK, len(calendar.days) - 1))
 
     def until_next_row(value: Column, index: Column) -> Column:
         end = F.coalesce(F.get(positions, index + 1), F.lit(len(calendar.days)))
@@ -124,7 +126,7 @@ def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> Dat
         lambda at: F.forall(F.array(at - WEEK, at, at + WEEK), lambda needed: F.array_contains(positions, needed)),
     )
     examples = (
-        history_arrays(drop_null_keys(panel, keys), keys)
+        history_arrays(drop_null_keys(panel.where(F.col("day") >= oldest), keys), keys)
         .withColumn("positions", F.transform("day", calendar.position))
         .withColumn("filled", F.concat(zeros, F.flatten(F.transform("confirmed", until_next_row))))
         .select(*keys, "filled", F.explode(origins).alias("origin"))

@@ -41,12 +41,16 @@ class Calendar:
 
     def back(self, steps: int) -> Column:
         """The day ``steps`` positions before the latest; null if the calendar is too short."""
-        return F.lit(self.days[-1 - steps] if steps < len(self.days) else None).cast("date")
+        return F.lit(self.days[-1 - steps] if 0 <= steps < len(self.days) else None).cast("date")
 
     @property
     def latest(self) -> Column:
         return self.back(0)
 
+    def restrict(self, rows: DataFrame) -> DataFrame:
+        """The rows of the calendar's days. Unlike a join, this lets a file scan skip all other days."""
+        return rows.where(F.col("day").isin(*self.days))
+
     def position(self, day: Column) -> Column:
         """How many of the calendar's days lie before ``day``, which has to be one of them."""
         # Within a run of consecutive days, position and date advance together.
@@ -75,8 +79,8 @@ class Calendar:
         n_tasks = shuffle_tasks(spark)
         spans = zip(self.days, accumulate(sizes, initial=0), sizes)
         spans = small_frame(spark, spans, f"{day} DATE, _before BIGINT, _size BIGINT")
-        # The partition number parts even the copies of one row.
-        row_no = F.col("_before") + F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.nullifzero("_size"))
+        # A day is dealt out by input partition, which is cheap, repeatable, and parts even the copies of one row.
+        row_no = F.col("_before") + F.pmod(F.xxhash64(F.spark_partition_id()), F.nullifzero("_size"))
         return (
             rows.join(F.broadcast(spans), day, "left")
             .select(*rows.columns, (row_no / (sum(sizes) + 1) * n_tasks).cast("int").alias("_task"))

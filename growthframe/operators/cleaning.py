@@ -1,8 +1,10 @@
 """From stored reports to the cleaned panel on which every other job works."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.defaults import COUNTRY_ALIASES
@@ -21,6 +23,12 @@ def clean_names(rows: DataFrame, country_aliases: Mapping[str, str] = COUNTRY_AL
     return alias_entities(sanitized, "country", country_aliases)
 
 
+def may_become(country: str, country_aliases: Mapping[str, str] = COUNTRY_ALIASES) -> Column:
+    """A test that every uncleaned row of ``country`` passes. Unlike one on cleaned names, file scans can apply it."""
+    spellings = [country, *(old for old, new in country_aliases.items() if new == country)]
+    return reduce(or_, (F.col("country").startswith(name.partition(" - ")[0]) for name in spellings))
+
+
 def clean_reports(reports: DataFrame) -> DataFrame:
     """Stored reports, batch or stream, as a panel that still has all their other columns."""
     return clean_names(reports.withColumnRenamed("report_day", "day"))

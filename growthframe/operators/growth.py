@@ -78,9 +78,9 @@ def country_growth(panel: DataFrame) -> DataFrame:
     return growth_table(by_level(panel), ENTITY, Calendar.of(panel))
 
 
-def locale_growth(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The scope's locales. Anchors are counted among the days of the whole panel, as in every table."""
-    return growth_table(panel.where(scope.lists()), ["locale"], Calendar.of(panel))
+def locale_growth(panel: DataFrame, scope: Scope = DEFAULT_SCOPE, calendar: Calendar | None = None) -> DataFrame:
+    """The scope's locales. Anchors count the days of all countries, so a partial panel needs the whole ``calendar``."""
+    return growth_table(panel.where(scope.lists()), ["locale"], calendar or Calendar.of(panel))
 
 
 def published_growth(panel: DataFrame, scope: Scope = DEFAULT_SCOPE, calendar: Calendar | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ to at most one successor. The two differ in one name, never report on the same d
 * ``lower_names``: the successor takes over within days, with the same names below the changed one and a like total;
 * ``counts``: there are no such names, but the successor takes over within days at nearly the same total.
 
-Namesakes that report side by side are therefore never merged, whatever the alias list says. Links always lead forward
+Namesakes that report side by side are therefore not linked, whatever the alias list says. Links always lead forward
 in time, so they form trees, and each tree is one place.
 """
 
@@ -37,6 +37,9 @@ SLIP_DAYS = 2
 # Smaller totals are too common to identify a place on their own.
 MIN_TELLING_TOTAL = 10
 
+# Totals are compared in bands that are about one part in this many wide.
+_FINENESS = 8
+
 # The spellings that differ only in the name ``part`` share a ``context``: the other two names.
 _RIVALS = ("part", "context")
 
@@ -102,10 +105,12 @@ def _by_handover(names: DataFrame, calendar: Calendar) -> DataFrame:
 
     appearances = (
         names.withColumn("at", F.explode(F.filter(F.sequence(F.lit(0), F.size(days) - 1), follows_gap)))
-        .withColumns({"day": days[at], "total": totals[at], "returns": at > 0, "band": count_band(totals[at], 8)})
+        .withColumns({"day": days[at], "total": totals[at], "returns": at > 0})
+        .withColumn("band", count_band(F.col("total"), _FINENESS))
         .groupBy(*cell)
         .agg(F.when(F.count("*") == 1, F.min("id")).alias("successor"), F.avg("total").alias("total"))
     )
+    # Shared lower names are strong evidence, so with them the total only has to be of the same order.
     backed = F.col("has_lower_names")
     low, high = F.when(backed, last / 2).otherwise(last * 0.95), F.when(backed, last * 2 + 20).otherwise(last * 1.25)
     # Only a slip can be followed by the return of an older spelling.
@@ -114,7 +119,7 @@ def _by_handover(names: DataFrame, calendar: Calendar) -> DataFrame:
         names.where(F.col("stopped") & (last >= F.when(backed, 0).otherwise(MIN_TELLING_TOTAL)))
         .withColumn("returns", F.explode(may_return))
         .withColumn("day", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", MAX_WAIT_DAYS))))
-        .withColumn("band", F.explode(F.sequence(count_band(low, 8), count_band(high, 8))))
+        .withColumn("band", F.explode(F.sequence(count_band(low, _FINENESS), count_band(high, _FINENESS))))
     )
     closest = F.min(F.struct("day", F.abs(F.col("total") - last), "successor"))
     return (
@@ -128,8 +133,10 @@ def _by_handover(names: DataFrame, calendar: Calendar) -> DataFrame:
 
 def _best_links(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each spelling's best successor, unless another spelling leads up to the same day of it with better evidence."""
-    earlier = spellings.select("id", "last_day", "last_total", F.col("day").alias("own_days"))
-    later = spellings.select(F.col("id").alias("successor"), "day", "confirmed")
+    # Ids depend on the partitioning, so ties are broken by the names.
+    lot = key_hash(PLACE)
+    earlier = spellings.select("id", "last_day", "last_total", F.col("day").alias("own_days"), lot.alias("own_lot"))
+    later = spellings.select(F.col("id").alias("successor"), "day", "confirmed", lot.alias("lot"))
     resumes_at = F.size(F.filter("day", lambda day: day <= F.col("last_day")))
     doubt = F.when(F.col("linked_by") == "counts", 2).when(F.col("linked_by") == "lower_names", 1).otherwise(0)
     jump = F.abs(F.get("confirmed", resumes_at) - F.col("last_total"))
@@ -137,7 +144,7 @@ def _best_links(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
         lookup(candidates.join(earlier, "id"), later, ["successor"], "inner")
         .withColumn("resumes", F.get("day", resumes_at))
         .where(F.col("resumes").isNotNull() & ~F.arrays_overlap("own_days", "day"))
-        .select(F.struct(doubt, "resumes", jump, "linked_by", "id", "successor").alias("link"))
+        .select(F.struct(doubt, "resumes", jump, "linked_by", "own_lot", "lot", "id", "successor").alias("link"))
     )
     best = F.min("link").alias("link")
     chosen = possible.groupBy("link.id").agg(best).groupBy("link.successor", "link.resumes").agg(best)

@@ -7,6 +7,7 @@ rows. A reissue without rows withdraws its day.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_names, project_base
 from growthframe.operators.joins import lookup
 from growthframe.operators.rollup import drop_null_keys, history_arrays, total
@@ -40,7 +41,7 @@ def restatement_diff(panel: DataFrame, restatements: DataFrame, restated: DataFr
     """The places that the winning reissues add, remove or change. Both sides are summed in one aggregate."""
     winners = winning_reissues(restatements)
     count, old, new = F.zeroifnull("confirmed"), F.col("old_total"), F.col("new_total")
-    before = panel.join(F.broadcast(winners), "day", "left_semi").select(*PLACE, "day", count.alias("old_total"))
+    before = Calendar.of(winners).restrict(panel).select(*PLACE, "day", count.alias("old_total"))
     after = reissued_panel(winners, restated).select(*PLACE, "day", count.alias("new_total"))
     return (
         before.unionByName(after, allowMissingColumns=True)
@@ -84,7 +85,7 @@ def version_history(panel: DataFrame, restatements: DataFrame, restated: DataFra
     )
     first_editions = reissues.groupBy("day").agg(F.lit(0).alias("edition"), F.min("issued_at").alias("valid_to"))
     stored = (
-        drop_null_keys(panel, ["country"])
+        drop_null_keys(Calendar.of(reissues).restrict(panel), ["country"])
         .join(F.broadcast(first_editions), "day")
         .groupBy("country", "day", "edition", "valid_to")
         .agg(total().alias("confirmed"))

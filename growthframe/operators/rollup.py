@@ -28,7 +28,7 @@ def total_if(condition: Column, measure: str = "confirmed") -> Column:
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``dropna``, but in the form that reaches the file scan as a pushed filter."""
+    """Like ``dropna``, but in a form that the optimizer can push down."""
     for key in keys:
         rows = rows.where(F.col(key).isNotNull())
     return rows

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from growthframe.defaults import DEFAULT_SCOPE
 from growthframe.operators import acceleration, facts, growth, resends
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_names
 from growthframe.runtime import materialize, output_folder
 from growthframe.sinks.parquet import write_table
 from growthframe.sinks.site import Site
-from growthframe.sources.tables import read_panel, read_table, read_tables
+from growthframe.sources.tables import read_country, read_panel, read_table, read_tables
 
 
 def country_growth_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
@@ -21,7 +22,8 @@ def country_growth_table(spark: SparkSession, sf_dir: str, *, target: str | None
 def locale_growth_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The growth table of the US locales, with their districts folded in and the foreign names left out."""
     site = Site(spark, output_folder(spark, target))
-    site.write_locales(growth.locale_growth(read_panel(spark, sf_dir)))
+    calendar = Calendar.of(read_panel(spark, sf_dir))
+    site.write_locales(growth.locale_growth(read_country(spark, sf_dir, DEFAULT_SCOPE.country), calendar=calendar))
     return site.read_locale_table()
 
 

@@ -1,8 +1,9 @@
 """A folder of input tables, each ``NAME.parquet``, which can be one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from growthframe.operators.cleaning import clean_reports
+from growthframe.operators.cleaning import clean_reports, may_become
 from growthframe.schemas import FEED_TABLES
 
 
@@ -21,6 +22,12 @@ def read_panel(spark: SparkSession, folder: str) -> DataFrame:
     return clean_reports(read_table(spark, folder, "daily_reports"))
 
 
+def read_country(spark: SparkSession, folder: str, country: str) -> DataFrame:
+    """One country's part of the panel; row groups without it are skipped."""
+    candidates = read_table(spark, folder, "daily_reports").where(may_become(country))
+    return clean_reports(candidates).where(F.col("country") == country)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """One of the feed's tables as a stream of the files it has and of those added later."""
     reader = spark.readStream.schema(FEED_TABLES[name]).option("maxFilesPerTrigger", files_per_batch)

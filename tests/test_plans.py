@@ -5,11 +5,13 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from growthframe import runtime
 from growthframe.cli import ready_made_queries
 from growthframe.operators.growth import country_growth
-from growthframe.sources.tables import read_panel
+from growthframe.sources.tables import read_country, read_panel
+from tests.compare import assert_rows
 
 
 @pytest.fixture
@@ -56,12 +58,25 @@ def test_the_country_table_reads_three_columns(spark, sample_tables, plan_of):
 
 @pytest.mark.parametrize(
     "query, pushed",
-    [("fastest_growing_locales", "In"), ("exponential_growth_fit", "GreaterThan"), ("completion_terms", "EqualTo")],
+    [
+        ("fastest_growing_locales", "In"),
+        ("restatement_diff", "In"),
+        ("exponential_growth_fit", "GreaterThan"),
+        ("completion_terms", "EqualTo"),
+    ],
 )
 def test_queries_about_a_few_days_push_them_into_the_scan(plan_of, query, pushed):
     assert re.search(rf"PushedFilters: .*{pushed}\(report_day", plan_of(query))
 
 
+@pytest.mark.parametrize("country", ["US", "China", "Korea - South"])
+def test_a_country_is_picked_in_the_scan_under_all_its_spellings(spark, messy_tables, plan_of, country):
+    rows = read_country(spark, messy_tables, country)
+    assert re.search(r"PushedFilters: .*StringStartsWith\(country", plan_of(rows))
+    assert_rows(rows, read_panel(spark, messy_tables).where(F.col("country") == country))
+    assert not rows.isEmpty()
+
+
 @pytest.mark.parametrize("query", ["fastest_growing_locales", "autocomplete_suggestions"])
 def test_the_best_few_are_chosen_before_the_shuffle(plan_of, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query))
