@@ -47,14 +47,13 @@ def follow_chains(renames: DataFrame, within: Sequence[str]) -> DataFrame:
         (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
         F.coalesce("ahead.done", F.lit(True)).alias("done"),
     ]
-    some_done_but_not_all = F.bool_or(done) & ~F.bool_and(done)
     walks = materialize(renames.select(*within, "old_name", *first_step))
     finished: list[DataFrame] = []
     while True:
         ahead = reduce(DataFrame.union, finished, walks).select(*within, *progress)
         finished.append(walks.where(done))
         walks = materialize(lookup(walks.where(~done), ahead, [*within, "at"]).select(*within, "old_name", *taken_over))
-        if not walks.select(some_done_but_not_all).first()[0]:
+        if walks.where(done).isEmpty():
             break
     return reduce(DataFrame.union, finished, walks).select(
         *within,

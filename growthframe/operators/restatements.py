@@ -53,20 +53,30 @@ def restatement_diff(panel: DataFrame, restatements: DataFrame, restated: DataFr
 
 
 def restatement_impact(panel: DataFrame, restatements: DataFrame, restated: DataFrame) -> DataFrame:
-    """The locales whose peak, or its day, differs once the reissues are applied. The panel is read once for both."""
+    """The locales whose peak, or its day, differs once the reissues are applied.
+
+    The panel is summed once. Each locale's new history is its old one with the reissued days swapped.
+    """
     winners = winning_reissues(restatements)
-    stands_in = [F.col("day").alias("old"), F.when(F.col("restatement_id").isNull(), F.col("day")).alias("new")]
-    marked = panel.join(F.broadcast(winners), "day", "left")
-    stored = drop_null_keys(marked.unpivot([*PLACE, "confirmed"], stands_in, "history", "day"), ["day"])
-    reissued = reissued_panel(winners, restated).withColumn("history", F.lit("new"))
-    peaks = with_peak(history_arrays(drop_null_keys(stored.unionByName(reissued), LOCALE), [*LOCALE, "history"]))
-    sides = [
-        F.max(F.when(F.col("history") == history, F.col(value))).alias(f"{history}_{name}")
-        for history in ("old", "new")
-        for name, value in (("peak", "peak_new"), ("peak_day", "peak_day"))
-    ]
+    replaced, points = Calendar.of(winners).days, F.arrays_zip("day", "confirmed")
+
+    def locales(rows: DataFrame) -> DataFrame:
+        return history_arrays(drop_null_keys(rows, LOCALE), LOCALE)
+
+    def with_peak_of(side: str, entities: DataFrame) -> DataFrame:
+        return with_peak(entities).withColumnsRenamed({"peak_new": f"{side}_peak", "peak_day": f"{side}_peak_day"})
+
+    kept = F.filter(points, lambda point: ~point["day"].isin(*replaced))
+    swapped = (
+        with_peak_of("old", locales(panel))
+        .join(locales(reissued_panel(winners, restated)).select(*LOCALE, points.alias("reissued")), [*LOCALE], "full")
+        .withColumn("points", F.sort_array(F.flatten(F.array_compact(F.array(kept, "reissued")))))
+        .withColumns({name: F.col("points")[name] for name in ("day", "confirmed")})
+    )
     same = F.col("old_peak").eqNullSafe(F.col("new_peak")) & F.col("old_peak_day").eqNullSafe(F.col("new_peak_day"))
-    return peaks.groupBy(*LOCALE).agg(*sides).where(~same)
+    # Exploding keeps the condition from being pushed down, where it would rebuild the history for each use.
+    if_moved = F.when(~same, F.array(F.struct("old_peak", "old_peak_day", "new_peak", "new_peak_day")))
+    return with_peak_of("new", swapped).select(*LOCALE, F.inline(if_moved))
 
 
 def version_history(panel: DataFrame, restatements: DataFrame, restated: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.operators.calendar import Calendar
-from growthframe.operators.charts import entity_documents, entity_series
+from growthframe.operators.charts import entity_documents, entity_series_in_one_pass
 from growthframe.operators.growth import MIN_DAYS, published_growth
 from growthframe.operators.rollup import total, with_empty_days
 from growthframe.operators.views import table_page
@@ -56,9 +56,10 @@ def publish_growth_tables(site: Site, calendar: Calendar, scope: Scope = DEFAULT
     site.write_tables(tables, as_of=calendar.without_empty_days().latest)
 
 
-def publish_charts(site: Site, scope: Scope = DEFAULT_SCOPE, latest: Column | None = None) -> None:
+def publish_charts(site: Site, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
     """From the written base table to one document per chart page."""
-    site.write_chart_pages(entity_documents(entity_series(site.read_base(), scope, latest)))
+    series = entity_series_in_one_pass(site.read_base(), scope, calendar.without_empty_days().latest)
+    site.write_chart_pages(entity_documents(series))
 
 
 def publish_table(site: Site) -> None:
@@ -86,7 +87,7 @@ def refresh(
         publish_growth_tables(site, calendar, scope)
         publish_table(site)
 
-    run_together(spark, publish_tables, lambda: publish_charts(site, scope, calendar.without_empty_days().latest))
+    run_together(spark, publish_tables, lambda: publish_charts(site, calendar, scope))
     n_missing = (end_day - first_day).days + 1 - len(calendar.days) - len(checked.rejected)
     report = RefreshReport(target, calendar.days[-1], len(calendar.days), n_missing, checked.rejected)
     log.info("Refresh succeeded: %s", report)

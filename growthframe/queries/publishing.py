@@ -40,7 +40,7 @@ def publish_chart_pages(spark: SparkSession, sf_dir: str, *, target: str | None
     panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
     calendar = Calendar.of(panel)
     site.write_base(panel, calendar)
-    refresh.publish_charts(site, latest=calendar.latest)
+    refresh.publish_charts(site, calendar)
     return site.read_chart_pages()
 
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from growthframe import runtime
 from growthframe.cli import ready_made_queries
+from growthframe.defaults import DEFAULT_SCOPE
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.charts import entity_series_in_one_pass
 from growthframe.operators.growth import country_growth
 from growthframe.sources.tables import read_country, read_panel
 from tests.compare import assert_rows
@@ -28,14 +31,20 @@ def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def assert_shape(plan: str, scans: list[str], n_shuffles: int) -> None:
+    found = steps(plan)
+    assert re.findall(r"^\(\d+\) Scan (\w+)", plan, re.MULTILINE) == scans
+    assert found.count("Exchange") == n_shuffles
+    assert found[found.index("Exchange") - 1] == "HashAggregate", "rows must be summed before they are shuffled"
+    assert not [step for step in found if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
+
+
 @pytest.mark.parametrize(
     "query, n_shuffles",
     [
         ("hierarchy_rollup", 1),
         ("first_published_totals", 1),
         ("admin2_growth_table", 2),
-        ("entity_series", 2),
-        ("chart_points", 2),
         ("scoped_locale_series", 2),
         ("calendar_week_growth", 2),
         ("growth_phases", 2),
@@ -45,10 +54,19 @@ def steps(plan: str) -> list[str]:
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan_of, query, n_shuffles):
-    found = steps(plan_of(query))
-    assert (found.count("Scan"), found.count("Exchange")) == (1, n_shuffles)
-    assert found[found.index("Exchange") - 1] == "HashAggregate", "rows must be summed before they are shuffled"
-    assert not [step for step in found if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
+    assert_shape(plan_of(query), ["parquet"], n_shuffles)
+
+
+def test_the_one_pass_series_is_one_pass(spark, sample_tables, plan_of):
+    panel = read_panel(spark, sample_tables)
+    assert_shape(plan_of(entity_series_in_one_pass(panel, DEFAULT_SCOPE, Calendar.of(panel).latest)), ["parquet"], 2)
+
+
+@pytest.mark.parametrize("query", ["entity_series", "chart_points"])
+def test_locales_without_a_page_are_dropped_before_the_shuffle(plan_of, query):
+    plan = plan_of(query)
+    assert_shape(plan, ["parquet", "ExistingRDD"], 2)
+    assert steps(plan).index("BroadcastHashJoin") < steps(plan).index("Exchange")
 
 
 def test_the_country_table_reads_three_columns(spark, sample_tables, plan_of):
