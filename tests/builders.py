@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,6 +40,10 @@ AWKWARD_NAMES = [
 ]
 
 
+def all_texts(letters: str, longest: int) -> list[str]:
+    return ["".join(text) for length in range(1, longest + 1) for text in product(letters, repeat=length)]
+
+
 def day(number: int) -> date:
     """Days counted from 1 March 2020, which is day 1."""
     return date(2020, 2, 29) + timedelta(number)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from growthframe.functions import dates, display, names, ratios, records
 from growthframe.runtime import small_frame
+from tests.builders import all_texts
 
 INF = math.inf
 
@@ -80,7 +81,7 @@ def test_counts_are_whole_numbers_of_at_most_fifteen_digits(check):
 
 
 def test_every_short_line_is_judged_and_split_as_the_standard_says(check):
-    lines = ["".join(letters) for length in range(1, 8) for letters in product('a",', repeat=length)]
+    lines = all_texts('a",', 7)
     field = '("([^"]|"")*"|[^",]*)'
     verdicts = {line: bool(re.fullmatch(f"{field}(,{field})*", line)) for line in lines}
     check(records.is_record, "STRING", verdicts)

@@ -1,5 +1,7 @@
 """Reading a landing folder. The files are made up, and several are broken on purpose."""
 
+import csv
+
 import pytest
 
 from growthframe.operators.cleaning import project_base
@@ -7,7 +9,7 @@ from growthframe.runtime import small_frame
 from growthframe.schemas import FEED_TABLES
 from growthframe.sources.archive import restore_landing
 from growthframe.sources.landing import LandingFolder
-from tests.builders import HEADER, day, land, moment
+from tests.builders import HEADER, all_texts, day, land, moment
 from tests.compare import assert_rows, rows_of
 
 
@@ -52,6 +54,19 @@ def test_layouts_are_reconciled_and_bad_files_rejected_whole(spark, folder):
     assert_rows(project_base(checked.rows()), expected)
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_every_short_name_is_read_as_it_was_written(spark, folder, quoting):
+    names = all_texts('a", \\#\t', 4)
+    with (folder / "03-01-2020.csv").open("w", newline="") as file:
+        header = ["Province/State", "Unused", "Country/Region", "Confirmed", "Admin2"]
+        csv.writer(file, quoting=quoting).writerows([header, *([name, name, name, 1, name] for name in names)])
+
+    checked, _ = check(spark, folder, 1)
+
+    expected = [(name.replace(", ", " - "),) * 2 + (name, 1) for name in names]
+    assert_rows(checked.rows().select("country", "locale", "admin2", "confirmed"), expected)
+
+
 def test_only_a_days_newest_delivery_counts(spark, folder):
     land(folder / "z", 1, HEADER, "broken")
     land(folder / "a", 1, HEADER, "A,Mended,1", at=5)

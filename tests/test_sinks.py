@@ -14,7 +14,7 @@ from growthframe.sinks import day_store, keyed_table
 from growthframe.sinks.csv_files import read_csv, write_csv
 from growthframe.sinks.parquet import replace_partitions
 from growthframe.sinks.site import Site
-from tests.builders import AWKWARD_NAMES, GAP, day, moment, panel_of, panel_rows
+from tests.builders import AWKWARD_NAMES, GAP, all_texts, day, moment, panel_of, panel_rows
 from tests.compare import assert_rows
 
 
@@ -38,6 +38,15 @@ def test_csv_round_trip(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), schema), rows)
 
 
+def test_csv_round_trip_of_every_short_text(spark, tmp_path):
+    rows = [(text, text, text) for text in all_texts('a", \\\t\r\n', 4)]
+    schema = "first STRING, middle STRING, last STRING"
+    write_csv(small_frame(spark, rows, schema), str(tmp_path))
+    stored = read_csv(spark, str(tmp_path), schema)
+    assert_rows(stored, rows)
+    assert_rows(stored.select("middle"), [row[:1] for row in rows])
+
+
 def test_csv_with_other_columns_is_an_error(spark, tmp_path):
     write_csv(small_frame(spark, [(1, 2)], "a INT, b INT"), str(tmp_path))
     with pytest.raises(Exception, match="header"):
