@@ -1,9 +1,10 @@
 """Growth analytics on Spark for cumulative counts that arrive as daily snapshots.
 
-Three shapes of DataFrame recur throughout the package:
+Four shapes of DataFrame recur throughout the package:
 
 * a *panel* has the columns ``country, locale, admin2, day, confirmed`` and no key; repeated rows add up;
 * *totals* have one row per entity and day, so an entity never has more rows than the calendar has days;
+* *history arrays* are the same totals as one row per entity, with ``day`` and ``confirmed`` as arrays;
 * a *growth table* has one row per entity and describes it as of the latest day.
 """
 

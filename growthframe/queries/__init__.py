@@ -4,6 +4,6 @@ Each takes ``(spark, sf_dir)``, where ``sf_dir`` holds one ``NAME.parquet`` per
 that publishes something also takes a ``target`` folder. Run on the same target again, it replaces its output or resumes
 where it stopped. Without one it uses a new folder under ``spark.checkpoint.dir``.
 
-The module ``NAME_sql`` beside each module states the same results in plain DuckDB SQL, with no regard for speed. It is
-the specification against which the tests check the queries.
+The module ``NAME_sql`` beside each module states those results that are exact in plain DuckDB SQL, with no regard for
+speed. It is the specification against which the tests check the queries.
 """
