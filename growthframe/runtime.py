@@ -3,8 +3,9 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from growthframe.sources.filesystem import FileSystem
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -34,6 +37,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/growthframe/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder under the shared one, which goes with all its content when the block ends."""
+    parent = f"{shared_root(spark).rstrip('/')}/growthframe"
+    with FileSystem(spark, parent).temporary_folder(parent, label) as folder:
+        yield folder
+
+
 def output_folder(spark: SparkSession, target: str | None) -> str:
     """Where a query publishes: at ``target``, or without one in a new work folder."""
     folder = target or work_folder(spark, "output")

@@ -1,7 +1,9 @@
 """Listings and first lines, on any file system that the session can reach. Bulk data never passes through here."""
 
 import re
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -59,3 +61,13 @@ class FileSystem:
     def write_text(self, path: str, text: str) -> None:
         with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(bytearray(text.encode()))
+
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder of a new name in ``parent``, and remove that folder when the block ends."""
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
