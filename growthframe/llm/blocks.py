@@ -5,12 +5,13 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from growthframe.llm.arrays import offsets
+from growthframe.runtime import ship_library
 
 BLOCK_BYTES = 4 << 20
 
@@ -43,6 +44,7 @@ def text_columns(
     ``function`` takes the block ``as_bytes`` and an Arrow array for each of ``others``, and returns one sequence per
     column. ``limits`` go to ``blocks``.
     """
+    ship_library(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

@@ -150,7 +150,7 @@ class _Stripper:
 
 def strip_markup(html: str, window: int) -> list[Line]:
     """The lines of a page, each with the length of its text outside links as its weight."""
-    stripper, done = _Stripper(window), int(html.startswith("﻿"))
+    stripper, done = _Stripper(window), int(html.startswith("\ufeff"))
     for tag in _MARKUP.finditer(html):
         stripper.text(html[done : tag.start()])
         done = tag.end()

@@ -73,7 +73,7 @@ class LatticeHash:
     A cell has ``n_blocks`` E8 points, and a vector probes ``n_probes`` cells beside its own. A pair at the threshold
     lands about ``spread`` apart in each block, where neighbouring points are 1.41 apart. There are as many tables as it
     takes to find such a pair with probability ``recall``; closer pairs are found more surely. Each further block makes
-    chance meetings some fifty times rarer, and needs about half as many tables again.
+    chance meetings about ten times rarer, and needs about twice the tables.
     """
 
     threshold: float = 0.95

@@ -68,13 +68,14 @@ def _design(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.n
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Adam, with a learning rate that falls to zero."""
+    """Adam, with a learning rate that falls to zero. Being unusual can only count against a text."""
     weights, mean, square = np.zeros((3, size))
     for step in range(1, STEPS + 1):
         slope = gradient(weights) + WEIGHT_DECAY * weights
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights = weights - LEARNING_RATE * (1 - step / STEPS) * direction
+        weights[1:] = np.minimum(weights[1:], 0)
     return weights
 
 

@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthframe.runtime import scratch_folder
+from growthframe.runtime import scratch_folder, ship_library
 from growthframe.sources.filesystem import escape_glob
 
 Store = Callable[[DataFrame], DataFrame]
@@ -21,6 +21,7 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     The tables go when the block ends, so a result has to be checkpointed inside it. Meanwhile Spark drops the shuffle
     files of each finished step, and a job needs the disk of its largest step and not of all steps together.
     """
+    ship_library(spark)
     numbers, setting = count(), spark.conf.get(_DROP_SHUFFLES)
     with scratch_folder(spark, label) as folder:
 

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from growthframe.llm.blocks import BLOCK_BYTES
+from growthframe.runtime import ship_library
 from growthframe.sources.filesystem import escape_glob
 
 SUFFIX = ".warc.zst"
@@ -176,6 +177,7 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_loa
     Spark loads files of up to ``max_loaded_bytes`` from any store that it reaches. Larger ones are streamed through
     PyArrow's file systems, so that a task never holds more than that and one record.
     """
+    ship_library(spark)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     files, is_small = reader.load(escape_glob(folder)), F.col("length") <= max_loaded_bytes
     large = files.where(~is_small).select("path", F.lit(None).cast("binary").alias("content"))

@@ -1,14 +1,19 @@
 """What jobs need from the cluster: a shared work folder, reliable checkpoints and concurrent actions."""
 
+import io
 import logging
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +25,8 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_shipped_to: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may go without naming one."""
@@ -61,6 +68,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need not have it installed."""
+    if spark.sparkContext in _shipped_to:
+        return
+    content, path = io.BytesIO(), f"{work_folder(spark, 'library')}.zip"
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        _add_sources(archive, resources.files(__package__), __package__)
+    FileSystem(spark, path).write_bytes(path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _shipped_to.add(spark.sparkContext)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks for a stage that Spark cannot size by its bytes: as configured, or else one per core."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

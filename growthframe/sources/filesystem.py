@@ -59,8 +59,11 @@ class FileSystem:
             return reader.readLine()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._system.create(self._path(path), True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
