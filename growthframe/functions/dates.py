@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FILE_NAME = r"([0-9]{2})-([0-9]{2})-(?!0000)([0-9]{4})\.csv"
-_ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _SLASH_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{2}:[0-9]{2})\z"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.models.per_series import per_series
-from growthframe.operators.calendar import Calendar
+from growthframe.operators.calendar import latest_day
 from growthframe.operators.rollup import history_arrays, named_totals
 from growthframe.operators.series import WEEK, is_trailing
 from growthframe.operators.trends import without_noise
@@ -21,7 +21,7 @@ REFINEMENTS = 16
 
 def exponential_fit(panel: DataFrame, keys: Sequence[str], days: int = 14, min_days: int = 5) -> DataFrame:
     """A straight line through the logarithm of each entity's positive totals in the panel's last ``days``."""
-    latest, slope, intercept = Calendar.of(panel).latest, F.col("slope"), F.col("intercept")
+    latest, slope, intercept = latest_day(panel), F.col("slope"), F.col("intercept")
     return (
         named_totals(panel, keys)
         .where(is_trailing(F.col("day"), latest, days) & (F.col("confirmed") > 0))

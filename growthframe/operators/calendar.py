@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import date
 from itertools import accumulate
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from growthframe.runtime import shuffle_tasks, small_frame
 
+# The most rows that one task sorts and writes when a table is put in day order.
+ROWS_PER_TASK = 2_000_000
+
 
 class ShortHistoryError(ValueError):
     """The history has fewer days than a table looks back."""
@@ -73,10 +77,10 @@ class Calendar:
     def in_day_order(self, rows: DataFrame, day: str = "day") -> DataFrame:
         """Sort the calendar's rows, or rows in proportion to them, into even partitions; a large day gets several.
 
-        The days' sizes give the borders, which spares the pass over the input in which ``orderBy`` would sample them.
+        The days' sizes give the number of tasks and their borders, which spares the pass in which ``orderBy`` samples.
         """
         spark, sizes = rows.sparkSession, self.n_rows.values()
-        n_tasks = shuffle_tasks(spark)
+        n_tasks = max(math.ceil(sum(sizes) / ROWS_PER_TASK), min(len(sizes), shuffle_tasks(spark)), 1)
         spans = zip(self.days, accumulate(sizes, initial=0), sizes)
         spans = small_frame(spark, spans, f"{day} DATE, _before BIGINT, _size BIGINT")
         # A day is dealt out by input partition, which is cheap, repeatable, and parts even the copies of one row.
@@ -96,6 +100,11 @@ def date_spine(spark: SparkSession, start: date | Column, end: date | Column) ->
     return bounds.select(F.explode(F.when(F.col("start") <= F.col("end"), F.sequence("start", "end"))).alias("day"))
 
 
+def latest_day(rows: DataFrame) -> Column:
+    """The latest ``day`` as a literal, which file sources can prune by; null if there are no rows."""
+    return F.lit(rows.agg(F.max("day")).first()[0]).cast("date")
+
+
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the latest day. The day is looked up first, so that the scan can skip all others."""
-    return rows.where(F.col("day") == Calendar.of(rows).latest)
+    return rows.where(F.col("day") == latest_day(rows))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthframe.operators.calendar import Calendar
+from growthframe.operators.calendar import Calendar, latest_day
 from growthframe.operators.joins import lookup
 from growthframe.operators.rollup import drop_null_keys, histories, history_arrays, total, total_if
 from growthframe.operators.series import by_day, earlier_total, increment
@@ -32,7 +32,7 @@ def inactive_entities(panel: DataFrame) -> DataFrame:
     """The countries and locales that no growth table lists, because they have no row on the latest day."""
     return (
         entity_spans(panel)
-        .withColumn("days_silent", F.datediff(Calendar.of(panel).latest, "last_day"))
+        .withColumn("days_silent", F.datediff(latest_day(panel), "last_day"))
         .where(F.col("days_silent") > 0)
         .select("level", *LOCALE, "first_day", "last_day", "n_days", "last_total", "days_silent")
     )
@@ -57,7 +57,7 @@ def reporting_gaps(panel: DataFrame) -> DataFrame:
 
 def stale_places(panel: DataFrame, min_flat_days: int = 14) -> DataFrame:
     """The places in the latest file whose total has not moved for at least ``min_flat_days`` calendar days."""
-    latest = Calendar.of(panel).latest
+    latest = latest_day(panel)
     moved = ~earlier_total(PLACE).eqNullSafe(F.col("confirmed"))
     stale = (
         histories(panel, PLACE, having=F.col("day") == latest)

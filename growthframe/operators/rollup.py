@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, WORLD, Scope
 from growthframe.operators.calendar import Calendar
-from growthframe.runtime import shuffle_tasks
 from growthframe.schemas import ENTITY, LOCALE
 
 # How many consecutive days of an entity travel through a shuffle as one row.
@@ -60,7 +59,7 @@ def _blocks(panel: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
         panel.withColumns({"_slot": slot, "_start": F.date_sub("day", slot)})
         .groupBy(*keys, "_start")
         .agg(F.expr(f"array({sums})").alias("_sums"), *extra)
-        .repartition(shuffle_tasks(panel.sparkSession), *keys)
+        .repartition(*keys)
     )
 
 

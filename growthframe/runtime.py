@@ -23,7 +23,6 @@ from growthframe.sources.filesystem import FileSystem
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -89,8 +88,8 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks for a stage that Spark cannot size by its bytes: as configured, or else one per core."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

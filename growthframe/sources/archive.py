@@ -1,5 +1,6 @@
 """The archive of past deliveries: one table of files and one of their lines, from which a landing folder is rebuilt."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,7 @@ def restore_landing(files: DataFrame, lines: DataFrame, root: str, lines_per_par
 
     A large delivery is spread over several tasks, each of which writes a part file with its own header line.
     """
-    n_tasks = shuffle_tasks(files.sparkSession)
+    n_tasks = max(math.ceil(lines.count() / lines_per_part), shuffle_tasks(files.sparkSession))
     n_parts = F.least(F.ceil(F.coalesce("count", F.lit(1)) / lines_per_part), F.lit(n_tasks))
     sized = files.join(lines.groupBy("file_id").count(), "file_id", "left")
     deliveries = broadcast_if_few(sized.select("file_id", _stamped_name().alias("delivery"), n_parts.alias("n_parts")))

@@ -6,8 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from growthframe.runtime import SHUFFLE_PARTITIONS, shuffle_tasks
-
 # State is never evicted, so it is kept off the heap, and each batch saves only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,16 +38,12 @@ def start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQu
 
 
 def start_upserts(
-    aggregate: DataFrame, upsert: Callable[[DataFrame], None], root: str, every: str | None
+    aggregate: DataFrame, upsert: Callable[[DataFrame], object], root: str, every: str | None
 ) -> StreamingQuery:
-    """Start a streaming aggregate and hand the rows that each batch changed to ``upsert``."""
-    spark, changes = aggregate.sparkSession, f"{root}/changes"
-
-    def on_batch(batch: DataFrame, _: int) -> None:
-        # A merge reads its input several times. Read from a file, it does not run the stateful step again, and it is
-        # planned adaptively, which the stream's own session turns off.
-        batch.write.mode("overwrite").parquet(changes)
-        upsert(spark.read.schema(batch.schema).parquet(changes))
+    """Start a streaming aggregate and hand the rows that each batch changed to ``upsert``.
 
-    with _unless_set(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_tasks(spark))}):
-        return start(aggregate.writeStream.outputMode("update").foreachBatch(on_batch), root, every)
+    Each read of those rows runs the stateful step again, so ``upsert`` should store them before it does anything else.
+    The state keeps the number of shuffle partitions with which the stream first starts.
+    """
+    with _unless_set(aggregate.sparkSession, _STATE_SETTINGS):
+        return start(aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: upsert(rows)), root, every)

@@ -72,7 +72,7 @@ def test_update_times_are_read_in_three_formats_only(check):
         "12/1/99 04:05": datetime(2099, 12, 1, 4, 5),
     }
     others = ["2020-03-01", "2020-03-01T24:00:00", "2020-03-01T14:05:09Z", "2/30/20 10:00", "3/1/2020 14:05", ""]
-    check(dates.parse_update_time, "STRING", {**valid, **dict.fromkeys(others)})
+    check(dates.parse_update_time, "STRING", {**valid, **dict.fromkeys(others), "0000-01-01 00:00:00": None})
 
 
 def test_counts_are_whole_numbers_of_at_most_fifteen_digits(check):
