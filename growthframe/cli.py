@@ -16,7 +16,7 @@ from growthframe.operators.calendar import ShortHistoryError
 from growthframe.operators.views import TABLE_KINDS, table_view
 from growthframe.plans.refresh import refresh
 from growthframe.session import start_session
-from growthframe.sinks.site import Site
+from growthframe.sinks.site import NotPublishedError, Site
 from growthframe.sources.archive import restore_landing
 from growthframe.sources.tables import read_tables
 from growthframe.streaming.days import LandedDays, PublishedTables
@@ -128,5 +128,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("growthframe").setLevel(logging.INFO)
     try:
         args.run(args)
-    except ShortHistoryError as error:
+    except (NotPublishedError, ShortHistoryError) as error:
         raise SystemExit(f"growthframe: {error}") from error

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, Scope
 from growthframe.functions.display import page_key, page_title
-from growthframe.operators.calendar import Calendar
+from growthframe.operators.calendar import latest_day
 from growthframe.operators.joins import key_hash, prefilter
 from growthframe.operators.rollup import by_level, histories, named_histories
 from growthframe.operators.series import is_trailing, with_metrics
@@ -25,32 +25,27 @@ RATES = ("growth_rate", "growth_rate_weekly")
 RATE_DAYS = 14
 
 
-def _is_published(scope: Scope, latest: Column) -> Column:
-    """On rows ``by_level``: whether the row earns its entity a page."""
-    return (F.col("day") == latest) & ((F.col("level") != "locale") | scope.contains())
+def earns_page(scope: Scope) -> Column:
+    """On rows ``by_level``: whether the row, if it is of the latest day, earns its entity a page."""
+    return (F.col("level") != "locale") | scope.contains()
 
 
-def entity_series(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def entity_series(panel: DataFrame, scope: Scope = DEFAULT_SCOPE, latest: Column | None = None) -> DataFrame:
     """The metrics of the world, the active countries and the scope's active locales.
 
     Unlike its table row, a locale's chart sums every row of that name, also under other countries, and no name is
-    excluded. ``scoped_locale_series`` keeps namesakes apart. The latest day is looked at first, so that the many
+    excluded. ``scoped_locale_series`` keeps namesakes apart. The ``latest`` day is looked at first, so that the many
     locales without a page are dropped before the shuffle.
     """
-    is_published = _is_published(scope, Calendar.of(panel).latest)
+    is_published = (F.col("day") == (latest_day(panel) if latest is None else latest)) & earns_page(scope)
     levels = by_level(panel, F.col("locale")).withColumn("locale", F.when(F.col("level") == "locale", F.col("entity")))
     charted = levels.where(is_published).select(key_hash(["locale"])).distinct()
     return with_metrics(histories(prefilter(levels, ["locale"], charted), ENTITY, having=is_published), ENTITY)
 
 
-def entity_series_in_one_pass(panel: DataFrame, scope: Scope, latest: Column) -> DataFrame:
-    """The ``entity_series`` of input that cannot skip to its ``latest`` day, such as CSV."""
-    return with_metrics(histories(by_level(panel, F.col("locale")), ENTITY, _is_published(scope, latest)), ENTITY)
-
-
 def scoped_locale_series(panel: DataFrame) -> DataFrame:
     """The metrics of every active (country, locale) pair, with growth from zero shown as infinite."""
-    active = named_histories(panel, LOCALE, having=F.col("day") == Calendar.of(panel).latest)
+    active = named_histories(panel, LOCALE, having=F.col("day") == latest_day(panel))
     return with_metrics(active, LOCALE, keep_infinite=True)
 
 

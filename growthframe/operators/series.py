@@ -23,9 +23,18 @@ def increment(keys: Sequence[str], rows_back: int = 1) -> Column:
     return F.col("confirmed") - earlier_total(keys, rows_back)
 
 
+def earlier_totals(keys: Sequence[str]) -> dict[str, Column]:
+    """The totals one row and seven rows back, by the names under which ``metrics_of`` takes them."""
+    return {"day_before": earlier_total(keys), "week_before": earlier_total(keys, WEEK)}
+
+
 def with_metrics(totals: DataFrame, keys: Sequence[str], keep_infinite: bool = False) -> DataFrame:
     """The five charted metrics: the total, and its absolute and relative change over one row and over seven."""
-    lagged = totals.withColumns({"day_before": earlier_total(keys), "week_before": earlier_total(keys, WEEK)})
+    return metrics_of(totals.withColumns(earlier_totals(keys)), keys, keep_infinite)
+
+
+def metrics_of(lagged: DataFrame, keys: Sequence[str], keep_infinite: bool = False) -> DataFrame:
+    """The five charted metrics of rows that already have their ``earlier_totals``."""
     now, day_before, week_before = F.col("confirmed"), F.col("day_before"), F.col("week_before")
     return lagged.select(
         *keys,

@@ -1,28 +1,38 @@
 """The scheduled rebuild: from landed CSV files to every published output.
 
-The stages hand over only through what they have written, so each can also be run on its own.
+The stages hand over only through what they have written, so each can also be run on its own. A whole refresh is one
+edition of the site: readers switch to all of its outputs at once, or to none.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.operators.calendar import Calendar
-from growthframe.operators.charts import entity_documents, entity_series_in_one_pass
+from growthframe.operators.charts import entity_documents, entity_series
 from growthframe.operators.growth import MIN_DAYS, published_growth
-from growthframe.operators.rollup import total, with_empty_days
+from growthframe.operators.rollup import daily_totals, total, with_empty_days
 from growthframe.operators.views import table_page
-from growthframe.runtime import run_together
-from growthframe.schemas import METRICS
-from growthframe.sinks.site import Site
+from growthframe.runtime import materialize, run_together
+from growthframe.schemas import ENTITY, LOCALE, METRICS
+from growthframe.sinks.site import PAGE_INDEX, Site
 from growthframe.sources.landing import CheckedFiles, LandingFolder
 
 log = logging.getLogger(__name__)
 
+# Writes a panel, whose calendar is given and may hold days without rows, and whatever follows from it to a site.
+Publisher = Callable[[Site, DataFrame, Calendar], None]
+
+
+class BrokenLinkError(LookupError):
+    """A link of the table page, or an entry of the page index, leads to no document."""
+
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -35,31 +45,32 @@ class RefreshReport:
     rejected: dict[date, str]
 
 
-def ingest(site: Site, source: str, first_day: date, end_day: date, min_days: int = 0) -> CheckedFiles:
-    """Record each day's status and rebuild the base table from the days that loaded.
-
-    With fewer than ``min_days`` of them the job fails, and leaves the base table as it was.
-    """
+def ingest(site: Site, source: str, first_day: date, end_day: date, publish: Publisher = Site.write_base) -> CheckedFiles:
+    """Record each day's status, even if the rest fails, and ``publish`` the days that loaded."""
     checked = LandingFolder(site.spark, source).check_days(first_day, end_day)
+    with site.edition() as draft:
+        run_together(
+            site.spark,
+            lambda: site.write_status(checked.status(first_day, end_day)),
+            lambda: publish(draft, checked.rows(), checked.calendar),
+        )
+    return checked
 
-    def write_base() -> None:
-        checked.calendar.require(min_days)
-        site.write_base(checked.rows(), checked.calendar)
 
-    run_together(site.spark, lambda: site.write_status(checked.status(first_day, end_day)), write_base)
-    return checked
+def staged_totals(site: Site) -> DataFrame:
+    """The written base table, parsed once and summed by locale and day, which is all that later stages need of it."""
+    return materialize(daily_totals(site.read_base(), LOCALE))
 
 
-def publish_growth_tables(site: Site, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
-    """From the written base table to both growth tables. ``calendar`` may hold days without rows."""
-    tables = published_growth(with_empty_days(site.read_base(), calendar), scope, calendar)
+def publish_growth_tables(site: Site, base: DataFrame, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
+    """From the written base table, or its totals, to both growth tables."""
+    tables = published_growth(with_empty_days(base, calendar), scope, calendar)
     site.write_tables(tables, as_of=calendar.without_empty_days().latest)
 
 
-def publish_charts(site: Site, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
-    """From the written base table to one document per chart page."""
-    series = entity_series_in_one_pass(site.read_base(), scope, calendar.without_empty_days().latest)
-    site.write_chart_pages(entity_documents(series))
+def publish_charts(site: Site, totals: DataFrame, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
+    """From the totals of the written base table to one document per chart page, and their index."""
+    site.write_chart_pages(entity_documents(entity_series(totals, scope, calendar.without_empty_days().latest)))
 
 
 def publish_table(site: Site) -> None:
@@ -67,6 +78,23 @@ def publish_table(site: Site) -> None:
     site.write_table_page(table_page(site.read_tables(), site.read_summary().select("as_of").scalar()))
 
 
+def publish_all(site: Site, panel: DataFrame, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:
+    """Publish ``panel`` as the base table, with both growth tables, the chart pages and the table page.
+
+    If any step fails, or the history is too short for the tables, the error is raised and the site stays as it was.
+    """
+    calendar.require(MIN_DAYS)
+    with site.edition() as draft:
+        draft.write_base(panel, calendar)
+        totals = staged_totals(draft)
+
+        def publish_tables() -> None:
+            publish_growth_tables(draft, totals, calendar, scope)
+            publish_table(draft)
+
+        run_together(site.spark, publish_tables, lambda: publish_charts(draft, totals, calendar, scope))
+
+
 def refresh(
     spark: SparkSession,
     source: str,
@@ -79,15 +107,8 @@ def refresh(
 
     Nothing is carried over from an earlier run, so running it again repairs whatever a stop left behind.
     """
-    site = Site(spark, target)
-    checked = ingest(site, source, first_day, end_day, MIN_DAYS)
+    checked = ingest(Site(spark, target), source, first_day, end_day, partial(publish_all, scope=scope))
     calendar = checked.calendar
-
-    def publish_tables() -> None:
-        publish_growth_tables(site, calendar, scope)
-        publish_table(site)
-
-    run_together(spark, publish_tables, lambda: publish_charts(site, calendar, scope))
     n_missing = (end_day - first_day).days + 1 - len(calendar.days) - len(checked.rejected)
     report = RefreshReport(target, calendar.days[-1], len(calendar.days), n_missing, checked.rejected)
     log.info("Refresh succeeded: %s", report)
@@ -101,17 +122,38 @@ def measure_outputs(site: Site) -> DataFrame:
         sums = rows.agg(F.count("*").alias("n_rows"), total(count).alias("confirmed"))
         return sums.select(F.lit(output).alias("output"), F.lit("").alias("entity"), "*")
 
-    pages = site.read_chart_pages().select(
+    of_page = [
         F.concat("level", F.lit("_page")).alias("output"),
         "entity",
         sum(F.size(metric) for metric in METRICS).cast("bigint").alias("n_rows"),
         F.element_at("confirmed", -1)["value"].alias("confirmed"),
-    )
+    ]
     displayed_count = F.replace("current_day", F.lit(",")).cast("bigint")
-    return (
-        measured("base", site.read_base(), "confirmed")
-        .unionByName(measured("country_table", site.read_country_table(), "current_day"))
-        .unionByName(measured("locale_table", site.read_locale_table(), "current_day"))
-        .unionByName(measured("table_page", site.read_table_page(), displayed_count))
-        .unionByName(pages)
-    )
+    with site.edition() as current:
+        return (
+            measured("base", current.read_base(), "confirmed")
+            .unionByName(measured("country_table", current.read_country_table(), "current_day"))
+            .unionByName(measured("locale_table", current.read_locale_table(), "current_day"))
+            .unionByName(measured("table_page", current.read_table_page(), displayed_count))
+            .unionByName(current.read_chart_pages().select(*of_page))
+        )
+
+
+def follow_links(site: Site) -> DataFrame:
+    """Each entry of the page index, with what the document at its location shows and how many table rows lead to it.
+
+    Raises ``BrokenLinkError`` if a table row's link is not in the index, or an entry's file lacks its document.
+    """
+    with site.edition() as current:
+        index, pages, rows = current.read_page_index(), current.read_located_pages(), current.read_table_page()
+    last = F.element_at("confirmed", -1)
+    shown = pages.select(*PAGE_INDEX, "title", last["day"].alias("last_day"), last["value"].alias("last_total"))
+    links = rows.groupBy(F.regexp_replace("charts_page", r"\A\./", "").alias("page_key")).count()
+    # Only the total and a country called World can share a key.
+    is_opened = F.row_number().over(Window.partitionBy("page_key").orderBy(F.col("level") != "world")) == 1
+    n_links = F.zeroifnull(F.when(is_opened, F.col("count"))).alias("n_links")
+    entries = index.join(shown, list(PAGE_INDEX), "left").join(links, "page_key", "full")
+    followed = materialize(entries.select(*ENTITY, "page_key", "location", "title", "last_day", "last_total", n_links))
+    if broken := followed.where(F.col("title").isNull()).first():
+        raise BrokenLinkError(f"{broken.page_key} leads to no document.")
+    return followed

@@ -1,64 +1,96 @@
-"""Bringing stored tables up to date with reissued days, without reading the rest of the history again."""
+"""Bringing stored tables up to date with reissued days, without working through the rest of the history again."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE, Scope
-from growthframe.operators.calendar import Calendar
-from growthframe.operators.charts import entity_series
-from growthframe.operators.restatements import overlay_reissues, reissued_panel, series_changes, winning_reissues
-from growthframe.operators.rollup import histories
-from growthframe.runtime import materialize, small_frame
-from growthframe.schemas import ENTITY, LOCALE, SERIES
-from growthframe.sinks.day_store import DayStore, Edition
+from growthframe.operators import revisions
+from growthframe.operators.calendar import Calendar, latest_day
+from growthframe.operators.restatements import reissued_panel, series_changes, winning_reissues
+from growthframe.runtime import materialize, run_together, small_frame
+from growthframe.schemas import ENTITY, SERIES
+from growthframe.sinks.day_store import DayStore
 from growthframe.sinks.keyed_table import KeyedTable, by_period
-from growthframe.sinks.parquet import write_table
+from growthframe.sinks.ledger import Edition, Ledger
 from growthframe.sources.filesystem import FileSystem
 
 
+def _announced(restatements: DataFrame) -> list[Edition]:
+    return [Edition(*row) for row in winning_reissues(restatements).collect()]
+
+
+def _content(editions: Sequence[Edition], restated: DataFrame) -> tuple[DataFrame, Calendar]:
+    """The cleaned rows of one edition per day, and their calendar, for which only the ids are read."""
+    ids = {edition.day: edition.edition_id for edition in editions}
+    wanted = restated.where(F.col("restatement_id").isin(*ids.values()))
+    sizes = dict(wanted.groupBy("restatement_id").count().collect())
+    rows = reissued_panel(small_frame(restated.sparkSession, ids.items(), "day DATE, restatement_id BIGINT"), wanted)
+    return rows, Calendar({day: sizes[number] for day, number in ids.items() if number in sizes})
+
+
 def apply_reissues(store: DayStore, restatements: DataFrame, restated: DataFrame) -> list[date]:
     """Replace each day for which ``restatements`` holds something newer than the store. Returns all days it names."""
-    announced = [Edition(*row) for row in winning_reissues(restatements).collect()]
-    if newer := store.newer(announced):
-        ids = [(edition.day, edition.edition_id) for edition in newer]
-        rows = reissued_panel(small_frame(store.spark, ids, "day DATE, restatement_id BIGINT"), restated)
-        store.replace(newer, rows, Calendar.of(rows))
+    announced = _announced(restatements)
+    if newer := store.ledger.newer(announced):
+        store.replace([edition.day for edition in newer], *_content(newer, restated))
+        store.ledger.note(newer)
     return sorted(edition.day for edition in announced)
 
 
 class StoredSeries:
-    """The chart series as a stored table, beside the locale totals of the history from which it was made.
+    """The chart series as a stored table, beside the linked totals (see ``revisions``) from which it is made.
 
     The totals cover inactive entities too, so an entity that a reissue brings back regains its whole series.
     """
 
-    _TOTALS = "country STRING, locale STRING, day DATE, confirmed BIGINT"
-
     def __init__(self, spark: SparkSession, root: str, scope: Scope = DEFAULT_SCOPE):
-        self._spark, self._scope = spark, scope
-        self._totals, self._seeded = f"{root}/totals", f"{root}/_SEEDED"
+        self._spark, self._scope, self._seeded = spark, scope, f"{root}/_SEEDED"
+        self._totals = KeyedTable(spark, f"{root}/totals", revisions.LINKED_TOTALS, [*ENTITY, "day"], by_period(14))
         self._series = KeyedTable(spark, f"{root}/series", SERIES, [*ENTITY, "day"], by_period(14))
-        self._files = FileSystem(spark, root)
+        self._ledger, self._files = Ledger(spark, root), FileSystem(spark, root)
 
     def seed(self, panel: DataFrame) -> None:
         """Store the series of the uncorrected history, unless that has been done."""
         if not self._files.exists(self._seeded):
-            totals = write_table(histories(panel, LOCALE), self._totals)
-            self._series.merge(entity_series(totals, self._scope))
+            self._totals.merge(revisions.link(revisions.entity_totals(panel, self._scope)))
+            totals = self._totals.read()
+            self._series.merge(revisions.published_series(totals, revisions.paged_entities(totals, latest_day(totals))))
             self._files.write_text(self._seeded, "")
 
     def read(self) -> DataFrame:
         return self._series.read()
 
-    def changes(self, restatements: DataFrame, restated: DataFrame) -> DataFrame:
-        """What the stored series lacks, given all reissues since it was seeded."""
-        self._series.finish_pending()
-        history = self._spark.read.schema(self._TOTALS).parquet(self._totals)
-        target = entity_series(overlay_reissues(history, restatements, restated), self._scope)
-        return materialize(series_changes(self.read(), target))
+    def update(self, restatements: DataFrame, restated: DataFrame) -> DataFrame:
+        """Take in the reissues that are new to the table, and return the rows inserted, updated and deleted.
+
+        Only the reissued days and each entity's seven rows on either side of them are recomputed and compared.
+        """
+        newer = self._ledger.newer(_announced(restatements))
+        if not newer:
+            return series_changes(*[small_frame(self._spark, [], SERIES)] * 2)
+        days, (panel, reissued) = [edition.day for edition in newer], _content(newer, restated)
+        self._totals.finish_pending()
+        stored = self._totals.read()
+        old, rest = materialize(stored.where(revisions.reaches(days))), stored.where(~revisions.reaches(days))
+        new, before = run_together(
+            self._spark,
+            lambda: materialize(revisions.relink(old, days, revisions.entity_totals(panel, self._scope))),
+            lambda: Calendar.of(stored.where(F.col("level") == "world")),
+        )
+        after = Calendar(before.n_rows | dict.fromkeys(days, 0) | reissued.n_rows).without_empty_days()
+        had_page = revisions.paged_entities(stored, before.latest)
+        has_page = revisions.paged_entities(new.unionByName(rest), after.latest)
+        changes = materialize(revisions.published_changes(old, new, rest, had_page, has_page))
+        # In this order, a rerun after a stop either finds the same changes again or has none left to make.
+        self.apply(changes)
+        self._totals.merge(materialize(new.exceptAll(old)), materialize(old.exceptAll(new)))
+        self._ledger.note(newer)
+        return changes
 
     def apply(self, changes: DataFrame) -> None:
+        """Merge changes into the stored series. Repeating it alters nothing."""
         is_delete = F.col("change") == "delete"
         self._series.merge(changes.where(~is_delete).drop("change"), changes.where(is_delete))

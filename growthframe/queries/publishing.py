@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from growthframe.defaults import FIRST_DAY
 from growthframe.operators.calendar import Calendar
-from growthframe.operators.growth import MIN_DAYS, published_growth
+from growthframe.operators.growth import published_growth
 from growthframe.plans import refresh
 from growthframe.queries.ingest import restored_landing
 from growthframe.runtime import output_folder
@@ -23,8 +23,12 @@ def growth_tables_from_files(spark: SparkSession, sf_dir: str, *, target: str |
     """Both growth tables from the landed files, with anchors counted among the days that loaded."""
     source, end_day = restored_landing(spark, sf_dir)
     site = Site(spark, output_folder(spark, target))
-    checked = refresh.ingest(site, source, FIRST_DAY, end_day, MIN_DAYS)
-    refresh.publish_growth_tables(site, checked.calendar)
+
+    def publish(draft: Site, panel: DataFrame, calendar: Calendar) -> None:
+        draft.write_base(panel, calendar)
+        refresh.publish_growth_tables(draft, draft.read_base(), calendar)
+
+    refresh.ingest(site, source, FIRST_DAY, end_day, publish)
     return site.read_tables()
 
 
@@ -39,8 +43,9 @@ def publish_chart_pages(spark: SparkSession, sf_dir: str, *, target: str | None
     """One document with five charts for the world, each active country and each active US locale."""
     panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
     calendar = Calendar.of(panel)
-    site.write_base(panel, calendar)
-    refresh.publish_charts(site, calendar)
+    with site.edition() as draft:
+        draft.write_base(panel, calendar)
+        refresh.publish_charts(draft, refresh.staged_totals(draft), calendar)
     return site.read_chart_pages()
 
 
@@ -48,6 +53,14 @@ def publish_table_page(spark: SparkSession, sf_dir: str, *, target: str | None =
     """Both growth tables as the page shows them: numbered, formatted, linked to the charts and captioned."""
     panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
     calendar = Calendar.of(panel)
-    site.write_tables(published_growth(panel, calendar=calendar), calendar.latest)
-    refresh.publish_table(site)
+    with site.edition() as draft:
+        draft.write_tables(published_growth(panel, calendar=calendar), calendar.latest)
+        refresh.publish_table(draft)
     return site.read_table_page()
+
+
+def publish_page_index(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
+    """Where each published chart page is stored, after every link of the table page has been followed to one."""
+    panel, site = read_panel(spark, sf_dir), Site(spark, output_folder(spark, target))
+    refresh.publish_all(site, panel, Calendar.of(panel))
+    return refresh.follow_links(site)

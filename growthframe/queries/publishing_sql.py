@@ -11,18 +11,23 @@ _TABLES_FROM_FILES = f"""
 
 GROWTH_TABLES_FROM_FILES = f"WITH {_TABLES_FROM_FILES} SELECT * FROM growth"
 
-FULL_REFRESH = f"""
-    WITH {_TABLES_FROM_FILES},
-    listed AS (SELECT level, current_day AS confirmed FROM growth)
-    SELECT 'base' AS output, '' AS entity, count(*) AS n_rows, {TOTAL} AS confirmed FROM loaded
-    UNION ALL SELECT 'country_table', '', count(*), {TOTAL} FROM listed WHERE level <> 'locale'
-    UNION ALL SELECT 'locale_table', '', count(*), {TOTAL} FROM listed WHERE level = 'locale'
-    UNION ALL SELECT 'table_page', '', count(*), {TOTAL} FROM listed
-    UNION ALL
-    SELECT level || '_page', entity, 3 * count(*) + 2 * count(*) FILTER (day > (SELECT max(day) FROM loaded) - 14),
-        arg_max(confirmed, day)
-    FROM {chart_series("loaded")} GROUP BY level, entity
-"""
+
+def output_sizes(base: str, tables: str) -> str:
+    """The number of rows and the total of each output that is published from ``base`` and its growth ``tables``."""
+    return f"""(
+        WITH listed AS MATERIALIZED (SELECT level, current_day AS confirmed FROM {tables})
+        SELECT 'base' AS output, '' AS entity, count(*) AS n_rows, {TOTAL} AS confirmed FROM {base}
+        UNION ALL SELECT 'country_table', '', count(*), {TOTAL} FROM listed WHERE level <> 'locale'
+        UNION ALL SELECT 'locale_table', '', count(*), {TOTAL} FROM listed WHERE level = 'locale'
+        UNION ALL SELECT 'table_page', '', count(*), {TOTAL} FROM listed
+        UNION ALL
+        SELECT level || '_page', entity, 3 * count(*) + 2 * count(*) FILTER (day > (SELECT max(day) FROM {base}) - 14),
+            arg_max(confirmed, day)
+        FROM {chart_series(base)} GROUP BY level, entity
+    )"""
+
+
+FULL_REFRESH = f"WITH {_TABLES_FROM_FILES} SELECT * FROM {output_sizes('loaded', 'growth')}"
 
 STAGE_BASE_TABLE = f"SELECT country, locale, admin2, day, confirmed FROM {PANEL}"
 

@@ -26,9 +26,7 @@ def incremental_series_merge(spark: SparkSession, sf_dir: str, *, target: str |
     """Merge the reissues into the stored chart series, and return the rows inserted, updated and deleted."""
     series = StoredSeries(spark, output_folder(spark, target))
     series.seed(read_panel(spark, sf_dir))
-    changes = series.changes(*_reissues(spark, sf_dir))
-    series.apply(changes)
-    return changes
+    return series.update(*_reissues(spark, sf_dir))
 
 
 def restatement_diff(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """The stored base table, in which a newer edition of a day replaces that day whole."""
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime
-from typing import NamedTuple
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,38 +10,25 @@ from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import project_base
 from growthframe.runtime import small_frame
 from growthframe.schemas import BASE
+from growthframe.sinks.ledger import Ledger
 from growthframe.sinks.parquet import replace_partitions
 from growthframe.sources.filesystem import FileSystem
 
-_LEDGER = "day DATE, issued_at TIMESTAMP_NTZ, edition_id BIGINT, n_parts INT"
-
-
-class Edition(NamedTuple):
-    """One issue of a day; the greatest is in force. An issue that has gained parts since it was seen is newer."""
-
-    day: date
-    issued_at: datetime
-    edition_id: int
-    n_parts: int = 1
-
 
 class DayStore:
-    """A Parquet table partitioned by day (``rows``), and a ledger of the editions applied to it (``editions``).
-
-    The ledger is written last. After a stop at any earlier point the edition still counts as new and its day is written
-    again from scratch; once it is in the ledger, neither it nor an older edition changes the day.
-    """
+    """A Parquet table partitioned by day (``rows``), and the ``ledger`` of the reissues applied to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._rows, self._ledger, self._seeded = f"{root}/rows", f"{root}/editions", f"{root}/_SEEDED"
+        self.ledger = Ledger(spark, root)
+        self._rows, self._seeded = f"{root}/rows", f"{root}/_SEEDED"
         self._files = FileSystem(spark, root)
 
     def seed(self, panel: DataFrame) -> None:
         """Store the history from which the table starts. A table that is already seeded stays as it is."""
         if self._files.exists(self._seeded):
             return
-        rows = project_base(panel).where(~F.col("day").isin(list(self.in_force())))
+        rows = project_base(panel).where(~F.col("day").isin(list(self.ledger.in_force())))
         replace_partitions(Calendar.of(rows).in_day_order(rows), self._rows, "day")
         self._files.write_text(self._seeded, "")
 
@@ -54,22 +40,7 @@ class DayStore:
             return small_frame(self.spark, [], BASE)
         return project_base(self.spark.read.schema(BASE).option("basePath", self._rows).parquet(*stored))
 
-    def in_force(self) -> dict[date, Edition]:
-        """The newest applied edition of each day that has one."""
-        if not self._files.exists(self._ledger):
-            return {}
-        ledger = self.spark.read.schema(_LEDGER).parquet(self._ledger)
-        newest = ledger.groupBy("day").agg(F.max(F.struct(*Edition._fields)).alias("edition"))
-        return {row.day: Edition(*row.edition) for row in newest.collect()}
-
-    def newer(self, editions: Iterable[Edition]) -> list[Edition]:
-        """Of the given editions, each day's newest, unless the table already holds that one or a later one."""
-        stored = self.in_force()
-        newest = {edition.day: edition for edition in sorted(editions)}
-        return [edition for day, edition in newest.items() if day not in stored or edition > stored[day]]
-
-    def replace(self, editions: Sequence[Edition], rows: DataFrame, calendar: Calendar) -> None:
-        """Put ``rows``, whose ``calendar`` is given, in the place of the editions' days; a day without any goes."""
-        emptied = {edition.day for edition in editions} - set(calendar.without_empty_days().days)
+    def replace(self, days: Iterable[date], rows: DataFrame, calendar: Calendar) -> None:
+        """Put ``rows``, whose ``calendar`` is given, in the place of ``days``; a day without any goes."""
+        emptied = set(days) - set(calendar.without_empty_days().days)
         replace_partitions(calendar.in_day_order(project_base(rows)), self._rows, "day", emptied)
-        small_frame(self.spark, editions, _LEDGER).coalesce(1).write.mode("append").parquet(self._ledger)

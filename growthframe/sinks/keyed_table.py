@@ -1,4 +1,4 @@
-"""Upserts and deletes on a plain partitioned Parquet table."""
+"""Upserts and deletes on a plain partitioned Parquet table, for changes that cluster in a few of its partitions."""
 
 import json
 from collections.abc import Sequence
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthframe.operators.joins import exclude_entities, keep_listed
+from growthframe.operators.joins import exclude_entities
 from growthframe.sinks.parquet import read_if_stored, rebalanced, replace_partitions, stored_partitions, write_table
 from growthframe.sources.filesystem import FileSystem
 
@@ -18,11 +18,6 @@ def by_period(days: int = 7) -> Column:
     return F.floor(F.unix_date("day") / days)
 
 
-def by_hash(keys: Sequence[str], n_buckets: int) -> Column:
-    """Buckets of entities. A table must keep the ``n_buckets`` with which it was created."""
-    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
-
-
 class KeyedTable:
     """A table in which a merge rewrites only the buckets that it touches. ``bucket`` is a function of ``keys``.
 
@@ -40,11 +35,6 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._read(self._rows).drop(BUCKET)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``wanted``, whose columns must be enough to tell the bucket."""
-        stored = self._read(self._rows).where(F.col(BUCKET).isin(self._buckets_of(wanted))).drop(BUCKET)
-        return keep_listed(stored, wanted, wanted.columns)
-
     def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Drop the stored rows whose key is in ``rows`` or ``deleted``, then add ``rows``. Repeating it is harmless."""
         self.finish_pending()

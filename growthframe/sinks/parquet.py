@@ -43,4 +43,4 @@ def stored_partitions(spark: SparkSession, path: str) -> set[str]:
     """The values, as text, for which the table has a partition folder."""
     files = FileSystem(spark, path)
     children = files.children(path) if files.exists(path) else []
-    return {base_name(child).partition("=")[2] for child, is_folder in children if is_folder}
+    return {base_name(child.path).partition("=")[2] for child in children if child.is_folder}

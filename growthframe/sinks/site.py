@@ -1,10 +1,20 @@
-"""The published outputs: where each lies under the target folder, and how it is written and read back."""
+"""The published outputs: where each lies under the target folder, and how it is written and read back.
 
-from collections.abc import Sequence
+Each output has two folders, ``NAME/a`` and ``NAME/b``, and the manifest says which of them is published. A writer fills
+the other one, and the manifest changes only when all outputs of an edition are complete. Readers therefore find the
+last good edition during a refresh and after one has failed, and the next refresh writes over whatever that left.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthframe.defaults import WORLD
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import project_base
 from growthframe.operators.growth import as_country_table, leaderboard_order
@@ -12,43 +22,86 @@ from growthframe.operators.views import DISPLAYED
 from growthframe.runtime import materialize, run_together
 from growthframe.schemas import BASE, CHART_PAGE, ENTITY, GROWTH, GROWTH_COLUMNS, LOAD_STATUS
 from growthframe.sinks.csv_files import WRITE_OPTIONS, read_csv, write_csv
+from growthframe.sinks.manifest import Manifest
 from growthframe.sinks.shards import SHARD, SHARD_FIELD, fetch, sharded_writer
 
 _TABLE_PAGE = "level STRING, entity STRING, row_no INT, " + ", ".join(
     f"{name} STRING" for name in (*DISPLAYED, "charts_page", "link_text", "caption")
 )
+PAGE_INDEX = ("page_key", *ENTITY, "location")
+_TABLES = ("country_table", "locale_table", "summary")
+
+
+class NotPublishedError(LookupError):
+    """The site does not have the output that was asked for."""
 
 
 class Site:
-    """One folder per output under ``root``. Each writer replaces its own folder and touches no other."""
+    """The outputs under ``root``. There can be any number of readers, and one writer at a time.
+
+    A folder stays intact until the second refresh after the one that filled it begins.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._manifest = Manifest(spark, root)
+        self._pinned: dict[str, str] | None = None
+        self._staged: dict[str, str] = {}
+
+    @contextmanager
+    def edition(self) -> Iterator[Site]:
+        """The site as it is now. What is written to it is published together, if the block ends without an error."""
+        if self._pinned is not None:
+            yield self
+            return
+        draft = copy(self)
+        draft._pinned, draft._staged = self._manifest.read(), {}
+        yield draft
+        if draft._staged:
+            self._manifest.update(draft._staged)
+
+    def folders(self) -> dict[str, str]:
+        """The folder of each output, relative to ``root``."""
+        return self._manifest.read() if self._pinned is None else self._pinned | self._staged
 
     def path(self, output: str) -> str:
-        return f"{self.root}/{output}"
+        if (folder := self.folders().get(output)) is None:
+            raise NotPublishedError(f"{self.root} has no published {output}.")
+        return f"{self.root}/{folder}"
+
+    @contextmanager
+    def _replacing(self, output: str) -> Iterator[str]:
+        """The path of the output's spare folder, which takes the other's place once it has been filled."""
+        with self.edition() as draft:
+            spare = f"{output}/b" if draft._pinned.get(output) == f"{output}/a" else f"{output}/a"
+            yield f"{self.root}/{spare}"
+            draft._staged[output] = spare
+
+    def _write_csv(self, rows: DataFrame, output: str) -> None:
+        with self._replacing(output) as path:
+            write_csv(rows, path)
 
     def write_status(self, status: DataFrame) -> None:
         """One row a day, so one file."""
-        write_csv(status.repartition(1).sortWithinPartitions("day"), self.path("load_status"))
+        self._write_csv(status.repartition(1).sortWithinPartitions("day"), "load_status")
 
     def read_status(self) -> DataFrame:
         return read_csv(self.spark, self.path("load_status"), LOAD_STATUS)
 
     def write_base(self, panel: DataFrame, calendar: Calendar) -> None:
         """The five base columns in day order. ``calendar`` is that of ``panel``."""
-        write_csv(calendar.in_day_order(project_base(panel)), self.path("base"))
+        self._write_csv(calendar.in_day_order(project_base(panel)), "base")
 
     def read_base(self) -> DataFrame:
         return read_csv(self.spark, self.path("base"), BASE)
 
     def write_countries(self, table: DataFrame, output: str = "country_table", by: str = "current_day") -> None:
         """A table of the countries and the world, largest ``by`` first, under the heading ``country_region``."""
-        write_csv(as_country_table(table.orderBy(*leaderboard_order(by))).drop("is_world"), self.path(output))
+        self._write_csv(as_country_table(table.orderBy(*leaderboard_order(by))).drop("is_world"), output)
 
     def write_locales(self, table: DataFrame, output: str = "locale_table", by: str = "current_day") -> None:
-        write_csv(table.orderBy(F.desc(by), "locale"), self.path(output))
+        self._write_csv(table.orderBy(F.desc(by), "locale"), output)
 
     def write_tables(self, tables: DataFrame, as_of: Column) -> None:
         """Both growth tables, and a one-row ``summary`` with the day ``as_of`` and the world's numbers.
@@ -58,12 +111,18 @@ class Site:
         tables, level = materialize(tables), F.col("level")
         locales = tables.where(level == "locale").select(F.col("entity").alias("locale"), *GROWTH_COLUMNS)
         summary = tables.where(level == "world").select(as_of.cast("date").alias("as_of"), "entity", *GROWTH_COLUMNS)
-        run_together(
-            self.spark,
-            lambda: self.write_countries(tables.where(level != "locale")),
-            lambda: self.write_locales(locales),
-            lambda: write_csv(summary, self.path("summary")),
-        )
+        with self.edition() as draft:
+            run_together(
+                self.spark,
+                lambda: draft.write_countries(tables.where(level != "locale")),
+                lambda: draft.write_locales(locales),
+                lambda: draft._write_csv(summary, "summary"),
+            )
+
+    def withdraw_tables(self) -> None:
+        """Stop publishing the growth tables, if there are any."""
+        if (folders := self.folders()).keys() & set(_TABLES):
+            self._manifest.write({output: folder for output, folder in folders.items() if output not in _TABLES})
 
     def read_summary(self) -> DataFrame:
         return read_csv(self.spark, self.path("summary"), f"as_of DATE, entity STRING, {GROWTH}")
@@ -76,24 +135,33 @@ class Site:
 
     def read_tables(self) -> DataFrame:
         """Both growth tables in one frame, keyed by ``level`` and ``entity``."""
-        world = self.read_summary().drop("as_of")
-        countries = self.read_country_table().exceptAll(world)
+        with self.edition() as site:
+            world, listed, locales = site.read_summary().drop("as_of"), site.read_country_table(), site.read_locale_table()
+        is_called_world = F.col("country_region") == WORLD
+        countries = listed.where(~is_called_world).union(listed.where(is_called_world).exceptAll(world))
 
         def at(level: str, table: DataFrame) -> DataFrame:
             return table.select(F.lit(level), "*").toDF(*ENTITY, *GROWTH_COLUMNS)
 
-        return at("world", world).union(at("country", countries)).union(at("locale", self.read_locale_table()))
+        return at("world", world).union(at("country", countries)).union(at("locale", locales))
 
     def write_table_page(self, rows: DataFrame) -> None:
-        write_csv(rows, self.path("table_page"))
+        self._write_csv(rows, "table_page")
 
     def read_table_page(self) -> DataFrame:
         return read_csv(self.spark, self.path("table_page"), _TABLE_PAGE)
 
     def write_chart_pages(self, documents: DataFrame, digits: int | None = None) -> None:
-        """JSON Lines with one document per entity; ``digits=32`` gives each document a file of its own."""
-        writer = sharded_writer(documents, "entity", "level", digits=digits)
-        writer.json(self.path("chart_pages"), ignoreNullFields=False)
+        """JSON Lines with one document per entity, and an index from each ``page_key`` to the file that holds it.
+
+        ``digits=32`` gives each document a file of its own.
+        """
+        with self.edition() as draft:
+            with draft._replacing("chart_pages") as path:
+                sharded_writer(documents, "entity", "level", digits=digits).json(path, ignoreNullFields=False)
+            index = draft.read_located_pages().select(*PAGE_INDEX)
+            with draft._replacing("page_index") as path:
+                sharded_writer(index, "page_key").options(**WRITE_OPTIONS).csv(path)
 
     def read_chart_pages(self) -> DataFrame:
         return _keys_first(self._chart_pages(), ENTITY)
@@ -101,13 +169,36 @@ class Site:
     def read_chart_page(self, level: str, entity: str) -> DataFrame:
         return _keys_first(fetch(self._chart_pages().where(F.col("level") == level), "entity", entity), ENTITY)
 
+    def read_located_pages(self) -> DataFrame:
+        """The chart documents, each with the ``location`` of its file relative to ``root``."""
+        with self.edition() as site:
+            pages, pattern = site._chart_pages(), f"{site.folders()['chart_pages']}/level=%s/{SHARD}=%s/%s"
+        location = F.format_string(pattern, "level", SHARD, "_metadata.file_name")
+        return _keys_first(pages.withColumn("location", location), ENTITY)
+
     def _chart_pages(self) -> DataFrame:
         return self.spark.read.schema(f"{CHART_PAGE}, {SHARD_FIELD}").json(self.path("chart_pages"), mode="FAILFAST")
 
+    def read_page_index(self) -> DataFrame:
+        return self._page_index().drop(SHARD)
+
+    def open_link(self, link: str) -> DataFrame:
+        """The one document to which a link of the table page leads; the total's, if a country shares its key."""
+        key = link.removeprefix("./")
+        entry = fetch(self._page_index(), "page_key", key).orderBy(F.col("level") != "world").first()
+        if entry is None:
+            raise NotPublishedError(f"{self.root} has no page {key}.")
+        documents = self.spark.read.schema(CHART_PAGE).json(f"{self.root}/{entry.location}", mode="FAILFAST")
+        return documents.where(F.col("page_key") == key).withColumn("level", F.lit(entry.level))
+
+    def _page_index(self) -> DataFrame:
+        fields = ", ".join(f"{name} STRING" for name in (*PAGE_INDEX, SHARD))
+        return read_csv(self.spark, self.path("page_index"), fields)
+
     def write_views(self, views: DataFrame, digits: int | None = None) -> None:
         """CSV by table and search term; ``digits=32`` gives each view a folder of its own."""
-        writer = sharded_writer(views, "view_term", "table_kind", digits=digits)
-        writer.options(**WRITE_OPTIONS).csv(self.path("views"))
+        with self._replacing("views") as path:
+            sharded_writer(views, "view_term", "table_kind", digits=digits).options(**WRITE_OPTIONS).csv(path)
 
     def read_views(self) -> DataFrame:
         return self._views().drop(SHARD)
@@ -122,7 +213,8 @@ class Site:
 
     def write_locale_tables(self, tables: DataFrame) -> None:
         """The locale tables of all countries, as Parquet."""
-        sharded_writer(tables, "country").parquet(self.path("locale_tables"))
+        with self._replacing("locale_tables") as path:
+            sharded_writer(tables, "country").parquet(path)
 
     def read_locale_tables(self, country: str | None = None) -> DataFrame:
         """The locale table of one country, or those of all."""

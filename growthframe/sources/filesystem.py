@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,19 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+class Entry(NamedTuple):
+    """A file or a folder, with the time of its last change in UTC."""
+
+    path: str
+    is_folder: bool
+    modified: datetime
+
+
+def _entry(status) -> Entry:
+    modified = datetime(1970, 1, 1) + timedelta(milliseconds=status.getModificationTime())
+    return Entry(status.getPath().toString(), status.isDirectory(), modified)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``, with the session's settings and credentials."""
 
@@ -30,28 +44,31 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def children(self, folder: str) -> list[tuple[str, bool]]:
-        """The path of each entry that Spark would not hide, and whether it is a folder."""
-        entries = [(entry.getPath().toString(), entry.isDirectory()) for entry in self._listing(folder)]
-        return sorted(entry for entry in entries if not base_name(entry[0]).startswith(("_", ".")))
-
-    def _listing(self, folder: str) -> list:
+    def children(self, folder: str) -> list[Entry]:
+        """The entries of a folder that Spark would not hide."""
         listing = self._system.listStatus(self._path(folder))
-        return [listing[index] for index in range(len(listing))]
+        entries = (_entry(listing[index]) for index in range(len(listing)))
+        return sorted(entry for entry in entries if not base_name(entry.path).startswith(("_", ".")))
+
+    def _visible(self, folder: str):
+        """A folder's entries in the order of their names. They stay in the JVM, so that many cost no more calls."""
+        return self._system.globStatus(self._path(f"{escape_glob(folder)}/[^_.]*"))
 
     def parts(self, folder: str) -> tuple[int, str | None]:
-        """How many data files a folder has, and the path of the first. The cost in calls does not grow with them."""
-        found = self._system.globStatus(self._path(f"{escape_glob(folder)}/[^_.]*"))
+        """How many data files a folder has, and the path of the first."""
+        found = self._visible(folder)
         n_parts = len(found)
         return n_parts, found[0].getPath().toString() if n_parts else None
 
-    def size(self, path: str) -> int:
-        return self._system.getFileStatus(self._path(path)).getLen()
+    def last_file(self, folder: str) -> str | None:
+        """The path of the file with the greatest name; ``None`` if the folder is empty or missing."""
+        found = self._visible(folder)
+        n_files = len(found)
+        return found[n_files - 1].getPath().toString() if n_files else None
 
-    def modified(self, path: str) -> datetime:
-        """The time of the last change, in UTC without a zone."""
-        millis = self._system.getFileStatus(self._path(path)).getModificationTime()
-        return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def first_line(self, path: str) -> str | None:
         """A UTF-8 file's first line, or ``None`` if it has no bytes."""
@@ -65,6 +82,13 @@ class FileSystem:
         with closing(self._system.create(self._path(path), True)) as stream:
             stream.write(bytearray(content))
 
+    def write_whole(self, path: str, text: str) -> None:
+        """Create a file that no reader can see half written."""
+        hidden = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        self.write_text(hidden, text)
+        if self.exists(path) or not self._system.rename(self._path(hidden), self._path(path)):
+            raise FileExistsError(f"Another writer has created {path}.")
+
     @contextmanager
     def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
         """Make a folder of a new name in ``parent``, and remove that folder when the block ends."""

@@ -1,7 +1,7 @@
 """A landing folder of daily CSV files whose headers drift.
 
 A delivery is a file named ``MM-DD-YYYY.csv``, at any depth, or a folder of that name whose part files all start with
-the same header. A corrected file comes again in another subfolder. The day's newest delivery is the one that counts:
+the same header. A corrected file overwrites the old one or comes in another subfolder. The day's newest delivery counts:
 by modification time, unless the name is stamped with the time of arrival and a number that breaks ties::
 
     03-01-2020.csv
@@ -14,11 +14,12 @@ Only the listing and one header line per day leave the cluster; all other lines
 import csv
 import re
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -31,10 +32,10 @@ from growthframe.operators.cleaning import clean_names
 from growthframe.operators.validation import HEADER_NAMES, judge_files, status_by_day
 from growthframe.runtime import small_frame
 from growthframe.schemas import PLACE
-from growthframe.sources.filesystem import FileSystem, base_name, escape_glob
+from growthframe.sources.filesystem import Entry, FileSystem, base_name, escape_glob
 
-DATED_NAME = r"[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv"
-_DELIVERY_NAME = re.compile(rf"(?:delivery=(?P<stamp>[0-9T.]+)_(?P<file_id>-?[0-9]+)_)?(?P<name>{DATED_NAME})")
+_DATED_NAME = r"[0-9]{2}-[0-9]{2}-[0-9]{4}\.csv"
+_DELIVERY_NAME = re.compile(rf"(?:delivery=(?P<stamp>[0-9T.]+)_(?P<file_id>-?[0-9]+)_)?(?P<name>{_DATED_NAME})")
 
 # Where a row finds the name of its delivery, by whether that is a folder of parts.
 _NAME_IN_PATH = {
@@ -42,7 +43,7 @@ _NAME_IN_PATH = {
     True: "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)",
 }
 
-# How many header lines are fetched at a time.
+# How many listings or header lines are fetched at a time.
 _OPEN_FILES = 8
 
 
@@ -61,6 +62,17 @@ class Delivery:
         return base_name(self.path)
 
 
+def _as_delivery(entry: Entry) -> Delivery | None:
+    if not (parts := _DELIVERY_NAME.fullmatch(base_name(entry.path))):
+        return None
+    try:
+        day = datetime.strptime(parts["name"], "%m-%d-%Y.csv").date()
+        landed_at = datetime.fromisoformat(parts["stamp"]) if parts["stamp"] else entry.modified
+    except ValueError:
+        return None
+    return Delivery(day, landed_at, int(parts["file_id"] or 0), entry.path, entry.is_folder)
+
+
 def newest_deliveries(deliveries: Iterable[Delivery], first_day: date, last_day: date) -> list[Delivery]:
     """The delivery in force for each day of a range."""
     return list({item.day: item for item in sorted(deliveries) if first_day <= item.day <= last_day}.values())
@@ -75,6 +87,13 @@ def _scan(read: Callable[..., DataFrame], deliveries: Sequence[Delivery]) -> Dat
     return reduce(DataFrame.union, scans)
 
 
+def status_table(spark: SparkSession, outcomes: Mapping[date, Sequence], first_day: date, last_day: date) -> DataFrame:
+    """One row per requested day, from the file id, the status and the number of rows of each day that had a file."""
+    judged = [(day, *outcome) for day, outcome in outcomes.items()]
+    schema = "day DATE, file_id BIGINT, status STRING, n_rows BIGINT"
+    return status_by_day(small_frame(spark, judged, schema), first_day, last_day)
+
+
 class CheckedFiles:
     """The verdicts on one delivery per day, and the way to the rows of those that passed."""
 
@@ -94,10 +113,13 @@ class CheckedFiles:
         """The reason for each day whose delivery was turned down."""
         return dict(sorted((verdict.day, verdict.status) for verdict in self._verdicts if verdict.status != "loaded"))
 
+    @property
+    def outcomes(self) -> dict[date, tuple[int, str, int | None]]:
+        """Each day's file id, its status and, if it loaded, its number of rows."""
+        return {verdict.day: (verdict.file_id, verdict.status, verdict.n_rows) for verdict in self._verdicts}
+
     def status(self, first_day: date, last_day: date) -> DataFrame:
-        verdicts = [(verdict.day, verdict.file_id, verdict.status, verdict.n_rows) for verdict in self._verdicts]
-        judged = small_frame(self._spark, verdicts, "day DATE, file_id BIGINT, status STRING, n_rows BIGINT")
-        return status_by_day(judged, first_day, last_day)
+        return status_table(self._spark, self.outcomes, first_day, last_day)
 
     def rows(self) -> DataFrame:
         """The loaded files as one cleaned panel, with ``deaths``, ``recovered`` and ``last_update`` if they exist."""
@@ -139,39 +161,28 @@ class LandingFolder:
         self._files = FileSystem(spark, root)
 
     def deliveries(self) -> list[Delivery]:
-        """Everything that is named after a real day; other files are ignored."""
-        return list(self._walk(self.root))
-
-    def _walk(self, folder: str) -> Iterator[Delivery]:
-        for path, is_folder in self._files.children(folder):
-            if delivery := self._as_delivery(path, is_folder):
-                yield delivery
-            elif is_folder:
-                yield from self._walk(path)
-
-    def _as_delivery(self, path: str, is_folder: bool) -> Delivery | None:
-        if not (parts := _DELIVERY_NAME.fullmatch(base_name(path))):
-            return None
-        try:
-            day = datetime.strptime(parts["name"], "%m-%d-%Y.csv").date()
-            landed_at = datetime.fromisoformat(parts["stamp"]) if parts["stamp"] else self._files.modified(path)
-        except ValueError:
-            return None
-        return Delivery(day, landed_at, int(parts["file_id"] or 0), path, is_folder)
-
-    def is_blank(self, delivery: Delivery) -> bool:
-        """Whether a delivery is a file of zero bytes."""
-        return not delivery.is_folder and self._files.size(delivery.path) == 0
-
-    def count_parts(self, delivery: Delivery) -> int:
-        return self._parts(delivery)[0]
-
-    def _parts(self, delivery: Delivery) -> tuple[int, str | None]:
-        return self._files.parts(delivery.path) if delivery.is_folder else (1, delivery.path)
+        """Everything that is named after a real day; other files are ignored. Subfolders are listed side by side."""
+        found, folders = [], [self.root]
+        with ThreadPoolExecutor(_OPEN_FILES) as pool:
+            while folders:
+                listed = {entry: _as_delivery(entry) for entry in chain(*pool.map(self._files.children, folders))}
+                found += filter(None, listed.values())
+                folders = [entry.path for entry, delivery in listed.items() if entry.is_folder and not delivery]
+        return found
+
+    def fingerprints(self, newest: Sequence[Delivery]) -> dict[date, str]:
+        """For one delivery per day, a text that changes with the path, the size or the time of any of its files."""
+        if not newest:
+            return {}
+        # The content is not selected, so no file is opened. A file of zero bytes gives no row.
+        files = _scan(self.spark.read.format("binaryFile").load, newest)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        digests = dict(files.groupBy("file_name").agg(digest).collect())
+        return {item.day: f"{item.landed_at.isoformat()}/{digests.get(item.file_name, 0)}" for item in newest}
 
     def _header(self, delivery: Delivery) -> tuple[str | None, int]:
         """A delivery's header line, ``None`` if it has no bytes, and the number of files that start with it."""
-        n_parts, first = self._parts(delivery)
+        n_parts, first = self._files.parts(delivery.path) if delivery.is_folder else (1, delivery.path)
         return self._files.first_line(first) if first else None, n_parts
 
     def check(self, newest: Sequence[Delivery]) -> CheckedFiles:

@@ -1,6 +1,6 @@
 """Streams of whole days: files that land in a folder, and reissues that are announced in a table.
 
-Their state is the stored base table with its ledger of editions, so it does not matter in which order days arrive.
+Their state is the stored base table with a note of what each day was loaded from, so days can arrive in any order.
 """
 
 import logging
@@ -14,15 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import MIN_DAYS, growth_table
-from growthframe.operators.rollup import table_totals, with_empty_days
+from growthframe.operators.rollup import daily_totals, table_totals, with_empty_days
 from growthframe.plans.restate import apply_reissues
 from growthframe.runtime import run_together, small_frame
 from growthframe.schemas import ENTITY
-from growthframe.sinks.day_store import DayStore, Edition
+from growthframe.sinks.day_store import DayStore
 from growthframe.sinks.keyed_table import KeyedTable, by_period
+from growthframe.sinks.manifest import Manifest
 from growthframe.sinks.site import Site
 from growthframe.sources.filesystem import FileSystem
-from growthframe.sources.landing import DATED_NAME, LandingFolder, newest_deliveries
+from growthframe.sources.landing import LandingFolder, newest_deliveries, status_table
 from growthframe.streaming.runner import start
 
 log = logging.getLogger(__name__)
@@ -52,6 +53,7 @@ class PublishedTables:
         else:
             # Failing would block the very batches that bring the missing days.
             log.warning("Not publishing: there are %d days of history and %d are needed.", len(calendar.days), MIN_DAYS)
+            self._site.withdraw_tables()
 
     def read(self) -> DataFrame:
         """The published tables. Raises ``ShortHistoryError`` while the history is too short to have any."""
@@ -60,7 +62,11 @@ class PublishedTables:
 
 
 class LandedDays:
-    """The base table, and any ``tables``, kept current from a landing folder. A correction needs a new path."""
+    """The base table, and any ``tables``, kept current from a landing folder.
+
+    The job notes a fingerprint of each day's file, and reloads the day whenever that differs, be it for a file that is
+    new, late or rewritten in place. A day whose files have all been cleared from the folder stays as it is.
+    """
 
     def __init__(
         self,
@@ -70,39 +76,43 @@ class LandedDays:
         end_day: date = date.max,
         tables: PublishedTables | None = None,
     ):
-        self._spark, self._root, self._days, self._tables = spark, root, (first_day, end_day), tables
-        self._store = DayStore(spark, f"{root}/base")
-
-    def follow(self, source: str, every: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
-        """Stream the paths of new files. Their content is not selected, so the source never opens them."""
-        landing = LandingFolder(self._spark, source)
-        arrivals = (
-            self._spark.readStream.format("binaryFile")
-            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            .load(source)
-            .select(F.regexp_extract("path", rf"\A(.*{DATED_NAME})(?:/|\z)", 1).alias("delivery"))
-        )
-        writer = arrivals.writeStream.foreachBatch(lambda batch, _: self._load(landing, batch))
-        return start(writer, self._root, every)
-
-    def _load(self, landing: LandingFolder, batch: DataFrame) -> None:
-        arrived = {row.delivery for row in batch.distinct().collect()}
-        # A file of zero bytes starts a batch but gives no row in it, and it still has to withdraw its day.
-        seen = [item for item in landing.deliveries() if item.path in arrived or landing.is_blank(item)]
-        editions = {
-            Edition(item.day, item.landed_at, item.file_id, landing.count_parts(item)): item
-            for item in newest_deliveries(seen, *self._days)
-        }
-        if newer := self._store.newer(editions):
-            checked = landing.check([editions[edition] for edition in newer])
-            for day, reason in checked.rejected.items():
-                log.info("Rejected the file for %s: %s", day, reason)
-            rows = checked.rows()
-            # The tables go first. Once the store has noted an edition, a replayed batch passes over it.
-            if self._tables:
-                self._tables.replace_days((edition.day for edition in newer), with_empty_days(rows, checked.calendar))
-            self._store.replace(newer, rows, checked.calendar)
+        self._spark, self._root, self._tables = spark, root, tables
+        self._first_day, self._end_day = first_day, end_day
+        self._store, self._noted = DayStore(spark, f"{root}/base"), Manifest(spark, f"{root}/files")
+
+    def follow(self, source: str, every: str | None = None) -> StreamingQuery:
+        """Poll as a stream. Spark's file source would see each path only once, so a clock drives the batches."""
+        clock = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return start(clock.writeStream.foreachBatch(lambda *_: self.poll(source)), self._root, every)
+
+    def poll(self, source: str) -> list[date]:
+        """Reload the days whose file has changed since the last poll, and return them. No other file is opened."""
+        landing, noted = LandingFolder(self._spark, source), self._noted.read()
+        newest = newest_deliveries(landing.deliveries(), self._first_day, self._end_day)
+        prints = landing.fingerprints(newest)
+        changed = [item for item in newest if noted.get(str(item.day), {}).get("fingerprint") != prints[item.day]]
+        if not changed:
+            return []
+        checked = landing.check(changed)
+        for day, reason in checked.rejected.items():
+            log.info("Rejected the file for %s: %s", day, reason)
+        outcomes, rows = checked.outcomes, checked.rows()
+        self._store.replace(outcomes, rows, checked.calendar)
+        if self._tables:
+            self._tables.replace_days(outcomes, with_empty_days(self._store.read(outcomes), checked.calendar))
+        # This comes last, so that the same days count as changed after a stop at any earlier point.
+        self._noted.update({str(day): {"fingerprint": prints[day], "outcome": outcomes[day]} for day in outcomes})
+        return sorted(outcomes)
+
+    def status(self, last_day: date) -> DataFrame:
+        """For each day up to ``last_day``, as of the last poll: did its file load, is it missing, or why not?"""
+        outcomes = {date.fromisoformat(day): noted["outcome"] for day, noted in self._noted.read().items()}
+        return status_table(self._spark, outcomes, self._first_day, last_day)
+
+    def audit(self, last_day: date) -> DataFrame:
+        """Each day's status beside the number and the total of the rows that the base table holds for it."""
+        stored = daily_totals(self.read(), [], n_rows=F.count("*")).select("day", "n_rows", "confirmed")
+        return self.status(last_day).select("day", "status").join(stored, "day", "left").fillna(0)
 
     def read(self) -> DataFrame:
         return self._store.read()

@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from growthframe.defaults import DEFAULT_SCOPE, Scope
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_reports
-from growthframe.operators.joins import exclude_entities
+from growthframe.operators.joins import exclude_entities, keep_listed
 from growthframe.operators.resends import distinct_reports, latest_per_place
 from growthframe.operators.rollup import named_totals, table_totals
 from growthframe.operators.trends import record_days
+from growthframe.runtime import materialize
 from growthframe.schemas import BASE, ENTITY, PLACE, REPORT
-from growthframe.sinks.keyed_table import KeyedTable, by_hash, by_period
+from growthframe.sinks.change_log import ChangeLog
+from growthframe.sinks.keyed_table import KeyedTable, by_period
 from growthframe.sinks.parquet import read_if_stored, stored_partitions
 from growthframe.streaming.runner import start, start_upserts
 
@@ -23,13 +25,18 @@ class DailyTotals:
     _SCHEMA = "level STRING, entity STRING, day DATE, confirmed BIGINT, n_rows BIGINT, last_received TIMESTAMP_NTZ"
 
     def __init__(self, spark: SparkSession, root: str, country: str = DEFAULT_SCOPE.country):
-        self._root, self._scope = root, Scope(country, excluded=())
+        self._spark, self._root, self._scope = spark, root, Scope(country, excluded=())
         self._table = KeyedTable(spark, f"{root}/totals", self._SCHEMA, [*ENTITY, "day"], by_period(14))
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         panel = clean_reports(reports)
         totals = table_totals(panel, self._scope, n_rows=F.count("*"), last_received=F.max("received_at"))
-        return start_upserts(totals, self._table.merge, self._root, every)
+        return start_upserts(totals, self._merge, self._root, every)
+
+    def _merge(self, changed: DataFrame) -> None:
+        # Read through the job's session, the merge is planned adaptively, which the stream's own session turns off.
+        changed.write.mode("overwrite").parquet(f"{self._root}/changes")
+        self._table.merge(self._spark.read.schema(changed.schema).parquet(f"{self._root}/changes"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -40,9 +47,9 @@ class LatestFigures:
 
     _SCHEMA = f"{BASE}, deaths BIGINT, recovered BIGINT, received_at TIMESTAMP_NTZ"
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._table = KeyedTable(spark, f"{root}/places", self._SCHEMA, PLACE, by_hash(PLACE, n_buckets))
+        self._table = ChangeLog(spark, f"{root}/places", self._SCHEMA, PLACE)
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_upserts(latest_per_place(clean_reports(reports)), self._table.merge, self._root, every)
@@ -55,25 +62,25 @@ class RecordAlerts:
     """Standing alerts for the days on which a country set a new peak.
 
     A late row can overturn any later alert, so the alerts of each country that a batch touched are derived again from
-    its stored daily totals and replace the ones it had.
+    its stored daily totals. Only those that are raised, amended or withdrawn are written.
     """
 
     _TOTALS = "country STRING, day DATE, confirmed BIGINT"
     _ALERTS = "country STRING, day DATE, new BIGINT, previous_peak BIGINT"
 
-    def __init__(self, spark: SparkSession, root: str, n_buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        bucket = by_hash(["country"], n_buckets)
-        self._totals = KeyedTable(spark, f"{root}/totals", self._TOTALS, ["country", "day"], bucket)
-        self._alerts = KeyedTable(spark, f"{root}/alerts", self._ALERTS, ["country"], bucket)
+        self._totals = ChangeLog(spark, f"{root}/totals", self._TOTALS, ["country", "day"])
+        self._alerts = ChangeLog(spark, f"{root}/alerts", self._ALERTS, ["country", "day"])
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_upserts(named_totals(clean_reports(reports), ["country"]), self._revise, self._root, every)
 
     def _revise(self, changed: DataFrame) -> None:
-        self._totals.merge(changed)
-        countries = changed.select("country").distinct()
-        self._alerts.merge(record_days(self._totals.read_matching(countries), ["country"]), deleted=countries)
+        countries = self._totals.merge(changed).select("country").distinct()
+        due = materialize(record_days(keep_listed(self._totals.read(), countries, ["country"]), ["country"]))
+        standing = keep_listed(self.read(), countries, ["country"])
+        self._alerts.merge(due.exceptAll(standing), deleted=exclude_entities(standing, due, ["country", "day"]))
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -1,16 +1,18 @@
 """The scheduled refresh and the command line, from made-up files to the published outputs."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
 from growthframe import cli
-from growthframe.plans.refresh import measure_outputs, refresh
+from growthframe.operators.calendar import Calendar, ShortHistoryError
+from growthframe.plans.refresh import BrokenLinkError, follow_links, measure_outputs, publish_all, refresh
 from growthframe.schemas import GROWTH_COLUMNS
 from growthframe.sinks.site import Site
-from tests.builders import HEADER, day, land
-from tests.compare import assert_rows, fetch
+from tests.builders import AWKWARD_NAMES, HEADER, day, land, panel_of
+from tests.compare import assert_rows, fetch, rows_of
 
 
 @pytest.fixture
@@ -27,8 +29,9 @@ def target(tmp_path) -> Path:
 
 
 def published(folder: Path) -> list[dict]:
-    """A CSV output as any other program would read it: part by part, in the order of the names."""
-    parts = sorted(folder.glob("part-*.csv"))
+    """A CSV output as any other program would read it: where the newest manifest says, and part by part."""
+    manifest = json.loads(max(folder.parent.glob("manifest/[0-9]*.json")).read_text())
+    parts = sorted((folder.parent / manifest[folder.name]).glob("part-*.csv"))
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
 
 
@@ -54,14 +57,23 @@ def test_the_refresh_command_publishes_ordered_tables_and_reports(spark, source,
     assert [cell.strip() for cell in row] == ["Bay", "16"]
 
 
-def test_a_rerun_after_a_stop_leaves_nothing_stale_or_doubled(spark, source, target, monkeypatch):
-    def stop(*_):
+def test_readers_keep_the_last_good_edition_until_a_refresh_succeeds(spark, source, target, monkeypatch):
+    def as_read() -> list[tuple]:
+        return sorted(rows_of(measure_outputs(Site(spark, str(target)))))
+
+    def look_and_stop(*_):
+        seen.append(as_read())
         raise InterruptedError
 
+    refresh(spark, str(source), str(target), day(17))
+    seen = [as_read()]
+    land(source, 17, HEADER, "Bay,US,20")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Site, "write_locales", stop)
+        patch.setattr(Site, "write_table_page", look_and_stop)
         refresh(spark, str(source), str(target), day(17))
-    land(source, 17, HEADER, "Bay,US,20")
+    with pytest.raises(ShortHistoryError):
+        refresh(spark, str(source), str(target), day(14))
+    assert seen == [as_read()] * 2 and seen[0][0] == ("base", "", 64, 12 * 136 + 16)
 
     refresh(spark, str(source), str(target), day(17))
 
@@ -88,7 +100,30 @@ def test_a_latest_file_without_lines_leaves_only_the_world_in_the_tables(spark,
 def test_a_short_history_records_the_statuses_and_publishes_nothing(spark, source, target):
     with pytest.raises(SystemExit, match="At least 15 days of history are needed, but there are 14"):
         cli.main(["refresh", str(source), str(target), "--end-day", "2020-03-14"])
-    assert [output.name for output in target.iterdir()] == ["load_status"]
+    assert list(Site(spark, str(target)).folders()) == ["load_status"]
+
+
+def test_every_link_leads_through_the_index_to_its_own_page(spark, target):
+    counts = {name: [count] * 15 for count, name in enumerate(AWKWARD_NAMES)}
+    panel, site = panel_of(spark, counts | {("US", "a/b"): [1] * 15, ("US", "France"): [2] * 15}), Site(spark, str(target))
+    publish_all(site, panel, Calendar.of(panel))
+
+    entries = follow_links(site)
+
+    world = sum(range(len(AWKWARD_NAMES))) + 3
+    expected = [("country", name, count, int(name != "World")) for count, name in enumerate(AWKWARD_NAMES)]
+    expected += [("world", "World", world, 2), ("country", "US", 3, 1), ("locale", "a/b", 1, 1), ("locale", "France", 2, 0)]
+    assert_rows(entries.select("level", "entity", "last_total", "n_links"), expected)
+    for key, location in rows_of(entries.select("page_key", "location")):
+        assert key in [json.loads(line)["page_key"] for line in (target / location).read_bytes().splitlines()]
+    assert_rows(site.open_link("./chart_pages/country_World.html").select("level"), [("world",)])
+    assert_rows(site.open_link("./chart_pages/country_isle*.html").select("title"), [("isle* Charts",)])
+
+    site.write_chart_pages(site.read_chart_pages().where("entity != 'US'"))
+
+    assert site.read_page_index().count() == len(expected) - 1
+    with pytest.raises(BrokenLinkError, match="country_US"):
+        follow_links(site)
 
 
 def test_the_query_command_prints_or_stores_its_result(spark, sample_tables, target, capsys):

@@ -2,16 +2,21 @@
 
 import math
 from pathlib import Path
+from random import Random
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from growthframe.operators import charts, growth, views
-from growthframe.operators.restatements import overlay_reissues
+from growthframe.operators import charts, growth, revisions, views
+from growthframe.operators.restatements import overlay_reissues, series_changes
 from growthframe.plans.restate import StoredSeries, apply_reissues
 from growthframe.runtime import small_frame
 from growthframe.schemas import FEED_TABLES
 from growthframe.sinks import day_store, keyed_table
+from growthframe.sinks.change_log import ChangeLog
 from growthframe.sinks.csv_files import read_csv, write_csv
+from growthframe.sinks.manifest import Manifest
 from growthframe.sinks.parquet import replace_partitions
 from growthframe.sinks.site import Site
 from tests.builders import AWKWARD_NAMES, GAP, all_texts, day, moment, panel_of, panel_rows
@@ -61,7 +66,7 @@ def test_chart_pages_are_fetched_by_level_and_name(spark, tmp_path, digits):
     for count, name in enumerate(AWKWARD_NAMES):
         (page,) = site.read_chart_page("country", name).collect()
         assert (page.title, page.confirmed, page.new) == (f"{name} Charts", [(day(1), count)], [(day(1), None)])
-    assert digits is None or len(files_under(tmp_path)) == len(AWKWARD_NAMES) + 1
+    assert digits is None or len(files_under(tmp_path / "chart_pages")) == len(AWKWARD_NAMES) + 1
 
 
 def test_views_and_locale_tables_are_fetched_by_name(spark, tmp_path):
@@ -105,6 +110,43 @@ class TestKeyedTable:
         assert_rows(table.read(), [*self.STORED, ("d", day(1), 6)])
 
 
+class TestChangeLog:
+    SCHEMA = "key BIGINT, value BIGINT"
+
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        return ChangeLog(spark, str(tmp_path), self.SCHEMA, ["key"])
+
+    def test_the_rows_written_follow_the_batch_and_not_the_table(self, spark, table, tmp_path):
+        table.merge(spark.range(200_000).selectExpr("id AS key", "id AS value"))
+        stored = files_under(tmp_path)
+
+        table.merge(spark.range(0, 200_000, 2_000).selectExpr("id AS key", "-1L AS value"))
+
+        assert stored <= files_under(tmp_path)
+        assert sum(pq.read_metadata(path).num_rows for path in files_under(tmp_path) - stored) == 100
+        assert_rows(table.read().selectExpr("count(*)", "count_if(value = -1)"), [(200_000, 100)])
+
+    def test_upserts_and_deletes_survive_folding_and_the_folders_are_reused(self, spark, table, tmp_path):
+        random, expected = Random(0), {}
+        assert table.read().isEmpty()
+        for batch in range(16):
+            *changed, gone = random.sample([None, *range(8)], 4)
+            rows = {key: random.choice([None, batch]) for key in changed}
+            table.merge(*(small_frame(spark, some, self.SCHEMA).coalesce(1) for some in (rows.items(), [(gone,)])))
+            expected = {key: value for key, value in (expected | rows).items() if key != gone}
+            assert_rows(table.read(), expected.items())
+        assert len(list(tmp_path.glob("segment-*"))) < 12
+
+    def test_a_merge_that_stops_before_its_commit_changes_nothing(self, spark, table, monkeypatch):
+        table.merge(small_frame(spark, [(1, 1)], self.SCHEMA))
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Manifest, "write", Mock(side_effect=InterruptedError))
+            table.merge(small_frame(spark, [(1, 2), (2, 2)], self.SCHEMA))
+        table.merge(small_frame(spark, [(3, 3)], self.SCHEMA))
+        assert_rows(table.read(), [(1, 1), (3, 3)])
+
+
 class TestReissues:
     HISTORY = {"A": [1, 2, 3, 4], "B": [1, 1, 1, GAP]}
     ANNOUNCED = [(1, day(2), moment(9)), (2, day(2), moment(8)), (3, day(3), moment(8)), (4, day(5), moment(8))]
@@ -141,8 +183,41 @@ class TestReissues:
         assert_rows(overlay_reissues(history, *reissues), panel_rows(self.CORRECTED))
         series = StoredSeries(spark, str(tmp_path))
         series.seed(history)
-        changes = series.changes(*reissues)
-        for _ in range(2):
-            series.apply(changes)
+        series.apply(series.update(*reissues))
         assert_rows(series.read(), charts.entity_series(panel_of(spark, self.CORRECTED)))
-        assert series.changes(*reissues).isEmpty()
+        assert series.update(*reissues).isEmpty()
+
+    def test_one_corrected_day_touches_only_its_neighbours(self, spark, tmp_path, monkeypatch):
+        series = StoredSeries(spark, str(tmp_path))
+        series.seed(panel_of(spark, {"A": range(1, 101), "B": [*range(1, 50), *GAP * 30, *range(80, 101)]}))
+        earliest = {path for table in ("series", "totals") for path in files_under(min(tmp_path.glob(f"{table}/rows/b*")))}
+        n_compared = []
+
+        def counting(*sides):
+            n_compared.extend(side.count() for side in sides)
+            return series_changes(*sides)
+
+        monkeypatch.setattr(revisions, "series_changes", counting)
+        announced = small_frame(spark, [(1, day(50), moment(101))], FEED_TABLES["restatements"])
+        restated = small_frame(spark, [(1, "A", None, None, 0), (1, "B", None, None, 7)], FEED_TABLES["restated_reports"])
+
+        changes = series.update(announced, restated)
+
+        assert n_compared == [15 + 15 + 14, 3 * 15]
+        assert earliest and earliest <= files_under(tmp_path)
+        expected = [("A", day(number), "update") for number in (50, 51, 57)] + [("B", day(50), "insert")]
+        expected += [("B", day(number), "update") for number in range(80, 87)]
+        assert_rows(changes.where("level = 'country'").select("entity", "day", "change"), expected)
+
+    def test_one_update_after_another_equals_a_rebuild_of_gappy_series(self, spark, tmp_path):
+        random, places = Random(1), [(country, f"Locale {number}") for country in ("US", "Abroad") for number in range(6)]
+        counts = {place: [random.choice([GAP, random.randrange(99)]) for _ in range(60)] for place in places}
+        announced = [(number, day(on), moment(70 + number)) for number, on in enumerate([5, 30, 61, 33, 30, 61, 60])]
+        rows = [(number, *place, None, random.randrange(99)) for number in range(5) for place in random.sample(places, 5)]
+        history, restated = panel_of(spark, counts), small_frame(spark, rows, FEED_TABLES["restated_reports"])
+        series = StoredSeries(spark, str(tmp_path))
+        series.seed(history)
+        for known in (3, 7):
+            reissues = small_frame(spark, announced[:known], FEED_TABLES["restatements"]), restated
+            series.update(*reissues)
+            assert_rows(series.read(), charts.entity_series(overlay_reissues(history, *reissues)))

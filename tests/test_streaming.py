@@ -1,6 +1,7 @@
 """Streams end where their batch counterparts do, whatever the order, the batches and the stops in between."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,8 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from growthframe import cli
+from growthframe.plans.refresh import refresh
 from growthframe.queries import streams_sql
 from growthframe.schemas import FEED_TABLES
+from growthframe.sinks.manifest import Manifest
+from growthframe.sinks.site import NotPublishedError, Site
 from growthframe.sources.tables import read_panel, read_table, stream_table
 from growthframe.streaming.days import LandedDays, LiveGrowthTables, PublishedTables
 from growthframe.streaming.reports import DailyTotals, LatestFigures, RecordAlerts, UniqueReports
@@ -110,7 +114,7 @@ def test_landed_files_add_replace_and_withdraw_their_days(spark, tmp_path, stop_
     land(source / "later", 4, HEADER, "broken on purpose", at=20)
     land(source / "later", 5, HEADER, at=20)
     land(source / "later", 6, at=20)
-    stop_then_resume(lambda: job.follow(str(source), files_per_batch=3))
+    stop_then_resume(lambda: job.follow(str(source)))
 
     expected = [("Late", day(1), 1), ("Corrected", day(2), 20), ("A", day(3), 3)]
     assert_rows(job.read().select("country", "day", "confirmed"), expected)
@@ -129,3 +133,47 @@ def test_a_corrected_file_lowers_a_published_peak(spark, tmp_path):
     land(source / "later", 5, HEADER, ",A,5", at=1)
     land(source, 16, HEADER, ",A,17", at=1)
     assert_rows(follow(), [(2, 17)])
+
+
+class TestFilesRewrittenInPlace:
+    @pytest.fixture
+    def source(self, tmp_path) -> Path:
+        for number in range(1, 16):
+            land(tmp_path / "landing", number, HEADER, f"Bay,US,{100 + number}", at=10)
+        return tmp_path / "landing"
+
+    @pytest.fixture
+    def job(self, spark, source, tmp_path) -> LandedDays:
+        job = LandedDays(spark, str(tmp_path / "job"), day(1), tables=PublishedTables(spark, str(tmp_path / "job")))
+        job.follow(str(source)).awaitTermination()
+        return job
+
+    def test_following_equals_a_refresh_even_if_size_or_time_stay(self, spark, job, source, tmp_path):
+        land(source, 1, HEADER, "Bay,US,999", at=11)
+        land(source, 2, HEADER, "Bay,US,7", at=10)
+        land(source, 3, HEADER, "Bay,US,333", at=9)
+
+        job.follow(str(source)).awaitTermination()
+
+        rebuilt = Site(spark, refresh(spark, str(source), str(tmp_path / "rebuilt"), day(15)).target)
+        assert_rows(job.read().where("confirmed NOT BETWEEN 104 AND 115").select("confirmed"), [(999,), (7,), (333,)])
+        assert_rows(job.read(), rebuilt.read_base())
+        assert_rows(PublishedTables(spark, str(tmp_path / "job")).read(), rebuilt.read_tables())
+        written = {path: path.stat().st_mtime_ns for path in (tmp_path / "job").rglob("*")}
+        assert job.poll(str(source)) == []
+        assert written == {path: path.stat().st_mtime_ns for path in (tmp_path / "job").rglob("*")}
+
+    def test_bad_rewrites_empty_their_days_and_withdraw_the_tables(self, spark, job, source, tmp_path, monkeypatch):
+        land(source, 1, HEADER, "Bay,US,many", at=11)
+        land(source, 2, HEADER, at=11)
+        land(source, 3, at=11)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Manifest, "update", Mock(side_effect=InterruptedError))
+            job.poll(str(source))
+
+        assert job.poll(str(source)) == [day(1), day(2), day(3)]
+
+        expected = [("bad_count", 0, 0), ("loaded", 0, 0), ("no_header", 0, 0), ("loaded", 1, 104)]
+        assert_rows(job.audit(day(4)), [(day(number), *row) for number, row in enumerate(expected, 1)])
+        with pytest.raises(NotPublishedError):
+            Site(spark, str(tmp_path / "job" / "site")).read_country_table()
