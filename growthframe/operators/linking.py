@@ -1,19 +1,22 @@
 """One lasting identity for each real place, across renames, typos and gaps.
 
 A *spelling* is a (country, locale, admin2) triple as it was reported. A spelling that has stopped reporting is linked
-to at most one successor. The two differ in one name, never report on the same day, and are tied by the evidence that
-``linked_by`` names:
+to at most one successor. The two never report on the same day, and are tied by the evidence that ``linked_by`` names:
 
-* ``alias``: the alias list leads from the one name to the other;
-* ``spelling``: the names differ only in case, outer spaces or one character;
-* ``lower_names``: the successor takes over within days, with the same names below the changed one and a like total;
-* ``counts``: there are no such names, but the successor takes over within days at nearly the same total.
+* ``alias``: the alias list leads from the one's names to the other's, or from both to the same names;
+* ``spelling``: they differ in one name, and only in case, outer spaces or one character;
+* ``lower_names``: the successor is the next to appear with the same names but one higher up, and at a like total;
+* ``counts``: there are no names below the changed one, but the successor is the next to appear at nearly that total.
+
+A successor is looked for through all later days. The longer the silence before it, the less its total may have fallen,
+and of two spellings that lead up to one successor, the one that fell silent later wins.
 
 Namesakes that report side by side are therefore not linked, whatever the alias list says. Links always lead forward
 in time, so they form trees, and each tree is one place.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,13 +28,10 @@ from growthframe.operators.joins import keep_listed, key_hash, lookup
 from growthframe.operators.matching import count_band, near_spellings
 from growthframe.operators.rollup import drop_null_keys, history_arrays
 from growthframe.operators.series import with_peak
-from growthframe.runtime import materialize, run_together
-from growthframe.schemas import PLACE
-
-# A successor that is recognised by its total has to appear within this many days.
-MAX_WAIT_DAYS = 4
+from growthframe.runtime import materialize
+from growthframe.schemas import LOCALE, PLACE
 
-# A spelling that is used on no more days than this is a slip, and not a change of name.
+# A spelling that is used on no more days than this is a slip, unless the alias list says that it is the new name.
 SLIP_DAYS = 2
 
 # Smaller totals are too common to identify a place on their own.
@@ -44,10 +44,10 @@ _FINENESS = 8
 _RIVALS = ("part", "context")
 
 
-def _spellings(panel: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per spelling, with its history as arrays and whether it has ``stopped``."""
+def _spellings(panel: DataFrame, aliases: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per spelling, with its history as arrays, its listed names and whether it has ``stopped``."""
     described = {"id": F.monotonically_increasing_id(), "stopped": F.col("last_day") < calendar.latest}
-    return materialize(with_span(history_arrays(panel, PLACE)).withColumns(described))
+    return materialize(_with_listed_names(with_span(history_arrays(panel, PLACE)), aliases).withColumns(described))
 
 
 def _rivals(spellings: DataFrame) -> DataFrame:
@@ -67,64 +67,97 @@ def _rivals(spellings: DataFrame) -> DataFrame:
     return materialize(keep_listed(names, contexts.where("contested"), _RIVALS))
 
 
-def _listed_changes(aliases: DataFrame) -> DataFrame:
-    """Where the alias list leads each ``name``: to its next name, and to the end of its chain."""
-    columns = ["name_kind", "old_name"]
-    next_names = aliases_in_force(aliases).select(*columns, "new_name")
-    final_names = resolve_alias_chains(aliases).select(*columns, "final_name")
-    return next_names.union(final_names).dropna().toDF("part", "name", "other_name")
+def _appearances(spellings: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each spelling once for every day ``on`` which it begins or ``returns`` from a gap, with its ``total`` then."""
+    days, at = F.col("day"), F.col("at")
 
+    def follows_gap(index: Column) -> Column:
+        return ~(calendar.position(days[index]) - calendar.position(F.get(days, index - 1))).eqNullSafe(1)
 
-def _misspellings(names: DataFrame) -> DataFrame:
-    """Each ``name`` with every ``other_name`` of its context that is one edit away."""
-    pairs = near_spellings(drop_null_keys(names, ["name"]), _RIVALS)
-    both_ways = pairs.withColumn("name", F.explode(F.array("name_a", "name_b")))
-    return both_ways.select(*_RIVALS, "name", F.coalesce(F.nullif("name_a", "name"), "name_b").alias("other_name"))
+    starts = spellings.withColumn("at", F.explode(F.filter(F.sequence(F.lit(0), F.size(days) - 1), follows_gap)))
+    return starts.withColumns({"on": days[at], "total": F.col("confirmed")[at], "returns": at > 0})
 
 
-def _by_name(names: DataFrame, changes: DataFrame, evidence: str) -> DataFrame:
-    """Candidate links from each stopped spelling to the one that ``changes`` makes of it, if that was ever reported."""
-    stopped = names.where("stopped").select("id", *_RIVALS, "name")
-    changed = lookup(stopped, changes, changes.drop("other_name").columns, "inner")
-    successors = names.select(*_RIVALS, F.col("name").alias("other_name"), F.col("id").alias("successor"))
-    found = lookup(changed, successors, [*_RIVALS, "other_name"], "inner")
-    return found.select("id", "successor", F.lit(evidence).alias("linked_by"))
+def _with_next(endings: DataFrame, appearances: DataFrame, fits: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``next`` appearance in each ending's ``cell`` that ``fits``, however late; without one, drop the ending.
 
+    A cell's appearances are reduced to one a day, so the work is linear however many spellings share it. A day with
+    several singles out nobody, and has no ``successor``.
+    """
+    alone = F.when(F.count("*") == 1, F.min("id")).alias("successor")
+    daily = appearances.groupBy("cell", "on").agg(alone, F.avg("total").alias("total"))
+    listed = daily.groupBy("cell").agg(F.collect_list(F.struct("on", "total", "successor")).alias("appearances"))
+    following = F.array_min(F.filter("appearances", lambda one: (one["on"] > F.col("last_day")) & fits(one)))
+    return lookup(endings, listed, ["cell"], "inner").withColumn("next", F.explode(F.array_compact(F.array(following))))
+
+
+def _with_listed_names(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add the ``next_`` and the ``final_`` country and locale by the alias list, and the ``hops`` to those final ones."""
+    chains = resolve_alias_chains(aliases).join(aliases_in_force(aliases), ["name_kind", "old_name"])
+    spellings = spellings.withColumn("hops", F.lit(0))
+    for kind in LOCALE:
+        entry = F.struct("new_name", "final_name", "hops").alias("entry")
+        entries = chains.where(F.col("name_kind") == kind).select(F.col("old_name").alias(kind), entry)
+        listed = {
+            f"next_{kind}": F.coalesce("entry.new_name", kind),
+            f"final_{kind}": F.coalesce("entry.final_name", kind),
+            "hops": F.col("hops") + F.zeroifnull("entry.hops"),
+        }
+        spellings = lookup(spellings, entries, [kind]).withColumns(listed).drop("entry")
+    return spellings
+
+
+def _by_alias(spellings: DataFrame, calendar: Calendar) -> DataFrame:
+    """Candidate links to the next spelling with the same final names, and to those with either or both next names.
+
+    Next names matter where the list runs in a circle and so has no final ones.
+    """
 
-def _by_handover(names: DataFrame, calendar: Calendar) -> DataFrame:
-    """Candidate links from each stopped spelling to the one that next appears at its total.
+    def cell(kind: str, country: str, locale: str) -> Column:
+        return F.xxhash64(F.lit(kind), key_hash([country, locale, "admin2"]))
 
-    Appearances are reduced to one row per day and band of totals, so the work is linear however many rivals there are.
-    If the closest band holds several appearances, the totals single out nobody and give no link.
-    """
-    days, totals, at, last = map(F.col, ("day", "confirmed", "at", "last_total"))
-    cell = [*_RIVALS, "day", "returns", "band"]
+    resolved = cell("resolved", "final_country", "final_locale")
+    same, *renamed = (cell("reported", *names) for names in product(*((kind, f"next_{kind}") for kind in LOCALE)))
+    sought = F.array_except(F.array(resolved, *renamed), F.array(same))
+    endings = spellings.where("stopped").select("id", "last_day", F.explode(sought).alias("cell"))
+    appearances = _appearances(spellings, calendar).withColumn("cell", F.explode(F.array(resolved, same)))
+    found = _with_next(endings, appearances, lambda _: F.lit(True))
+    return found.select("id", "next.successor", F.lit("alias").alias("linked_by"))
 
-    def follows_gap(index: Column) -> Column:
-        return ~(calendar.position(days[index]) - calendar.position(F.get(days, index - 1))).eqNullSafe(1)
 
-    appearances = (
-        names.withColumn("at", F.explode(F.filter(F.sequence(F.lit(0), F.size(days) - 1), follows_gap)))
-        .withColumns({"day": days[at], "total": totals[at], "returns": at > 0})
-        .withColumn("band", count_band(F.col("total"), _FINENESS))
-        .groupBy(*cell)
-        .agg(F.when(F.count("*") == 1, F.min("id")).alias("successor"), F.avg("total").alias("total"))
-    )
+def _by_spelling(names: DataFrame) -> DataFrame:
+    """Candidate links from each stopped spelling to those of its context whose name is one edit away."""
+    pairs = near_spellings(drop_null_keys(names, ["name"]), _RIVALS)
+    both_ways = pairs.withColumn("name", F.explode(F.array("name_a", "name_b")))
+    changes = both_ways.select(*_RIVALS, "name", F.coalesce(F.nullif("name_a", "name"), "name_b").alias("other_name"))
+    changed = lookup(names.where("stopped").select("id", *_RIVALS, "name"), changes, [*_RIVALS, "name"], "inner")
+    successors = names.select(*_RIVALS, F.col("name").alias("other_name"), F.col("id").alias("successor"))
+    found = lookup(changed, successors, [*_RIVALS, "other_name"], "inner")
+    return found.select("id", "successor", F.lit("spelling").alias("linked_by"))
+
+
+def _by_handover(names: DataFrame, calendar: Calendar, slip_days: int) -> DataFrame:
+    """Candidate links from each stopped spelling to the one of its context that next appears at its total."""
+    last, backed = F.col("last_total"), F.col("has_lower_names")
     # Shared lower names are strong evidence, so with them the total only has to be of the same order.
-    backed = F.col("has_lower_names")
-    low, high = F.when(backed, last / 2).otherwise(last * 0.95), F.when(backed, last * 2 + 20).otherwise(last * 1.25)
+    fall, high = last * F.when(backed, 0.5).otherwise(0.05), F.when(backed, last * 2 + 20).otherwise(last * 1.25)
+
+    def fits(appearance: Column) -> Column:
+        n_steps = calendar.position(appearance["on"]) - calendar.position(F.col("last_day"))
+        return appearance["total"].between(last - F.try_divide(fall, n_steps), high)
+
+    cell = F.xxhash64(*_RIVALS, "returns", "band").alias("cell")
+    appearances = _appearances(names, calendar).withColumn("band", count_band(F.col("total"), _FINENESS))
     # Only a slip can be followed by the return of an older spelling.
-    may_return = F.when(F.col("n_days") <= SLIP_DAYS, F.lit([False, True])).otherwise(F.lit([False]))
+    may_return = F.when(F.col("n_days") <= slip_days, F.lit([False, True])).otherwise(F.lit([False]))
     endings = (
         names.where(F.col("stopped") & (last >= F.when(backed, 0).otherwise(MIN_TELLING_TOTAL)))
         .withColumn("returns", F.explode(may_return))
-        .withColumn("day", F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", MAX_WAIT_DAYS))))
-        .withColumn("band", F.explode(F.sequence(count_band(low, _FINENESS), count_band(high, _FINENESS))))
+        .withColumn("band", F.explode(F.sequence(count_band(last - fall, _FINENESS), count_band(high, _FINENESS))))
     )
-    closest = F.min(F.struct("day", F.abs(F.col("total") - last), "successor"))
+    closest = F.min(F.struct("next.on", F.abs(F.col("next.total") - last), "next.successor"))
     return (
-        lookup(endings, appearances, cell, "inner")
-        .where(F.col("total").between(low, high))
+        _with_next(endings.select("*", cell), appearances.select("*", cell), fits)
         .groupBy("id", "part", F.when(backed, "lower_names").otherwise("counts").alias("linked_by"))
         .agg(closest["successor"].alias("successor"))
         .select("id", "successor", "linked_by")
@@ -132,56 +165,61 @@ def _by_handover(names: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _best_links(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Each spelling's best successor, unless another spelling leads up to the same day of it with better evidence."""
+    """Each spelling's best successor, unless another spelling leads up to the same day of it with better evidence.
+
+    A link ``is_listed`` if it follows the alias list, and does not go back to a name that the list has retired.
+    """
     # Ids depend on the partitioning, so ties are broken by the names.
-    lot = key_hash(PLACE)
-    earlier = spellings.select("id", "last_day", "last_total", F.col("day").alias("own_days"), lot.alias("own_lot"))
-    later = spellings.select(F.col("id").alias("successor"), "day", "confirmed", lot.alias("lot"))
-    resumes_at = F.size(F.filter("day", lambda day: day <= F.col("last_day")))
-    doubt = F.when(F.col("linked_by") == "counts", 2).when(F.col("linked_by") == "lower_names", 1).otherwise(0)
-    jump = F.abs(F.get("confirmed", resumes_at) - F.col("last_total"))
+    described = spellings.select("id", "last_day", "last_total", "day", "confirmed", "hops", key_hash(PLACE).alias("lot"))
+    earlier = described.drop("confirmed").withColumnsRenamed({"day": "own_days", "hops": "own_hops", "lot": "own_lot"})
+    later = described.drop("last_day", "last_total").withColumnRenamed("id", "successor")
+    resumes_at, evidence = F.size(F.filter("day", lambda day: day <= F.col("last_day"))), F.col("linked_by")
+    merits = [
+        F.when(evidence == "counts", 2).when(evidence == "lower_names", 1).otherwise(0),
+        F.datediff("resumes", "last_day"),
+        F.abs(F.get("confirmed", resumes_at) - F.col("last_total")),
+    ]
+    is_listed = ((evidence == "alias") & (F.col("hops") <= F.col("own_hops"))).alias("is_listed")
     possible = (
-        lookup(candidates.join(earlier, "id"), later, ["successor"], "inner")
+        lookup(candidates.dropna().join(earlier, "id"), later, ["successor"], "inner")
         .withColumn("resumes", F.get("day", resumes_at))
         .where(F.col("resumes").isNotNull() & ~F.arrays_overlap("own_days", "day"))
-        .select(F.struct(doubt, "resumes", jump, "linked_by", "own_lot", "lot", "id", "successor").alias("link"))
+        .select(F.struct(*merits, evidence, "own_lot", "lot", "id", "successor", "resumes", is_listed).alias("link"))
     )
     best = F.min("link").alias("link")
     chosen = possible.groupBy("link.id").agg(best).groupBy("link.successor", "link.resumes").agg(best)
-    return chosen.select("link.id", "link.successor", "link.linked_by")
+    return chosen.select("link.id", "link.successor", "link.linked_by", "link.is_listed")
 
 
-def _links(spellings: DataFrame, aliases: DataFrame, calendar: Calendar) -> DataFrame:
-    """The ``successor`` of each spelling that has one. The three searches run side by side."""
+def _links(spellings: DataFrame, calendar: Calendar, slip_days: int) -> DataFrame:
+    """The ``successor`` of each spelling that has one."""
     names = _rivals(spellings)
-    found = run_together(
-        spellings.sparkSession,
-        lambda: _by_name(names, _listed_changes(aliases), "alias"),
-        lambda: materialize(_by_name(names, _misspellings(names), "spelling")),
-        lambda: materialize(_by_handover(names, calendar)),
-    )
-    return materialize(_best_links(reduce(DataFrame.union, found), spellings))
+    found = _by_alias(spellings, calendar).union(_by_spelling(names)).union(_by_handover(names, calendar, slip_days))
+    return materialize(_best_links(found, spellings))
 
 
-def link_places(panel: DataFrame, aliases: DataFrame) -> DataFrame:
+def link_places(panel: DataFrame, aliases: DataFrame, slip_days: int = SLIP_DAYS) -> DataFrame:
     """Each spelling's ``history_arrays``, with the ``place_id`` and the current names of the place that it stands for.
 
     The id is derived from the place's first spelling, so later renames do not change it. The current names are those
-    of its latest spelling that is more than a slip. ``linked_by`` is null for a spelling without a successor.
+    of its latest spelling that the alias list leads to or that was used on more than ``slip_days`` days, so that
+    today's typo is not published. ``linked_by`` is null for a spelling without a successor.
     """
     calendar = Calendar.of(panel)
-    spellings = _spellings(panel, calendar)
-    links = _links(spellings, aliases, calendar)
+    spellings = _spellings(panel, aliases, calendar)
+    links = _links(spellings, calendar, slip_days)
     chains = follow_chains(links.select(F.col("id").alias("old_name"), F.col("successor").alias("new_name")), [])
     roots = chains.select(F.col("old_name").alias("id"), F.col("final_name").alias("root"))
 
     # The spellings of a place take turns, so their number is bound by the calendar and not by the data.
     place = Window.partitionBy(F.coalesce("root", "id"))
     first = F.min(F.struct("first_day", F.md5(F.to_json(F.array(*PLACE))).alias("digest"))).over(place)
-    current = F.max(F.struct(F.col("n_days") > SLIP_DAYS, "last_day", *PLACE)).over(place)
+    is_listed = F.array_contains(F.collect_list(F.when(F.col("is_listed"), F.col("successor"))).over(place), F.col("id"))
+    current = F.max(F.struct("is_meant", "last_day", *PLACE)).over(place)
     return (
         spellings.join(links, "id", "left")
         .join(roots, "id", "left")
+        .withColumn("is_meant", is_listed | (F.col("n_days") > slip_days))
         .withColumns({"first": first, "current": current})
         .select(
             *PLACE,

@@ -17,10 +17,32 @@ from growthframe.schemas import BASE, FEED_TABLES, PLACE
 from tests.builders import GAP, day, moment, panel_of, panel_rows, write_parquet
 from tests.compare import assert_rows
 
-ALIASES = [(1, "locale", "Old", "Between"), (2, "locale", "Between", "New"), (3, "locale", "Twin", "twin")]
+ALIASES = [
+    (1, "locale", "Old", "Between"),
+    (2, "locale", "Between", "New"),
+    (3, "locale", "New", "Planned"),
+    (4, "locale", "Twin", "twin"),
+    (5, "country", "Oldland", "Newrealm"),
+    (6, "locale", "Oldshire", "Freshcounty"),
+    (7, "locale", "Retired", "Current"),
+    (8, "locale", "Hither", "Yonder"),
+    (9, "locale", "Yonder", "Hither"),
+]
 SPELLINGS = {
     ("Listed", "Old"): [1, 2, 3],
     ("Listed", "New"): [*GAP * 9, 500],
+    ("Oldland", "Oldshire", "Forge"): [1, 2, 3, 4],
+    ("Newrealm", "Freshcounty", "Forge"): [*GAP * 4, *range(5, 11)],
+    ("Fresh", "Retired", "Weir"): range(8),
+    ("Fresh", "Current", "Weir"): [*GAP * 8, 8, 9],
+    ("Relapse", "Current", "Ford"): range(9),
+    ("Relapse", "Retired", "Ford"): [*GAP * 9, 9],
+    ("Circle", "Hither", "Well"): [1, 1],
+    ("Circle", "Yonder", "Well"): [GAP, GAP, *[90] * 8],
+    ("Silent", "Heath", "Quarry"): [100, 110],
+    ("Silent", "Moorland", "Quarry"): [*GAP * 7, 150, 160, 170],
+    ("Fallen", "Marsh", "Sluice"): [100, 110],
+    ("Fallen", "Fenland", "Sluice"): [*GAP * 7, 70, 80, 90],
     ("Typo", "Harbour"): [1, 2, GAP, 4, 5, GAP, 7, 8, 9, GAP],
     ("Typo", "Harbur"): [GAP, GAP, 3],
     ("Typo", " HARBOUR"): [*GAP * 5, None],
@@ -81,7 +103,12 @@ def identities(spark, tmp_path_factory):
 def test_each_kind_of_evidence_links_and_nothing_else_does(identities):
     links = {names: (row.linked_by, row.current_locale) for names, row in identities.items() if row.linked_by}
     assert links == {
-        ("Listed", "Old"): ("alias", "Old"),
+        ("Listed", "Old"): ("alias", "New"),
+        ("Oldland", "Oldshire"): ("alias", "Freshcounty"),
+        ("Fresh", "Retired"): ("alias", "Current"),
+        ("Relapse", "Current"): ("alias", "Current"),
+        ("Circle", "Hither"): ("alias", "Yonder"),
+        ("Silent", "Heath"): ("lower_names", "Moorland"),
         ("Typo", "Harbur"): ("spelling", "Harbour"),
         ("Typo", " HARBOUR"): ("spelling", "Harbour"),
         ("Typo", "Harbour"): ("spelling", "Harbour"),
