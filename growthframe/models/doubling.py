@@ -1,37 +1,41 @@
 """How long a count took to double."""
 
-from bisect import bisect_right
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthframe.models.per_series import per_series
 from growthframe.operators.rollup import drop_null_keys, history_arrays
 
 
-def last_at_half(values: np.ndarray) -> list[int]:
-    """For each value, the index of the latest earlier one that is at most half as large, or -1.
+def _last_at_half(total: Column, at: Column) -> Column:
+    """On ``history_arrays``: the index of the latest total before ``at`` that is at most half of ``total``, or -1.
 
-    A value can only be the answer while everything after it is larger. Those candidates ascend, so they are bisected.
+    ``floors`` holds the least total from each index on. It ascends, so bisecting it finds the latest such total of the
+    whole series. Only where that comes later, after a fall by half, are the earlier totals searched one by one.
     """
-    lows, indexes, answers = [], [-1], []
-    for index, value in enumerate(values.tolist()):
-        answers.append(indexes[bisect_right(lows, value // 2)])
-        while lows and lows[-1] >= value:
-            lows.pop()
-            indexes.pop()
-        lows.append(value)
-        indexes.append(index)
-    return answers
+    half = F.shiftright(total, 1)
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get("floors", found + stride) <= half, found + stride).otherwise(found)
+
+    def unless_later(found: Column) -> Column:
+        earlier = F.transform(F.slice("confirmed", 1, at), lambda other, index: F.when(other <= half, index))
+        return F.when(found < at, found).otherwise(F.coalesce(F.array_max(earlier), F.lit(-1)))
+
+    return F.aggregate("strides", F.lit(-1), advance, unless_later)
 
 
 def doubling_times(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each day with a positive total, the last day on which it was at most half, and how long ago that is."""
-    half_days = F.transform(per_series(last_at_half, "array<int>", "confirmed"), lambda index: F.get("day", index))
+    n_days = F.size("day")
+    floors = F.transform("confirmed", lambda _, at: F.array_min(F.slice("confirmed", at + 1, n_days)))
+    strides = F.transform(F.sequence(F.ceil(F.log2(n_days)), F.lit(0)), lambda power: F.pow(2, power).cast("int"))
+    half_days = F.transform("confirmed", lambda total, at: F.when(total > 0, F.get("day", _last_at_half(total, at))))
     return (
         history_arrays(drop_null_keys(panel, keys), keys)
+        # As plain columns, these two would be inlined into the search and computed again for each of its steps.
+        .select("*", F.inline(F.array(F.struct(floors.alias("floors"), strides.alias("strides")))))
         .select(*keys, F.inline(F.arrays_zip("day", "confirmed", half_days.alias("half_day"))))
         .where(F.col("confirmed") > 0)
         .withColumn("doubling_days", F.datediff("day", "half_day"))

@@ -2,7 +2,8 @@
 
 An example is an entity on an *origin* day: its features come from the three weeks up to that day, and its outcome from
 the week after. The cut-off, a week before the latest day, is the origin of the test examples. Training examples have
-origins whole weeks earlier, so nothing that they see, outcome included, lies after the cut-off.
+origins any whole number of weeks earlier, back to the first week of the history. So every week that ends by the cut-off
+is learned from, and nothing after it.
 """
 
 import logging
@@ -105,12 +106,10 @@ def _with_features(examples: DataFrame) -> DataFrame:
     )
 
 
-def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> DataFrame:
+def _examples(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per entity and origin that has rows then and a week either side, with the struct ``features``."""
     calendar, positions, origin, filled = Calendar.of(panel), F.col("positions"), F.col("origin"), F.col("filled")
     cut_off = len(calendar.days) - 1 - WEEK
-    # Older days are not read. The extra week bridges a gap at the start of the earliest example.
-    oldest = calendar.back(min(WEEK * (training_weeks + 1) + LOOK_BACK + WEEK, len(calendar.days) - 1))
 
     def until_next_row(value: Column, index: Column) -> Column:
         end = F.coalesce(F.get(positions, index + 1), F.lit(len(calendar.days)))
@@ -122,11 +121,11 @@ def _examples(panel: DataFrame, keys: Sequence[str], training_weeks: int) -> Dat
     # One total per calendar position: 0 before the entity's first row, and the last known total in a gap.
     zeros = F.array_repeat(F.lit(0).cast("bigint"), positions[0] + LOOK_BACK)
     origins = F.filter(
-        F.lit([cut_off - WEEK * week for week in range(training_weeks + 1)]),
+        F.sequence(F.lit(max(cut_off, 0)), F.lit(0), F.lit(-WEEK)),
         lambda at: F.forall(F.array(at - WEEK, at, at + WEEK), lambda needed: F.array_contains(positions, needed)),
     )
     examples = (
-        history_arrays(drop_null_keys(panel.where(F.col("day") >= oldest), keys), keys)
+        history_arrays(drop_null_keys(panel, keys), keys)
         .withColumn("positions", F.transform("day", calendar.position))
         .withColumn("filled", F.concat(zeros, F.flatten(F.transform("confirmed", until_next_row))))
         .select(*keys, "filled", F.explode(origins).alias("origin"))
@@ -155,12 +154,12 @@ def _train(examples: DataFrame, outcome: Column, family: str) -> Column | None:
     return intercept + F.expr(" + ".join(f"features.{name} * {weight}D" for name, weight in zip(inputs, weights)))
 
 
-def forecast_weekly_cases(panel: DataFrame, keys: Sequence[str], training_weeks: int = 8) -> Backtest:
+def forecast_weekly_cases(panel: DataFrame, keys: Sequence[str]) -> Backtest:
     """Forecast next week's new cases by regression on logarithms; without training data, last week is repeated.
 
     The scores are the root mean squared logarithmic errors of the model and of repeating last week.
     """
-    examples = _examples(panel, keys, training_weeks)
+    examples = _examples(panel, keys)
     last_week, next_week = (F.greatest(name, F.lit(0)) for name in ("last_week", "next_week"))
     predictor = _train(examples, F.log1p(next_week), "gaussian")
     forecast = last_week.cast("double") if predictor is None else F.expm1(F.greatest(predictor, F.lit(0.0)))
@@ -174,9 +173,9 @@ def forecast_weekly_cases(panel: DataFrame, keys: Sequence[str], training_weeks:
     return _report("Weekly forecast", predictions, predictions.select(*errors).first().asDict())
 
 
-def predict_acceleration(panel: DataFrame, keys: Sequence[str], training_weeks: int = 8) -> Backtest:
+def predict_acceleration(panel: DataFrame, keys: Sequence[str]) -> Backtest:
     """The probability, by logistic regression, that next week brings more new cases than the last one did."""
-    examples = _examples(panel, keys, training_weeks)
+    examples = _examples(panel, keys)
     accelerated = F.col("next_week") > F.col("last_week")
     predictor = _train(examples, accelerated, "binomial")
     probability = F.lit(0.5) if predictor is None else 1 / (1 + F.exp(-predictor))

@@ -3,11 +3,13 @@
 Shapes are sorted along a Z-order curve, on which close points tend to lie close, and each is compared within its block
 of consecutive points. Blocks are cut by position, so they keep their size however many shapes are alike. A border can
 part true neighbours; the search is therefore repeated on randomly turned curves until it finds nearly all true
-neighbours of a sample, for which these are worked out exactly. Input that fits one block is searched exactly.
+neighbours of a sample, for which these are worked out exactly. Each further pass also doubles the blocks.
 """
 
 import logging
+import math
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ from growthframe.runtime import materialize
 log = logging.getLogger(__name__)
 
 CURVES_PER_PASS = 6
-MAX_PASSES = 8
 SAMPLE_SIZE = 256
+# The cosines of a block have to fit in a task's memory.
+MAX_BLOCK_SIZE = 2048
 
 
 def _directions(shapes: pa.Array) -> np.ndarray:
@@ -41,8 +44,8 @@ def z_order(directions: np.ndarray, curve: int) -> list[bytes]:
     return [row.tobytes() for row in np.packbits(bits.transpose(0, 2, 1).reshape(size, -1), axis=1)]
 
 
-def _in_blocks(points: DataFrame, curves: range, n_blocks: int, block_size: int) -> DataFrame:
-    """Each point once per ``curve``, with its ``block``. The last block takes the remainder, so none is too small."""
+def _in_blocks(points: DataFrame, curves: range, n_points: int, block_size: int) -> DataFrame:
+    """Each point once per ``curve``, with its ``block``. Blocks are equally large, and none is above ``block_size``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +55,7 @@ def _in_blocks(points: DataFrame, curves: range, n_blocks: int, block_size: int)
                 yield numbered.append_column("z", pa.array(z_order(directions, curve)))
 
     placed = points.mapInArrow(place, "id BIGINT, shape ARRAY<DOUBLE>, curve BIGINT, z BINARY")
-    block = F.least(F.expr(f"(row - 1) div {block_size}"), F.lit(n_blocks - 1))
+    block = F.expr(f"(row - 1) * {math.ceil(n_points / block_size)} div {n_points}")
     return with_row_number(placed, ["curve"], ["z", "id"], "row").select("id", "shape", "curve", block.alias("block"))
 
 
@@ -96,35 +99,36 @@ def _true_thresholds(points: DataFrame, k: int) -> DataFrame:
     return materialize(ranked.where(F.col("place") == k + 1))
 
 
-def _search_curves(points: DataFrame, k: int, n_blocks: int, block_size: int, min_recall: float) -> DataFrame:
-    thresholds, found = F.broadcast(_true_thresholds(points, k)), None
+def _search_curves(points: DataFrame, k: int, block_size: int, min_recall: float) -> DataFrame:
+    if not (n_points := points.count()):
+        return points.selectExpr("id", "id AS other", "1.0D AS similarity", "1 AS rank")
+    thresholds, found, reached = F.broadcast(_true_thresholds(points, k)), None, -1.0
     is_true_match = (F.col("similarity") >= F.col("threshold") - 1e-9).cast("int")
-    for first_curve in range(0, MAX_PASSES * CURVES_PER_PASS, CURVES_PER_PASS):
+    for first_curve in count(0, CURVES_PER_PASS):
         curves = range(first_curve, first_curve + CURVES_PER_PASS)
-        matches = _search_blocks(_in_blocks(points, curves, n_blocks, block_size), k)
+        matches = _search_blocks(_in_blocks(points, curves, n_points, block_size), k)
         found = materialize(_keep_best(matches if found is None else matches.union(found.drop("rank")), k))
-        recall = found.join(thresholds, "id").select(F.avg(is_true_match)).first()[0]
+        recall = found.join(thresholds, "id").select(F.coalesce(F.avg(is_true_match), F.lit(1.0))).first()[0]
         log.info("After %d curves, %.1f%% of the sample's matches are true neighbours.", curves.stop, 100 * recall)
         if recall >= min_recall:
             return found
-    log.warning("The search ended at a recall of %.1f%%; a larger block_size would raise it.", 100 * recall)
-    return found
+        if recall <= reached and block_size == MAX_BLOCK_SIZE:
+            raise RuntimeError(f"The search stalled at a recall of {recall:.1%}, below the {min_recall:.1%} asked for.")
+        reached, block_size = recall, min(2 * block_size, MAX_BLOCK_SIZE)
 
 
 def nearest_shapes(
-    shapes: DataFrame, keys: Sequence[str], k: int = 5, block_size: int = 1024, min_recall: float = 0.96
+    shapes: DataFrame, keys: Sequence[str], k: int = 5, block_size: int = 256, min_recall: float = 0.96
 ) -> DataFrame:
-    """For each entity, ``k`` others (``neighbour_<key>``) ranked by the exact cosine ``similarity`` of their shapes."""
-    if block_size <= k:
-        raise ValueError("A block must hold more than k shapes.")
+    """For each entity, ``k`` others (``neighbour_<key>``) ranked by the exact cosine ``similarity`` of their shapes.
+
+    The search goes on until its sample has reached ``min_recall``, and raises if it stops making progress before that.
+    """
+    if not 2 * k < block_size <= MAX_BLOCK_SIZE:
+        raise ValueError(f"A block must hold more than 2 * k shapes, and at most {MAX_BLOCK_SIZE}.")
     ship_with_tasks()
     named = materialize(shapes.withColumn("id", F.monotonically_increasing_id()))
-    points = named.select("id", "shape")
-    n_blocks = points.count() // block_size
-    if n_blocks > 1:
-        found = _search_curves(points, k, n_blocks, block_size, min_recall)
-    else:
-        found = _keep_best(_search_blocks(points.withColumns({"curve": F.lit(0), "block": F.lit(0)}), k), k)
+    found = _search_curves(named.select("id", "shape"), k, block_size, min_recall)
     neighbour = {key: f"neighbour_{key}" for key in keys}
     others = named.select("id", *keys).withColumnsRenamed({"id": "other", **neighbour})
     with_names = lookup(found.join(named.select("id", *keys), "id"), others, ["other"], "inner")

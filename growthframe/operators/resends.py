@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthframe.functions.ratios import ratio
 from growthframe.operators.cleaning import project_base
-from growthframe.operators.joins import key_hash, prefilter
+from growthframe.operators.joins import key_hash
 from growthframe.operators.rollup import drop_null_keys, total, total_if
 from growthframe.runtime import materialize
 from growthframe.schemas import PLACE
@@ -29,21 +29,20 @@ def latest_per_place(panel: DataFrame) -> DataFrame:
 
 
 def repeated_reports(panel: DataFrame) -> DataFrame:
-    """The places with several rows on a day, and the ``excess`` of their sum over the count that arrived last."""
-    keys, count = [*PLACE, "day"], F.col("confirmed")
-    suspects = panel.groupBy(key_hash(keys)).count().where(F.col("count") > 1)
-    by_value = (
-        prefilter(panel, keys, suspects)
-        .groupBy(*keys, "confirmed")
-        .agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
-    )
-    by_day = by_value.groupBy(*keys).agg(
-        F.sum("copies").alias("n_rows"),
-        F.count(count).alias("n_values"),
-        total(count * F.col("copies")).alias("summed"),
+    """The places with several rows on a day, and the ``excess`` of their sum over the count that arrived last.
+
+    This is one aggregate with a state of fixed size, reduced on the map side. Only ``n_values``, the number of distinct
+    counts, takes a second exchange, and only if it is selected.
+    """
+    count = F.col("confirmed")
+    by_day = panel.groupBy(key_hash([*PLACE, "day"]), *PLACE, "day").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct(count).alias("n_values"),
+        total().alias("summed"),
         F.max(F.when(count.isNotNull(), F.struct("received_at", count)))["confirmed"].alias("newest"),
     )
-    return by_day.where(F.col("n_rows") > 1).withColumn("excess", F.zeroifnull(F.col("summed") - F.col("newest")))
+    repeated = by_day.where(F.col("n_rows") > 1).drop("key_hash")
+    return repeated.withColumn("excess", F.zeroifnull(F.col("summed") - F.col("newest")))
 
 
 def without_resends(panel: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from growthframe.models import curves, forecast, neighbours, regimes, repair, trajectories
+from growthframe.models import curves, forecast, neighbours, regimes, repair, trajectories, transmission
+from growthframe.operators.rollup import hierarchy_rollup
 from growthframe.runtime import output_folder, small_frame
 from growthframe.schemas import LOCALE
 from growthframe.sinks.csv_files import write_csv
@@ -31,6 +32,11 @@ def exponential_growth_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return curves.exponential_fit(read_panel(spark, sf_dir), LOCALE)
 
 
+def reproduction_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For the world, each country and each locale, day by day: how many new cases each case causes, and how surely."""
+    return transmission.reproduction_numbers(hierarchy_rollup(read_panel(spark, sf_dir)), ["level", *LOCALE])
+
+
 def similar_trajectories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each locale, about the five locales anywhere whose last twelve weeks had the most similar shape."""
     return neighbours.nearest_shapes(trajectories.weekly_shapes(read_panel(spark, sf_dir), LOCALE), LOCALE)

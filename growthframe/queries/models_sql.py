@@ -1,6 +1,7 @@
 """What the models with a closed form return, as DuckDB SQL."""
 
-from growthframe.queries.shared_sql import LATEST_DAY, LOCALE_TOTALS
+from growthframe.queries.series_sql import HIERARCHY_ROLLUP
+from growthframe.queries.shared_sql import LATEST_DAY, LOCALE_TOTALS, steps
 
 EXPONENTIAL_GROWTH_FIT = f"""
     WITH fits AS (
@@ -26,3 +27,22 @@ MONOTONE_SERIES_REPAIR = f"""
     FROM (SELECT *, min(mean) OVER (PARTITION BY country, locale, start ORDER BY day DESC) AS least_mean FROM means)
     GROUP BY ALL
 """
+
+_SERIAL_WEIGHTS = [f"{age * age} * exp(-0.6 * {age})" for age in range(1, 15)]
+_EXPOSURE = " + ".join(f"lag(incidence, {age}) OVER w * {weight}" for age, weight in enumerate(_SERIAL_WEIGHTS, 1))
+
+REPRODUCTION_NUMBERS = f"""
+    WITH spread AS (
+        SELECT level, country, locale, day_before + unnest(generate_series(1, s.day - day_before))::INT AS day,
+            greatest(new, 0) / (s.day - day_before) AS incidence
+        FROM {steps(f"({HIERARCHY_ROLLUP})", "level, country, locale")} s
+    ),
+    exposed AS (
+        SELECT *, ({_EXPOSURE}) / ({" + ".join(_SERIAL_WEIGHTS)}) AS exposure, row_number() OVER w AS age
+        FROM spread WINDOW w AS (PARTITION BY level, country, locale ORDER BY day)
+    )
+    SELECT level, country, locale, day,
+        list_sum(list(incidence) OVER w) AS cases, list_sum(list(exposure) OVER w) AS pressure,
+        (1 + cases) / (0.2 + nullif(pressure, 0)) AS r_mean, sqrt(1 + cases) / (0.2 + nullif(pressure, 0)) AS r_sd
+    FROM exposed WINDOW w AS (PARTITION BY level, country, locale ORDER BY day ROWS 6 PRECEDING) QUALIFY age >= 21
+"""

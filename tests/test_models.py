@@ -10,13 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from growthframe.models import doubling, forecast, neighbours, repair, trajectories
+from growthframe.models import doubling, forecast, neighbours, repair, trajectories, transmission
 from growthframe.operators.calendar import Calendar
 from growthframe.queries import models, shared_sql, trends
 from growthframe.runtime import small_frame
 from growthframe.schemas import LOCALE
 from growthframe.sources.tables import read_panel
-from tests.builders import GAP, panel_of
+from tests.builders import GAP, day, panel_of
 from tests.compare import assert_rows, fetch, rows_of
 
 SERIES = st.lists(st.integers(-5, 40), min_size=1, max_size=12).map(np.array)
@@ -45,11 +45,26 @@ def test_the_repair_equals_the_max_min_formula(values):
     assert repair.closest_non_decreasing(values) == pytest.approx(expected)
 
 
-@settings(database=None)
-@given(SERIES)
-def test_the_half_way_day_equals_a_full_search(values):
-    expected = [max(np.flatnonzero(2 * values[:at] <= value), default=-1) for at, value in enumerate(values)]
-    assert doubling.last_at_half(values) == expected
+def test_doubling_times_equal_a_full_search(spark):
+    random, expected = np.random.default_rng(0), []
+    counts = {f"jumps {size}": random.integers(-5, 40, size).tolist() for size in range(1, 70)}
+    counts |= {f"grows {size}": random.integers(-2, 9, size).cumsum().tolist() for size in range(1, 70)}
+    for name, values in counts.items():
+        for number, value in enumerate(values, 1):
+            half = max((at for at, other in enumerate(values[: number - 1], 1) if 2 * other <= value), default=None)
+            expected += [(name, day(number), value, half and day(half), half and number - half)] * (value > 0)
+    assert_rows(doubling.doubling_times(panel_of(spark, counts), ["country"]), expected)
+
+
+def test_reproduction_numbers_spread_gaps_ignore_falls_and_need_pressure(spark):
+    counts = {
+        "Steady": [0, *GAP * 9, *range(100, 220, 10)],
+        "Wakes": [50, *[40] * 20, 43, GAP],
+        "Short": range(21),
+    }
+    estimates = transmission.reproduction_numbers(panel_of(spark, counts), ["country"])
+    steady = ("Steady", day(22), 70.0, 70.0, 71 / 70.2, math.sqrt(71) / 70.2)
+    assert_rows(estimates, [steady, ("Wakes", day(22), 3.0, 0.0, None, None)])
 
 
 def test_no_cut_into_regimes_is_better(spark, messy_tables):
@@ -114,6 +129,23 @@ def test_neighbours_agree_with_comparing_all_pairs(spark, size, block_size, min_
     assert sum(similarity >= ranked[name, -k] - 1e-9 for name, *_, similarity in found) >= min_recall * len(found)
 
 
+def test_similar_trajectories_are_nearly_all_true_neighbours(spark, large_tables):
+    shapes = rows_of(trajectories.weekly_shapes(read_panel(spark, large_tables), LOCALE))
+    unit = np.array([np.divide(shape, np.linalg.norm(shape)) for *_, shape in shapes])
+    fifth_best = dict(zip((row[:2] for row in shapes), np.sort(unit @ unit.T)[:, -6]))
+
+    found = rows_of(models.similar_trajectories(spark, large_tables))
+
+    assert len(found) == 5 * len(shapes) > 5 * 1024, "there must be several blocks"
+    assert np.mean([row[-1] >= fifth_best[row[:2]] - 1e-9 for row in found]) >= 0.9
+
+
+def test_a_search_that_cannot_reach_its_recall_fails(spark):
+    shapes = shapes_frame(spark, np.eye(12) + 1)
+    with pytest.raises(RuntimeError, match="stalled"):
+        neighbours.nearest_shapes(shapes, ["name"], block_size=neighbours.MAX_BLOCK_SIZE, min_recall=1.1)
+
+
 def test_clusters_explain_much_of_the_spread(spark, large_tables):
     rows = models.cluster_trajectories(spark, large_tables).select("shape", "cluster", "distance").collect()
     shapes, clusters, distances = map(np.array, zip(*rows))
@@ -160,6 +192,16 @@ def test_predictions_do_not_depend_on_the_held_out_week(spark, messy_tables, mod
     assert all(math.isfinite(value) for *_, value in before)
 
 
+@pytest.mark.parametrize("model", [forecast.forecast_weekly_cases, forecast.predict_acceleration])
+def test_even_the_first_weeks_of_a_long_history_are_learned_from(spark, model):
+    totals = np.random.default_rng(0).integers(0, 50, (8, 169)).cumsum(axis=1)
+    altered = totals.copy()
+    altered[:, :10] = 0
+    panels = (panel_of(spark, dict(zip("ABCDEFGH", counts.tolist()))) for counts in (totals, altered))
+    before, after = (sorted(rows_of(model(panel, ["country"]).predictions)) for panel in panels)
+    assert [row[:-1] for row in before] == [row[:-1] for row in after] and before != after
+
+
 def test_without_earlier_weeks_the_models_fall_back(spark):
     panel = panel_of(spark, {("A", "a"): range(0, 30, 2), ("A", "late"): [GAP, *range(14)]})
     assert_rows(forecast.forecast_weekly_cases(panel, LOCALE).predictions, [("A", "a", 14, 14, 14.0)])

@@ -1,6 +1,8 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from datetime import date
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -9,12 +11,12 @@ from pyspark.sql import functions as F
 
 from growthframe import runtime
 from growthframe.cli import ready_made_queries
-from growthframe.defaults import DEFAULT_SCOPE
+from growthframe.operators import anomalies, calendar, charts, rankings
 from growthframe.operators.calendar import Calendar
-from growthframe.operators.charts import entity_series_in_one_pass
 from growthframe.operators.growth import country_growth
+from growthframe.operators.resends import repeated_reports
 from growthframe.sources.tables import read_country, read_panel
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -35,7 +37,7 @@ def assert_shape(plan: str, scans: list[str], n_shuffles: int) -> None:
     found = steps(plan)
     assert re.findall(r"^\(\d+\) Scan (\w+)", plan, re.MULTILINE) == scans
     assert found.count("Exchange") == n_shuffles
-    assert found[found.index("Exchange") - 1] == "HashAggregate", "rows must be summed before they are shuffled"
+    assert found[found.index("Exchange") - 1].endswith("Aggregate"), "rows must be summed before they are shuffled"
     assert not [step for step in found if re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", step)]
 
 
@@ -51,15 +53,31 @@ def assert_shape(plan: str, scans: list[str], n_shuffles: int) -> None:
         ("reporting_gaps", 2),
         ("downward_revisions", 2),
         ("backlog_spikes", 2),
+        ("doubling_times", 2),
+        ("repeated_report_audit", 2),
+        ("reproduction_numbers", 2),
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(plan_of, query, n_shuffles):
     assert_shape(plan_of(query), ["parquet"], n_shuffles)
 
 
-def test_the_one_pass_series_is_one_pass(spark, sample_tables, plan_of):
-    panel = read_panel(spark, sample_tables)
-    assert_shape(plan_of(entity_series_in_one_pass(panel, DEFAULT_SCOPE, Calendar.of(panel).latest)), ["parquet"], 2)
+def test_resends_are_found_in_one_exchange(spark, sample_tables, plan_of):
+    assert_shape(plan_of(repeated_reports(read_panel(spark, sample_tables)).drop("n_values")), ["parquet"], 1)
+
+
+@pytest.mark.parametrize(
+    "module, query", [(charts, "entity_series"), (anomalies, "chart_table_mismatch"), (rankings, "peak_day_contributors")]
+)
+def test_results_stay_when_a_prefilter_is_too_large_to_broadcast(spark, messy_tables, monkeypatch, module, query):
+    expected = rows_of(ready_made_queries()[query](spark, messy_tables))
+    monkeypatch.setattr(module, "prefilter", partial(module.prefilter, limit=0))
+    assert_rows(ready_made_queries()[query](spark, messy_tables), expected)
+
+
+def test_the_width_of_a_sorted_write_follows_the_rows(spark, sample_tables):
+    large = Calendar({date(2020, 3, 1): 1_000 * calendar.ROWS_PER_TASK})
+    assert large.in_day_order(read_panel(spark, sample_tables)).rdd.getNumPartitions() == 1_000
 
 
 @pytest.mark.parametrize("query", ["entity_series", "chart_points"])
