@@ -62,6 +62,12 @@ def panel_rows(counts: Mapping[tuple | str, Iterable]) -> list[tuple]:
     return rows
 
 
+def report_rows(counts: Mapping[tuple | str, Iterable], delay: int = 1) -> list[tuple]:
+    """The same as rows of ``daily_reports`` that arrive ``delay`` days after their own."""
+    received = {on: datetime(on.year, on.month, on.day) + timedelta(delay) for *_, on, _ in panel_rows(counts)}
+    return [(on, *place, count, None, None, None, received[on]) for *place, on, count in panel_rows(counts)]
+
+
 def panel_of(spark: SparkSession, counts: Mapping[tuple | str, Iterable]) -> DataFrame:
     return small_frame(spark, panel_rows(counts), BASE)
 

@@ -1,13 +1,15 @@
 """One Spark session for all tests, and the folders of tables on which the queries run."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from growthframe.runtime import SHARED_FOLDER
+from growthframe.schemas import FEED_TABLES
 from growthframe.session import start_session
+from tests.builders import report_rows, write_parquet
 from tests.messy_feed import write_messy_feed
 
 
@@ -41,3 +43,15 @@ def messy_tables(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("messy")
     write_messy_feed(folder)
     return str(folder)
+
+
+@pytest.fixture
+def feed(spark, tmp_path) -> Callable[..., str]:
+    """Writes a folder of tables: the reports from each place's ``counts``, and any others from their rows."""
+
+    def write(counts: dict | None = None, **tables: list[tuple]) -> str:
+        for name, rows in {"daily_reports": report_rows(counts or {}), **tables}.items():
+            write_parquet(tmp_path / f"{name}.parquet", rows, FEED_TABLES[name])
+        return str(tmp_path)
+
+    return write
