@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthframe.operators.joins import lookup
+from growthframe.operators.joins import lookup, sized_for_join
 from growthframe.operators.rollup import drop_null_keys, total, total_if
-from growthframe.runtime import materialize
+from growthframe.runtime import materialize_counted
 from growthframe.schemas import LOCALE
 
+JUMPS_PER_PASS = 3
+
 
 def aliases_in_force(aliases: DataFrame) -> DataFrame:
     """The latest complete entry for each ``name_kind`` and ``old_name``."""
@@ -35,9 +37,9 @@ def apply_aliases(panel: DataFrame, aliases: DataFrame) -> DataFrame:
 def follow_chains(renames: DataFrame, within: Sequence[str]) -> DataFrame:
     """Follow each ``old_name`` through ``new_name`` to its ``final_name``; ``hops`` counts the changes on the way.
 
-    ``renames`` has one row per ``within`` and ``old_name``. Each pass lets every unfinished walk take over the progress
-    of the name on which it stands, so a chain of n steps takes about log2(n) passes. A pass that finishes no walk
-    proves that the rest never end; those are ``in_cycle`` and have no final name.
+    ``renames`` has one row per ``within`` and ``old_name``. In each pass every unfinished walk takes over, three times,
+    the progress of the name on which it stands, so a chain of n steps takes about log4(n) passes. A pass that finishes
+    no walk proves that the rest never end; those are ``in_cycle`` and have no final name.
     """
     stays, done = F.col("old_name") == F.col("new_name"), F.col("done")
     first_step = [F.col("new_name").alias("at"), (~stays).cast("bigint").alias("hops"), stays.alias("done")]
@@ -47,13 +49,16 @@ def follow_chains(renames: DataFrame, within: Sequence[str]) -> DataFrame:
         (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
         F.coalesce("ahead.done", F.lit(True)).alias("done"),
     ]
-    walks = materialize(renames.select(*within, "old_name", *first_step))
-    finished: list[DataFrame] = []
-    while True:
-        ahead = reduce(DataFrame.union, finished, walks).select(*within, *progress)
+    walks, n_names, n_done = materialize_counted(renames.select(*within, "old_name", *first_step), done)
+    finished, n_walks = [], n_names
+    while n_done < n_walks:
+        ahead = sized_for_join(reduce(DataFrame.union, finished, walks).select(*within, *progress), n_names)
         finished.append(walks.where(done))
-        walks = materialize(lookup(walks.where(~done), ahead, [*within, "at"]).select(*within, "old_name", *taken_over))
-        if walks.where(done).isEmpty():
+        walks = walks.where(~done)
+        for _ in range(JUMPS_PER_PASS):
+            walks = lookup(walks, ahead, [*within, "at"]).select(*within, "old_name", *taken_over)
+        walks, n_walks, n_done = materialize_counted(walks, done)
+        if not n_done:
             break
     return reduce(DataFrame.union, finished, walks).select(
         *within,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthframe.runtime import materialize
+from growthframe.runtime import materialize_counted
 
 # Either keeps a broadcast in the tens of megabytes.
 MAX_BROADCAST_ROWS = 100_000
@@ -34,10 +34,14 @@ def exclude_entities(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) ->
     return lookup(rows, listed.select(*keys), keys, "left_anti")
 
 
+def sized_for_join(table: DataFrame, n_rows: int, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a table of ``n_rows`` short rows for a broadcast join or, beyond ``limit`` rows, for a shuffled one."""
+    return table.hint("broadcast" if n_rows <= limit else "merge")
+
+
 def broadcast_if_few(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of short rows, and mark it for a broadcast join or, beyond ``limit`` rows, for a shuffled one."""
-    table = materialize(table)
-    return table.hint("broadcast" if table.count() <= limit else "merge")
+    """Store and count a table of short rows, and mark it as ``sized_for_join``."""
+    return sized_for_join(*materialize_counted(table), limit)
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -50,7 +54,7 @@ def prefilter(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, limit: in
 
     This only saves work. Beyond ``limit`` hashes all rows stay, so the caller has to apply the exact condition later.
     """
-    hashes = materialize(hashes.select("key_hash"))
-    if hashes.count() > limit:
+    hashes, n_hashes = materialize_counted(hashes.select("key_hash"))
+    if n_hashes > limit:
         return rows
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("key_hash"), "left_semi")

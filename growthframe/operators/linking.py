@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from growthframe.operators.aliases import aliases_in_force, follow_chains, resolve_alias_chains
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.coverage import with_span
-from growthframe.operators.joins import keep_listed, key_hash, lookup
+from growthframe.operators.joins import keep_listed, key_hash, lookup, sized_for_join
 from growthframe.operators.matching import count_band, near_spellings
 from growthframe.operators.rollup import drop_null_keys, history_arrays
 from growthframe.operators.series import with_peak
-from growthframe.runtime import materialize
+from growthframe.runtime import materialize, materialize_counted
 from growthframe.schemas import LOCALE, PLACE
 
 # A spelling that is used on no more days than this is a slip, unless the alias list says that it is the new name.
@@ -195,7 +195,7 @@ def _links(spellings: DataFrame, calendar: Calendar, slip_days: int) -> DataFram
     """The ``successor`` of each spelling that has one."""
     names = _rivals(spellings)
     found = _by_alias(spellings, calendar).union(_by_spelling(names)).union(_by_handover(names, calendar, slip_days))
-    return materialize(_best_links(found, spellings))
+    return _best_links(found, spellings)
 
 
 def link_places(panel: DataFrame, aliases: DataFrame, slip_days: int = SLIP_DAYS) -> DataFrame:
@@ -207,7 +207,7 @@ def link_places(panel: DataFrame, aliases: DataFrame, slip_days: int = SLIP_DAYS
     """
     calendar = Calendar.of(panel)
     spellings = _spellings(panel, aliases, calendar)
-    links = _links(spellings, calendar, slip_days)
+    links, n_links = materialize_counted(_links(spellings, calendar, slip_days))
     chains = follow_chains(links.select(F.col("id").alias("old_name"), F.col("successor").alias("new_name")), [])
     roots = chains.select(F.col("old_name").alias("id"), F.col("final_name").alias("root"))
 
@@ -217,8 +217,8 @@ def link_places(panel: DataFrame, aliases: DataFrame, slip_days: int = SLIP_DAYS
     is_listed = F.array_contains(F.collect_list(F.when(F.col("is_listed"), F.col("successor"))).over(place), F.col("id"))
     current = F.max(F.struct("is_meant", "last_day", *PLACE)).over(place)
     return (
-        spellings.join(links, "id", "left")
-        .join(roots, "id", "left")
+        spellings.join(sized_for_join(links, n_links), "id", "left")
+        .join(sized_for_join(roots, n_links), "id", "left")
         .withColumn("is_meant", is_listed | (F.col("n_days") > slip_days))
         .withColumns({"first": first, "current": current})
         .select(

@@ -14,7 +14,8 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +68,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``materialize``, followed by the number of rows and of those that meet each condition, at no further pass."""
+    observation, counts = Observation(), [F.count("*"), *map(F.count_if, conditions)]
+    stored = materialize(rows.observe(observation, *(count.alias(f"n_{at}") for at, count in enumerate(counts))))
+    return stored, *(observation.get[f"n_{at}"] for at in range(len(counts)))
+
+
 def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
     for entry in folder.iterdir():
         if entry.is_dir():
