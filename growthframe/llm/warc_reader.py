@@ -148,10 +148,10 @@ def archive_records(stream: BinaryIO) -> Iterator[dict]:
                 _seek_frame(stream, offset + 1)
 
 
-def _open(path: str, content: bytes | None) -> BinaryIO:
+def _open(uri: str, content: bytes | None) -> BinaryIO:
     if content is not None:
         return io.BytesIO(content)
-    system, name = FileSystem.from_uri(path)
+    system, name = FileSystem.from_uri(uri)
     return io.BufferedReader(system.open_input_file(name), BLOCK_BYTES)
 
 
@@ -179,18 +179,19 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True, max_loa
     """
     ship_library(spark)
     reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    files, is_small = reader.load(escape_glob(folder)), F.col("length") <= max_loaded_bytes
-    large = files.where(~is_small).select("path", F.lit(None).cast("binary").alias("content"))
+    files = reader.load(escape_glob(folder)).withColumn("uri", F.col("_metadata.file_path"))
+    is_small = F.col("length") <= max_loaded_bytes
+    large = files.where(~is_small).select("path", "uri", F.lit(None).cast("binary").alias("content"))
     schema = to_arrow_schema(StructType.fromDDL(RECORDS))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                with _open(path, content.as_py()) as stream:
+            for path, uri, content in zip(batch["path"].to_pylist(), batch["uri"], batch["content"]):
+                with _open(uri.as_py(), content.as_py()) as stream:
                     for record in archive_records(stream):
                         if strict and "error" in record:
                             raise DamagedArchiveError(f"{path}, byte {record['offset']}: {record['error']}")
                         yield {"path": path, **record}
 
-    files = files.where(is_small).select("path", "content").union(large)
+    files = files.where(is_small).select("path", "uri", "content").union(large)
     return files.mapInArrow(lambda batches: _in_batches(records(batches), schema), RECORDS)
