@@ -1,7 +1,8 @@
 """From raw documents to a training stream, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on everything that
-the stage before it kept. All but the last return the columns of ``documents``.
+the stage before it kept. All but the last return the columns of ``documents``. In every stage, further columns of any
+name pass through, texts of any length are read whole, and no rows give no rows.
 
     python corpus_pipeline.py TABLES TARGET
 """
@@ -17,6 +18,7 @@ from growthframe.llm.language import fit_language_model
 from growthframe.llm.near_duplicates import MinHash, drop_near_duplicates
 from growthframe.llm.queries import SCHEDULES
 from growthframe.llm.repeats import remove_repeats
+from growthframe.llm.rows import whole_row
 from growthframe.runtime import output_folder
 from growthframe.session import start_session
 from growthframe.sources.filesystem import escape_glob
@@ -24,18 +26,30 @@ from growthframe.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are far from every language that the corpus is labelled with."""
-    return docs.where(~fit_language_model(docs).columns("text")["rejected"])
+    """Drop the documents that are far from every language that the corpus is labelled with.
+
+    Null, empty and letterless texts go too. Each row is judged by its text alone, so one with a null ``lang`` or id, or
+    a repeated one, is treated like any other. In a corpus without any label, only the texts without a letter go.
+    """
+    model = fit_language_model(docs)
+    return docs.where(~model.columns("text")["rejected"] if len(model.languages) else F.col("text").rlike(r"\p{L}"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles."""
+    """Keep the first of each group of documents that are linked by sharing 80% of their five-word shingles.
+
+    First is the smallest id, with null last; of repeated rows one stays. Null and wordless texts link with nothing.
+    """
     return drop_near_duplicates(docs, MinHash(threshold=0.8))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more from all but their first document, and drop documents that had nothing else."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")), window=50)
+    """Cut passages of 50 words or more from all but their first document, and drop documents that had nothing else.
+
+    ``n_chars`` follows a cut. Null and empty texts and rows without an id stay as they are, and rows that share an id
+    take nothing from each other.
+    """
+    cut = remove_repeats(docs.select("doc_id", "text", whole_row()), window=50)
     is_cut = F.col("n_removed") > 0
     shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     kept = F.when(~is_cut, F.array("row")).when(F.col("n_removed") < F.col("n_words"), F.array(shortened))
@@ -44,12 +58,19 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is quoted from the benchmark."""
+    """Drop the documents of which a twentieth or more is quoted from the benchmark.
+
+    Each row is judged by its text alone, whatever its id. Null and wordless texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its target, and put the documents in training order."""
+    """Thin out or repeat each source to its target, and put the documents in training order, ties by id.
+
+    Adds, or replaces, ``epoch``, ``taken`` and ``position``. Null is a source like any other, repeated rows are drawn
+    separately, and null and wordless texts are never drawn.
+    """
     return training_stream(docs, plan_curriculum(docs, schedules_in_turn(SCHEDULES)))
 
 

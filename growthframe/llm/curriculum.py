@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.llm.blocks import text_columns
-from growthframe.llm.rows import row_key
+from growthframe.llm.rows import row_key, unpack_row, whole_row
 from growthframe.llm.words import Words
 from growthframe.operators.joins import lookup
 from growthframe.operators.ordering import with_row_number, with_sum_before
@@ -107,7 +107,7 @@ def plan_curriculum(
     document, so that the source meets its target to the word. Reruns with one ``seed`` agree.
 
     Null is a source like any other. Null and wordless texts have size 0 and no draws. Rows with null or repeated ids
-    are documents of their own. No rows give no rows.
+    are documents of their own. Texts of any length are counted whole, other columns are ignored, and no rows give no rows.
     """
     size = text_columns(lambda texts: [Words(texts).counts], "size long", text_col)["size"]
     key = row_key(id_col, text_col, source_col)
@@ -142,11 +142,9 @@ def training_stream(
 
     They are range-sorted by position, ties by id, so the files written from them can be read in the order of their
     names. Texts stay whole; a reader takes the first ``taken`` words. Of rows that agree in id, text and source, one
-    stands in for all.
+    stands in for all. Other columns pass through, unless they have the name of an added one.
     """
     key = row_key(id_col, text_col, source_col)
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    rows = docs.select(key.alias("key"), whole_row()).dropDuplicates(["key"])
     drawn = plan.select("key", F.inline("draws")).join(rows, "key").orderBy("position", "key", "epoch")
-    columns = {name: F.col("row")[name] for name in docs.columns}
-    columns |= {name: F.col(name) for name in ("epoch", "taken", "position")}
-    return drawn.select(*(column.alias(name) for name, column in columns.items()))
+    return unpack_row(drawn, {name: F.col(name) for name in ("epoch", "taken", "position")})

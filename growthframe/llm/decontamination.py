@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from growthframe.llm.arrays import owners, ranges, runs, stable_order
 from growthframe.llm.blocks import as_bytes, as_lists, text_columns
+from growthframe.llm.rows import unpack_row, whole_row
 from growthframe.llm.words import LOWER_CASE_NO_PUNCTUATION, Words
 from growthframe.runtime import materialize
 
@@ -127,11 +128,12 @@ def _words_covered(matches: Column) -> Column:
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, text_col: str) -> DataFrame:
     """Each input ``row`` as a struct, with its ``n_words``, its ``matches`` and the ``n_hit`` words in them."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_MATCHES).alias("matches"))
+    rows = docs.select(whole_row(), F.array().cast(_MATCHES).alias("matches"))
     for number, block in enumerate(_item_blocks(items, window, block_bytes)):
         # Finishing one block before the next begins keeps a single block in memory.
         rows = materialize(rows) if number else rows
-        found = text_columns(block.search, f"n_words long, matches {_MATCHES}", F.col("row")[text_col])
+        schema = f"n_words long, matches {_MATCHES}"
+        found = text_columns(block.search, schema, F.col("row")[text_col])
         rows = rows.select("row", found["n_words"], F.concat("matches", found["matches"]).alias("matches"))
     return rows.withColumn("matches", F.sort_array("matches")).withColumn("n_hit", _words_covered(F.col("matches")))
 
@@ -158,6 +160,7 @@ def find_contamination(
     The benchmark goes to the tasks in blocks of about ``block_bytes``, with one pass over the corpus for each. Null and
     wordless texts and items match nothing. Repeated items count once, and an item without an id hits words but is not
     among ``items``. Every row is judged by its whole text alone. No items give no matches, and no rows give no rows.
+    Other columns pass through, unless they have the name of an added one.
     """
     added = {
         **{name: F.col(name) for name in ("n_words", "n_hit", "matches")},
@@ -165,9 +168,7 @@ def find_contamination(
         "longest_match": F.zeroifnull(F.array_max("matches.n_words")),
         "contaminated": _is_contaminated(min_share),
     }
-    columns = {name: F.col("row")[name] for name in docs.columns} | added
-    found = _search(docs, benchmark, window, block_bytes, text_col)
-    return found.select(*(column.alias(name) for name, column in columns.items()))
+    return unpack_row(_search(docs, benchmark, window, block_bytes, text_col), added)
 
 
 def drop_contaminated(

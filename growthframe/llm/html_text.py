@@ -199,7 +199,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, html_c
     Lengths are added over ``window`` lines. A hill counts once it reaches ``surge`` characters and a quarter of the
     page's peak, or the peak itself on a page with less text. If some hills lie in an ``<article>`` or ``<main>``, only
     those count. Null, empty and textless pages give an empty text. Broken markup is read as far as it goes, and nothing
-    is cut for its length. Every row is handled on its own, without a shuffle; no rows give no rows.
+    is cut for its length. Every row is handled on its own, without a shuffle; no rows give no rows. Other columns pass
+    through, except one called ``text``.
     """
 
     def extract(block: list[bytes]) -> list:

@@ -1,6 +1,6 @@
-"""Naming and sampling the rows of a corpus whose ids can be null or repeated."""
+"""Naming, carrying and sampling the rows of a corpus, whose ids can be null or repeated and whose columns can be any."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +15,30 @@ def row_key(id_col: str, *content: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), key_hash(content).alias("content"))
 
 
+def whole_row() -> Column:
+    """All columns as the struct ``row``, in which their names cannot clash with those of an operator."""
+    return F.struct("*").alias("row")
+
+
+def unpack_row(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The columns of ``row`` and the ``added`` ones, which replace any of the same name."""
+    replaced = {name.lower(): name for name in added}
+    carried = {replaced.get(name.lower(), name): F.col("row")[name] for name in rows.schema["row"].dataType.names}
+    return rows.select(*(column.alias(name) for name, column in {**carried, **added}.items()))
+
+
 def sample_ids(ids: DataFrame, limit: int, per: Sequence[str] = (), seed: int = 0) -> DataFrame:
     """The ``limit`` distinct non-null values of ``id`` with the smallest hashes, for each value of ``per``.
 
     A filter first thins out each group to a little more than ``limit`` ids, so that no task sorts a whole group.
     """
-    ids = ids.where(F.col("id").isNotNull()).select(F.struct(F.lit(seed), *per).alias("group"), "id").distinct()
-    sizes = ids.groupBy("group").count()
-    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS))
-    thinned = lookup(ids, sizes, ["group"]).where(draw / _DRAWS * F.col("count") < 1.2 * limit + 100)
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy(draw, "id")))
-    return ranked.where(F.col("rank") <= limit).select(*(f"group.{name}" for name in per), "id")
+    ids, draw = ids.select(*per, "id").dropna(subset="id").distinct(), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS))
+
+    def is_early(n_ids: Column | int) -> Column:
+        return draw / _DRAWS * n_ids < 1.2 * limit + 100
+
+    if not per:
+        return ids.where(is_early(ids.count())).orderBy(draw, "id").limit(limit)
+    thinned = lookup(ids, ids.groupBy(*per).count(), per).where(is_early(F.col("count")))
+    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy(*per).orderBy(draw, "id")))
+    return ranked.where(F.col("rank") <= limit).select(*per, "id")

@@ -171,7 +171,8 @@ def count_tokens(
 
     ``tokenizer_path`` is a local JSON file of the ``tokenizers`` library. The counts equal that library's for the whole
     text, without added special tokens, whatever ``chunk_chars`` and ``overlap`` are. Null and empty texts have no bytes
-    and no tokens. Ids are only carried along, so they can be null or repeated. No rows give no rows.
+    and no tokens. Ids are only carried along, so they can be null or repeated. Other columns are ignored, and no rows
+    give no rows.
     """
     if overlap < 1:
         raise ValueError("The overlap must be at least one character.")

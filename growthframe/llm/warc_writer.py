@@ -92,8 +92,10 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest integer id is a response,
     and the others revisit it. Rows that tie for the largest id are all responses. A null id counts as the smallest, a
-    null page is empty, and a null address is ``about:blank``. Pages of any length are written whole. No rows give an
-    empty folder. ``folder`` is an absolute path or a URI that PyArrow can write to from every executor.
+    null page is empty, and a null address is ``about:blank``. Pages of any length are written whole. Other columns
+    are ignored, and no rows give an empty folder.
+
+    ``folder`` is an absolute path or a URI that PyArrow can write to from every executor.
     """
     system, root = FileSystem.from_uri(folder)
     if system.get_file_info(FileSelector(root, allow_not_found=True)):

@@ -14,10 +14,10 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "1234 ?!", "a b c", "É é İ ß \U0001f30d", "nul\0byte", "q" * 70_000]
 
-# Names that the operators use for their own columns, and one that needs quoting.
+# Names that the operators use for their own columns, some in another case, and one that needs quoting.
 _CLASHING = (
     "id key row node root digest bucket tile size n_words n_hit matches items score position epoch taken kept claims "
-    "count vector payload n_links n_tokens rejected lang_pred component_id target a.b"
+    "count vector payload n_links n_tokens rejected lang_pred component_id target a.b N_Removed Contaminated"
 ).split()
 
 

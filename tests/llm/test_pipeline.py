@@ -7,7 +7,7 @@ from tests.builders import write_parquet
 from tests.llm.corpus import DOCUMENTS, docs_of, edited, prose, with_clashing_columns
 
 PASSAGE, QUOTE = prose(1_000, 60), prose(1_001, 30)
-CLEAN = {key: f"{prose(key, 70)}\n\n{prose(-key - 1, 70)}" for key in range(2_000, 2_060)}
+CLEAN = {key: f"{prose(key, 70)}\n\n{prose(key + 1_000, 70)}" for key in range(2_000, 2_060)}
 CLEAN |= {1: prose(1, 200), 2: f"{prose(2, 90)} {PASSAGE}", 3: prose(3, 80_000), None: prose(4, 90)}
 NO_LANGUAGE = {10: None, 11: "", 12: "123 !!!", 13: prose(13, 90, "λα μο νι σε κυ".split())}
 COPIES = {20: CLEAN[1], 21: edited(CLEAN[1], 0, 3)}
@@ -57,3 +57,25 @@ def test_the_mix_draws_as_many_words_as_were_kept_and_only_from_them(outputs):
 def test_no_documents(spark, tmp_path):
     stream = corpus_pipeline.run(spark, write_tables(docs_of(spark, []), tmp_path))
     assert stream.collect() == [] and stream.columns[:5] == [field.split()[0] for field in DOCUMENTS.split(",")]
+
+
+def test_a_corpus_without_labels_loses_only_its_letterless_texts(spark):
+    docs = docs_of(spark, [(1, "é"), (2, "42"), (3, None)])
+    assert [row.doc_id for row in corpus_pipeline.language_id(spark, docs, "").collect()] == [1]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("near_dedup", [None, 1, 2, 3, 3, 4]),
+        ("substring_dedup", [None, 1, 2, 3, 3, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 3, 4]),
+        ("source_mixing", [None, 3, 3, 3, 4]),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_that_the_first_would_have_dropped(spark, tmp_path, name, kept):
+    rows = [(1, None), (2, ""), (3, PASSAGE), (3, PASSAGE), (3, "same id"), (None, "no id"), (4, prose(4, 80_000))]
+    docs = with_clashing_columns(docs_of(spark, rows))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, write_tables(docs, tmp_path))
+    assert found.columns == docs.columns
+    assert [row.doc_id for row in found.orderBy("doc_id").collect()] == kept
