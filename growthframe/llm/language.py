@@ -5,7 +5,8 @@ k-means gives each language several centroids, so one label can cover different
 
 A text far from every centroid is rejected. A short text cannot come close to any: with n distinct n-grams, its cosine
 is at most the norm of the centroid's n largest weights. The distance is therefore one minus the share of that bound
-which the text reaches, and it means the same for a phrase as for a book.
+which the text reaches, and it means the same for a phrase as for a book. One rare word is no proof of a foreign
+language, though, so the fewer n-grams a text has, the farther out it is still accepted.
 """
 
 import unicodedata
@@ -29,6 +30,8 @@ N_FEATURES = 1 << FEATURE_BITS
 # Bounds the sample's ids and the centroids, both of which go to every task.
 MAX_LANGUAGES = 500
 KMEANS_STEPS = 10
+# A text with this many distinct n-grams, about one word, has to come half as close as a long one.
+HALF_EVIDENCE = 16
 
 _BLOCK = {"max_bytes": 1 << 18, "max_rows": 64}
 _PREDICTION = "lang_pred string, score double, distance double, rejected boolean"
@@ -105,7 +108,8 @@ class LanguageModel:
         nearest, score = cosines.argmax(axis=1), cosines.max(axis=1).astype(np.float64).clip(0, 1)
         distance = (1 - score / self._bounds[nearest, n_features - 1]).clip(0, 1)
         language = np.where(n_features > 0, self.languages[nearest], UNDETERMINED)
-        return language, score, distance, (distance > self.radii[nearest]) | (n_features == 0)
+        radius = 1 - (1 - self.radii[nearest]) * n_features / (n_features + HALF_EVIDENCE)
+        return language, score, distance, distance >= radius
 
     def columns(self, text: Column | str) -> dict[str, Column]:
         """The columns that ``identify_language`` adds, by name."""
@@ -179,6 +183,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     A rejected text still gets its nearest language; a tie goes to the first in alphabetical order. A null text, a text
     without a letter and every text under a model without languages get ``und`` and a score of 0, and are rejected. Every
-    row is judged by its whole text alone, without a shuffle; no rows give no rows.
+    row is judged by its whole text alone, without a shuffle; no rows give no rows. Other columns pass through, unless
+    they have the name of an added one.
     """
     return docs.withColumns(model.columns(text_col))

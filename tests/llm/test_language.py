@@ -44,6 +44,11 @@ def test_unknown_languages_are_rejected_at_any_length_and_known_ones_are_not(spa
     assert [row[:2] for row in known] == [("soft", False)] * 3
 
 
+def test_one_odd_word_is_accepted_at_a_distance_at_which_a_text_would_not_be(model):
+    language, _, distance, rejected = (column[0] for column in model.predict([b"lamody"]))
+    assert language == "soft" and distance > model.radii.max() and not rejected
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     assert judged(spark, model, [None, "", " ", "12 ?!", "́", "\U0001f30d", None]) == [("und", True, 0.0)] * 7
 
