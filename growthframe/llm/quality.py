@@ -4,13 +4,17 @@ Unlabelled web text is a mix of good and bad. If the share of good text, the *pr
 be estimated as the loss on unlabelled text less that share of the loss on trusted text. A model can exploit the noise
 in this difference and drive it below zero, so whenever it is negative the step goes back up.
 
-The prior is estimated from the same two samples (Garg et al., 2021). A first model tells trusted from unlabelled text.
-Where it scores high there is only good text, and the unlabelled sample is thinner there by exactly the prior.
+The prior is estimated from the same two sets (Garg et al., 2021). A first model tells trusted from unlabelled text.
+Where it scores high there is only good text, and the unlabelled text is thinner there by exactly the prior.
+
+The prior and the risk are those of all unlabelled text. So that not every step is a pass over it, steps are taken on a
+sample, whose loss and gradient are corrected by how far they were off in the last pass (Jordan et al., 2019).
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,11 @@ from growthframe.llm.arrays import owners, runs
 from growthframe.llm.blocks import as_lists, text_columns
 from growthframe.llm.rows import sample_ids
 from growthframe.llm.words import LOWER_CASE, Words
+from growthframe.runtime import materialize
 
 STEPS = 400
+CORRECTING_PASSES = 2
+N_CUTS = 200
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 1e-4
 
@@ -35,6 +42,9 @@ _KIND_OF_BYTE = bytes(
 )
 N_FEATURES = _N_KINDS + 9
 
+# Takes a matrix and returns a vector of means over its rows.
+Means = Callable[[np.ndarray], np.ndarray]
+
 
 def _repetition(words: Words, width: int) -> list[np.ndarray]:
     """The share of each text's word n-grams that repeat an earlier one, and that repeat the most frequent one."""
@@ -57,6 +67,48 @@ def text_features(texts: list[bytes]) -> np.ndarray:
     return np.column_stack([np.sqrt(shares), np.log1p(words.sum_by_text(lengths) / n_words), np.log(n_words)])
 
 
+def describe_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's id and the ``features`` of its text, so that fitting and scoring share one reading of the corpus.
+
+    Texts of any length are read whole, a null one is empty, and other columns are ignored.
+    """
+
+    def describe(block: list[bytes]) -> list[pa.Array]:
+        return [as_lists(text_features(block).ravel(), np.full(len(block), N_FEATURES))]
+
+    return materialize(docs.select(id_col, *text_columns(describe, "features array<double>", text_col).values()))
+
+
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, N_FEATURES)
+
+
+@dataclass(frozen=True, eq=False)
+class Unlabelled:
+    """A ``sample`` of the ``n_rows`` unlabelled rows, and a way to take any means ``over_all`` of them."""
+
+    sample: np.ndarray
+    n_rows: int
+    over_all: Callable[[Means], np.ndarray]
+
+    def map(self, change: Callable[[np.ndarray], np.ndarray]) -> "Unlabelled":
+        def over_all(means: Means) -> np.ndarray:
+            return self.over_all(lambda rows: means(change(rows)))
+
+        return Unlabelled(change(self.sample), self.n_rows, over_all)
+
+
+def _over_all(described: DataFrame, means: Means) -> np.ndarray:
+    def by_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({"means": [means(_matrix(batch["features"]))], "n_rows": [len(batch)]})
+
+    parts = described.select("features").mapInArrow(by_batch, "means array<double>, n_rows long")
+    whole = parts.select("n_rows", F.posexplode("means")).groupBy("pos").agg(F.expr("sum(col * n_rows) / sum(n_rows)"))
+    # Partial sums merge in any order. Cutting off the last digits gives the same model on every run.
+    return np.round([mean for _, mean in sorted(whole.collect())], 7)
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
@@ -79,35 +131,49 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndar
     return weights
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows. Half of each sample fits a score, and half measures by it."""
-    trusted, mixed = positive[0::2], unlabelled[0::2]
+def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled) -> float:
+    """The share of positives among the unlabelled. Half of each sample fits a score, and all other rows measure by it."""
+    trusted, mixed = positive[0::2], unlabelled.sample[0::2]
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         return _sigmoid(mixed @ weights) @ mixed / len(mixed) - _sigmoid(-(trusted @ weights)) @ trusted / len(trusted)
 
-    weights = _descend(gradient, positive.shape[1])
-    scores = [np.sort(rows[min(1, len(rows) - 1) :: 2] @ weights) for rows in (positive, unlabelled)]
-    of_positive, of_unlabelled = (1 - np.searchsorted(some, scores[0]) / len(some) for some in scores)
+    weights, measuring = _descend(gradient, positive.shape[1]), positive[min(1, len(positive) - 1) :: 2]
+    cuts = np.quantile(measuring @ weights, np.arange(N_CUTS) / N_CUTS) - 1e-9
+
+    def shares_above(rows: np.ndarray) -> np.ndarray:
+        return ((rows @ weights)[:, None] > cuts).mean(axis=0)
+
+    n_above = unlabelled.over_all(shares_above) * unlabelled.n_rows - shares_above(mixed) * len(mixed)
+    n_measuring = max(unlabelled.n_rows - len(mixed), 1)
+    of_positive, of_unlabelled = shares_above(measuring), n_above / n_measuring
     # The cut with the lowest upper confidence bound: low enough to hold many rows, high enough to hold no bad ones.
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(some))) for some in scores)
+    doubt = sum(np.sqrt(np.log(40) / (2 * size)) for size in (len(measuring), n_measuring))
     best = np.argmin((of_unlabelled + doubt) / of_positive)
     return float(np.clip(of_unlabelled[best] / of_positive[best], 0.01, 0.99))
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def _loss_as_negatives(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean logistic loss if all ``rows`` were bad, followed by its gradient."""
+    margins = rows @ weights
+    return np.append(np.logaddexp(0, margins).mean(), _sigmoid(margins) @ rows / len(rows))
+
+
+def minimise_risk(positive: np.ndarray, unlabelled: Unlabelled, prior: float) -> np.ndarray:
     """Weights that minimise the non-negative unbiased risk under the logistic loss, so that scores are probabilities."""
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_positive, on_unlabelled = positive @ weights, unlabelled @ weights
-        negative_risk = np.logaddexp(0, on_unlabelled).mean() - prior * np.logaddexp(0, on_positive).mean()
-        negative_slope = _sigmoid(on_unlabelled) @ unlabelled / len(unlabelled)
-        negative_slope -= prior * _sigmoid(on_positive) @ positive / len(positive)
-        if negative_risk < 0:
-            return -negative_slope
-        return negative_slope - prior * _sigmoid(-on_positive) @ positive / len(positive)
+    def gradient(weights: np.ndarray, measured_at: np.ndarray, error: np.ndarray) -> np.ndarray:
+        on_bad = _loss_as_negatives(unlabelled.sample, weights) - error - prior * _loss_as_negatives(positive, weights)
+        risk, slope = on_bad[0] - error[1:] @ (weights - measured_at), on_bad[1:]
+        return -slope if risk < 0 else slope - prior * _sigmoid(-(positive @ weights)) @ positive / len(positive)
 
-    return _descend(gradient, positive.shape[1])
+    size = positive.shape[1]
+    found = _descend(partial(gradient, measured_at=np.zeros(size), error=np.zeros(size + 1)), size)
+    for _ in range(CORRECTING_PASSES):
+        loss = partial(_loss_as_negatives, weights=found)
+        error = loss(unlabelled.sample) - unlabelled.over_all(loss)
+        found = _descend(partial(gradient, measured_at=found, error=error), size)
+    return found
 
 
 @dataclass(frozen=True, eq=False)
@@ -123,47 +189,46 @@ class QualityModel:
         return _sigmoid(_design(features, self.centre, self.scale) @ self.weights)
 
     @classmethod
-    def fit(cls, positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> "QualityModel":
-        if not len(positive) or not len(unlabelled):
+    def fit(cls, positive: np.ndarray, unlabelled: Unlabelled, prior: float | None = None) -> "QualityModel":
+        if not len(positive):
             return cls(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(2 * N_FEATURES + 1), 0.5)
-        centre, scale = positive.mean(axis=0), unlabelled.std(axis=0) + 0.01
-        positive, unlabelled = _design(positive, centre, scale), _design(unlabelled, centre, scale)
+        mean, square = np.split(unlabelled.over_all(lambda rows: np.hstack([rows, rows**2]).mean(axis=0)), 2)
+        centre, scale = positive.mean(axis=0), np.sqrt(np.maximum(square - mean**2, 0)) + 0.01
+        design = partial(_design, centre=centre, scale=scale)
+        positive, unlabelled = design(positive), unlabelled.map(design)
         prior = estimate_prior(positive, unlabelled) if prior is None else prior
         return cls(centre, scale, minimise_risk(positive, unlabelled, prior), prior)
 
 
 def fit_quality_model(
-    docs: DataFrame,
-    trusted: DataFrame,
-    sample_size: int = 20_000,
-    prior: float | None = None,
-    id_col: str = "doc_id",
-    text_col: str = "text",
+    described: DataFrame, trusted: DataFrame, sample_size: int = 20_000, prior: float | None = None, id_col: str = "doc_id"
 ) -> QualityModel:
-    """Learn from at most ``sample_size`` documents whose id is in ``trusted``, and as many from all of ``docs``.
+    """Learn from the rows of ``describe_texts``: all as unlabelled, and those whose id is in ``trusted`` as positives.
 
-    Both samples are chosen by hashes of the ids. Without a ``prior``, it is estimated. Rows without an id teach
-    nothing, rows that share one count once, and a null text is empty. If no document is trusted, every text scores 0.5.
+    At most ``sample_size`` positives are used, and the steps' sample is as large. Both are chosen by hashes of the ids,
+    so rows without an id are only unlabelled, and rows that share one are one positive. Without a ``prior``, it is
+    estimated. If no document is trusted, every text scores 0.5.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = trusted.select(F.col(id_col).alias("id")).join(texts, "id", "left_semi")
+    rows = described.select(F.col(id_col).alias("id"), "features")
+    known = trusted.select(F.col(id_col).alias("id")).join(rows, "id", "left_semi")
     positives = sample_ids(known, sample_size, seed=1).withColumn("is_trusted", F.lit(True))
-    chosen = positives.union(sample_ids(texts, sample_size, seed=2).withColumn("is_trusted", F.lit(False)))
+    chosen = positives.union(sample_ids(rows, sample_size, seed=2).withColumn("is_trusted", F.lit(False)))
+    picked = rows.join(F.broadcast(chosen), "id").groupBy("id", "is_trusted").agg(F.min("features").alias("features"))
+    sample = picked.toArrow().sort_by("id")
+    features, is_trusted = _matrix(sample["features"].combine_chunks()), sample["is_trusted"].to_numpy()
+    unlabelled = Unlabelled(features[~is_trusted], rows.count(), partial(_over_all, rows))
+    return QualityModel.fit(features[is_trusted], unlabelled, prior)
 
-    def describe(block: list[bytes]) -> list[pa.Array]:
-        return [as_lists(text_features(block).ravel(), np.full(len(block), N_FEATURES))]
 
-    described = texts.join(F.broadcast(chosen), "id").withColumns(text_columns(describe, "row array<double>", "text"))
-    sample = described.groupBy("id", "is_trusted").agg(F.min("row").alias("row")).toArrow().sort_by("id")
-    features = sample["row"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-    is_trusted = sample["is_trusted"].to_numpy()
-    return QualityModel.fit(features[is_trusted], features[~is_trusted], prior)
+def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
+    """Replace the ``features`` of ``describe_texts`` by ``score``, the probability that a text is like the trusted ones.
 
+    Every row is scored by its whole text alone, without a shuffle, so equal texts get equal scores. A null text scores
+    as an empty one, ids can be null or repeated, and no rows give no rows.
+    """
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``, the probability that a text is like the trusted ones.
+    @F.arrow_udf("double")
+    def score(features: pa.Array) -> pa.Array:
+        return pa.array(model.score(_matrix(features)))
 
-    Every row is scored by its whole text alone, without a shuffle. A null text scores as an empty one, and no rows give
-    no rows.
-    """
-    return docs.withColumns(text_columns(lambda texts: [model.score(text_features(texts))], "score double", text_col))
+    return described.withColumn("score", score("features")).drop("features")

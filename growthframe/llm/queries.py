@@ -12,7 +12,7 @@ from growthframe.llm.html_text import extract_main_text
 from growthframe.llm.language import fit_language_model, identify_language
 from growthframe.llm.lattice import LatticeHash, near_duplicate_vectors
 from growthframe.llm.near_duplicates import MinHash, near_duplicates
-from growthframe.llm.quality import fit_quality_model, score_quality
+from growthframe.llm.quality import describe_texts, fit_quality_model, score_quality
 from growthframe.llm.repeats import remove_repeats
 from growthframe.llm.token_counts import count_tokens
 from growthframe.llm.warc_reader import read_archives
@@ -94,9 +94,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality, learned from the good labels alone and without the held-out fifth."""
     (docs, labels), held_out = read_tables(spark, sf_dir, "documents", "labels"), _in_fold(0, 5)
-    model = fit_quality_model(docs.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
+    described = describe_texts(docs)
+    model = fit_quality_model(described.where(~held_out), labels.where(~held_out & (F.col("quality") == 1)))
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out, "score", predicted)
+    return score_quality(described, model).select("doc_id", held_out, "score", predicted)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:

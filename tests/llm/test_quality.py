@@ -5,19 +5,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthframe.llm import queries
-from growthframe.llm.quality import N_FEATURES, QualityModel, fit_quality_model, score_quality
+from growthframe.llm.quality import N_FEATURES, QualityModel, Unlabelled, describe_texts, fit_quality_model, score_quality
 from growthframe.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashing_columns
 
 
+def in_memory(rows: np.ndarray, n_sampled: int | None = None) -> Unlabelled:
+    return Unlabelled(rows[:n_sampled], len(rows), lambda means: means(rows))
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.6, 0.9])
 def test_the_prior_and_the_negatives_are_found_without_a_negative_label(prior):
     random = np.random.default_rng(0)
     positive, unlabelled = random.normal(size=(2, 4_000, N_FEATURES))
     is_good = random.random(4_000) < prior
     unlabelled[~is_good, :3] += 7 * random.choice([-1, 1], (np.count_nonzero(~is_good), 1))
-    model = QualityModel.fit(positive, unlabelled)
+    model = QualityModel.fit(positive, in_memory(unlabelled))
     assert model.prior == pytest.approx(prior, abs=0.04)
     assert ((model.score(unlabelled) >= 0.5) == is_good).mean() > 0.97
 
@@ -25,16 +29,26 @@ def test_the_prior_and_the_negatives_are_found_without_a_negative_label(prior):
 def test_the_risk_on_negatives_does_not_run_below_zero_when_the_prior_is_too_high():
     positive, unlabelled = np.random.default_rng(0).normal(size=(2, 60, N_FEATURES))
     unlabelled[:30] += 4
-    model = QualityModel.fit(positive, unlabelled, prior=0.8)
+    model = QualityModel.fit(positive, in_memory(unlabelled), prior=0.8)
     on_unlabelled, on_positive = (-np.log1p(-model.score(rows)).mean() for rows in (unlabelled, positive))
     assert on_unlabelled - 0.8 * on_positive > -0.02
 
 
+def test_a_kind_of_junk_that_the_sample_lacks_is_learned_from_the_other_rows():
+    positive, rows = np.random.default_rng(0).normal(size=(2, 6_000, N_FEATURES))
+    rows[:500, :3] += 7
+    rows[-1_000:, 3:6] -= 7
+    model = QualityModel.fit(positive, in_memory(rows, n_sampled=4_000))
+    is_kept = model.score(rows) >= 0.5
+    assert model.prior == pytest.approx(2_750 / 4_000, abs=0.04), "the share among the rows that fitted no score"
+    assert is_kept[500:-1_000].mean() > 0.95 and is_kept[-1_000:].mean() < 0.05
+
+
 def test_odd_rows(spark):
     good = [(key, prose(key, 30 + key % 200)) for key in range(100, 500)]
     junk = [(key, prose(key, 80).replace(" ", "$$$ ")) for key in range(500, 600)]
     odd = [*enumerate(ODD_TEXTS), (None, good[0][1]), good[0], (20, prose(0, 700_000))]
-    docs = with_clashing_columns(docs_of(spark, good + junk + odd))
+    docs = describe_texts(with_clashing_columns(docs_of(spark, good + junk + odd)))
     trusted = docs_of(spark, [*good[::2], good[0], (None,), (9_999,)])
     scored = rows_of(score_quality(docs, fit_quality_model(docs, trusted, sample_size=400)).select("doc_id", "score"))
     scores = dict(scored)
@@ -44,7 +58,7 @@ def test_odd_rows(spark):
 
 
 def test_no_rows_or_nothing_trusted(spark):
-    none, docs = docs_of(spark, []), docs_of(spark, [(1, "text")])
+    none, docs = describe_texts(docs_of(spark, [])), describe_texts(docs_of(spark, [(1, "text")]))
     assert score_quality(none, fit_quality_model(none, none)).collect() == []
     assert_rows(score_quality(docs, fit_quality_model(docs, none)).select("score"), [(0.5,)])
 
