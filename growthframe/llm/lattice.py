@@ -10,7 +10,7 @@ counts and spanning forests, and a dense cluster never becomes a table of pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache, partial
 from itertools import product
 
@@ -29,6 +29,8 @@ from growthframe.runtime import materialize
 VECTORS_PER_SLICE = 1024
 PAIRS_PER_STEP = 500_000
 SIMULATED_PAIRS = 4_000
+# So few unrelated vectors live in a cell that most visits find it empty, and no vector has to be sent there.
+STRANGERS_PER_CELL = 0.05
 
 # Vectors and projections are rounded to these grids. Their products are then exact, and so the same on every machine.
 _VECTOR_GRID, _PROJECTION_GRID = 2.0**20, 2.0**12
@@ -72,13 +74,12 @@ class LatticeHash:
 
     A cell has ``n_blocks`` E8 points, and a vector probes ``n_probes`` cells beside its own. A pair at the threshold
     lands about ``spread`` apart in each block, where neighbouring points are 1.41 apart. There are as many tables as it
-    takes to find such a pair with probability ``recall``; closer pairs are found more surely. Each further block makes
-    chance meetings about ten times rarer, and needs about twice the tables.
+    takes to find such a pair with probability ``recall``; closer pairs are found more surely.
     """
 
     threshold: float = 0.95
-    recall: float = 0.99
-    n_blocks: int = 4
+    recall: float = 0.999
+    n_blocks: int = 2
     n_probes: int = 4
     spread: float = 0.3
     seed: int = 0
@@ -87,15 +88,30 @@ class LatticeHash:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("The threshold and the recall must lie between 0 and 1.")
 
-    @cached_property
-    def n_tables(self) -> int:
-        """Found by simulation: a Gaussian projection moves a pair by Gaussian noise, whatever the data are."""
+    def _meetings(self, cosine: float) -> np.ndarray:
+        """For simulated pairs, whether the one's own cell and each of its probes is the cell of the other.
+
+        A Gaussian projection moves a pair apart by Gaussian noise, whatever the data are.
+        """
         random, shape = np.random.default_rng(self.seed), (SIMULATED_PAIRS, 8 * self.n_blocks)
         points = random.uniform(0, 2, shape)
-        partners = points + random.normal(0, self.spread / math.sqrt(8), shape)
-        chance = (self._cells_at(points) == self._cells_at(partners)[:, :1]).any(axis=1).mean()
+        partners = points + random.normal(0, self.spread * math.sqrt((1 - cosine) / (1 - self.threshold) / 8), shape)
+        return self._cells_at(points) == self._cells_at(partners)[:, :1]
+
+    @cached_property
+    def n_tables(self) -> int:
+        chance = self._meetings(self.threshold).any(axis=1).mean()
         return math.ceil(math.log1p(-self.recall) / math.log1p(-min(chance, self.recall)))
 
+    def sized_for(self, n_vectors: int) -> "LatticeHash":
+        """With as many more blocks as keep the strangers in a cell few, so that the work does not grow with all pairs.
+
+        At the default settings, each block makes them thirty times rarer and takes 1.7 times the tables.
+        """
+        chance = max(replace(self, n_blocks=1)._meetings(0)[:, 0].mean(), 1 / SIMULATED_PAIRS)
+        needed = math.log(max(n_vectors, 1) / STRANGERS_PER_CELL, 1 / chance)
+        return replace(self, n_blocks=max(self.n_blocks, math.ceil(needed)))
+
     @lru_cache(maxsize=256)
     def _projection(self, dimension: int, table: int) -> tuple[np.ndarray, np.ndarray]:
         random = np.random.default_rng([self.seed, dimension, table])
@@ -176,8 +192,8 @@ def near_duplicate_vectors(
 
     No link lies below the threshold. Vectors that are null, empty or zero, or have a null or non-finite component, link
     with nothing; nor do vectors of different dimensions with each other. Repeated rows are linked like any other equal
-    vectors, and rows that share an id are each judged by their own vector. A null id counts as the largest. No rows give
-    no rows.
+    vectors, and rows that share an id are each judged by their own vector. A null id counts as the largest. Other columns
+    are ignored, and no rows give no rows.
     """
     vector = F.col(vector_col)
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -189,6 +205,7 @@ def near_duplicate_vectors(
         distinct = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
+        lattice = lattice.sized_for(nodes.count())
         visit = partial(_visits, lattice=lattice, n_tables=lattice.n_tables)
         visits = store(nodes.select("node", "vector").mapInArrow(visit, _VISITS))
         tiles = deal_tiles(visits.withColumn("is_left", F.lit(True)), F.lit(1 / VECTORS_PER_SLICE))

@@ -40,16 +40,21 @@ def test_decoding_gives_a_lattice_point_than_which_no_neighbour_is_nearer():
 
 
 def test_probing_saves_tables():
-    assert LatticeHash(n_probes=4).n_tables < LatticeHash(n_probes=0).n_tables / 2
+    assert LatticeHash(n_blocks=4, n_probes=4).n_tables < LatticeHash(n_blocks=4, n_probes=0).n_tables / 2
 
 
-def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
+def test_cells_get_finer_with_the_logarithm_of_the_number_of_vectors():
+    assert [LatticeHash().sized_for(size).n_blocks for size in (0, 10**4, 10**7, 10**10)] == [2, 4, 6, 8]
+
+
+@pytest.mark.parametrize("n_blocks", [2, 7])
+def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark, n_blocks):
     random = np.random.default_rng(0)
     originals = unit(random.normal(size=(2_000, 64)))
     partners = [at_cosine(originals[:1_000], 0.950001, random), at_cosine(originals[1_000:], 0.949999, random)]
     rows = small_frame(spark, enumerate(np.vstack([originals, *partners]).tolist()), VECTORS)
-    n_links = np.array(sorted(rows_of(near_duplicate_vectors(rows))))[:, 1]
-    assert n_links.max() == 1 and n_links[:1_000].mean() >= 0.97 and not n_links[1_000:2_000].any()
+    n_links = np.array(sorted(rows_of(near_duplicate_vectors(rows, LatticeHash(n_blocks=n_blocks)))))[:, 1]
+    assert n_links.max() == 1 and n_links[:1_000].mean() >= 0.99 and not n_links[1_000:2_000].any()
 
 
 def test_a_dense_cluster_over_many_tiles_counts_each_link_once(spark, monkeypatch):
