@@ -3,9 +3,9 @@
 Every window of k words is an edge, from the node of its first k - 1 words to the node of its last k - 1, and every
 document is a walk through that graph.
 
-1. *Edges.* All windows are shuffled by hash, in compressed columns of about nine bytes per window. An edge is repeated
-   if several documents walk it. It is named by its source coordinates, the place where the first of them does, and
-   coloured by a hash of where the others do, relative to that place.
+1. *Edges.* All windows are shuffled by hash (see ``recurrences``). An edge is repeated if several documents walk it.
+   It is named by its source coordinates, the place where the first of them does, and coloured by a hash of where the
+   others do, relative to that place.
 2. *Compaction.* A path does not branch at a node if the edge that enters and the edge that leaves have one colour: the
    same walks pass through both. Joining the edges on their nodes leaves the junctions, and two consecutive junctions
    enclose a nonbranching path of any length.
@@ -13,102 +13,40 @@ document is a walk through that graph.
    the same words at its own coordinates, so a collision of window hashes removes nothing.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from growthframe.llm.arrays import covered, is_new, mix, owners, runs, stable_order
-from growthframe.llm.blocks import BLOCK_BYTES, as_bytes, as_lists, blocks, text_columns
+from growthframe.llm.arrays import covered, is_new, owners, stable_order
+from growthframe.llm.blocks import as_bytes, as_lists, blocks, text_columns
+from growthframe.llm.recurrences import KEYS_PER_BLOCK, Occurrences, find_recurrences
+from growthframe.llm.rows import unpack_row, whole_row
 from growthframe.llm.scratch import scratch_tables
 from growthframe.llm.words import Words
 from growthframe.runtime import materialize
 
-MIN_BUCKETS = 256
-# An edge that more documents of one block walk is salted.
-MAX_UNSALTED = 8
+# A typical word with its space. It only sizes the blocks.
+BYTES_PER_WORD = 6
 
-_PACKED = "bucket long, edge binary, doc binary, start binary"
-_COPIES = "source long, node long, colour long, copy long, start long, is_first boolean"
 
-
-def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """64-bit integers, stored by byte planes so that the bytes that they share cost nothing."""
-    return compressor.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes())
-
-
-def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
-    return [np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for data in planes]
-
-
-def _walks(ids: np.ndarray, words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The edge, the document and the start of each text's first step along each edge. ``ids`` must ascend.
-
-    Of an edge that is common in the block, only the first step keeps its hash and meets other blocks. The rest meet a
-    copy of that step under a salted hash, so no edge gathers more than a few steps per block.
-    """
-    text, first, edge = words.windows(window)
-    order = stable_order(edge)
-    order = order[is_new(edge[order]) | is_new(text[order])]
-    starts, sizes = runs(edge[order])
-    common = sizes > MAX_UNSALTED
-    leaders, crowd = order[starts[common]], order[np.repeat(common, sizes)]
-    salted = edge.copy()
-    salted[crowd] = np.repeat(mix(edge[leaders] + mix(ids[text[leaders]])), sizes[common])
-    steps = np.flatnonzero(np.bincount(order, minlength=len(edge)))
-    edges, steps = np.concatenate([salted[steps], edge[leaders]]), np.concatenate([steps, leaders])
-    return edges, ids[text[steps]], first[steps] - words.firsts[text[steps]]
-
-
-def _deal_edges(batches: Iterator[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            ids, texts = zip(*sorted(set(zip(batch["id"][block].to_pylist(), as_bytes(batch["text"][block])))))
-            edge, doc, start = _walks(np.array(ids, np.int64), Words(texts), window)
-            bucket = (edge >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-            order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            parts = [order[first : first + size] for first, size in zip(*runs(bucket[order]))]
-            if parts:
-                packed = {
-                    "bucket": [int(bucket[part[0]]) for part in parts],
-                    "edge": [_pack(edge[part], compressor) for part in parts],
-                    "doc": [_pack(np.diff(doc[part], prepend=0), compressor) for part in parts],
-                    "start": [_pack(start[part], compressor) for part in parts],
-                }
-                yield pa.record_batch(packed)
-
-
-def _find_copies(bucket: pa.Table) -> pa.Table:
-    """A row for every step along an edge that a document with a smaller id has walked."""
-    edge, start = np.concatenate(_unpack(bucket["edge"])), np.concatenate(_unpack(bucket["start"]))
-    doc = np.concatenate([steps.cumsum() for steps in _unpack(bucket["doc"])])
-    order = stable_order(mix(edge))
-    _, sizes = runs(edge[order])
-    order = order[np.repeat(sizes > 1, sizes)]
-    order = order[np.lexsort((start[order], doc[order], edge[order]))]
-    firsts, sizes = runs(edge[order])
-    source = np.repeat(order[firsts], sizes)
-    later = doc[order] > doc[source]
-    source, copy = source[later], order[later]
-    firsts, sizes = runs(source)
-    colours = np.add.reduceat(mix(mix(doc[copy]).view(np.int64) + start[copy] - start[source]), firsts).view(np.int64)
-    columns = [doc[source], start[source], np.repeat(colours, sizes), doc[copy], start[copy], is_new(source)]
-    return pa.table(columns, ["source", "node", "colour", "copy", "start", "is_first"])
+def _walks(batch: pa.RecordBatch, window: int) -> Iterator[Occurrences]:
+    """Block by block, the hash, the document and the start of every window."""
+    for block in blocks(batch["text"], BYTES_PER_WORD * KEYS_PER_BLOCK):
+        words = Words(as_bytes(batch["text"][block]))
+        text, first, edge = words.windows(window)
+        yield Occurrences(edge, batch["id"][block].to_numpy()[text], first - words.firsts[text])
 
 
 def repeated_edges(texts: DataFrame, window: int) -> DataFrame:
     """Each repeated edge ``(source, node, colour)`` with every ``(copy, start)`` at which a later document walks it."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    deal = partial(_deal_edges, window=window, n_buckets=max(MIN_BUCKETS, math.ceil(n_bytes / BLOCK_BYTES)))
-    return texts.mapInArrow(deal, _PACKED).groupBy("bucket").applyInArrow(_find_copies, _COPIES)
+    found = find_recurrences(texts, partial(_walks, window=window), n_bytes // BYTES_PER_WORD)
+    return found.withColumnsRenamed({"source_place": "node", "copy_place": "start"})
 
 
 def nonbranching_paths(edges: DataFrame, window: int) -> DataFrame:
@@ -133,7 +71,7 @@ def _digests(texts: list[bytes], spans: pa.ListArray) -> list[bytes]:
 
 
 def _read_sources(texts: DataFrame, paths: DataFrame) -> DataFrame:
-    """Add the ``digest`` of the words at each path's source. A text has at most two paths per word."""
+    """Add the ``digest`` of the words at each path's source. A text has only a few paths per word."""
 
     def read(block: list[bytes], spans: pa.ListArray) -> list:
         return [as_lists(pa.array(_digests(block, spans), pa.binary()), spans.value_lengths().to_numpy())]
@@ -184,7 +122,8 @@ def remove_repeats(
 
     Every row stays, even if nothing is left of its text. A null text stays null and has no words. Rows that share an id
     take nothing from each other, and each is judged by its own text. A row without an id loses nothing and takes
-    nothing. Texts of any length are read whole, and no rows give no rows.
+    nothing. Texts of any length are read whole, and no rows give no rows. Other columns pass through, unless they
+    have the name of an added one.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).dropna()
     with scratch_tables(docs.sparkSession, "repeats") as store:
@@ -194,10 +133,9 @@ def remove_repeats(
         claim = F.struct("start", "n_words", "digest")
         claims = materialize(spans.groupBy(F.col("copy").alias("id")).agg(F.collect_list(claim).alias("claims")))
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row")).join(claims, "id", "left")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), whole_row()).join(claims, "id", "left")
     text = F.col("row")[text_col]
     schema = "kept binary, n_words long, n_removed long, removed_spans array<struct<start: long, n_words: long>>"
     added = text_columns(partial(_cut, window=window, single_spaces=single_spaces), schema, text, "claims")
     added[text_col] = F.when(text.isNotNull(), added.pop("kept").cast("string"))
-    columns = {name: F.col("row")[name] for name in docs.columns} | added
-    return rows.select(*(column.alias(name) for name, column in columns.items()))
+    return unpack_row(rows, added)
