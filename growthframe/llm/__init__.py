@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library imports this package. ``queries`` applies each operator to a folder of tables, and
-``corpus_pipeline.py`` at the top of the repository chains five of them.
+``corpus_pipeline.py`` at the top of the repository chains five of them. README.md in this folder is the guide.
 
 Spark partitions, shuffles and joins. NumPy works inside the tasks on blocks of a few megabytes, so the memory of a task
 depends on the longest document and not on the corpus. Operators that add columns replace input columns of the same
