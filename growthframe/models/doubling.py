@@ -8,11 +8,29 @@ from pyspark.sql import functions as F
 from growthframe.operators.rollup import drop_null_keys, history_arrays
 
 
+def _with_search_aids(entities: DataFrame) -> DataFrame:
+    """Add to ``history_arrays`` the least total from each index on, ``floors``, and the ``strides`` of a bisection."""
+    totals = F.col("confirmed")
+    falls = F.array_compact(F.transform(totals, lambda total, at: F.when(total < F.get(totals, at - 1), at)))
+    powers = F.sequence(F.floor(F.log2(F.size(totals))), F.lit(0))
+    strides = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+
+    def aids(fallen: Column) -> Column:
+        # A later total can be the least only if it follows a fall, and falls are rare.
+        def floor(total: Column, at: Column) -> Column:
+            return F.aggregate(fallen, total, lambda least, fall: F.least(least, F.when(fall > at, totals[fall])))
+
+        return F.struct(F.transform(totals, floor).alias("floors"), strides.alias("strides"))
+
+    # As plain columns, these would be inlined into the search and computed again for each of its steps.
+    return entities.select("*", F.inline_outer(F.transform(F.array(falls), aids)))
+
+
 def _last_at_half(total: Column, at: Column) -> Column:
-    """On ``history_arrays``: the index of the latest total before ``at`` that is at most half of ``total``, or -1.
+    """The index of the latest total before ``at`` that is at most half of ``total``, or -1.
 
-    ``floors`` holds the least total from each index on. It ascends, so bisecting it finds the latest such total of the
-    whole series. Only where that comes later, after a fall by half, are the earlier totals searched one by one.
+    The floors ascend, so bisecting them finds the latest such total of the whole series. Only where that comes later,
+    after a fall by half, are the earlier totals searched one by one.
     """
     half = F.shiftright(total, 1)
 
@@ -28,14 +46,9 @@ def _last_at_half(total: Column, at: Column) -> Column:
 
 def doubling_times(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each day with a positive total, the last day on which it was at most half, and how long ago that is."""
-    n_days = F.size("day")
-    floors = F.transform("confirmed", lambda _, at: F.array_min(F.slice("confirmed", at + 1, n_days)))
-    strides = F.transform(F.sequence(F.ceil(F.log2(n_days)), F.lit(0)), lambda power: F.pow(2, power).cast("int"))
     half_days = F.transform("confirmed", lambda total, at: F.when(total > 0, F.get("day", _last_at_half(total, at))))
     return (
-        history_arrays(drop_null_keys(panel, keys), keys)
-        # As plain columns, these two would be inlined into the search and computed again for each of its steps.
-        .select("*", F.inline(F.array(F.struct(floors.alias("floors"), strides.alias("strides")))))
+        _with_search_aids(history_arrays(drop_null_keys(panel, keys), keys))
         .select(*keys, F.inline(F.arrays_zip("day", "confirmed", half_days.alias("half_day"))))
         .where(F.col("confirmed") > 0)
         .withColumn("doubling_days", F.datediff("day", "half_day"))

@@ -1,7 +1,7 @@
 """How many new cases each case causes, by the renewal equation (Cori et al., 2013).
 
-Today's cases were caused by those of the last two weeks, each weighted by how infectious it is at that age. With a gamma
-prior and Poisson counts, a week's cases and the pressure behind them give a gamma posterior in closed form.
+Today's cases were caused by those of the last two weeks, each weighted by how infectious it is at that age. With a
+gamma prior and Poisson counts, a week's cases and the pressure behind them give a gamma posterior in closed form.
 """
 
 import math
@@ -19,7 +19,7 @@ PRIOR_SHAPE, PRIOR_RATE = 1.0, 0.2
 
 
 def _incidence(points: Column) -> Column:
-    """New cases on each calendar day after the first of ``points``. A fall is 0, and a gap shares its increase evenly."""
+    """New cases on each calendar day after the first of ``points``. A fall is 0, and a gap shares its increase."""
 
     def spread(now: Column, previous: Column) -> Column:
         n_days = F.datediff(now["day"], points[previous]["day"])
@@ -36,7 +36,7 @@ def _weighted_past(weights: Sequence[float]) -> Column:
 def reproduction_numbers(
     totals: DataFrame, keys: Sequence[str], serial_interval: Sequence[float] = SERIAL_INTERVAL, window: int = WEEK
 ) -> DataFrame:
-    """Each entity's reproduction number, ``r_mean`` with the deviation ``r_sd``, over the ``window`` days up to ``day``.
+    """Each entity's reproduction number, ``r_mean`` give or take ``r_sd``, over the ``window`` days up to ``day``.
 
     There is a row for every calendar day, reported or not, whose window and serial interval lie within the entity's
     history. ``cases`` is the incidence in the window and ``pressure`` the weighted earlier incidence that could have

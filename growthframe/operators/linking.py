@@ -92,7 +92,7 @@ def _with_next(endings: DataFrame, appearances: DataFrame, fits: Callable[[Colum
 
 
 def _with_listed_names(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the ``next_`` and the ``final_`` country and locale by the alias list, and the ``hops`` to those final ones."""
+    """Add the ``next_`` and the ``final_`` country and locale by the alias list, and the ``hops`` to the latter."""
     chains = resolve_alias_chains(aliases).join(aliases_in_force(aliases), ["name_kind", "old_name"])
     spellings = spellings.withColumn("hops", F.lit(0))
     for kind in LOCALE:
@@ -170,7 +170,8 @@ def _best_links(candidates: DataFrame, spellings: DataFrame) -> DataFrame:
     A link ``is_listed`` if it follows the alias list, and does not go back to a name that the list has retired.
     """
     # Ids depend on the partitioning, so ties are broken by the names.
-    described = spellings.select("id", "last_day", "last_total", "day", "confirmed", "hops", key_hash(PLACE).alias("lot"))
+    lot = key_hash(PLACE).alias("lot")
+    described = spellings.select("id", "last_day", "last_total", "day", "confirmed", "hops", lot)
     earlier = described.drop("confirmed").withColumnsRenamed({"day": "own_days", "hops": "own_hops", "lot": "own_lot"})
     later = described.drop("last_day", "last_total").withColumnRenamed("id", "successor")
     resumes_at, evidence = F.size(F.filter("day", lambda day: day <= F.col("last_day"))), F.col("linked_by")
@@ -214,12 +215,12 @@ def link_places(panel: DataFrame, aliases: DataFrame, slip_days: int = SLIP_DAYS
     # The spellings of a place take turns, so their number is bound by the calendar and not by the data.
     place = Window.partitionBy(F.coalesce("root", "id"))
     first = F.min(F.struct("first_day", F.md5(F.to_json(F.array(*PLACE))).alias("digest"))).over(place)
-    is_listed = F.array_contains(F.collect_list(F.when(F.col("is_listed"), F.col("successor"))).over(place), F.col("id"))
+    listed_successors = F.collect_list(F.when(F.col("is_listed"), F.col("successor"))).over(place)
     current = F.max(F.struct("is_meant", "last_day", *PLACE)).over(place)
     return (
         spellings.join(sized_for_join(links, n_links), "id", "left")
         .join(sized_for_join(roots, n_links), "id", "left")
-        .withColumn("is_meant", is_listed | (F.col("n_days") > slip_days))
+        .withColumn("is_meant", F.array_contains(listed_successors, F.col("id")) | (F.col("n_days") > slip_days))
         .withColumns({"first": first, "current": current})
         .select(
             *PLACE,

@@ -17,7 +17,7 @@ from growthframe.defaults import DEFAULT_SCOPE, FIRST_DAY, Scope
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.charts import entity_documents, entity_series
 from growthframe.operators.growth import MIN_DAYS, published_growth
-from growthframe.operators.rollup import daily_totals, total, with_empty_days
+from growthframe.operators.rollup import history_arrays, total, with_empty_days
 from growthframe.operators.views import table_page
 from growthframe.runtime import materialize, run_together
 from growthframe.schemas import ENTITY, LOCALE, METRICS
@@ -45,7 +45,9 @@ class RefreshReport:
     rejected: dict[date, str]
 
 
-def ingest(site: Site, source: str, first_day: date, end_day: date, publish: Publisher = Site.write_base) -> CheckedFiles:
+def ingest(
+    site: Site, source: str, first_day: date, end_day: date, publish: Publisher = Site.write_base
+) -> CheckedFiles:
     """Record each day's status, even if the rest fails, and ``publish`` the days that loaded."""
     checked = LandingFolder(site.spark, source).check_days(first_day, end_day)
     with site.edition() as draft:
@@ -59,7 +61,8 @@ def ingest(site: Site, source: str, first_day: date, end_day: date, publish: Pub
 
 def staged_totals(site: Site) -> DataFrame:
     """The written base table, parsed once and summed by locale and day, which is all that later stages need of it."""
-    return materialize(daily_totals(site.read_base(), LOCALE))
+    locales = materialize(history_arrays(site.read_base(), LOCALE))
+    return locales.select(*LOCALE, F.inline(F.arrays_zip("day", "confirmed")))
 
 
 def publish_growth_tables(site: Site, base: DataFrame, calendar: Calendar, scope: Scope = DEFAULT_SCOPE) -> None:

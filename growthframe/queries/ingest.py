@@ -1,5 +1,7 @@
 """Raw deliveries: which of them load, why the others do not, and the rows that they give."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from growthframe.defaults import FIRST_DAY
 from growthframe.operators import validation
 from growthframe.plans.refresh import ingest
-from growthframe.runtime import output_folder, run_together, work_folder
+from growthframe.runtime import output_folder, run_together, scratch_folder
 from growthframe.sinks.parquet import write_table
 from growthframe.sinks.site import Site
 from growthframe.sources.archive import last_landing_day, restore_landing
@@ -19,12 +21,14 @@ def _archive(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     return read_tables(spark, sf_dir, "snapshot_files", "snapshot_lines")
 
 
-def restored_landing(spark: SparkSession, sf_dir: str) -> tuple[str, date]:
-    """A landing folder that holds the archived deliveries, and the last day to ask of it."""
+@contextmanager
+def restored_landing(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, date]]:
+    """A landing folder that holds the archived deliveries until the block ends, and the last day to ask of it."""
     files, lines = _archive(spark, sf_dir)
-    source = work_folder(spark, "landing")
-    end_day, _ = run_together(spark, lambda: last_landing_day(files), lambda: restore_landing(files, lines, source))
-    return source, end_day or FIRST_DAY - timedelta(days=1)
+    with scratch_folder(spark, "restored") as folder:
+        source = f"{folder}/landing"
+        end_day, _ = run_together(spark, lambda: last_landing_day(files), lambda: restore_landing(files, lines, source))
+        yield source, end_day or FIRST_DAY - timedelta(days=1)
 
 
 def snapshot_load_status(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
@@ -36,18 +40,18 @@ def snapshot_load_status(spark: SparkSession, sf_dir: str, *, target: str | None
 
 def ingest_base_table(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The base table that the landed CSV files give, with layouts reconciled, bad days dropped and names cleaned."""
-    source, end_day = restored_landing(spark, sf_dir)
     site = Site(spark, output_folder(spark, target))
-    ingest(site, source, FIRST_DAY, end_day)
+    with restored_landing(spark, sf_dir) as (source, end_day):
+        ingest(site, source, FIRST_DAY, end_day)
     return site.read_base()
 
 
 def stack_snapshot_measures(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The loaded files as one typed table, stored by day, that also has deaths, recoveries and update times."""
-    source, end_day = restored_landing(spark, sf_dir)
-    checked = LandingFolder(spark, source).check_days(FIRST_DAY, end_day)
-    rows = checked.calendar.in_day_order(checked.rows())
-    return write_table(rows, f"{output_folder(spark, target)}/measures", partition_by="day")
+    with restored_landing(spark, sf_dir) as (source, end_day):
+        checked = LandingFolder(spark, source).check_days(FIRST_DAY, end_day)
+        rows = checked.calendar.in_day_order(checked.rows())
+        return write_table(rows, f"{output_folder(spark, target)}/measures", partition_by="day")
 
 
 def quarantine_bad_lines(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:

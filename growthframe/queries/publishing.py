@@ -14,21 +14,21 @@ from growthframe.sources.tables import read_panel
 
 def full_refresh(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Rebuild everything from the landed files; one row per published output gives its size and its total."""
-    source, end_day = restored_landing(spark, sf_dir)
-    report = refresh.refresh(spark, source, output_folder(spark, target), end_day)
+    with restored_landing(spark, sf_dir) as (source, end_day):
+        report = refresh.refresh(spark, source, output_folder(spark, target), end_day)
     return refresh.measure_outputs(Site(spark, report.target))
 
 
 def growth_tables_from_files(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Both growth tables from the landed files, with anchors counted among the days that loaded."""
-    source, end_day = restored_landing(spark, sf_dir)
     site = Site(spark, output_folder(spark, target))
 
     def publish(draft: Site, panel: DataFrame, calendar: Calendar) -> None:
         draft.write_base(panel, calendar)
         refresh.publish_growth_tables(draft, draft.read_base(), calendar)
 
-    refresh.ingest(site, source, FIRST_DAY, end_day, publish)
+    with restored_landing(spark, sf_dir) as (source, end_day):
+        refresh.ingest(site, source, FIRST_DAY, end_day, publish)
     return site.read_tables()
 
 

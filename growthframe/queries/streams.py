@@ -37,18 +37,18 @@ def stream_drop_resent_rows(spark: SparkSession, sf_dir: str, *, target: str | N
 
 def stream_snapshot_ingest(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """The base table, kept current from a landing folder in which new, late and corrected files arrive."""
-    source, end_day = restored_landing(spark, sf_dir)
-    job = LandedDays(spark, output_folder(spark, target), end_day=end_day)
-    job.follow(source).awaitTermination()
+    with restored_landing(spark, sf_dir) as (source, end_day):
+        job = LandedDays(spark, output_folder(spark, target), end_day=end_day)
+        job.follow(source).awaitTermination()
     return job.read()
 
 
 def stream_tables_from_files(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Both growth tables, kept current from a landing folder without reading the earlier files again."""
-    source, end_day = restored_landing(spark, sf_dir)
     root = output_folder(spark, target)
     tables = PublishedTables(spark, root)
-    LandedDays(spark, root, end_day=end_day, tables=tables).follow(source).awaitTermination()
+    with restored_landing(spark, sf_dir) as (source, end_day):
+        LandedDays(spark, root, end_day=end_day, tables=tables).follow(source).awaitTermination()
     return tables.read()
 
 

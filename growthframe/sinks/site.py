@@ -136,7 +136,8 @@ class Site:
     def read_tables(self) -> DataFrame:
         """Both growth tables in one frame, keyed by ``level`` and ``entity``."""
         with self.edition() as site:
-            world, listed, locales = site.read_summary().drop("as_of"), site.read_country_table(), site.read_locale_table()
+            world = site.read_summary().drop("as_of")
+            listed, locales = site.read_country_table(), site.read_locale_table()
         is_called_world = F.col("country_region") == WORLD
         countries = listed.where(~is_called_world).union(listed.where(is_called_world).exceptAll(world))
 

@@ -1,8 +1,8 @@
 """A landing folder of daily CSV files whose headers drift.
 
 A delivery is a file named ``MM-DD-YYYY.csv``, at any depth, or a folder of that name whose part files all start with
-the same header. A corrected file overwrites the old one or comes in another subfolder. The day's newest delivery counts:
-by modification time, unless the name is stamped with the time of arrival and a number that breaks ties::
+the same header. A corrected file overwrites the old one or comes in another subfolder. The day's newest delivery
+counts: by modification time, unless the name is stamped with the time of arrival and a number that breaks ties::
 
     03-01-2020.csv
     corrections/03-01-2020.csv

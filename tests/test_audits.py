@@ -90,7 +90,9 @@ class TestOverview:
     COUNTS = {("US", "Bay"): [1, GAP, 3, 5], ("US", "France"): [GAP, GAP, GAP, None], "Korea, South": [4]}
 
     def test_anchors_pass_over_a_missing_day(self, spark, feed):
-        expected = [(day(1), 2, "two_days_ago"), (day(2), 0, None), (day(3), 1, "previous_day"), (day(4), 2, "current_day")]
+        expected = [
+            (day(1), 2, "two_days_ago"), (day(2), 0, None), (day(3), 1, "previous_day"), (day(4), 2, "current_day")
+        ]
         assert_rows(overview.report_calendar(spark, feed(self.COUNTS)), expected)
 
     def test_the_latest_snapshot_keeps_blank_counts(self, spark, feed):

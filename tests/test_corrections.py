@@ -8,7 +8,9 @@ from tests.compare import assert_rows
 class TestReissues:
     COUNTS = {("A", "a"): [1, 9, 10, 11], ("A", "same"): [1, 2, 3, 3], ("B", "gone"): [5, 5]}
     TABLES = {
-        "restatements": [(1, day(2), moment(8)), (2, day(2), moment(9)), (3, day(2), moment(9)), (4, day(4), moment(8))],
+        "restatements": [
+            (1, day(2), moment(8)), (2, day(2), moment(9)), (3, day(2), moment(9)), (4, day(4), moment(8))
+        ],
         "restated_reports": [
             (1, "A", "a", None, 11),
             (2, "A", "a", None, 99),
@@ -56,7 +58,9 @@ def test_the_latest_complete_alias_is_applied_once(spark, feed):
 
 def test_a_rename_is_proposed_on_the_next_reported_day_within_a_quarter_of_the_total(spark, feed):
     starts = {"equal": 100, "quarter": 125, "above": 126, "below": 99, "tiny": 9}
-    counts = {("A", "old"): [100], ("A", "small"): [9], ("B", "abroad"): [GAP, GAP, 100], ("A", "late"): [*GAP * 3, 100]}
+    counts = {
+        ("A", "old"): [100], ("A", "small"): [9], ("B", "abroad"): [GAP, GAP, 100], ("A", "late"): [*GAP * 3, 100]
+    }
     counts |= {("A", name): [GAP, GAP, count, 0] for name, count in starts.items()}
     found = names.rename_candidates(spark, feed(counts, name_aliases=[(1, "locale", "old", "quarter")]))
     expected = [("equal", day(3), 100, 100, False), ("quarter", day(3), 100, 125, True)]
@@ -70,7 +74,7 @@ class TestArchivedDeliveries:
     FILES = [
         (1, "03-01-2020.csv", moment(2), HEADER),
         (2, "03-01-2020.csv", moment(2), HEADER),
-        (3, "03-02-2020.csv", moment(3), f"﻿{HEADER}"),
+        (3, "03-02-2020.csv", moment(3), f"\ufeff{HEADER}"),
         (4, "03-03-2020.csv", moment(4), WIDE),
         (5, "03-04-2020.csv", moment(5), None),
         (6, "03-05-2020.csv", moment(6), "Try again"),

@@ -67,7 +67,8 @@ def test_resends_are_found_in_one_exchange(spark, sample_tables, plan_of):
 
 
 @pytest.mark.parametrize(
-    "module, query", [(charts, "entity_series"), (anomalies, "chart_table_mismatch"), (rankings, "peak_day_contributors")]
+    "module, query",
+    [(charts, "entity_series"), (anomalies, "chart_table_mismatch"), (rankings, "peak_day_contributors")],
 )
 def test_results_stay_when_a_prefilter_is_too_large_to_broadcast(spark, messy_tables, monkeypatch, module, query):
     expected = rows_of(ready_made_queries()[query](spark, messy_tables))

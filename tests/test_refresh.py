@@ -105,14 +105,17 @@ def test_a_short_history_records_the_statuses_and_publishes_nothing(spark, sourc
 
 def test_every_link_leads_through_the_index_to_its_own_page(spark, target):
     counts = {name: [count] * 15 for count, name in enumerate(AWKWARD_NAMES)}
-    panel, site = panel_of(spark, counts | {("US", "a/b"): [1] * 15, ("US", "France"): [2] * 15}), Site(spark, str(target))
+    counts |= {("US", "a/b"): [1] * 15, ("US", "France"): [2] * 15}
+    panel, site = panel_of(spark, counts), Site(spark, str(target))
     publish_all(site, panel, Calendar.of(panel))
 
     entries = follow_links(site)
 
     world = sum(range(len(AWKWARD_NAMES))) + 3
     expected = [("country", name, count, int(name != "World")) for count, name in enumerate(AWKWARD_NAMES)]
-    expected += [("world", "World", world, 2), ("country", "US", 3, 1), ("locale", "a/b", 1, 1), ("locale", "France", 2, 0)]
+    expected += [
+        ("world", "World", world, 2), ("country", "US", 3, 1), ("locale", "a/b", 1, 1), ("locale", "France", 2, 0)
+    ]
     assert_rows(entries.select("level", "entity", "last_total", "n_links"), expected)
     for key, location in rows_of(entries.select("page_key", "location")):
         assert key in [json.loads(line)["page_key"] for line in (target / location).read_bytes().splitlines()]

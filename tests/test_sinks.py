@@ -190,7 +190,9 @@ class TestReissues:
     def test_one_corrected_day_touches_only_its_neighbours(self, spark, tmp_path, monkeypatch):
         series = StoredSeries(spark, str(tmp_path))
         series.seed(panel_of(spark, {"A": range(1, 101), "B": [*range(1, 50), *GAP * 30, *range(80, 101)]}))
-        earliest = {path for table in ("series", "totals") for path in files_under(min(tmp_path.glob(f"{table}/rows/b*")))}
+        earliest = {
+            path for table in ("series", "totals") for path in files_under(min(tmp_path.glob(f"{table}/rows/b*")))
+        }
         n_compared = []
 
         def counting(*sides):
@@ -199,7 +201,9 @@ class TestReissues:
 
         monkeypatch.setattr(revisions, "series_changes", counting)
         announced = small_frame(spark, [(1, day(50), moment(101))], FEED_TABLES["restatements"])
-        restated = small_frame(spark, [(1, "A", None, None, 0), (1, "B", None, None, 7)], FEED_TABLES["restated_reports"])
+        restated = small_frame(
+            spark, [(1, "A", None, None, 0), (1, "B", None, None, 7)], FEED_TABLES["restated_reports"]
+        )
 
         changes = series.update(announced, restated)
 
@@ -210,10 +214,13 @@ class TestReissues:
         assert_rows(changes.where("level = 'country'").select("entity", "day", "change"), expected)
 
     def test_one_update_after_another_equals_a_rebuild_of_gappy_series(self, spark, tmp_path):
-        random, places = Random(1), [(country, f"Locale {number}") for country in ("US", "Abroad") for number in range(6)]
+        random = Random(1)
+        places = [(country, f"Locale {number}") for country in ("US", "Abroad") for number in range(6)]
         counts = {place: [random.choice([GAP, random.randrange(99)]) for _ in range(60)] for place in places}
         announced = [(number, day(on), moment(70 + number)) for number, on in enumerate([5, 30, 61, 33, 30, 61, 60])]
-        rows = [(number, *place, None, random.randrange(99)) for number in range(5) for place in random.sample(places, 5)]
+        rows = [
+            (number, *place, None, random.randrange(99)) for number in range(5) for place in random.sample(places, 5)
+        ]
         history, restated = panel_of(spark, counts), small_frame(spark, rows, FEED_TABLES["restated_reports"])
         series = StoredSeries(spark, str(tmp_path))
         series.seed(history)

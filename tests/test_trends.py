@@ -63,7 +63,9 @@ def test_a_calendar_week_is_compared_only_with_the_week_right_before_it(spark, f
 
 def test_phases_begin_on_the_fifteenth_row_and_run_across_gaps(spark, feed):
     counts = {("A", "a"): [*range(15), 20, GAP, 22, 16], ("A", "short"): range(14)}
-    expected = [(day(15), day(15), "steady", 1, 7), (day(16), day(18), "speeding", 2, 13), (day(19), day(19), "slowing", 1, 6)]
+    expected = [
+        (day(15), day(15), "steady", 1, 7), (day(16), day(18), "speeding", 2, 13), (day(19), day(19), "slowing", 1, 6)
+    ]
     assert_rows(trends.growth_phases(spark, feed(counts)), [("A", "a", *phase) for phase in expected])
 
 
@@ -76,7 +78,9 @@ def test_a_correlation_needs_four_weeks_of_increases_that_vary(spark, feed):
 
 
 def test_the_exponential_fit_takes_the_positive_totals_of_the_last_fortnight(spark, feed):
-    counts = {("A", "doubles"): [999, *GAP * 8, 0, 1, 2, 4, 8, 16], ("A", "flat"): [5] * 15, ("A", "few"): [9, 1, 2, 3, 4]}
+    counts = {
+        ("A", "doubles"): [999, *GAP * 8, 0, 1, 2, 4, 8, 16], ("A", "flat"): [5] * 15, ("A", "few"): [9, 1, 2, 3, 4]
+    }
     expected = [("A", "doubles", 5, 1.0, 1.0, 16.0, 2048.0), ("A", "flat", 14, 0.0, None, 5.0, 5.0)]
     assert_rows(models.exponential_growth_fit(spark, feed(counts)), expected)
 
@@ -96,7 +100,9 @@ def test_scoped_series_keep_namesakes_apart_and_grow_infinitely_from_zero(spark,
         ("B", day(3), 0, None, None),
         ("B", day(4), -1, -1, -math.inf),
     ]
-    assert_rows(series.scoped_locale_series(spark, feed(counts)).drop("locale"), [(*row, None, None) for row in expected])
+    assert_rows(
+        series.scoped_locale_series(spark, feed(counts)).drop("locale"), [(*row, None, None) for row in expected]
+    )
 
 
 def test_a_measure_that_is_never_reported_is_all_zeros(spark, feed):
@@ -110,7 +116,9 @@ class TestFacts:
     @pytest.fixture(autouse=True)
     def customers(self, spark, tmp_path):
         write_parquet(tmp_path / "region.parquet", [(1, "North")], "r_regionkey INT, r_name STRING")
-        write_parquet(tmp_path / "nation.parquet", [(1, "Isle, Great", 1)], "n_nationkey INT, n_name STRING, n_regionkey INT")
+        write_parquet(
+            tmp_path / "nation.parquet", [(1, "Isle, Great", 1)], "n_nationkey INT, n_name STRING, n_regionkey INT"
+        )
         write_parquet(tmp_path / "customer.parquet", [(1, 1), (2, 9)], "c_custkey INT, c_nationkey INT")
 
     def test_orders_add_up_by_priority_and_unplaced_ones_are_dropped(self, spark, tmp_path):
@@ -119,11 +127,15 @@ class TestFacts:
         schema = "o_custkey INT, o_orderdate TIMESTAMP_NTZ, o_orderpriority STRING"
         write_parquet(tmp_path / "orders.parquet", orders + unplaced, schema)
         expected = [("high", day(1), 2), ("high", day(3), 3), (None, day(2), 1)]
-        assert_rows(tables.orders_cumulative_panel(spark, str(tmp_path)), [("North", "Isle, Great", *row) for row in expected])
+        assert_rows(
+            tables.orders_cumulative_panel(spark, str(tmp_path)), [("North", "Isle, Great", *row) for row in expected]
+        )
 
     def test_an_event_type_without_events_leaves_that_days_total(self, spark, tmp_path):
         events = [(1, moment(number), "view") for number in range(1, 16)] + [(1, moment(14), None)] * 5
         schema = "user_id INT, ts TIMESTAMP_NTZ, event_type STRING"
         write_parquet(tmp_path / "events.parquet", [*events, (2, moment(16), "view")], schema)
-        table = tables.events_growth_table(spark, str(tmp_path)).select("country_region", "current_day", "new_cases", "peak_new")
+        table = tables.events_growth_table(spark, str(tmp_path)).select(
+            "country_region", "current_day", "new_cases", "peak_new"
+        )
         assert_rows(table, [("World", 15, -4, 6), ("Isle - Great", 15, -4, 6)])

@@ -13,7 +13,9 @@ def test_a_search_matches_whole_names_in_any_case_and_nothing_else(spark, feed):
     actions = [(number, 1, moment(20), kind, "search", term) for number, (kind, term) in enumerate(searches)]
     actions += [actions[0], (99, 1, moment(20), "country", "type", "US")]
     found = viewer.search_growth_tables(spark, feed(COUNTS, viewer_actions=actions))
-    expected = [(0, "locale", "Bay", 14), (0, "locale", "BAY", 1), (1, "world", "World", 17), (1, "country", "World", 2)]
+    expected = [
+        (0, "locale", "Bay", 14), (0, "locale", "BAY", 1), (1, "world", "World", 17), (1, "country", "World", 2)
+    ]
     assert_rows(found.select("action_id", "level", "entity", "current_day"), expected)
 
 
@@ -37,7 +39,9 @@ def test_a_download_takes_the_last_search_of_its_own_visit_and_table(spark, feed
 
 def test_completions_are_exact_prefixes_and_ten_are_shown(spark, feed):
     many = [f"Zone {letter}" for letter in "ABCDEFGHIJK"]
-    actions = [(number, 1, moment(20), "locale", "type", term) for number, term in enumerate("ba ba Ba Zo B B%".split())]
+    actions = [
+        (number, 1, moment(20), "locale", "type", term) for number, term in enumerate("ba ba Ba Zo B B%".split())
+    ]
     counts = COUNTS | {("US", name): [1] * 15 for name in many}
     expected = [("ba", 2, 1, ["bay"]), ("Ba", 1, 1, ["Bay"]), ("Zo", 1, 11, many[:10]), ("B%", 1, 0, [])]
     found = viewer.autocomplete_suggestions(spark, feed(counts, viewer_actions=[*actions, actions[0]]))
