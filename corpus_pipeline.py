@@ -98,4 +98,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("target", help="new folder for the output of each stage")
     arguments = parser.parse_args()
-    print(f"{run(start_session('corpus'), arguments.tables, arguments.target).count()} documents in the training stream.")
+    stream = run(start_session("corpus"), arguments.tables, arguments.target)
+    print(f"{stream.count()} documents in the training stream.")

@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components of any graph, by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
 from collections.abc import Iterator
 from itertools import islice

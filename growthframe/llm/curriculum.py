@@ -40,7 +40,8 @@ def _integral(rates: Column) -> Column:
     """The integral from the first knot to each knot, with the time between two knots as the unit."""
 
     def up_to(rate: Column, knot: Column) -> Column:
-        return F.aggregate(F.slice(rates, 1, knot + 1), F.lit(0.0), lambda total, one: total + one) - (rates[0] + rate) / 2
+        summed = F.aggregate(F.slice(rates, 1, knot + 1), F.lit(0.0), lambda total, one: total + one)
+        return summed - (rates[0] + rate) / 2
 
     return F.transform(rates, up_to)
 
@@ -107,7 +108,8 @@ def plan_curriculum(
     document, so that the source meets its target to the word. Reruns with one ``seed`` agree.
 
     Null is a source like any other. Null and wordless texts have size 0 and no draws. Rows with null or repeated ids
-    are documents of their own. Texts of any length are counted whole, other columns are ignored, and no rows give no rows.
+    are documents of their own. Texts of any length are counted whole, other columns are ignored, and no rows give no
+    rows.
     """
     size = text_columns(lambda texts: [Words(texts).counts], "size long", text_col)["size"]
     key = row_key(id_col, text_col, source_col)

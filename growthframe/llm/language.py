@@ -182,8 +182,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """Add ``lang_pred``, its cosine as ``score``, the ``distance`` and whether that makes the text ``rejected``.
 
     A rejected text still gets its nearest language; a tie goes to the first in alphabetical order. A null text, a text
-    without a letter and every text under a model without languages get ``und`` and a score of 0, and are rejected. Every
-    row is judged by its whole text alone, without a shuffle; no rows give no rows. Other columns pass through, unless
-    they have the name of an added one.
+    without a letter and every text under a model without languages get ``und`` and a score of 0, and are rejected.
+    Every row is judged by its whole text alone, without a shuffle; no rows give no rows. Other columns pass through,
+    unless they have the name of an added one.
     """
     return docs.withColumns(model.columns(text_col))

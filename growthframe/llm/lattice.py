@@ -188,12 +188,12 @@ def _compare(tiles: pa.Table, lattice: LatticeHash) -> Iterator[pa.RecordBatch]:
 def near_duplicate_vectors(
     vectors: DataFrame, lattice: LatticeHash = LatticeHash(), id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
-    """One row per input row: its id, ``n_links`` to other rows, the smallest id they reach, and whether that is its own.
+    """One row per input row: its id, ``n_links`` to other rows, the smallest id they reach, and if that is its own.
 
     No link lies below the threshold. Vectors that are null, empty or zero, or have a null or non-finite component, link
     with nothing; nor do vectors of different dimensions with each other. Repeated rows are linked like any other equal
-    vectors, and rows that share an id are each judged by their own vector. A null id counts as the largest. Other columns
-    are ignored, and no rows give no rows.
+    vectors, and rows that share an id are each judged by their own vector. A null id counts as the largest. Other
+    columns are ignored, and no rows give no rows.
     """
     vector = F.col(vector_col)
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

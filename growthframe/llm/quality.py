@@ -52,7 +52,8 @@ def _repetition(words: Words, width: int) -> list[np.ndarray]:
     starts, sizes = runs(np.sort(text.view(np.uint64) << np.uint64(48) | hashes >> np.uint64(16)))
     most = np.zeros(len(words.counts), np.int64)
     np.maximum.at(most, text[starts], sizes - 1)
-    return [repeats / np.maximum(words.counts, 1) for repeats in (np.bincount(text[starts], sizes - 1, len(most)), most)]
+    repeats, n_words = np.bincount(text[starts], sizes - 1, len(most)), np.maximum(words.counts, 1)
+    return [repeats / n_words, most / n_words]
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
@@ -132,7 +133,7 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndar
 
 
 def estimate_prior(positive: np.ndarray, unlabelled: Unlabelled) -> float:
-    """The share of positives among the unlabelled. Half of each sample fits a score, and all other rows measure by it."""
+    """The share of positives among the unlabelled. Half of each sample fits a score; all other rows measure by it."""
     trusted, mixed = positive[0::2], unlabelled.sample[0::2]
 
     def gradient(weights: np.ndarray) -> np.ndarray:
@@ -160,7 +161,7 @@ def _loss_as_negatives(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: Unlabelled, prior: float) -> np.ndarray:
-    """Weights that minimise the non-negative unbiased risk under the logistic loss, so that scores are probabilities."""
+    """Weights that minimise the non-negative unbiased risk under the logistic loss, which gives probabilities."""
 
     def gradient(weights: np.ndarray, measured_at: np.ndarray, error: np.ndarray) -> np.ndarray:
         on_bad = _loss_as_negatives(unlabelled.sample, weights) - error - prior * _loss_as_negatives(positive, weights)
@@ -201,7 +202,11 @@ class QualityModel:
 
 
 def fit_quality_model(
-    described: DataFrame, trusted: DataFrame, sample_size: int = 20_000, prior: float | None = None, id_col: str = "doc_id"
+    described: DataFrame,
+    trusted: DataFrame,
+    sample_size: int = 20_000,
+    prior: float | None = None,
+    id_col: str = "doc_id",
 ) -> QualityModel:
     """Learn from the rows of ``describe_texts``: all as unlabelled, and those whose id is in ``trusted`` as positives.
 
@@ -221,7 +226,7 @@ def fit_quality_model(
 
 
 def score_quality(described: DataFrame, model: QualityModel) -> DataFrame:
-    """Replace the ``features`` of ``describe_texts`` by ``score``, the probability that a text is like the trusted ones.
+    """Replace the ``features`` of ``describe_texts`` by ``score``, the chance that a text is like the trusted ones.
 
     Every row is scored by its whole text alone, without a shuffle, so equal texts get equal scores. A null text scores
     as an empty one, ids can be null or repeated, and no rows give no rows.

@@ -1,4 +1,4 @@
-"""Naming, carrying and sampling the rows of a corpus, whose ids can be null or repeated and whose columns can be any."""
+"""Naming, carrying and sampling the rows of a corpus with any columns, and with ids that can be null or repeated."""
 
 from collections.abc import Mapping, Sequence
 
@@ -32,7 +32,8 @@ def sample_ids(ids: DataFrame, limit: int, per: Sequence[str] = (), seed: int =
 
     A filter first thins out each group to a little more than ``limit`` ids, so that no task sorts a whole group.
     """
-    ids, draw = ids.select(*per, "id").dropna(subset="id").distinct(), F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS))
+    ids = ids.select(*per, "id").dropna(subset="id").distinct()
+    draw = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAWS))
 
     def is_early(n_ids: Column | int) -> Column:
         return draw / _DRAWS * n_ids < 1.2 * limit + 100

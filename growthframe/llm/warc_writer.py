@@ -36,7 +36,7 @@ def _record_id(page_id: str | None, url: str | None, digest: str, date: str) ->
 def format_record(page_id: str | None, url: str | None, payload: bytes, original: dict | None, date: str) -> bytes:
     """A response, or a revisit of the page ``original``. A revisit keeps the HTTP header, with the payload's length."""
     digest = sha1_base32(payload)
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest, date),
@@ -67,7 +67,9 @@ def _learn_dictionary(pages: DataFrame, date: str) -> bytes:
         return b""
 
 
-def _write_part(batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, date: str) -> Iterator[pa.RecordBatch]:
+def _write_part(
+    batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, date: str
+) -> Iterator[pa.RecordBatch]:
     """Write a partition under a hidden name and rename it, so that a task that runs twice leaves one whole file."""
     pages, n_records = (page for batch in batches for page in batch.to_pylist()), 0
     if (first := next(pages, None)) is None:

@@ -12,7 +12,8 @@ from growthframe.runtime import small_frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "1234 ?!", "a b c", "É é İ ß \U0001f30d", "nul\0byte", "q" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "x", "1234 ?!", "a\u00a0b\u2003c", "É é İ ß \U0001f30d"]
+ODD_TEXTS += ["nul\0byte", "q" * 70_000]
 
 # Names that the operators use for their own columns, some in another case, and one that needs quoting.
 _CLASHING = (

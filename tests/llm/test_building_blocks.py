@@ -31,7 +31,9 @@ EXHAUSTIVELY = settings(database=None, deadline=None)
 def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts):
     words, split = Words([text.encode() for text in texts], LOWER_CASE), [words_of(text, lower=True) for text in texts]
     assert [word.decode() for word in words.strings().to_pylist()] == [word for some in split for word in some]
-    expected = [(row, window) for row, some in enumerate(split) if some for window in windows_of(some, min(3, len(some)))]
+    expected = [
+        (row, window) for row, some in enumerate(split) if some for window in windows_of(some, min(3, len(some)))
+    ]
     rows, _, hashes = words.windows(3, short_texts=True)
     assert rows.tolist() == [row for row, _ in expected]
     windows = [window for _, window in expected]

@@ -35,7 +35,9 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
     sizes = {"B": 10, "a": 100, "b": 0, "é": 400, None: 490}
     docs = docs_of(spark, [(key, "w " * size, "en", source) for key, (source, size) in enumerate(sizes.items())])
     plan = plan_curriculum(docs, schedules_in_turn([[3, 3], [3, 3], [9, 9], [0, 2], [3, 3]]))
-    expected = [("B", 30.0, [10] * 3), ("a", 300.0, [100] * 3), ("b", 0.0, []), ("é", 167.5, [168]), (None, 502.5, [490, 13])]
+    expected = [
+        ("B", 30.0, [10] * 3), ("a", 300.0, [100] * 3), ("b", 0.0, []), ("é", 167.5, [168]), (None, 502.5, [490, 13])
+    ]
     assert_rows(plan.select("source", "target", "draws.taken"), expected)
 
 
@@ -84,5 +86,7 @@ def test_the_query_meets_every_target_and_does_not_depend_on_the_files(spark, co
         assert 0 <= taken <= 3 * size
         totals[source] += taken
     assert totals == pytest.approx(targets, abs=0.5)
-    spark.read.parquet(f"{corpus_tables}/documents.parquet").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{corpus_tables}/documents.parquet").repartition(5).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert_rows(queries.source_mix(spark, str(tmp_path)), mix)

@@ -32,7 +32,9 @@ def brute_force(docs: list[tuple], items: list[tuple], width: int) -> list[tuple
     results, widths = [], set(map(len, owners))
     for key, text in docs:
         words = words_of(text, WORD, lower=True)
-        found = [(at, window) for size in widths for at, window in enumerate(windows_of(words, size)) if window in owners]
+        found = [
+            (at, window) for size in widths for at, window in enumerate(windows_of(words, size)) if window in owners
+        ]
         n_hit = len({at for start, window in found for at in range(start, start + len(window))})
         ids = sorted({item for _, window in found for item in owners[window]})
         results.append((key, len(words), n_hit, ids, n_hit > 0 and 20 * n_hit >= len(words)))
@@ -79,8 +81,12 @@ def test_odd_rows(spark):
     quote = prose(0, 400)
     items = [*enumerate(ODD_TEXTS), (20, quote), (20, quote), (20, "again"), (None, "no id"), (21, "so " * 20)]
     docs = [*enumerate(ODD_TEXTS), (None, quote), (20, "again no id"), (20, "again no id"), (21, "so " * 5_000)]
-    docs += [(22, f"{prose(1, 600_000)} {quote}"), (23, " ".join(quote.split()[:7])), (24, " ".join(quote.split()[7:14]))]
-    found = find_contamination(with_clashing_columns(docs_of(spark, docs)), with_clashing_columns(items_of(spark, items)))
+    docs += [
+        (22, f"{prose(1, 600_000)} {quote}"), (23, " ".join(quote.split()[:7])), (24, " ".join(quote.split()[7:14]))
+    ]
+    found = find_contamination(
+        with_clashing_columns(docs_of(spark, docs)), with_clashing_columns(items_of(spark, items))
+    )
     assert_rows(found.select(*SUMMARY), brute_force(docs, items, 13))
 
 

@@ -36,7 +36,10 @@ def test_the_distribution_alone_finds_an_article_among_unnamed_containers():
 @pytest.mark.parametrize(
     "clutter",
     [
-        *(f"<{tag}><p>{NOISE}</p></{tag}>" for tag in ("nav", "footer", "aside", "form", "noscript", "script", "style")),
+        *(
+            f"<{tag}><p>{NOISE}</p></{tag}>"
+            for tag in ("nav", "footer", "aside", "form", "noscript", "script", "style")
+        ),
         *(f'<div class="box {name}"><p>{NOISE}</div>' for name in ("ad", "cookie-notice", "sidebar", "user_comments")),
         f"<section id=comments><article><p>{NOISE}</p></article></section>",
         f"<div hidden>{NOISE}</div>",
@@ -51,7 +54,10 @@ def test_clutter_goes_wherever_it_stands_and_however_long_it_is(clutter):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<p> a\n\t<b>b</b>c&nbsp; &amp;lt; &#233;&#x1F30D; &nosuch; 1 < 2</p>", "a bc &lt; é\U0001f30d &nosuch; 1 < 2"),
+        (
+            "<p> a\n\t<b>b</b>c&nbsp; &amp;lt; &#233;&#x1F30D; &nosuch; 1 < 2</p>",
+            "a bc &lt; é\U0001f30d &nosuch; 1 < 2",
+        ),
         ("<p><b>one<br><p>two<ul><li>three<li>four</ul></i>", "one\ntwo\nthree\nfour"),
         ('<SCRIPT>var t="</p>";</SCRIPT><P title="a > b">kept</P>', "kept"),
         ("<header>Site</header><article><header><h1>Title</h1></header>Hi</article>", "Title\nHi"),
@@ -71,14 +77,19 @@ def test_awkward_markup(page, text):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&", "div", "<p>", "</p>", "<div>", "</div>", "<nav>", "<main>", "<a>", "<!--"])))
+@given(
+    st.lists(
+        st.sampled_from([*"<>/=\"' x&", "div", "<p>", "</p>", "<div>", "</div>", "<nav>", "<main>", "<a>", "<!--"])
+    )
+)
 def test_any_soup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
 def test_odd_rows(spark):
-    cases = [(None, ""), ("", ""), ("plain", "plain"), ("plain", "plain"), ("<div>" * 50_000 + "<" * 50_000 + "!", "<" * 49_999)]
+    cases = [(None, ""), ("", ""), ("plain", "plain"), ("plain", "plain")]
+    cases += [("<div>" * 50_000 + "<" * 50_000 + "!", "<" * 49_999)]
     cases.append((f"<p>{FIRST}" * 10_000, "\n".join([FIRST] * 10_000)))
     pages = with_clashing_columns(small_frame(spark, [(page, "old") for page, _ in cases], "html STRING, text STRING"))
     assert_rows(extract_main_text(pages).select("html", "text"), cases)

@@ -19,7 +19,9 @@ GREEK, STRANGE = "λα μο νι σε κυ".split(), "qx wy jz uq xh".split()
 def model(spark):
     styles = [("soft", SOFT), ("hard", HARD), ("hard", CYRILLIC)]
     rows = [(key, prose(key, 40, styles[key % 3][1]), styles[key % 3][0]) for key in range(300)]
-    rows += [*rows[:5], (None, "no id", "soft"), (400, None, "soft"), (401, prose(0, 40, GREEK), None), (402, "42", "digits")]
+    rows += [
+        *rows[:5], (None, "no id", "soft"), (400, None, "soft"), (401, prose(0, 40, GREEK), None), (402, "42", "digits")
+    ]
     return fit_language_model(with_clashing_columns(docs_of(spark, rows)), texts_per_language=60)
 
 
@@ -38,7 +40,9 @@ def test_each_script_of_a_language_has_centroids_of_its_own(spark, model):
 
 def test_unknown_languages_are_rejected_at_any_length_and_known_ones_are_not(spark, model):
     lengths = (2, 30, 100_000)
-    unknown = judged(spark, model, [prose(0, length, syllables) for syllables in (GREEK, STRANGE) for length in lengths])
+    unknown = judged(
+        spark, model, [prose(0, length, syllables) for syllables in (GREEK, STRANGE) for length in lengths]
+    )
     assert all(rejected and language != "und" for language, rejected, _ in unknown)
     known = judged(spark, model, [f"{prose(0, length, SOFT).upper()}!!! 123" for length in lengths])
     assert [row[:2] for row in known] == [("soft", False)] * 3
@@ -50,7 +54,7 @@ def test_one_odd_word_is_accepted_at_a_distance_at_which_a_text_would_not_be(mod
 
 
 def test_texts_without_a_letter_are_undetermined(spark, model):
-    assert judged(spark, model, [None, "", " ", "12 ?!", "́", "\U0001f30d", None]) == [("und", True, 0.0)] * 7
+    assert judged(spark, model, [None, "", " ", "12 ?!", "\u0301", "\U0001f30d", None]) == [("und", True, 0.0)] * 7
 
 
 def test_no_rows(spark, model):
@@ -60,7 +64,8 @@ def test_no_rows(spark, model):
 
 def test_the_query_is_accurate_on_held_out_documents_and_rejects_next_to_none(spark, large_tables):
     found = queries.document_languages(spark, large_tables).join(read_table(spark, large_tables, "documents"), "doc_id")
-    correct, rejected, score = np.array(rows_of(found.where("held_out").selectExpr("lang = lang_pred", "rejected", "score"))).T
+    held_out = found.where("held_out").selectExpr("lang = lang_pred", "rejected", "score")
+    correct, rejected, score = np.array(rows_of(held_out)).T
     assert len(correct) > 2_000 and correct.mean() > 0.995 and rejected.mean() < 0.002
     assert 0 <= score.min() and score.max() <= 1
 

@@ -65,7 +65,9 @@ def test_a_dense_cluster_over_many_tiles_counts_each_link_once(spark, monkeypatc
     for _ in range(30):
         chain.append(at_cosine(chain[-1], 0.96, random))
     vectors = random.permutation(np.vstack([others, cluster, cluster[[0] * 40], 3 * cluster[:5], *chain]))
-    found = near_duplicate_vectors(small_frame(spark, enumerate(vectors.tolist()), VECTORS), LatticeHash(recall=1 - 1e-8))
+    found = near_duplicate_vectors(
+        small_frame(spark, enumerate(vectors.tolist()), VECTORS), LatticeHash(recall=1 - 1e-8)
+    )
     assert_rows(found, brute_force(vectors))
 
 

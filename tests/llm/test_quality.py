@@ -5,7 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthframe.llm import queries
-from growthframe.llm.quality import N_FEATURES, QualityModel, Unlabelled, describe_texts, fit_quality_model, score_quality
+from growthframe.llm.quality import (
+    N_FEATURES,
+    QualityModel,
+    Unlabelled,
+    describe_texts,
+    fit_quality_model,
+    score_quality,
+)
 from growthframe.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, docs_of, prose, with_clashing_columns

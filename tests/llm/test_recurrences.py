@@ -28,6 +28,8 @@ def test_each_later_owner_of_a_key_gets_one_earlier_source_and_a_common_key_is_s
 
     found = rows_of(find_recurrences(frame, read, len(rows)).select("source", "source_place", "copy", "copy_place"))
 
-    assert sorted(row[2:] for row in found) == sorted(one for seen in first_places.values() for one in [*seen.items()][1:])
+    assert sorted(row[2:] for row in found) == sorted(
+        one for seen in first_places.values() for one in [*seen.items()][1:]
+    )
     assert all(source < copy and keys[source + 300, at] == keys[copy + 300, place] for source, at, copy, place in found)
     assert max(Counter(row[:2] for row in found).values()) < 100

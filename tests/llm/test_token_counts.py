@@ -15,8 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, docs_of, prose, table_rows, with_clashin
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 # Whatever can change when it is cut in two: special strings, contractions, runs, and characters that compose.
-FRAGILE = ["<|endoftext|>", "<|", "'ll", "'", "the", "The", "7", "!!", " ", " ", "  ", "\n", " ", "\x1c", "e", "́"]
-FRAGILE += ["̣", "ᄀ", "ᅡ", "ᆨ", "İ", "Σ", "語", "。", "\U0001f30d"]
+FRAGILE = ["<|endoftext|>", "<|", "'ll", "'", "the", "The", "7", "!!", " ", " ", "  ", "\n", "\u00a0", "\x1c"]
+FRAGILE += ["e", "\u0301", "\u0323", "ᄀ", "ᅡ", "ᆨ", "İ", "Σ", "語", "。", "\U0001f30d"]
 
 
 def path_of(name: str) -> str:
@@ -64,4 +64,6 @@ def test_no_rows(spark):
 
 def test_the_query(spark, corpus_tables):
     expected = counted_whole(WORD_BPE, table_rows(corpus_tables, "documents", "doc_id", "text"))
-    assert_rows(queries.token_counts(spark, corpus_tables).drop("n_chunks"), [(*row, row[2] > 2048) for row in expected])
+    assert_rows(
+        queries.token_counts(spark, corpus_tables).drop("n_chunks"), [(*row, row[2] > 2048) for row in expected]
+    )

@@ -51,7 +51,9 @@ def errors_in(*frames: bytes) -> list:
 def summaries(pages: list[tuple]) -> list[tuple]:
     payloads = [(key, (html or "").encode()) for key, _, html in pages]
     latest = {payload: key for key, payload in sorted(row for row in payloads if row[0] is not None)}
-    kinds = [("response", None) if latest.get(payload) == key else ("revisit", latest[payload]) for key, payload in payloads]
+    kinds = [
+        ("response", None) if latest.get(payload) == key else ("revisit", latest[payload]) for key, payload in payloads
+    ]
     return [(key, len(payload), digest_of(payload), *kind) for (key, payload), kind in zip(payloads, kinds)]
 
 
@@ -121,7 +123,9 @@ def test_revisits_name_their_response_and_small_payloads_are_stored_again(spark,
 @pytest.mark.parametrize("n_copies", [0, 1], ids=["no rows", "odd rows"])
 def test_the_query_on_odd_tables(spark, tmp_path, n_copies):
     pages = [(key, None, html) for key, html in enumerate([*ODD_TEXTS * 2, prose(0, 700_000), record().decode()])]
-    pages += [(None, "", "x"), (None, "", "no id"), (50, "a", "tie"), (50, "b", "tie"), (-5, "c", "tie"), (50, "a", "other")]
+    pages += [
+        (None, "", "x"), (None, "", "no id"), (50, "a", "tie"), (50, "b", "tie"), (-5, "c", "tie"), (50, "a", "other")
+    ]
     write_parquet(tmp_path / "pages.parquet", pages * n_copies, PAGES)
     assert_rows(queries.archived_pages(spark, str(tmp_path)), summaries(pages * n_copies))
 
