@@ -2,10 +2,12 @@
 
 Texts with equal sets of shingles become one node. Nodes that agree in a band of their signatures are candidates. Their
 signatures are compared batch by batch, and a pair is pruned as soon as the posterior probability that it reaches the
-threshold falls below the chosen miss probability. Only the survivors' texts are fetched, and compared as full sets.
+threshold falls below the chosen miss probability. Only the survivors' texts are brought together and compared, as full
+sets.
 
-Only components matter, so the buckets are searched twice. First each member meets its bucket's first node, which takes
-linear work and connects a group of copies of any size. Then all pairs that this left in different components meet.
+Only components matter, so the buckets are searched twice. First each member meets one early node of its bucket, which
+takes linear work and connects a group of copies of any size. Then all pairs that this left in different components
+meet.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,8 @@ from xxhash import xxh3_128_digest
 from growthframe.llm.arrays import is_new, mix, offsets, ranges, runs
 from growthframe.llm.blocks import as_bytes, blocks, text_columns
 from growthframe.llm.components import LINKS, connected_components, star_forest, with_component_id, with_root
-from growthframe.llm.rows import row_key
+from growthframe.llm.recurrences import Occurrences, find_recurrences
+from growthframe.llm.rows import row_key, whole_row
 from growthframe.llm.scratch import Store, scratch_tables
 from growthframe.llm.tiles import deal_tiles, map_tiles, sides
 from growthframe.llm.words import LOWER_CASE, Words
@@ -40,7 +43,7 @@ _SURVIVORS = "tile long, node long, root long, band int, is_left boolean, is_rig
 class MinHash:
     """Texts are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``threshold`` or more.
 
-    A signature has ``n_hashes`` minima of one byte each, compared ``batch`` at a time. ``miss`` bounds the chance that
+    A signature has ``n_hashes`` minima of 16 bits each, compared ``batch`` at a time. ``miss`` bounds the chance that
     a pair at the threshold shares no band, and the posterior chance that a pruned pair reaches the threshold.
     """
 
@@ -66,7 +69,7 @@ class MinHash:
     def least_matches(self) -> dict[int, int]:
         """For the number of hashes seen after each batch, how many of them must match. The prior is uniform."""
         similarity = np.linspace(0, 1, 2001)[:-1] + 1 / 4000
-        chance = similarity + (1 - similarity) / 256
+        chance = similarity + (1 - similarity) / 2**16
         high, least = similarity >= min(self.threshold, similarity[-1]), {}
         for seen in [*range(self.batch, self.n_hashes, self.batch), self.n_hashes]:
             matches = np.arange(seen + 1)[:, None]
@@ -90,9 +93,22 @@ class MinHash:
             for start in range(0, len(shingles), SHINGLES_PER_STEP):
                 permuted = factors * shingles[start : start + SHINGLES_PER_STEP].astype(np.uint32)
                 np.minimum(lowest, permuted.min(axis=1), out=lowest)
-        signatures = [signature.tobytes() for signature in mix(minima).astype(np.uint8)]
+        signatures = [signature.tobytes() for signature in mix(minima).astype(np.uint16)]
         return list(map(len, sets)), [xxh3_128_digest(shingles.tobytes()) for shingles in sets], signatures
 
+    def minima(self, signatures: list[bytes]) -> np.ndarray:
+        """Signatures as the rows of a matrix."""
+        return np.frombuffer(b"".join(signatures), np.uint16).reshape(-1, self.n_hashes)
+
+    def bands(self, nodes: pa.RecordBatch) -> Occurrences:
+        """The bucket, the node and the number of every band of each node's signature."""
+        n_nodes, n_bands = len(nodes), self.n_hashes // self.band_width
+        minima = self.minima(nodes["signature"].to_pylist())[:, : n_bands * self.band_width]
+        buckets = numbers = np.tile(np.arange(n_bands), n_nodes)
+        for column in minima.reshape(-1, self.band_width).T:
+            buckets = mix(buckets) + column
+        return Occurrences(mix(buckets), nodes["node"].to_numpy().repeat(n_bands), numbers)
+
     def prune(self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows of ``signatures`` that are still credible after the last batch."""
         matches, done = np.zeros(len(left), np.int64), 0
@@ -104,7 +120,7 @@ class MinHash:
 
     def _surviving_pairs(self, tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Tile by tile, the credible pairs from different components that have not met in an earlier band."""
-        signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint8).reshape(len(tiles), -1)
+        signatures = self.minima(tiles["signature"].to_pylist())
         root, band, in_largest = (tiles[name].to_numpy() for name in ("root", "band", "in_largest"))
         for left, right in sides(tiles):
             n_earlier = band[left[0]]
@@ -150,42 +166,56 @@ class MinHash:
         return links
 
 
-def _with_first_node(members: DataFrame) -> DataFrame:
-    """Buckets in which a bucket's first node meets, once, each node with which it shares any."""
-    pairs = members.select(F.col("first").alias("bucket"), "node", "n_shingles").distinct()
-    is_first = F.col("node") == F.col("bucket")
-    roles = {"is_left": is_first, "is_right": ~is_first, "in_largest": F.lit(False)}
-    return pairs.withColumns({"root": F.col("node"), "band": F.lit(0), **roles})
+def _with_early_node(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Buckets in which an early node meets, once, each later one for which it stands for a band that they share."""
+    n_bands = minhash.n_hashes // minhash.band_width
+
+    def sized_bands(batch: pa.RecordBatch) -> Iterator[Occurrences]:
+        # Which band is shared does not matter here, so the set's size travels in its place.
+        yield minhash.bands(batch)._replace(place=batch["n_shingles"].to_numpy().repeat(n_bands))
+
+    found = find_recurrences(nodes.select("node", "n_shingles", "signature"), sized_bands, nodes.count() * n_bands)
+    ends = (F.struct(F.col(end).alias("node"), F.col(f"{end}_place").alias("n_shingles")) for end in ("source", "copy"))
+    members = found.select(F.col("source").alias("bucket"), F.inline(F.array(*ends))).distinct()
+    is_early = F.col("node") == F.col("bucket")
+    roles = {"is_left": is_early, "is_right": ~is_early, "in_largest": F.lit(False)}
+    return members.withColumns({"root": F.col("node"), "band": F.lit(0), **roles})
 
 
-def _across_components(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
-    """Buckets in which the members outside the bucket's largest component meet all others but the first node."""
-    rooted = store(with_root(members.where("node != first AND n_members > 2").drop("first", "n_members"), components))
-    parts = rooted.groupBy("bucket", "root").count()
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*"))
-    mixed = lookup(rooted, largest.where(F.col("count(1)") > 1).select("bucket", "largest"), ["bucket"], "inner")
+def _across_components(candidates: DataFrame, components: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
+    """The bands' buckets, in which the members outside the bucket's largest component meet all others.
+
+    Buckets of one component are settled, and so are those of two members, who have met.
+    """
+
+    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bucket, _, band = minhash.bands(batch)
+            members = batch.drop_columns("signature").take(np.cumsum(band == 0) - 1)
+            yield members.append_column("bucket", bucket.view(np.int64)).append_column("band", band.astype(np.int32))
+
+    rooted = with_root(candidates.select("node", "n_shingles", "signature"), components)
+    members = store(rooted.mapInArrow(bands, "node long, n_shingles long, root long, bucket long, band int"))
+    parts = members.groupBy("bucket", "root").count().groupBy("bucket")
+    is_open = ((F.count("*") > 1) & (F.sum("count") > 2)).alias("is_open")
+    unsettled = parts.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), is_open).where("is_open")
     inside = F.col("root") == F.col("largest")
-    return mixed.withColumns({"is_left": ~inside, "is_right": F.lit(True), "in_largest": inside}).drop("largest")
+    roles = {"is_left": ~inside, "is_right": F.lit(True), "in_largest": inside}
+    return lookup(members, store(unsettled), ["bucket"], "inner").withColumns(roles).drop("largest", "is_open")
 
 
 def _links(buckets: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    tiles = deal_tiles(buckets, 1 / TEXTS_PER_SLICE + F.col("n_shingles") / SHINGLES_PER_SLICE)
+    tiles = deal_tiles(buckets, 1 / TEXTS_PER_SLICE + F.col("n_shingles") / SHINGLES_PER_SLICE).drop("n_shingles")
     survivors = map_tiles(tiles.join(candidates.drop("text"), "node"), minhash.screen, _SURVIVORS)
     return map_tiles(survivors.join(candidates, "node"), minhash.confirm, LINKS)
 
 
 def _components(texts: DataFrame, nodes: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    width = minhash.band_width
-    starts = range(1, minhash.n_hashes - width + 2, width)
-    keys = F.array(*(F.xxhash64(F.lit(start), F.substring("signature", start, width)) for start in starts))
-    bands = nodes.select("node", "n_shingles", F.posexplode(keys).alias("band", "bucket"))
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n_members"))
-    members = store(bands.join(store(shared.where("n_members > 1")), "bucket"))
-
-    wanted = nodes.join(members.select("node").distinct(), "node").select("key", "node", "signature")
-    candidates = store(texts.join(store(wanted), "key").drop("key").dropDuplicates(["node"]))
-    components = connected_components(_links(store(_with_first_node(members)), candidates, minhash), store)
-    unsettled = store(_across_components(members, components, store))
+    stars = store(_with_early_node(nodes, minhash))
+    wanted = store(nodes.drop("digest", "first_id").join(stars.select("node").distinct(), "node"))
+    candidates = store(texts.join(wanted, "key").drop("key").dropDuplicates(["node"]))
+    components = connected_components(_links(stars, candidates, minhash), store)
+    unsettled = store(_across_components(wanted, components, minhash, store))
     if unsettled.isEmpty():
         return components
     return connected_components(components.union(_links(unsettled, candidates, minhash)), store)
@@ -212,8 +242,8 @@ def near_duplicates(
 
     Words are separated by ASCII white space, and A-Z are lower-cased. A text of fewer words than a shingle is one
     shingle. Null and wordless texts have none and link with nothing. Rows that share an id are each judged by their own
-    text, so repeated rows get the same answer. A null id counts as the largest. Texts of any length are read whole, and
-    no rows give no rows.
+    text, so repeated rows get the same answer. A null id counts as the largest. Texts of any length are read whole,
+    other columns are ignored, and no rows give no rows.
     """
     own, first = F.col("key.id"), F.col("component_id.id")
     columns = [own.alias(id_col), "n_shingles", first.alias("component_id"), own.eqNullSafe(first).alias("kept")]
@@ -225,5 +255,5 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, unchanged: one with the smallest id."""
     firsts = _classify(docs, minhash, id_col, text_col).where("key = component_id").select("key")
-    rows = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    rows = docs.select(row_key(id_col, text_col).alias("key"), whole_row()).dropDuplicates(["key"])
     return rows.join(firsts.distinct(), "key", "left_semi").select("row.*")

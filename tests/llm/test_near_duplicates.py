@@ -44,9 +44,9 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_clearly_different_ones()
 
     def n_survivors(n_shared: int) -> int:
         partners = [" ".join([*text.split()[: n_shared + 4], prose(-1, 180 - n_shared)]) for text in texts]
-        signatures = b"".join(minhash.sketch([text.encode() for text in texts + partners])[2])
+        *_, signatures = minhash.sketch([text.encode() for text in texts + partners])
         rows = np.arange(len(texts))
-        return len(minhash.prune(np.frombuffer(signatures, np.uint8).reshape(-1, 252), rows, rows + len(texts))[0])
+        return len(minhash.prune(minhash.minima(signatures), rows, rows + len(texts))[0])
 
     assert (n_survivors(160), n_survivors(120)) == (2_000, 0)
 
