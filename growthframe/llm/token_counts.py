@@ -6,8 +6,8 @@ chunks are spliced at a boundary inside their overlap.
 A tokenizer first splits a text into pieces, from left to right, and then encodes each piece on its own. Take two
 consecutive pieces that both chunks have, at the same offsets and with the same tokens, out of reach of either cut. The
 left chunk is right up to the boundary between them, because it is right from its own splice on and saw the next piece
-end. The right chunk is right from there on, because splitting starts afresh at every piece. Where an overlap has no such
-boundary, the text is cut again with wider overlaps, in the end as a single chunk.
+end. The right chunk is right from there on, because splitting starts afresh at every piece. Where an overlap has no
+such boundary, the text is cut again with wider overlaps, in the end as a single chunk.
 """
 
 import re
@@ -187,11 +187,11 @@ def count_tokens(
 
     long = texts.where(has_seams).withColumn("digest", F.unhex(F.sha2("text", 256)))
     with scratch_tables(docs.sparkSession, "token-counts") as store:
-        attempts = [store(_spliced_counts(long, definition, stride, overlap))]
+        pending, attempts = long, [store(_spliced_counts(long, definition, stride, overlap))]
         while not (failed := attempts[-1].where("n_tokens IS NULL")).isEmpty():
             overlap *= WIDENING
-            again = long.join(failed, "digest", "left_semi")
-            attempts.append(store(_spliced_counts(again, definition, max(stride, 2 * overlap), overlap)))
+            pending = store(pending.join(failed, "digest", "left_semi"))
+            attempts.append(store(_spliced_counts(pending, definition, max(stride, 2 * overlap), overlap)))
         counts = materialize(reduce(DataFrame.union, attempts).where("n_tokens IS NOT NULL"))
     spliced = lookup(long.select("id", n_bytes, "digest"), counts, ["digest"]).drop("digest")
     return seamless.unionByName(spliced).withColumnRenamed("id", id_col)
