@@ -1,8 +1,9 @@
 """Finding, among trillions of 64-bit keys, those that an owner with a smaller id has too.
 
-Nearly all keys occur once, and as rows they would cost several times the corpus to shuffle. So each task deals its block
-of occurrences into buckets by the keys' leading bits, and sends a bucket's share as one row of compressed columns, at
-about nine bytes per occurrence. There are as many buckets as blocks, so a bucket fits in memory like a block.
+Nearly all keys occur once, and as rows they would cost several times the corpus to shuffle. So each task deals its
+block of occurrences into buckets by the keys' leading bits, and sends a bucket's share as one row of compressed
+columns, at about nine bytes per occurrence. There are as many buckets as blocks, so a bucket fits in memory like a
+block.
 
 Dealt into too many buckets, a block would fall apart into single rows again. The dealing is therefore done in passes
 that each fan out at most ``2 ** FAN_OUT_BITS`` times: one pass for 30 GB of text, and two for 250 TB.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.llm.arrays import is_new, mix, runs, stable_order
+from growthframe.runtime import shuffle_tasks
 
 KEYS_PER_BLOCK = 700_000
 MIN_BUCKET_BITS, FAN_OUT_BITS = 8, 13
@@ -117,12 +119,14 @@ def _find_copies(bucket: pa.Table) -> pa.Table:
     return pa.table(columns, ["source", "source_place", "colour", "copy", "copy_place", "is_first"])
 
 
-def find_recurrences(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[Occurrences]], n_keys: int) -> DataFrame:
+def find_recurrences(
+    rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[Occurrences]], n_keys: int
+) -> DataFrame:
     """One row for each owner, the ``copy``, and each key of it that a smaller owner has too.
 
     ``read`` turns a batch of ``rows`` into blocks of about ``KEYS_PER_BLOCK`` occurrences, roughly ``n_keys`` in all.
-    The ``source`` is a smaller owner of the key: the smallest, unless the key is common. ``colour`` is a hash of all the
-    copies that the source's occurrence has and of their places relative to it, and ``is_first`` marks one of them.
+    The ``source`` is a smaller owner of the key: the smallest, unless the key is common. ``colour`` is a hash of all
+    the copies that the source's occurrence has and of their places relative to it, and ``is_first`` marks one of them.
     """
     total_bits = max(MIN_BUCKET_BITS, (n_keys // KEYS_PER_BLOCK).bit_length())
     n_passes = math.ceil(total_bits / FAN_OUT_BITS)
@@ -135,4 +139,6 @@ def find_recurrences(rows: DataFrame, read: Callable[[pa.RecordBatch], Iterable[
     packed = rows.mapInArrow(deal_first, _PACKED)
     for n_settled_bits, n_bits in zip(bits, bits[1:]):
         packed = _deal_on(packed, 2 ** (total_bits - n_settled_bits), n_settled_bits, n_bits)
-    return packed.groupBy("bucket").applyInArrow(_find_copies, _FOUND)
+    # Buckets are equally large and few per task. Hashed, they would give some tasks three times the work of others.
+    in_turn = packed.repartitionById(shuffle_tasks(rows.sparkSession), "bucket")
+    return in_turn.groupBy("bucket").applyInArrow(_find_copies, _FOUND)
