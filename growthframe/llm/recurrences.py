@@ -127,6 +127,8 @@ def find_recurrences(
     ``read`` turns a batch of ``rows`` into blocks of about ``KEYS_PER_BLOCK`` occurrences, roughly ``n_keys`` in all.
     The ``source`` is a smaller owner of the key: the smallest, unless the key is common. ``colour`` is a hash of all
     the copies that the source's occurrence has and of their places relative to it, and ``is_first`` marks one of them.
+
+    Which keys are common depends on the blocks, so ``rows`` must come in the same order when a task is run again.
     """
     total_bits = max(MIN_BUCKET_BITS, (n_keys // KEYS_PER_BLOCK).bit_length())
     n_passes = math.ceil(total_bits / FAN_OUT_BITS)

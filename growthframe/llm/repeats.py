@@ -45,7 +45,8 @@ def _walks(batch: pa.RecordBatch, window: int) -> Iterator[Occurrences]:
 def repeated_edges(texts: DataFrame, window: int) -> DataFrame:
     """Each repeated edge ``(source, node, colour)`` with every ``(copy, start)`` at which a later document walks it."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = find_recurrences(texts, partial(_walks, window=window), n_bytes // BYTES_PER_WORD)
+    ordered = texts.sortWithinPartitions("id", "text")
+    found = find_recurrences(ordered, partial(_walks, window=window), n_bytes // BYTES_PER_WORD)
     return found.withColumnsRenamed({"source_place": "node", "copy_place": "start"})
 
 

@@ -54,7 +54,8 @@ def map_tiles(tiles: DataFrame, compare: Callable[[pa.Table], Iterator[pa.Record
         if waiting:
             yield from compare(pa.Table.from_batches(waiting))
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(by_table, schema)
+    # With the members in a fixed order, a task that is run again gives the same rows.
+    return tiles.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(by_table, schema)
 
 
 def sides(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
