@@ -36,11 +36,12 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 
 # Words in a class, id or role that mark an element as no content.
 _CLUTTER = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright footer gdpr login masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo recommended related replies reply share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar".split()
 )
-# First words of class names that describe the page and not the element, as in "has-sidebar".
+# Words in class names that describe the page and not the element, as in "has-sidebar".
 _QUALIFIERS = frozenset({"category", "has", "no", "tag", "with", "without"})
 
 _MARKUP = re.compile(
@@ -57,7 +58,9 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 class Line(NamedTuple):
     text: str = ""
     weight: int = 0
+    in_main: bool = False
     in_article: bool = False
+    is_title: bool = False
 
 
 def _decode(text: str) -> str:
@@ -67,19 +70,24 @@ def _decode(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(lambda number: "&#0" + number[1].lstrip("0")[:8], text))
 
 
+def _words(label: str) -> set[str]:
+    """The words of a name such as ``side-bar_2``; one in camel case counts both whole and in its parts."""
+    return {word.lower() for pattern in ("[A-Za-z]+", "[A-Z]?[a-z]+") for word in re.findall(pattern, label)}
+
+
 @lru_cache(maxsize=256)
 def _is_clutter(name: str, attributes: str, in_article: bool) -> bool:
     if name in ("html", "body", "main"):
         return False
     if name in _WIDGETS or (name in _SURROUNDINGS and not (name == "header" and in_article)):
         return True
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
         return True
-    labels = [re.split("[^a-z]+", label) for key in ("class", "id", "role") for label in values.get(key, "").split()]
-    if not in_article and (["header"] in labels or ["site", "header"] in labels):
+    labels = [_words(label) for key in ("class", "id", "role") for label in values.get(key, "").split()]
+    if not in_article and ({"header"} in labels or {"site", "header"} in labels):
         return True
-    return any(words[0] not in _QUALIFIERS and not _CLUTTER.isdisjoint(words) for words in labels)
+    return any(_QUALIFIERS.isdisjoint(words) and not _CLUTTER.isdisjoint(words) for words in labels)
 
 
 class _Stripper:
@@ -137,7 +145,8 @@ class _Stripper:
     def end_line(self) -> bool:
         text = " ".join("".join(self._parts).split()) if self._parts else ""
         if text:
-            self.lines.append(Line(text, min(self._weight, len(text)), self._in_article))
+            inside = (self._n_open[name] > 0 for name in ("main", "article", "h1"))
+            self.lines.append(Line(text, min(self._weight, len(text)), *inside))
             self._n_written = len(self.lines)
         self._parts, self._weight = [], 0
         return bool(text)
@@ -181,26 +190,39 @@ def hills(sums: list[int], surge: float, window: int) -> Iterator[slice]:
             surged = True
 
 
+def _within_landmarks(lines: list[Line]) -> list[Line]:
+    """If the page marks its content, blank out the rest. An article with the title beats the ``<main>`` around it."""
+    has_titled_article = any(line.in_article and line.is_title for line in lines)
+    marked = [line.in_article or (line.in_main and not has_titled_article) for line in lines]
+    if not any(marked):
+        return lines
+    # Inside an article, a list of links must not look like its end.
+    return [line._replace(weight=max(line.weight, 1)) if inside else Line() for line, inside in zip(lines, marked)]
+
+
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     """The blocks of a page's article, one per line."""
-    lines = strip_markup(html, window)
-    # Inside an article, a list of links must not look like its end.
-    sums = line_blocks([max(line.weight, line.in_article) for line in lines], window)
-    in_article = [total for total, line in zip(sums, lines) if line.in_article]
-    peak = max(in_article or sums, default=0)
-    found = [lines[hill] for hill in hills(sums, min(peak, max(surge, SHARE_OF_PEAK * peak)), window)]
-    chosen = [hill for hill in found if any(line.in_article for line in hill)] or found
-    return "\n".join(line.text for hill in chosen for line in hill if line.text)
+    lines = _within_landmarks(strip_markup(html, window))
+    sums = line_blocks([line.weight for line in lines], window)
+    peak = max(sums, default=0)
+    if not (high := list(hills(sums, min(peak, max(surge, SHARE_OF_PEAK * peak)), window))):
+        return ""
+    first_surge, last_dive = high[0].start, high[-1].stop
+    kept = [line for hill in hills(sums, 0, window) if first_surge <= hill.start < last_dive for line in lines[hill]]
+    before = next((line for line in reversed(lines[:first_surge]) if line.text), Line())
+    return "\n".join(line.text for line in ([before, *kept] if before.is_title else kept) if line.text)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80, html_col: str = "html") -> DataFrame:
     """Add each page's main ``text``: its blocks in page order, one per line, with single spaces inside.
 
     Lengths are added over ``window`` lines. A hill counts once it reaches ``surge`` characters and a quarter of the
-    page's peak, or the peak itself on a page with less text. If some hills lie in an ``<article>`` or ``<main>``, only
-    those count. Null, empty and textless pages give an empty text. Broken markup is read as far as it goes, and nothing
-    is cut for its length. Every row is handled on its own, without a shuffle; no rows give no rows. Other columns pass
-    through, except one called ``text``.
+    page's peak, or the peak itself on a page with less text. Lower hills between two that count are kept too, and so is
+    a title right before the first. On a page with an ``<article>`` or a ``<main>``, nothing outside them counts.
+
+    Null, empty and textless pages give an empty text. Broken markup is read as far as it goes, and nothing is cut for
+    its length. Every row is handled on its own, without a shuffle; no rows give no rows. Other columns pass through,
+    except one called ``text``.
     """
 
     def extract(block: list[bytes]) -> list:

@@ -33,6 +33,11 @@ def test_the_distribution_alone_finds_an_article_among_unnamed_containers():
     assert main_text(page) == f"Title\n{FIRST}\nYes.\n{SECOND}\nEnd."
 
 
+def test_an_article_in_several_containers_keeps_its_title_and_its_short_parts():
+    parts = ["<p>Welcome</p>", "<h1>Title</h1>", f"<p>{FIRST}</p>", "<p>Yes.</p>", LINKS, f"<p>{SECOND}</p>", "<p>Bye"]
+    assert main_text("".join(f"<div>{part}</div>" for part in parts)) == f"Title\n{FIRST}\nYes.\n{SECOND}"
+
+
 @pytest.mark.parametrize(
     "clutter",
     [
@@ -40,8 +45,9 @@ def test_the_distribution_alone_finds_an_article_among_unnamed_containers():
             f"<{tag}><p>{NOISE}</p></{tag}>"
             for tag in ("nav", "footer", "aside", "form", "noscript", "script", "style")
         ),
-        *(f'<div class="box {name}"><p>{NOISE}</div>' for name in ("ad", "cookie-notice", "sidebar", "user_comments")),
+        *(f'<div class="box {name}"><p>{NOISE}</div>' for name in ("ad", "cookieNotice", "sideBar", "user_comments")),
         f"<section id=comments><article><p>{NOISE}</p></article></section>",
+        f'<div class="cookie-notice">{NOISE}</div>',
         f"<div hidden>{NOISE}</div>",
         f"<!-- <p>{NOISE}</p> -->",
     ],
@@ -63,6 +69,8 @@ def test_clutter_goes_wherever_it_stands_and_however_long_it_is(clutter):
         ("<header>Site</header><article><header><h1>Title</h1></header>Hi</article>", "Title\nHi"),
         (f"<div><p>{NOISE}</p></div><article>Short.</article>", "Short."),
         ('<form><div class="has-sidebar"><article>Wrapped</article></div></form>', "Wrapped"),
+        (f"<main><article><h1>Title</h1>Hi</article><div>{NOISE}</div></main>", "Title\nHi"),
+        ("<main><h1>Title</h1><article>Hi</article></main>Legal", "Title\nHi"),
         ("<nav><a>Home<main>After an open menu</main>", "After an open menu"),
         ('<p class="notice">Closed today<p>Next <svg viewBox="0"/>one', "Next one"),
         ("<article>See<ul><li><a>a</a><li><a>b</a><li><a>c</a><li><a>d</a></ul>too</article>", "See\na\nb\nc\nd\ntoo"),
@@ -70,7 +78,7 @@ def test_clutter_goes_wherever_it_stands_and_however_long_it_is(clutter):
         (f"<p>&#{'9' * 5_000};</p>", "�"),
         (f"<title>Only</title><ul>{LINKS}</ul><footer>around</footer>", ""),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_awkward_markup(page, text):
     assert main_text(page) == text
