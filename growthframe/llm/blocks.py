@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from growthframe.llm.arrays import offsets
 from growthframe.runtime import ship_library
 
-BLOCK_BYTES = 4 << 20
+# The arrays that are made from a block take about twenty times its size.
+BLOCK_BYTES = 1 << 20
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = 10_000) -> Iterator[slice]:

@@ -23,6 +23,8 @@ from growthframe.runtime import materialize
 
 # The token before and after each text, and of each word that no item has. No match runs over it.
 STOP = 0
+# Every item is searched anew in each shard, so shards are larger than other blocks.
+SHARD_BYTES = 4 << 20
 
 _MATCHES = "array<struct<start: long, n_words: long, item_id: string, item_start: long>>"
 
@@ -133,7 +135,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
         # Finishing one block before the next begins keeps a single block in memory.
         rows = materialize(rows) if number else rows
         schema = f"n_words long, matches {_MATCHES}"
-        found = text_columns(block.search, schema, F.col("row")[text_col])
+        found = text_columns(block.search, schema, F.col("row")[text_col], max_bytes=SHARD_BYTES)
         rows = rows.select("row", found["n_words"], F.concat("matches", found["matches"]).alias("matches"))
     return rows.withColumn("matches", F.sort_array("matches")).withColumn("n_hit", _words_covered(F.col("matches")))
 
@@ -152,10 +154,11 @@ def find_contamination(
 ) -> DataFrame:
     """Add what each text shares with the items ``(item_id, text)`` of ``benchmark``.
 
-    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. ``matches`` lists every
-    longest verbatim match of at least ``window`` words, or of a whole shorter item, with its place in the text and in
-    the item. ``longest_match`` is the length of the longest, ``n_hit`` of the ``n_words`` lie in one, and ``items`` are
-    the distinct ids as sorted strings. A text is ``contaminated`` if the hits are ``min_share`` of its words or more.
+    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. ``matches`` lists
+    every longest verbatim match of at least ``window`` words, or of a whole shorter item, with its place in the text
+    and in the item. ``longest_match`` is the length of the longest, ``n_hit`` of the ``n_words`` lie in one, and
+    ``items`` are the distinct ids as sorted strings. A text is ``contaminated`` if the hits are ``min_share`` of its
+    words or more.
 
     The benchmark goes to the tasks in blocks of about ``block_bytes``, with one pass over the corpus for each. Null and
     wordless texts and items match nothing. Repeated items count once, and an item without an id hits words but is not

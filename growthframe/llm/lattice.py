@@ -126,8 +126,12 @@ class LatticeHash:
         own = (2 * homes).astype(np.int64).reshape(points.shape) @ factors
         steps = (factors.reshape(-1, 8) @ (2 * ROOTS).astype(np.int64).T).ravel()
         remoteness = ((homes - points.reshape(-1, 8)) @ ROOTS.T).reshape(len(points), -1)
-        nearest = np.argpartition(remoteness, self.n_probes, axis=1)[:, : self.n_probes]
-        return np.column_stack([own, own[:, None] + steps[nearest]])
+        cells = [own]
+        for _ in range(self.n_probes):
+            nearest = remoteness.argmin(axis=1)
+            remoteness[np.arange(len(points)), nearest] = np.inf
+            cells.append(own + steps[nearest])
+        return np.column_stack(cells)
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """For each unit vector, the key of the cell in which it lives and then those of the cells that it probes."""

@@ -15,13 +15,18 @@ from pyspark.sql import functions as F
 from growthframe.llm.arrays import runs
 from growthframe.operators.joins import lookup
 
+FINEST_SLICE = 1 / 8
+
 
 def deal_tiles(members: DataFrame, share: Column) -> DataFrame:
     """Repeat each member ``(bucket, node, is_left, is_right, ...)`` for every ``tile`` in which it takes part.
 
-    ``share`` is how much of a slice the member fills. Buckets with nothing to compare give no rows.
+    ``share`` is how much of a full slice the member fills. Large slices only serve to repeat the other side less often,
+    so where that side is small they are cut finer. Buckets with nothing to compare give no rows.
     """
-    slices = [F.ceil(F.sum(F.when(F.col(f"is_{side}"), share))).alias(f"n_{side}") for side in ("left", "right")]
+    left, right = (F.sum(F.when(F.col(f"is_{side}"), share)) for side in ("left", "right"))
+    filled = F.greatest(F.least(4 * left, 4 * right, F.lit(1)), F.lit(FINEST_SLICE))
+    slices = [F.ceil(left / filled).alias("n_left"), F.ceil(right / filled).alias("n_right")]
     shapes = members.groupBy("bucket").agg(*slices, F.count("*").alias("n_members"))
     shapes = shapes.where("n_members > 1 AND n_left > 0 AND n_right > 0").drop("n_members")
 

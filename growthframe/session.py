@@ -7,9 +7,14 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Totals travel in blocks of days, so a small shuffle can still be much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No job adds classes of its own. With isolation, compiling a stage asks across the network for each name it tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
