@@ -9,6 +9,7 @@ No document depends on its predecessor except through a running sum, so the larg
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +47,19 @@ def _integral(rates: Column) -> Column:
     return F.transform(rates, up_to)
 
 
-def _moment(rates: Column, demand: Column, words: Column) -> Column:
-    """When the cumulative ``demand``, the integral of ``rates``, reaches ``words``; between knots it is quadratic."""
-    knot = F.least(F.size(F.filter(demand, lambda reached: reached < words)), F.size(rates) - 1) - 1
+def _knot_before(demand: Column, words: Column) -> Column:
+    """The knot after which the cumulative ``demand`` reaches ``words``."""
+    return F.least(F.size(F.filter(demand, lambda reached: reached < words)), F.size(demand) - 1) - 1
+
+
+def _time_until(rates: Column, demand: Column, knot: Column, words: Column) -> Column:
+    """How long after ``knot`` the ``demand``, the integral of ``rates``, reaches ``words``. It is quadratic there."""
     rate, rest = rates[knot], words - demand[knot]
     final_rate = F.sqrt(F.greatest(rate * rate + 2 * (rates[knot + 1] - rate) * rest, F.lit(0.0)))
-    return knot + F.least(F.try_divide(2 * rest, rate + final_rate), F.lit(1.0))
+    return F.least(F.try_divide(2 * rest, rate + final_rate), F.lit(1.0))
 
 
-def _demand_at(rates: Column, demand: Column, moment: Column) -> Column:
-    knot = F.least(F.floor(moment).cast("int"), F.size(rates) - 2)
-    time = moment - knot
+def _demand_at(rates: Column, demand: Column, knot: Column, time: Column) -> Column:
     return demand[knot] + time * (rates[knot] + time * (rates[knot + 1] - rates[knot]) / 2)
 
 
@@ -80,7 +83,9 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFr
         level, n_capped = higher, count
     target = F.least(cap, level * weight)
     rates = F.transform("schedule", lambda one: F.zeroifnull(F.try_divide(one * target, weight)))
-    return sources.withColumns({"target": target, "rates": rates}).withColumn("demand", _integral(F.col("rates")))
+    wanted = F.least(F.round(target).cast("long"), F.floor(cap))
+    shared = sources.withColumns({"target": target, "wanted": wanted, "rates": rates})
+    return shared.withColumn("demand", _integral(F.col("rates")))
 
 
 def _total_demand(sources: DataFrame) -> tuple[Column, Column]:
@@ -90,6 +95,32 @@ def _total_demand(sources: DataFrame) -> tuple[Column, Column]:
     return F.lit(rates), F.lit([sum(rates[: knot + 1]) - (rates[0] + rate) / 2 for knot, rate in enumerate(rates)])
 
 
+def _draws(total_rates: Column, total_demand: Column) -> Column:
+    """The readings of a document of ``size`` words, ``before`` which its source has so many in each epoch."""
+    rates, demand, left = F.col("rates"), F.col("demand"), F.col("wanted") - F.col("before")
+
+    def read(epoch: Column) -> Column:
+        earlier = epoch * F.col("source_size")
+        taken = F.least(F.col("size"), left - earlier)
+        middle = earlier + F.col("before") + taken / 2
+        return F.struct(epoch.alias("epoch"), taken.alias("taken"), middle.alias("middle"))
+
+    def bracket(draw: Column) -> Column:
+        return draw.withField("knot", _knot_before(demand, draw["middle"]))
+
+    def invert(draw: Column) -> Column:
+        return draw.withField("time", _time_until(rates, demand, draw["knot"], draw["middle"]))
+
+    def place(draw: Column) -> Column:
+        position = F.round(_demand_at(total_rates, total_demand, draw["knot"], draw["time"]), 3)
+        return F.struct(draw["epoch"].alias("epoch"), draw["taken"].alias("taken"), position.alias("position"))
+
+    is_drawn = (F.col("size") > 0) & (left > 0)
+    epochs = F.when(is_drawn, F.sequence(F.lit(0), F.ceil(left / F.col("source_size")) - 1)).otherwise(F.array())
+    # Spark shares no subexpression inside an array function, so each step stores what the next one uses repeatedly.
+    return reduce(F.transform, (read, bracket, invert, place), epochs)
+
+
 def plan_curriculum(
     docs: DataFrame,
     scheduler: Scheduler,
@@ -117,23 +148,8 @@ def plan_curriculum(
     sources = materialize(scheduler(rows.groupBy("source").agg(F.sum("size").alias("source_size"))))
     _check_schedules(sources)
     sources = _with_targets(sources, share, max_epochs)
-    total = _total_demand(sources)
-
+    draws = _draws(*_total_demand(sources)).alias("draws")
     laid_out = with_sum_before(rows, ["source"], [F.xxhash64("key", F.lit(seed)), "key"], F.col("size"), "before")
-    wanted = F.least(F.round("target").cast("long"), F.floor(max_epochs * F.col("source_size")))
-
-    def draw(epoch: Column) -> Column:
-        start = epoch * F.col("source_size") + F.col("before")
-        taken = F.least(F.col("size"), wanted - start)
-        moment = _moment(F.col("rates"), F.col("demand"), start + taken / 2)
-        return F.struct(epoch.alias("epoch"), taken.alias("taken"), moment.alias("moment"))
-
-    def place(one: Column) -> Column:
-        return one.withField("position", F.round(_demand_at(*total, one["moment"]), 3)).dropFields("moment")
-
-    n_draws = F.ceil(F.try_divide(wanted - F.col("before"), "source_size"))
-    epochs = F.when((F.col("size") > 0) & (n_draws > 0), F.sequence(F.lit(0), n_draws - 1)).otherwise(F.array())
-    draws = F.transform(F.transform(epochs, draw), place).alias("draws")
     return lookup(laid_out, sources, ["source"]).select("key", "source", "size", "source_size", "target", draws)
 
 
@@ -148,5 +164,7 @@ def training_stream(
     """
     key = row_key(id_col, text_col, source_col)
     rows = docs.select(key.alias("key"), whole_row()).dropDuplicates(["key"])
-    drawn = plan.select("key", F.inline("draws")).join(rows, "key").orderBy("position", "key", "epoch")
+    # A plain inline would make Spark work out the draws twice more, to filter out the empty ones.
+    draws = plan.select("key", F.inline_outer("draws")).dropna(subset="epoch")
+    drawn = draws.join(rows, "key").orderBy("position", "key", "epoch")
     return unpack_row(drawn, {name: F.col(name) for name in ("epoch", "taken", "position")})
