@@ -255,5 +255,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, unchanged: one with the smallest id."""
     firsts = _classify(docs, minhash, id_col, text_col).where("key = component_id").select("key")
-    rows = docs.select(row_key(id_col, text_col).alias("key"), whole_row()).dropDuplicates(["key"])
+    # With keys of exactly one type, the join keeps the partitioning in which repeated rows met, and texts move once.
+    key = row_key(id_col, text_col).cast(firsts.schema["key"].dataType)
+    rows = docs.select(key.alias("key"), whole_row()).dropDuplicates(["key"])
     return rows.join(firsts.distinct(), "key", "left_semi").select("row.*")

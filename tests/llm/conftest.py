@@ -1,6 +1,7 @@
-"""The folder of tables on which the corpus queries are compared with brute force."""
+"""The folder of tables on which the corpus queries are compared with brute force, and the plans of large inputs."""
 
 import os
+from collections.abc import Iterator
 
 import pytest
 
@@ -8,3 +9,13 @@ import pytest
 @pytest.fixture(scope="session")
 def corpus_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def without_broadcasts(spark) -> Iterator[None]:
+    """Makes Spark join small tables as it would join large ones."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)

@@ -93,6 +93,11 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     assert_rows(found, with_clashing_columns(docs_of(spark, kept)))
 
 
+def test_dropping_shuffles_the_texts_once_even_if_nothing_is_broadcast(spark, without_broadcasts, capsys):
+    dedup.drop_near_duplicates(docs_of(spark, [(key, prose(key // 2, 20)) for key in range(10)])).explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange") == 2, "one for the keys that stay, and one for the rows"
+
+
 def test_no_rows(spark):
     assert dedup.near_duplicates(docs_of(spark, [])).collect() == []
 
