@@ -37,6 +37,12 @@ def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep that of their largest task for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_columns(
     function: Callable[..., Sequence], schema: str, text: Column | str, *others: Column | str, **limits: int
 ) -> dict[str, Column]:
@@ -56,6 +62,7 @@ def text_columns(
             columns = function(as_bytes(texts[block]), *(column[block] for column in more))
             typed = [pa.array(column, field.type) for column, field in zip(columns, fields, strict=True)]
             results.append(pa.StructArray.from_arrays(typed, fields=fields))
+        release_memory()
         return pa.concat_arrays(results)
 
     result = by_block(text, *others)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.llm.arrays import is_new, mix, runs, stable_order
+from growthframe.llm.blocks import release_memory
 from growthframe.runtime import shuffle_tasks
 
 KEYS_PER_BLOCK = 700_000
@@ -41,6 +42,10 @@ class Occurrences(NamedTuple):
     def take(self, rows: np.ndarray) -> "Occurrences":
         return Occurrences(*(column[rows] for column in self))
 
+    @classmethod
+    def joined(cls, parts: Iterable["Occurrences"]) -> "Occurrences":
+        return cls(*map(np.concatenate, zip(*parts)))
+
 
 def _pack(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """64-bit integers, stored by byte planes so that the bytes that they share cost nothing."""
@@ -70,7 +75,8 @@ def _thinned(block: Occurrences, n_settled_bits: int) -> Occurrences:
     leaders = block.take(order[starts[common]])
     salts = mix(leaders.key + mix(leaders.owner + n_settled_bits)) >> np.uint64(n_settled_bits)
     block.key[order[np.repeat(common, sizes)]] ^= np.repeat(salts, sizes[common])
-    return Occurrences(*map(np.concatenate, zip(block.take(np.sort(order)), leaders)))
+    order.sort()
+    return Occurrences(*(np.append(column[order], added) for column, added in zip(block, leaders)))
 
 
 def _deal(block: Occurrences, lane: int, n_settled_bits: int, n_bits: int) -> pa.RecordBatch:
@@ -78,15 +84,15 @@ def _deal(block: Occurrences, lane: int, n_settled_bits: int, n_bits: int) -> pa
     block, compressor = _thinned(block, n_settled_bits), zstandard.ZstdCompressor(level=1)
     bucket = block.key >> np.uint64(64 - n_bits)
     order = stable_order(bucket)
-    starts, sizes = runs(bucket[order])
-    parts = [block.take(order[start : start + size]) for start, size in zip(starts, sizes)]
+    starts, _ = runs(bucket[order])
+    parts = np.split(order, starts[1:])
     return pa.record_batch(
         {
             "bucket": bucket[order[starts]].astype(np.int32),
             "lane": np.full(len(parts), lane, np.int64),
-            "key": [_pack(part.key, compressor) for part in parts],
-            "owner": [_pack(np.diff(part.owner, prepend=0), compressor) for part in parts],
-            "place": [_pack(part.place, compressor) for part in parts],
+            "key": [_pack(block.key[part], compressor) for part in parts],
+            "owner": [_pack(np.diff(block.owner[part], prepend=0), compressor) for part in parts],
+            "place": [_pack(block.place[part], compressor) for part in parts],
         }
     )
 
@@ -136,7 +142,10 @@ def find_recurrences(
 
     def deal_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_deal(block, block.key[0] >> 1, 0, bits[0]) for block in read(batch) if len(block.key))
+            for block in read(batch):
+                if len(block.key):
+                    yield _deal(block, block.key[0] >> 1, 0, bits[0])
+                release_memory()
 
     packed = rows.mapInArrow(deal_first, _PACKED)
     for n_settled_bits, n_bits in zip(bits, bits[1:]):

@@ -34,12 +34,18 @@ from growthframe.runtime import materialize
 BYTES_PER_WORD = 6
 
 
+def _edges(texts: pa.RecordBatch, window: int) -> Occurrences:
+    """The hash, the document and the start of every window."""
+    words = Words(as_bytes(texts["text"]))
+    text, first, edge = words.windows(window)
+    return Occurrences(edge, texts["id"].to_numpy()[text], first - words.firsts[text])
+
+
 def _walks(batch: pa.RecordBatch, window: int) -> Iterator[Occurrences]:
-    """Block by block, the hash, the document and the start of every window."""
+    """The edges of all texts in blocks. Hashing needs several times a block's memory, so it works on smaller ones."""
     for block in blocks(batch["text"], BYTES_PER_WORD * KEYS_PER_BLOCK):
-        words = Words(as_bytes(batch["text"][block]))
-        text, first, edge = words.windows(window)
-        yield Occurrences(edge, batch["id"][block].to_numpy()[text], first - words.firsts[text])
+        texts = batch[block]
+        yield Occurrences.joined(_edges(texts[part], window) for part in blocks(texts["text"]))
 
 
 def repeated_edges(texts: DataFrame, window: int) -> DataFrame:
