@@ -58,3 +58,13 @@ def prefilter(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, limit: in
     if n_hashes > limit:
         return rows
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("key_hash"), "left_semi")
+
+
+def shortlist(rows: DataFrame, listed: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """The rows whose keys occur in ``listed``, and the rare others that share a ``key_hash`` with those.
+
+    A task holds only hashes: all of them up to ``limit``, and beyond it its own share. ``rows`` are never sorted.
+    """
+    hashes, n_hashes = materialize_counted(listed.select(key_hash(keys)))
+    hashes = hashes.hint("broadcast" if n_hashes <= limit else "shuffle_hash")
+    return rows.join(hashes, key_hash(keys) == F.col("key_hash"), "left_semi")

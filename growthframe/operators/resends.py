@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from growthframe.functions.ratios import ratio
 from growthframe.operators.cleaning import project_base
-from growthframe.operators.joins import key_hash
+from growthframe.operators.joins import key_hash, lookup, shortlist
 from growthframe.operators.rollup import drop_null_keys, total, total_if
 from growthframe.runtime import materialize
 from growthframe.schemas import PLACE
@@ -13,6 +13,9 @@ from growthframe.schemas import PLACE
 # A day's rows normally arrive the next morning.
 LATE_AFTER_DAYS = 1
 
+# Of two rows of a place, the newer is the greater in these columns, with null lowest.
+_RECENCY = ("day", "received_at", "confirmed", "deaths", "recovered")
+
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
     """Each report once. Two rows are the same report if they differ in nothing but ``received_at``."""
@@ -20,14 +23,26 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 
 
 def latest_per_place(panel: DataFrame) -> DataFrame:
-    """Each place's newest row with a count: by day, then by arrival, then by the figures themselves."""
-    newest = F.max(F.struct("day", "received_at", "confirmed", "deaths", "recovered")).alias("newest")
-    # A maximum of structs is found by sorting. With a hash in front, the sort rarely has to compare the names.
-    winners = panel.where(F.col("confirmed").isNotNull()).groupBy(key_hash(PLACE), *PLACE).agg(newest)
+    """Each place's newest row with a count: by day, then by arrival, then by the figures themselves.
+
+    A maximum of structs is found by sorting all of a task's rows, while one of days keeps a value per place. So each
+    place's last day is looked up first, and only the rows of that day are sorted.
+    """
+    counted = panel.where(F.col("confirmed").isNotNull())
+    contenders = shortlist(counted, counted.groupBy(*PLACE).agg(F.max("day").alias("day")), [*PLACE, "day"])
+    # With a hash in front, the sort rarely has to compare the names.
+    winners = contenders.groupBy(key_hash(PLACE), *PLACE).agg(F.max(F.struct(*_RECENCY)).alias("newest"))
     figures = ("day", "confirmed", "deaths", "recovered", "received_at")
     return winners.select(*PLACE, *(f"newest.{name}" for name in figures))
 
 
+def superseding(latest: DataFrame, held: DataFrame) -> DataFrame:
+    """The rows of ``latest`` whose place has an older row in ``held``, or none. Both have one row per place."""
+    recency, former = F.struct(*_RECENCY), F.col("_former")
+    compared = lookup(latest, held.select(*PLACE, recency.alias("_former")), PLACE)
+    return compared.where(former.isNull() | (recency > former)).drop("_former")
+
+
 def repeated_reports(panel: DataFrame) -> DataFrame:
     """The places with several rows on a day, and the ``excess`` of their sum over the count that arrived last.
 

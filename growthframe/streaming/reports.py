@@ -8,7 +8,7 @@ from growthframe.defaults import DEFAULT_SCOPE, Scope
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import clean_reports
 from growthframe.operators.joins import exclude_entities, keep_listed
-from growthframe.operators.resends import distinct_reports, latest_per_place
+from growthframe.operators.resends import distinct_reports, latest_per_place, superseding
 from growthframe.operators.rollup import named_totals, table_totals
 from growthframe.operators.trends import record_days
 from growthframe.runtime import materialize
@@ -43,16 +43,23 @@ class DailyTotals:
 
 
 class LatestFigures:
-    """Each place's current figures. State is the winning row per place, so an old day never displaces a newer one."""
+    """Each place's current figures.
+
+    The table itself is the memory: a batch's winning row is stored only if it is newer than the place's stored one. So
+    an old day never displaces a newer one, and a replay changes just what a stop left out.
+    """
 
     _SCHEMA = f"{BASE}, deaths BIGINT, recovered BIGINT, received_at TIMESTAMP_NTZ"
 
     def __init__(self, spark: SparkSession, root: str):
-        self._root = root
-        self._table = ChangeLog(spark, f"{root}/places", self._SCHEMA, PLACE)
+        self._places = f"{root}/places"
+        self._table = ChangeLog(spark, self._places, self._SCHEMA, PLACE)
 
     def follow(self, reports: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_upserts(latest_per_place(clean_reports(reports)), self._table.merge, self._root, every)
+        return start(clean_reports(reports).writeStream.foreachBatch(self._upsert_newer), self._places, every)
+
+    def _upsert_newer(self, batch: DataFrame, _: int) -> None:
+        self._table.merge(superseding(latest_per_place(batch), self.read()))
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from growthframe import runtime
 from growthframe.cli import ready_made_queries
-from growthframe.operators import anomalies, calendar, charts, rankings
+from growthframe.operators import anomalies, calendar, charts, rankings, resends
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import country_growth
 from growthframe.operators.resends import repeated_reports
 from growthframe.sources.tables import read_country, read_panel
+from tests.builders import GAP, day, moment
 from tests.compare import assert_rows, rows_of
 
 
@@ -66,6 +67,20 @@ def test_resends_are_found_in_one_exchange(spark, sample_tables, plan_of):
     assert_shape(plan_of(repeated_reports(read_panel(spark, sample_tables)).drop("n_values")), ["parquet"], 1)
 
 
+@pytest.mark.parametrize("limit, join", [(None, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_only_the_rows_of_a_places_last_day_are_sorted(spark, feed, plan_of, monkeypatch, limit, join):
+    if limit is not None:
+        monkeypatch.setattr(resends, "shortlist", partial(resends.shortlist, limit=limit))
+    tables = feed({("A", "x"): [9, 8, 7], ("A", None, "x"): [1, 2, None], (None,): [5, GAP, GAP], "B": [None]})
+
+    latest = resends.latest_per_place(read_panel(spark, tables))
+
+    found = steps(plan_of(latest))
+    assert join in found[: found.index("Sort")]
+    expected = [("A", "x", None, 3, 7), ("A", None, "x", 2, 2), (None, None, None, 1, 5)]
+    assert_rows(latest, [(*place, day(on), count, None, None, moment(on + 1)) for *place, on, count in expected])
+
+
 @pytest.mark.parametrize(
     "module, query",
     [(charts, "entity_series"), (anomalies, "chart_table_mismatch"), (rankings, "peak_day_contributors")],

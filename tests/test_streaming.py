@@ -71,6 +71,25 @@ def test_report_streams_resume_without_loss_or_doubling(spark, messy_tables, tmp
     assert_matches_sql(job_type(spark, root).read(), sql, messy_tables)
 
 
+def test_a_later_batch_replaces_a_places_figures_only_with_newer_ones(spark, tmp_path):
+    job = LatestFigures(spark, str(tmp_path / "job"))
+
+    def receive(name: str, figures: dict[str | None, tuple]):
+        rows = [
+            (day(on), country, None, None, count, deaths, None, None, moment(at))
+            for country, (on, at, count, deaths) in figures.items()
+        ]
+        write_parquet(tmp_path / "daily_reports.parquet" / name, rows, FEED_TABLES["daily_reports"])
+        job.follow(stream_table(spark, str(tmp_path), "daily_reports")).awaitTermination()
+
+    receive("first.parquet", {"A": (2, 3, 5, 1), "B": (2, 3, 5, 1), "C": (2, 3, 5, 0), None: (2, 3, 5, None)})
+    receive("second.parquet", {"A": (1, 9, 8, 1), "B": (2, 4, 4, 1), "C": (2, 3, 5, None), None: (2, 3, 5, 0)})
+
+    expected = [("A", 5, 1), ("B", 4, 1), ("C", 5, 0), (None, 5, 0)]
+    assert_rows(job.read().select("country", "confirmed", "deaths"), expected)
+    assert sum(pq.read_metadata(part).num_rows for part in (tmp_path / "job").rglob("part-*.parquet")) == 4 + 2
+
+
 def test_a_late_row_withdraws_a_countrys_only_alert(spark, tmp_path):
     job = RecordAlerts(spark, str(tmp_path / "job"))
 
