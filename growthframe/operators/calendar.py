@@ -32,9 +32,9 @@ class Calendar:
         self.days = tuple(self.n_rows)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Calendar:
+    def of(cls, rows: DataFrame, day: str = "day") -> Calendar:
         """The distinct values of ``day``; only that column is read."""
-        return cls(dict(rows.groupBy("day").count().dropna().collect()))
+        return cls(dict(rows.groupBy(day).count().dropna().collect()))
 
     def without_empty_days(self) -> Calendar:
         return Calendar({day: size for day, size in self.n_rows.items() if size})
@@ -79,18 +79,21 @@ class Calendar:
 
         The days' sizes give the number of tasks and their borders, which spares the pass in which ``orderBy`` samples.
         """
+        # A day is dealt out by input partition, which is cheap, repeatable, and parts even the copies of one row.
+        dealt = self.deal(rows, F.xxhash64(F.spark_partition_id()), ROWS_PER_TASK, day)
+        return dealt.drop("_task").sortWithinPartitions(day)
+
+    def deal(self, rows: DataFrame, by: Column, rows_per_task: int, day: str = "day") -> DataFrame:
+        """Partition ``rows`` by an added ``_task``, a stretch of the calendar. The hash ``by`` splits a large day."""
         spark, sizes = rows.sparkSession, self.n_rows.values()
-        n_tasks = max(math.ceil(sum(sizes) / ROWS_PER_TASK), min(len(sizes), shuffle_tasks(spark)), 1)
+        n_tasks = max(math.ceil(sum(sizes) / rows_per_task), min(len(sizes), shuffle_tasks(spark)), 1)
         spans = zip(self.days, accumulate(sizes, initial=0), sizes)
         spans = small_frame(spark, spans, f"{day} DATE, _before BIGINT, _size BIGINT")
-        # A day is dealt out by input partition, which is cheap, repeatable, and parts even the copies of one row.
-        row_no = F.col("_before") + F.pmod(F.xxhash64(F.spark_partition_id()), F.nullifzero("_size"))
+        row_no = F.col("_before") + F.pmod(by, F.nullifzero("_size"))
         return (
             rows.join(F.broadcast(spans), day, "left")
             .select(*rows.columns, (row_no / (sum(sizes) + 1) * n_tasks).cast("int").alias("_task"))
             .repartitionById(n_tasks, "_task")
-            .drop("_task")
-            .sortWithinPartitions(day)
         )
 
 

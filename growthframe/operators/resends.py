@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthframe.functions.ratios import ratio
+from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import project_base
 from growthframe.operators.joins import key_hash, lookup, shortlist
 from growthframe.operators.rollup import drop_null_keys, total, total_if
@@ -13,13 +14,25 @@ from growthframe.schemas import PLACE
 # A day's rows normally arrive the next morning.
 LATE_AFTER_DAYS = 1
 
+# About as many whole reports as one task compares in a few hundred megabytes.
+REPORTS_PER_TASK = 500_000
+
 # Of two rows of a place, the newer is the greater in these columns, with null lowest.
 _RECENCY = ("day", "received_at", "confirmed", "deaths", "recovered")
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
-    """Each report once. Two rows are the same report if they differ in nothing but ``received_at``."""
-    return reports.drop("received_at").dropDuplicates()
+def distinct_reports(reports: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each report that is not ``known``, once. Two rows are the same report if they differ only in ``received_at``.
+
+    Copies are rare, so looking for them before the shuffle would only fill memory. The rows are first dealt to tasks of
+    bounded size, by day, which also keeps like rows together so that they compress well.
+    """
+    names = reports.drop("received_at").columns
+    rows = reports.select(*names, F.lit(False).alias("_known"))
+    if known is not None:
+        rows = rows.union(known.select(*names, F.lit(True)))
+    dealt = Calendar.of(rows, "report_day").deal(rows, key_hash(names), REPORTS_PER_TASK, "report_day")
+    return dealt.groupBy("_task", *names).agg(F.max("_known").alias("_known")).where(~F.col("_known")).select(*names)
 
 
 def latest_per_place(panel: DataFrame) -> DataFrame:

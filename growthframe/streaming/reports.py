@@ -108,11 +108,12 @@ class UniqueReports:
         return start(reports.writeStream.foreachBatch(self._append_new), self._root, every)
 
     def _append_new(self, batch: DataFrame, _: int) -> None:
-        new = distinct_reports(batch)
+        known = None
         if stored_partitions(self._spark, self._rows):
             days = Calendar.of(clean_reports(batch)).days
             in_reach = F.col("month").isin({day.replace(day=1) for day in days}) & F.col("report_day").isin(*days)
-            new = exclude_entities(new, self._stored().where(in_reach), new.columns)
+            known = self._stored().where(in_reach)
+        new = distinct_reports(batch, known)
         by_month = new.withColumn("month", F.trunc("report_day", "month")).sortWithinPartitions("month", "report_day")
         by_month.write.parquet(self._rows, "append", "month")
 

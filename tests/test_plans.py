@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from collections import Counter
 from datetime import date
 from functools import partial
 from unittest.mock import Mock
@@ -15,7 +16,7 @@ from growthframe.operators import anomalies, calendar, charts, rankings, resends
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import country_growth
 from growthframe.operators.resends import repeated_reports
-from growthframe.sources.tables import read_country, read_panel
+from growthframe.sources.tables import read_country, read_panel, read_table
 from tests.builders import GAP, day, moment
 from tests.compare import assert_rows, rows_of
 
@@ -67,6 +68,20 @@ def test_resends_are_found_in_one_exchange(spark, sample_tables, plan_of):
     assert_shape(plan_of(repeated_reports(read_panel(spark, sample_tables)).drop("n_values")), ["parquet"], 1)
 
 
+def test_reports_are_compared_after_one_shuffle_in_tasks_of_bounded_size(spark, feed, plan_of, monkeypatch):
+    monkeypatch.setattr(resends, "REPORTS_PER_TASK", 100)
+    tables = feed({("A", None, str(number)): [number, None] for number in range(500)})
+    reports = read_table(spark, tables, "daily_reports")
+    resent = reports.withColumn("received_at", F.expr("received_at + INTERVAL 90 DAYS"))
+
+    new = resends.distinct_reports(reports.union(resent), known=reports.where("admin2 < '2'"))
+
+    found = [step for step in steps(plan_of(new)) if re.fullmatch("Exchange|Sort|.*Aggregate", step)]
+    assert found == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert max(Counter(rows_of(new.select(F.spark_partition_id()))).values()) < 100
+    assert_rows(new, reports.where("admin2 >= '2'").drop("received_at"))
+
+
 @pytest.mark.parametrize("limit, join", [(None, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
 def test_only_the_rows_of_a_places_last_day_are_sorted(spark, feed, plan_of, monkeypatch, limit, join):
     if limit is not None:
