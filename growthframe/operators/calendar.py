@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthframe.operators.bundles import pack, unpack
 from growthframe.runtime import shuffle_tasks, small_frame
 
 # The most rows that one task sorts and writes when a table is put in day order.
@@ -78,10 +79,11 @@ class Calendar:
         """Sort the calendar's rows, or rows in proportion to them, into even partitions; a large day gets several.
 
         The days' sizes give the number of tasks and their borders, which spares the pass in which ``orderBy`` samples.
+        The rows travel, and are sorted, in compressed bundles of one day each.
         """
         # A day is dealt out by input partition, which is cheap, repeatable, and parts even the copies of one row.
-        dealt = self.deal(rows, F.xxhash64(F.spark_partition_id()), ROWS_PER_TASK, day)
-        return dealt.drop("_task").sortWithinPartitions(day)
+        dealt = self.deal(pack(rows, day), F.xxhash64(F.spark_partition_id()), ROWS_PER_TASK, day)
+        return unpack(dealt.sortWithinPartitions(day), rows.schema)
 
     def deal(self, rows: DataFrame, by: Column, rows_per_task: int, day: str = "day") -> DataFrame:
         """Partition ``rows`` by an added ``_task``, a stretch of the calendar. The hash ``by`` splits a large day."""

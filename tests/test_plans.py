@@ -111,6 +111,14 @@ def test_the_width_of_a_sorted_write_follows_the_rows(spark, sample_tables):
     assert large.in_day_order(read_panel(spark, sample_tables)).rdd.getNumPartitions() == 1_000
 
 
+def test_a_sorted_write_shuffles_and_sorts_bundles_and_not_rows(spark, feed, plan_of):
+    panel = read_panel(spark, feed({"A": [1, 2, 3]}))
+    plan = plan_of(Calendar.of(panel).in_day_order(panel))
+    inputs = re.findall(r"^\(\d+\) (?:Exchange|Sort)\b.*\nInput .*?: (.*)", plan, re.MULTILINE)
+    assert len(inputs) == 2
+    assert {name for columns in inputs for name in re.findall(r"(\w+)#", columns)} == {"day", "bundle", "_task"}
+
+
 @pytest.mark.parametrize("query", ["entity_series", "chart_points"])
 def test_locales_without_a_page_are_dropped_before_the_shuffle(plan_of, query):
     plan = plan_of(query)
