@@ -60,11 +60,31 @@ def prefilter(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, limit: in
     return rows.join(F.broadcast(hashes), key_hash(keys) == F.col("key_hash"), "left_semi")
 
 
+def sieve(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, n_words: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """Drop, before any shuffle, most rows whose ``key_hash`` is not among ``hashes``, and never one whose hash is.
+
+    Each hash sets one bit in a broadcast of at most ``n_words`` words of 64 bits. The more bits are set, the more
+    other rows pass, so the caller has to apply the exact condition later.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        return F.pmod(value, F.lit(n_words)), F.shiftrightunsigned(value, 58).cast("int")
+
+    word, bit = word_and_bit(F.col("key_hash"))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, bit = word_and_bit(key_hash(keys))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def shortlist(rows: DataFrame, listed: DataFrame, keys: Sequence[str], limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
     """The rows whose keys occur in ``listed``, and the rare others that share a ``key_hash`` with those.
 
-    A task holds only hashes: all of them up to ``limit``, and beyond it its own share. ``rows`` are never sorted.
+    A task holds only hashes: all of them up to ``limit``, and beyond it its own share, to which only the rows that pass
+    a ``sieve`` are shuffled. ``rows`` are never sorted.
     """
     hashes, n_hashes = materialize_counted(listed.select(key_hash(keys)))
-    hashes = hashes.hint("broadcast" if n_hashes <= limit else "shuffle_hash")
-    return rows.join(hashes, key_hash(keys) == F.col("key_hash"), "left_semi")
+    is_listed = key_hash(keys) == F.col("key_hash")
+    if n_hashes <= limit:
+        return rows.join(F.broadcast(hashes), is_listed, "left_semi")
+    return sieve(rows, keys, hashes).join(hashes.hint("shuffle_hash"), is_listed, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from growthframe import runtime
 from growthframe.cli import ready_made_queries
-from growthframe.operators import anomalies, calendar, charts, rankings, resends
+from growthframe.operators import anomalies, calendar, charts, joins, rankings, resends
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import country_growth
 from growthframe.operators.resends import repeated_reports
@@ -96,6 +96,26 @@ def test_only_the_rows_of_a_places_last_day_are_sorted(spark, feed, plan_of, mon
     assert_rows(latest, [(*place, day(on), count, None, None, moment(on + 1)) for *place, on, count in expected])
 
 
+def test_rows_are_sieved_before_they_are_shuffled_to_a_long_list(spark, plan_of):
+    rows = spark.range(2_000)
+    listed = rows.where("id % 100 = 0")
+
+    kept = joins.shortlist(rows, listed, ["id"], limit=0)
+
+    assert [step for step in steps(plan_of(kept)) if step.endswith("Join")] == ["BroadcastHashJoin", "ShuffledHashJoin"]
+    assert_rows(kept, listed)
+
+
+def test_a_sieve_of_few_words_keeps_every_listed_row_and_few_others(spark):
+    keys = spark.range(10_000).select(F.nullifzero("id").alias("key"))
+    rows, is_listed = keys.union(keys), F.zeroifnull("key") % 100 == 0
+
+    passed = joins.sieve(rows, ["key"], rows.where(is_listed).select(joins.key_hash(["key"])), n_words=25)
+
+    assert_rows(passed.where(is_listed), rows.where(is_listed))
+    assert passed.count() < rows.count() / 10
+
+
 @pytest.mark.parametrize(
     "module, query",
     [(charts, "entity_series"), (anomalies, "chart_table_mismatch"), (rankings, "peak_day_contributors")],
