incremental_series_merge: pick paged entities without a shuffle

Symptom: The stored totals were shuffled three times only to keep the rows of the few entities that have a chart page.
Evidence: Spark cannot size that list in advance and plans shuffled joins; on 6.1 million reports they moved 67 of 511 MB to meet about 1,150 entities.
Fix: The list is counted first and broadcast up to the library's bound of 100,000 rows; a longer one is joined by a shuffle as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 918 -> 731 s, shuffle 5.21 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.06 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3767 -> 2533 s, shuffle 31.72 -> 13.40 GB, spill 1.74 -> 2.09 GB, read 7.63 -> 6.99 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 888 -> 719 s, shuffle 5.21 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -72,7 +72,8 @@ def paged_entities(totals: DataFrame, latest: Column) -> DataFrame:
 
 
 def published_series(linked: DataFrame, entities: DataFrame) -> DataFrame:
-    return metrics_of(keep_listed(linked, entities, ENTITY), ENTITY)
+    """The metrics of ``entities``. These are counted first, so that the totals are not shuffled to meet a few."""
+    return metrics_of(keep_listed(linked, broadcast_if_few(entities), ENTITY), ENTITY)
 
 
 def published_changes(

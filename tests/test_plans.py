@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from unittest.mock import Mock
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from growthframe import runtime
 from growthframe.cli import ready_made_queries
-from growthframe.operators import anomalies, calendar, charts, joins, rankings, resends
+from growthframe.defaults import DEFAULT_SCOPE
+from growthframe.operators import anomalies, calendar, charts, joins, rankings, resends, revisions
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import country_growth
 from growthframe.operators.resends import repeated_reports
 from growthframe.sources.tables import read_country, read_panel, read_table
-from tests.builders import GAP, day, moment
+from tests.builders import GAP, day, moment, panel_of
 from tests.compare import assert_rows, rows_of
 
 
@@ -31,6 +33,16 @@ def plan_of(spark, sample_tables, capsys):
     return explain
 
 
+@contextmanager
+def without_automatic_broadcasts(spark):
+    """Joins are planned as they are for large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def steps(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -126,6 +138,22 @@ def test_results_stay_when_a_prefilter_is_too_large_to_broadcast(spark, messy_ta
     assert_rows(ready_made_queries()[query](spark, messy_tables), expected)
 
 
+@pytest.mark.parametrize("limit, n_shuffles", [(None, 0), (0, 2)])
+def test_totals_are_shuffled_to_the_paged_entities_only_if_these_are_many(
+    spark, plan_of, monkeypatch, limit, n_shuffles
+):
+    if limit is not None:
+        monkeypatch.setattr(revisions, "broadcast_if_few", partial(revisions.broadcast_if_few, limit=limit))
+    panel = panel_of(spark, {("US", "a"): [1, 2], ("US", "gone"): [1], (None, "a"): [None, 4], ("B", "b"): [3, 3]})
+    linked = runtime.materialize(revisions.link(revisions.entity_totals(panel.union(panel), DEFAULT_SCOPE)))
+
+    with without_automatic_broadcasts(spark):
+        series = revisions.published_series(linked, revisions.paged_entities(linked, F.lit(day(2))))
+        assert steps(plan_of(series)).count("Exchange") == n_shuffles
+
+    assert_rows(series, charts.entity_series(panel.union(panel)))
+
+
 def test_the_width_of_a_sorted_write_follows_the_rows(spark, sample_tables):
     large = Calendar({date(2020, 3, 1): 1_000 * calendar.ROWS_PER_TASK})
     assert large.in_day_order(read_panel(spark, sample_tables)).rdd.getNumPartitions() == 1_000
