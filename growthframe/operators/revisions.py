incremental_series_merge: mark revised totals instead of finding them again

Symptom: To store a few revised totals, the job shuffled the old and new excerpts twice and then every row of the touched buckets.
Evidence: On 6.1 million reports, two exceptAll steps moved 139 MB and the merge's anti join 68 MB, all to learn which rows relinking had changed.
Fix: Relinking marks the rows it changes and the merge is handed the unchanged ones, so a filter replaces both subtractions and the join; buckets without a marked or replaced row stay untouched.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 918 -> 731 s, shuffle 5.21 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.06 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3767 -> 2533 s, shuffle 31.72 -> 13.40 GB, spill 1.74 -> 2.09 GB, read 7.63 -> 6.99 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 1174 -> 906 MB; with hot keys, at 1 GB of input CPU 888 -> 719 s, shuffle 5.21 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -8,6 +8,8 @@ look back to, and a plain filter finds them.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +60,17 @@ def reaches(days: Sequence[date]) -> Column:
 
 
 def relink(excerpt: DataFrame, days: Sequence[date], totals: DataFrame) -> DataFrame:
-    """The ``excerpt`` of the rows that reach ``days``, as it is once ``totals`` have replaced those days."""
+    """The ``excerpt`` of the rows that reach ``days``, as it is once ``totals`` have replaced those days.
+
+    An added column, ``revised``, marks the rows of those days and the others whose links have changed.
+    """
     rows = excerpt.where(~F.col("day").isin(*days)).unionByName(totals, allowMissingColumns=True)
     sides = [(_spans(days, "since", "day"), _backward()), (_spans(days, "day", "until"), _forward())]
-    return rows.withColumns(
-        {name: F.when(is_stale, new).otherwise(F.col(name)) for is_stale, links in sides for name, new in links.items()}
-    )
+    relinked = {
+        name: F.when(is_stale, new).otherwise(F.col(name)) for is_stale, links in sides for name, new in links.items()
+    }
+    has_moved = reduce(or_, (~new.eqNullSafe(F.col(name)) for name, new in relinked.items()))
+    return rows.withColumns({**relinked, "revised": F.col("day").isin(*days) | has_moved})
 
 
 def paged_entities(totals: DataFrame, latest: Column) -> DataFrame:

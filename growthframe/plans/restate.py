@@ -13,7 +13,7 @@ from growthframe.operators.restatements import reissued_panel, series_changes, w
 from growthframe.runtime import materialize, run_together, small_frame
 from growthframe.schemas import ENTITY, SERIES
 from growthframe.sinks.day_store import DayStore
-from growthframe.sinks.keyed_table import KeyedTable, by_period
+from growthframe.sinks.keyed_table import Excerpt, KeyedTable, by_period
 from growthframe.sinks.ledger import Edition, Ledger
 from growthframe.sources.filesystem import FileSystem
 
@@ -75,18 +75,21 @@ class StoredSeries:
         self._totals.finish_pending()
         stored = self._totals.read()
         old, rest = materialize(stored.where(revisions.reaches(days))), stored.where(~revisions.reaches(days))
-        new, before = run_together(
+        relinked, before = run_together(
             self._spark,
             lambda: materialize(revisions.relink(old, days, revisions.entity_totals(panel, self._scope))),
             lambda: Calendar.of(stored.where(F.col("level") == "world")),
         )
+        new, is_revised = relinked.drop("revised"), F.col("revised")
         after = Calendar(before.n_rows | dict.fromkeys(days, 0) | reissued.n_rows).without_empty_days()
         had_page = revisions.paged_entities(stored, before.latest)
         has_page = revisions.paged_entities(new.unionByName(rest), after.latest)
         changes = materialize(revisions.published_changes(old, new, rest, had_page, has_page))
+        revised, unchanged = (relinked.where(part).drop("revised") for part in (is_revised, ~is_revised))
+        replaced = old.where(F.col("day").isin(*days))
         # In this order, a rerun after a stop either finds the same changes again or has none left to make.
         self.apply(changes)
-        self._totals.merge(materialize(new.exceptAll(old)), materialize(old.exceptAll(new)))
+        self._totals.merge(revised, replaced, within=Excerpt(revisions.reaches(days), unchanged))
         self._ledger.note(newer)
         return changes
 

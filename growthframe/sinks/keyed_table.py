@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ def by_period(days: int = 7) -> Column:
     return F.floor(F.unix_date("day") / days)
 
 
+class Excerpt(NamedTuple):
+    """The stored rows that meet ``condition``, of which a merge leaves just those in ``unchanged`` as they are."""
+
+    condition: Column
+    unchanged: DataFrame
+
+
 class KeyedTable:
     """A table in which a merge rewrites only the buckets that it touches. ``bucket`` is a function of ``keys``.
 
@@ -35,8 +43,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._read(self._rows).drop(BUCKET)
 
-    def merge(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Drop the stored rows whose key is in ``rows`` or ``deleted``, then add ``rows``. Repeating it is harmless."""
+    def merge(self, rows: DataFrame, deleted: DataFrame | None = None, within: Excerpt | None = None) -> None:
+        """Drop the stored rows whose key is in ``rows`` or ``deleted``, then add ``rows``. Repeating it is harmless.
+
+        The rows that stay are found by a join, unless the caller has the excerpt ``within`` which all changes lie.
+        """
         self.finish_pending()
         keys = rows.select(*self._keys)
         if deleted is not None:
@@ -45,7 +56,7 @@ class KeyedTable:
         if not stored_partitions(self.spark, self._rows):
             replace_partitions(rebalanced(added, BUCKET), self._rows, BUCKET)
         elif touched := self._buckets_of(keys):
-            kept = exclude_entities(self._read(self._rows).where(F.col(BUCKET).isin(touched)), keys, self._keys)
+            kept = self._without(keys, within).where(F.col(BUCKET).isin(touched))
             write_table(rebalanced(kept.unionByName(added), BUCKET), self._pending, BUCKET)
             self._files.write_text(self._journal, json.dumps(touched))
             self.finish_pending()
@@ -59,6 +70,12 @@ class KeyedTable:
         replace_partitions(self._read(self._pending), self._rows, BUCKET, emptied)
         self._files.write_text(self._journal, "")
 
+    def _without(self, keys: DataFrame, within: Excerpt | None) -> DataFrame:
+        stored = self._read(self._rows)
+        if within is None:
+            return exclude_entities(stored, keys, self._keys)
+        return stored.where(~within.condition.eqNullSafe(True)).unionByName(within.unchanged.select("*", self._bucket))
+
     def _buckets_of(self, keys: DataFrame) -> list[int]:
         return sorted(row[BUCKET] for row in keys.select(self._bucket).distinct().collect())
 

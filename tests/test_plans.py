@@ -18,6 +18,8 @@ from growthframe.operators import anomalies, calendar, charts, joins, rankings,
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.growth import country_growth
 from growthframe.operators.resends import repeated_reports
+from growthframe.plans import restate
+from growthframe.sinks import keyed_table
 from growthframe.sources.tables import read_country, read_panel, read_table
 from tests.builders import GAP, day, moment, panel_of
 from tests.compare import assert_rows, rows_of
@@ -154,6 +156,27 @@ def test_totals_are_shuffled_to_the_paged_entities_only_if_these_are_many(
     assert_rows(series, charts.entity_series(panel.union(panel)))
 
 
+def test_revised_totals_are_stored_without_comparing_or_joining_tables(spark, feed, plan_of, monkeypatch):
+    plans = []
+
+    def noting(action):
+        def noted(rows, *arguments):
+            plans.append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return noted
+
+    monkeypatch.setattr(restate, "materialize", noting(restate.materialize))
+    monkeypatch.setattr(keyed_table, "write_table", noting(keyed_table.write_table))
+    reissue = {"restatements": [(1, day(2), moment(9))], "restated_reports": [(1, "A", None, None, 5)]}
+
+    ready_made_queries()["incremental_series_merge"](spark, feed({"A": [1, 2, 3]}, **reissue))
+
+    assert not [plan for plan in plans if "replicaterows" in plan], "the excerpts must not be subtracted"
+    assert "week_before" in plans[-1], "the totals are written last"
+    assert [step for step in steps(plans[-1]) if re.search("Join|Exchange", step)] == ["Exchange"]
+
+
 def test_the_width_of_a_sorted_write_follows_the_rows(spark, sample_tables):
     large = Calendar({date(2020, 3, 1): 1_000 * calendar.ROWS_PER_TASK})
     assert large.in_day_order(read_panel(spark, sample_tables)).rdd.getNumPartitions() == 1_000

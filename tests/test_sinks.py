@@ -7,7 +7,9 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from growthframe.defaults import DEFAULT_SCOPE
 from growthframe.operators import charts, growth, revisions, views
 from growthframe.operators.restatements import overlay_reissues, series_changes
 from growthframe.plans.restate import StoredSeries, apply_reissues
@@ -101,6 +103,16 @@ class TestKeyedTable:
             assert_rows(table.read(), [("a", day(1), 1), ("c", day(1), 3), ("a", day(3), 5), *changed])
         assert untouched and untouched <= files_under(tmp_path)
 
+    def test_a_merge_within_an_excerpt_keeps_the_rows_on_which_its_condition_is_null(self, spark, table, tmp_path):
+        untouched = files_under(max((tmp_path / "rows").glob("bucket=*")))
+        changed, deleted, unchanged = (
+            small_frame(spark, [row], self.SCHEMA) for row in [("a", day(1), 10), ("a", day(2)), ("a", day(3), 5)]
+        )
+        for _ in range(2):
+            table.merge(changed, deleted, keyed_table.Excerpt(F.col("name") == "a", unchanged))
+            assert_rows(table.read(), [("a", day(1), 10), (None, day(1), 2), ("c", day(1), 3), ("a", day(3), 5)])
+        assert untouched and untouched <= files_under(tmp_path)
+
     def test_a_merge_that_stops_halfway_loses_no_row(self, spark, table, monkeypatch):
         added = small_frame(spark, [("d", day(1), 6)], self.SCHEMA)
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -228,3 +240,18 @@ class TestReissues:
             reissues = small_frame(spark, announced[:known], FEED_TABLES["restatements"]), restated
             series.update(*reissues)
             assert_rows(series.read(), charts.entity_series(overlay_reissues(history, *reissues)))
+            self.assert_totals_of(overlay_reissues(history, *reissues), tmp_path)
+
+    def test_the_stored_totals_equal_a_rebuild_with_null_and_repeated_rows(self, spark, tmp_path):
+        once = panel_of(spark, {"A": [1, None, 3, 4], (None, "x"): [None, 2, 2], ("US", "x"): [GAP, 1], (None,): [5]})
+        announced, restated = self.reissues(spark, self.ANNOUNCED)
+        blank = small_frame(spark, [(1, None, None, None, None)], FEED_TABLES["restated_reports"])
+        history, reissues = once.union(once), (announced, restated.union(restated).union(blank))
+        series = StoredSeries(spark, str(tmp_path))
+        series.seed(history)
+        series.update(*reissues)
+        self.assert_totals_of(overlay_reissues(history, *reissues), tmp_path)
+
+    def assert_totals_of(self, panel, root):
+        stored = panel.sparkSession.read.parquet(str(root / "totals" / "rows")).drop(keyed_table.BUCKET)
+        assert_rows(stored, revisions.link(revisions.entity_totals(panel, DEFAULT_SCOPE)))
