@@ -49,6 +49,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys, *map(F.isnull, keys)).alias("key_hash")
 
 
+def clustering_hash(keys: Sequence[str]) -> Column:
+    """A hash with one digit per key, so that in its order the rows that share their leading keys stand together."""
+    base, number = 2 ** (62 // len(keys)), F.lit(0)
+    for key in keys:
+        number = number * base + F.pmod(F.xxhash64(key), F.lit(base))
+    return number.alias("clustering_hash")
+
+
 def prefilter(rows: DataFrame, keys: Sequence[str], hashes: DataFrame, limit: int = MAX_BROADCAST_HASHES) -> DataFrame:
     """Drop, before any shuffle, the rows whose ``key_hash`` is not among ``hashes``, if these are few enough.
 

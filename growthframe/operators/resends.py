@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from growthframe.functions.ratios import ratio
 from growthframe.operators.calendar import Calendar
 from growthframe.operators.cleaning import project_base
-from growthframe.operators.joins import key_hash, lookup, shortlist
+from growthframe.operators.joins import clustering_hash, key_hash, lookup, shortlist
 from growthframe.operators.rollup import drop_null_keys, total, total_if
 from growthframe.runtime import materialize
 from growthframe.schemas import PLACE
@@ -60,16 +60,17 @@ def repeated_reports(panel: DataFrame) -> DataFrame:
     """The places with several rows on a day, and the ``excess`` of their sum over the count that arrived last.
 
     This is one aggregate with a state of fixed size, reduced on the map side. Only ``n_values``, the number of distinct
-    counts, takes a second exchange, and only if it is selected.
+    counts, takes a second exchange, and only if it is selected. Rows leave a task sorted by the keys. The hash in
+    front spares that sort most comparisons of names, and keeps like rows together so that they compress well.
     """
     count = F.col("confirmed")
-    by_day = panel.groupBy(key_hash([*PLACE, "day"]), *PLACE, "day").agg(
+    by_day = panel.groupBy(clustering_hash([*PLACE, "day"]), *PLACE, "day").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(count).alias("n_values"),
         total().alias("summed"),
         F.max(F.when(count.isNotNull(), F.struct("received_at", count)))["confirmed"].alias("newest"),
     )
-    repeated = by_day.where(F.col("n_rows") > 1).drop("key_hash")
+    repeated = by_day.where(F.col("n_rows") > 1).drop("clustering_hash")
     return repeated.withColumn("excess", F.zeroifnull(F.col("summed") - F.col("newest")))
 
 

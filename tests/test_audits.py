@@ -74,6 +74,21 @@ def test_of_repeated_reports_the_greatest_of_the_last_counts_stands(spark, feed)
     assert_rows(quality.repeated_report_audit(spark, feed(daily_reports=rows)).drop("locale", "admin2"), expected)
 
 
+def test_in_repeated_reports_a_null_name_matches_only_a_null_in_its_place(spark, feed):
+    twice = report_rows({(None,): [1], (None, "x"): [None], ("",): [2]})
+    once = report_rows({("x",): [3], (None, None, "x"): [4], ("", ""): [5]})
+    expected = [
+        (None, None, None, day(1), 2, 1, 2, 1, 1),
+        (None, "x", None, day(1), 2, 0, 0, None, 0),
+        ("", None, None, day(1), 2, 1, 4, 2, 2),
+    ]
+    assert_rows(quality.repeated_report_audit(spark, feed(daily_reports=twice + once + twice)), expected)
+
+
+def test_an_empty_feed_has_no_repeated_reports(spark, feed):
+    assert quality.repeated_report_audit(spark, feed()).isEmpty()
+
+
 def test_without_resends_a_place_counts_once_a_day(spark, feed):
     rows = report_rows({("A", "a"): range(15), ("A", "b"): [100] * 15}) + report_rows({("A", "a"): [*GAP * 14, 20]}, 2)
     table = tables.growth_table_without_resends(spark, feed(daily_reports=rows))

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from itertools import groupby, product
 from unittest.mock import Mock
 
 import pytest
@@ -82,6 +83,14 @@ def test_resends_are_found_in_one_exchange(spark, sample_tables, plan_of):
     assert_shape(plan_of(repeated_reports(read_panel(spark, sample_tables)).drop("n_values")), ["parquet"], 1)
 
 
+def test_repeated_reports_are_sorted_so_that_like_names_stand_together(spark, feed):
+    panel = read_panel(spark, feed(dict.fromkeys(product("ABC", "abc", "xyz"), [1, 2, 3])))
+
+    rows = rows_of(repeated_reports(panel.union(panel).coalesce(1)))
+
+    assert [len(list(groupby(row[:n_names] for row in rows))) for n_names in (1, 2, 3, 4)] == [3, 9, 27, 81]
+
+
 def test_reports_are_compared_after_one_shuffle_in_tasks_of_bounded_size(spark, feed, plan_of, monkeypatch):
     monkeypatch.setattr(resends, "REPORTS_PER_TASK", 100)
     tables = feed({("A", None, str(number)): [number, None] for number in range(500)})
