@@ -33,6 +33,14 @@ def overlay_reissues(stored: DataFrame, restatements: DataFrame, restated: DataF
     return reissued_panel(winners, restated).select(*stored.columns).unionByName(untouched)
 
 
+def overlay_calendar(stored: Calendar, restatements: DataFrame, restated: DataFrame) -> Calendar:
+    """A panel's calendar as the winning reissues leave it. Only their ids are read, and the panel is not."""
+    winners = dict(drop_null_keys(winning_reissues(restatements), ["day"]).select("day", "restatement_id").collect())
+    reissued = restated.where(F.col("restatement_id").isin(*winners.values()))
+    sizes = dict(reissued.groupBy("restatement_id").count().collect())
+    return Calendar(stored.n_rows | {day: sizes.get(number, 0) for day, number in winners.items()}).without_empty_days()
+
+
 def _change(old: Column, new: Column, added: str, removed: str, changed: str) -> Column:
     return F.when(old.isNull(), added).when(new.isNull(), removed).otherwise(changed).alias("change")
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from growthframe.defaults import DEFAULT_SCOPE
 from growthframe.operators import charts, growth, revisions, views
-from growthframe.operators.restatements import overlay_reissues, series_changes
+from growthframe.operators.calendar import Calendar
+from growthframe.operators.restatements import overlay_calendar, overlay_reissues, series_changes
 from growthframe.plans.restate import StoredSeries, apply_reissues
 from growthframe.runtime import small_frame
 from growthframe.schemas import FEED_TABLES
@@ -190,6 +191,17 @@ class TestReissues:
         apply_reissues(store, *self.reissues(spark, self.ANNOUNCED))
         assert_rows(store.read(), panel_rows(self.CORRECTED))
 
+    @pytest.mark.parametrize("counts", [HISTORY, {}])
+    @pytest.mark.parametrize(
+        "announced", [ANNOUNCED * 2, [], [(1, None, moment(9)), (None, day(1), None), (4, day(2), None), ANNOUNCED[3]]]
+    )
+    def test_the_overlaid_calendar_equals_a_recount(self, spark, counts, announced):
+        history, (restatements, restated) = panel_of(spark, counts), self.reissues(spark, announced)
+        blank = small_frame(spark, [(1,), (None,)], FEED_TABLES["restated_reports"])
+        reissues = restatements, restated.union(restated).union(blank)
+        recounted = Calendar.of(overlay_reissues(history, *reissues))
+        assert overlay_calendar(Calendar.of(history), *reissues).n_rows == recounted.n_rows
+
     def test_the_merged_series_equals_a_rebuild(self, spark, tmp_path):
         history, reissues = panel_of(spark, self.HISTORY), self.reissues(spark, self.ANNOUNCED)
         assert_rows(overlay_reissues(history, *reissues), panel_rows(self.CORRECTED))
